@@ -5,10 +5,11 @@ import hashlib
 import re
 import zlib
 from collections import defaultdict
-from itertools import takewhile
+from itertools import combinations, takewhile
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from tests.support.builders import ATOM, PLACEHOLDER, pdf_url, raw_key
@@ -170,3 +171,48 @@ def extracted(paper_id, content):
     text = "\n".join(filter(None, pages(content))).strip()
     abstract = f"{text[:200]}..." if text[200:] else ""
     return {"paper_id": paper_id, "title": PLACEHOLDER, "abstract": abstract, "full_text": text} if text else "empty_text"
+
+
+def components(nodes, links):
+    """The set of nodes that each node is connected to, itself included."""
+    groups = {node: {node} for node in nodes}
+    for a, b in links:
+        if groups[a] is not groups[b]:
+            merged = groups[a] | groups[b]
+            groups.update(dict.fromkeys(merged, merged))
+    return groups
+
+
+def similarity_groups(sets):
+    """`components` of the sets that share two items and a third of their union."""
+    pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
+    return components(sets, [(a, b) for a, b, shared in pairs if shared >= 2 and 3 * shared >= len(sets[a] | sets[b])])
+
+
+def unit(vector):
+    scaled = np.array(vector) / np.abs(vector).max()
+    return scaled / np.linalg.norm(scaled)
+
+
+def chunk_vectors(data_dir):
+    """The unit vector of each current chunk position whose stored vector is usable."""
+    vectors = {}
+    positions = grouped(table(data_dir, "paper_embeddings"), lambda row: (row["paper_id"], row["chunk_index"]))
+    for position, rows in positions.items():
+        newest = greatest(rows, "created_at", "chunk_id", "chunk_text", "vector_string")
+        pieces = (newest["vector_string"] or "").split(",")
+        if len(pieces) == 32 and all(re.fullmatch(r"-?\d+(\.\d+)?([eE][+-]?\d+)?", p, re.ASCII) for p in pieces):
+            numbers = np.array([float(piece) for piece in pieces])
+            if np.isfinite(numbers).all() and numbers.any():
+                vectors[position] = unit(numbers)
+    return vectors
+
+
+def paper_vectors(data_dir):
+    """(paper_id, chunks, cohesion, embedding) for each paper with a usable chunk."""
+    pooled = []
+    for paper, items in grouped(chunk_vectors(data_dir).items(), lambda item: item[0][0]).items():
+        mean = np.mean([vector for _, vector in items], axis=0)
+        length = float(np.linalg.norm(mean))
+        pooled.append((paper, len(items), length, (mean / length).tolist() if length >= 1e-9 else None))
+    return pooled

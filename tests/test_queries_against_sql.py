@@ -17,3 +17,8 @@ def test_query_matches_its_statement(spark, data_dir, name):
     result = named_queries()[name](spark, data_dir)
     assert result.columns == expected.column_names
     assert_same_rows(rows(result), zip(*expected.to_pydict().values()))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_awkward_snapshot_exercises_the_statement(awkward_dir, name):
+    assert len(run_sql(sql.statement(name), awkward_dir)) >= 3
