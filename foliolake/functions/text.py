@@ -27,7 +27,7 @@ def has_words(text: Column) -> Column:
 
 def word_tokens(text: Column) -> Column:
     """The maximal runs without white space, in order. Case and punctuation stay."""
-    return F.array_remove(F.split(text, f"[{_WHITE_SPACE_CLASS}]+"), "")
+    return F.array_remove(F.split(text, f"[{_WHITE_SPACE_CLASS}]"), "")
 
 
 def word_count(text: Column) -> Column:

@@ -95,7 +95,8 @@ def extract_texts(work: DataFrame, raw: RawFiles, extractor: Extractor) -> DataF
         .when(F.col("full_text").isNull(), "missing_file")
         .when(F.col("full_text") == "", EMPTY_TEXT)
     )
-    matched = lookup_join(work, texts, ["storage_path"], rows_per_slice=_TEXTS_PER_SLICE)
+    # Spark would estimate the texts by the size of their keys and broadcast them.
+    matched = lookup_join(work, texts.hint("merge"), ["storage_path"], rows_per_slice=_TEXTS_PER_SLICE)
     return matched.withColumn("reason", reason)
 
 

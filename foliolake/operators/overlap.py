@@ -57,10 +57,10 @@ def shared_counts(holdings: DataFrame, owners_per_tile: int = OWNERS_PER_TILE) -
 
 
 def with_owner_facts(pairs: DataFrame, owners: DataFrame) -> DataFrame:
-    """Add each side's row of ``owners`` as the structs ``a`` and ``b``."""
+    """Add each side's row of ``owners`` as the structs ``a`` and ``b``. The pairs are never broadcast."""
     for side in "ab":
         facts = owners.select(F.col("owner").alias(f"owner_{side}"), F.struct("*").alias(side))
-        pairs = pairs.join(facts, f"owner_{side}")
+        pairs = pairs.join(facts, f"owner_{side}", "left")
     return pairs
 
 

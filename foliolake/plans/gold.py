@@ -13,7 +13,7 @@ from foliolake.operators.latest import CHUNK_KEY, current_chunks, current_texts
 from foliolake.operators.merges import DELETED
 from foliolake.plans.bronze import recorded_catalog
 from foliolake.sources.lake import GOLD_PATH, Lake, Snapshot
-from foliolake.sources.models import DigestModel, Model
+from foliolake.sources.models import DigestModel, HostedModel, Model
 from foliolake.sources.pdf import plain_pages
 from foliolake.sources.tables import REJECTS, ROWS
 
@@ -44,6 +44,11 @@ def gold_embed_all(spark: SparkSession, data_dir: str, model: Model = TEST_EMBED
     return gold.embed_all(Snapshot(spark, data_dir).branch(), Embedder(model)).read().drop("detail")
 
 
+def hosted_model_embedding(spark: SparkSession, data_dir: str, model: HostedModel | None = None) -> DataFrame:
+    """`gold_embed_all` with a hosted model: by default the one that the environment describes."""
+    return gold_embed_all(spark, data_dir, model or HostedModel.from_environment())
+
+
 def gold_embed_new_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold rows of the papers that had none."""
     return gold.embed_new_papers(Snapshot(spark, data_dir).branch(), TEST_EMBEDDER).read().drop("detail")

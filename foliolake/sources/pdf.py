@@ -5,6 +5,7 @@ import io
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 Extractor = Callable[[bytes], list[str]]
 
@@ -13,8 +14,10 @@ MAX_PAGE_BYTES = 256 * 2**20
 _OBJECT = re.compile(rb"(\d++)\s++\d++\s++obj\b(.*?)(?:\b(stream)\r?\n|endobj|\Z)", re.DOTALL)
 _STREAM_END = re.compile(rb"\s*endstream")
 _LINK = rb"(\d+)\s+\d+\s+R"
-_TOKEN = re.compile(rb"\(|%[^\r\n]*|\bT[jJ]\b")
-_STRING_PART = re.compile(rb"(?:[^\\()]++|\\.)*+([()])", re.DOTALL)
+# A literal string, in which balanced parentheses may nest up to 32 deep.
+_STRING = reduce(lambda inner, _: rb"\((?:[^\\()]++|\\.|%s)*+\)" % inner, range(32), rb"(?!)")
+# A shown string, something to skip, or a sign that the page is more than this extractor can read.
+_TOKEN = re.compile(rb"(%s)\s*+Tj|%s|%%[^\r\n]*|(\(|T[jJ]\b)" % (_STRING, _STRING), re.DOTALL)
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))", re.DOTALL)
 
 # The escapes of a PDF literal string that stand for control characters.
@@ -41,7 +44,7 @@ def plain_pages(content: bytes) -> list[str]:
     texts = []
     for page in _pages(headers, _links(catalog, b"Pages")[0], set()):
         drawing = b"\n".join(_decoded(headers[part], streams[part]) for part in _links(page, b"Contents"))
-        texts.append(b"\n".join(_shown_strings(drawing)).decode("cp1252"))
+        texts.append(_shown_text(drawing))
     return texts
 
 
@@ -86,29 +89,12 @@ def _decoded(header: bytes, stream: bytes) -> bytes:
     return drawing
 
 
-def _shown_strings(drawing: bytes) -> Iterator[bytes]:
-    position, operand = 0, None
-    while token := _TOKEN.search(drawing, position):
-        position = token.end()
-        if token[0] == b"(":
-            position = _string_end(drawing, position)
-            operand = drawing[token.end() : position - 1]
-        elif token[0] == b"Tj" and operand is not None:
-            yield _ESCAPE.sub(_unescaped, operand)
-            operand = None
-        elif not token[0].startswith(b"%"):
-            raise ValueError("typeset text needs a full extractor")
-
-
-def _string_end(drawing: bytes, position: int) -> int:
-    depth = 1
-    while depth:
-        part = _STRING_PART.match(drawing, position)
-        if not part:
-            raise ValueError("a string never ends")
-        depth += 1 if part[1] == b"(" else -1
-        position = part.end()
-    return position
+def _shown_text(drawing: bytes) -> str:
+    tokens = _TOKEN.findall(drawing)
+    if any(unreadable for _, unreadable in tokens):
+        raise ValueError("typeset or damaged text needs a full extractor")
+    lines = b"\n".join(shown[1:-1] for shown, _ in tokens if shown)
+    return _ESCAPE.sub(_unescaped, lines).decode("cp1252")
 
 
 def _unescaped(escape: re.Match[bytes]) -> bytes:

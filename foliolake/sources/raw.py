@@ -19,7 +19,6 @@ from foliolake.operators.retry import STORAGE_RETRY, Retry, retry_isolate
 from foliolake.operators.skew import spread, task_count
 from foliolake.sources.folders import Folder
 
-_STAGING_FOLDER = "_staging"
 _LISTED_PER_BATCH = 10_000
 
 # Errors that lie in the key itself, so that another try cannot help.
@@ -72,7 +71,8 @@ class RawFolder:
 
     def read(self, keys: DataFrame) -> DataFrame:
         """See `RawFiles.read`. Only the keys are shuffled, never the bytes."""
-        keys = keys.select("storage_path").repartition(task_count(keys.sparkSession), "storage_path")
+        # By the key's hash: a shuffle by the key itself would merge with an earlier one and be coalesced.
+        keys = keys.select("storage_path").repartition(task_count(keys.sparkSession), F.xxhash64("storage_path"))
         fetched = retry_isolate(keys, self._get, ["storage_path"], "binary", self.retry)
         exists = F.col("value").isNotNull() | F.col("error").isNotNull()
         return fetched.where(exists).select("storage_path", F.col("value").alias("content"), "error")
@@ -118,18 +118,25 @@ class RawFolder:
         if content is None:
             return False
         files, target = self._store[0], self._path(key)
-        # An upload to an object store shows only once it is complete. Elsewhere a rename does that.
-        direct = files.type_name in ("s3", "gcs")
-        draft = target if direct else self._path(f"{_STAGING_FOLDER}/{uuid.uuid4().hex}")
-        if not direct:
-            files.create_dir(posixpath.dirname(target))
-            files.create_dir(posixpath.dirname(draft))
-        with files.open_output_stream(draft, compression=None) as sink:
-            sink.write(content)
-        if not direct:
-            try:
-                files.move(draft, target)
-            except (OSError, ValueError):
-                files.delete_file(draft)
-                raise
+        if files.type_name in ("s3", "gcs"):
+            # An upload to an object store shows only once it is complete. Elsewhere a rename does that.
+            self._write(target, content)
+            return True
+        draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.draft"
+        self._write(draft, content)
+        try:
+            files.move(draft, target)
+        except (OSError, ValueError):
+            files.delete_file(draft)
+            raise
         return True
+
+    def _write(self, path: str, content: bytes) -> None:
+        files = self._store[0]
+        try:
+            sink = files.open_output_stream(path, compression=None)
+        except FileNotFoundError:
+            files.create_dir(posixpath.dirname(path))
+            sink = files.open_output_stream(path, compression=None)
+        with sink:
+            sink.write(content)

@@ -107,23 +107,22 @@ def trace_summaries(lake: Lake) -> UpsertTable:
 def track_traces(deliveries: DataFrame, lake: Lake, schedule: Schedule) -> StreamingQuery:
     """Keep one summary per trace over all valid payloads.
 
-    A payload states up to three facts: its span exists, the span failed, and the span covers some time.
-    Each fact counts once. The state thus has small rows per span, and never a set per trace.
+    That a span exists and that it failed are facts that count once each, so the state has a small row per
+    fact and never a set per trace. The times and the root flag are not changed by repeats and need none.
     """
-    spans = with_pinned(deliveries, "span", parse_span(F.col("payload"))).where(F.col("span").isNotNull())
-    kinds = F.array(F.lit("span"), F.lit("extent"), F.when(F.col("span.status") == "error", "error"))
-    extent = F.struct("span.start_us", "span.end_us", F.col("span.parent_span_id").isNull().alias("is_root"))
-    facts = spans.withColumn("kind", F.explode(F.array_compact(kinds))).select(
-        "span.trace_id", "span.span_id", "kind", F.when(F.col("kind") == "extent", extent).alias("extent")
-    )
-    facts = facts.select("trace_id", "span_id", "kind", "extent.*")
+    parsed = with_pinned(deliveries, "span", parse_span(F.col("payload")))
+    spans = parsed.where(F.col("span").isNotNull()).select("span.*")
+    stated = F.array_compact(F.array(F.lit("exists"), F.when(F.col("status") == "error", "failed")))
+    facts = spans.select("trace_id", "span_id", F.explode(stated).alias("fact"))
+    extents = spans.select("trace_id", "start_us", "end_us", F.col("parent_span_id").isNull().alias("is_root"))
     traces = (
         thin_repeats(facts, facts.columns)
         .dropDuplicates()
+        .unionByName(extents, allowMissingColumns=True)
         .groupBy("trace_id")
         .agg(
-            F.count_if(F.col("kind") == "span").alias("spans"),
-            F.count_if(F.col("kind") == "error").alias("error_spans"),
+            F.count_if(F.col("fact") == "exists").alias("spans"),
+            F.count_if(F.col("fact") == "failed").alias("error_spans"),
             F.min("start_us").alias("start_us"),
             F.max("end_us").alias("end_us"),
             F.bool_or("is_root").alias("has_root"),

@@ -29,6 +29,7 @@ HOT = "2511.0000000"
 PAPERS = [HOT, "2501.1", "2501.2", "geo-dyn/25", "", "wa", "urn:mirror:7", "_x y%20é", "\U0001d465", "\uffef"]
 TIMES = [at(27, 23, 59, 59, 999_999), at(28), at(28, 0, 0, 1), at(28, 0, 1), at(28, 19), at(20), at(21), at(2), None]
 DAYS = ["2026-02-27", "2026-02-28"]
+ALWAYS_TIMES_OUT = "slow.1"
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -192,6 +193,7 @@ def _pages(draw):
 def _papers(draw):
     rows = [(f"text.{number}", PLACEHOLDER, "", text, at(3)) for number, text in enumerate(TEXTS)]
     rows += [(f"short.{number}", None, None, words(201), None) for number in range(40)]
+    rows.append((ALWAYS_TIMES_OUT, None, None, "slow", None))
     for _ in range(90):
         paper = draw.choice([HOT, *PAPERS[:6]])
         title, abstract = draw.choice([None, "", PLACEHOLDER, "Real"]), draw.choice([None, "", "x"])
@@ -209,8 +211,8 @@ def _embedding_replies(draw, papers):
         return good if draw.random() < 0.7 else draw.choice(bad)
 
     names = ["paper_id", "title", "abstract", "full_text", "processed_timestamp"]
-    rows = [("unknown", 1, 0, 200, body(1), at(28))]
-    for paper in brute_force.current_papers([dict(zip(names, row)) for row in papers]):
+    rows = [("unknown", 1, 0, 200, body(1), at(28)), (ALWAYS_TIMES_OUT, 4, 0, None, None, at(28))]
+    for paper in brute_force.current_papers([dict(zip(names, row)) for row in papers if row[0] != ALWAYS_TIMES_OUT]):
         chunks = len(brute_force.chunks(paper["full_text"]))
         for attempt in draw.sample(range(6), draw.choice([0, 1, 2, 4, 5]) if chunks < 33 else 6):
             for offset in [*range(0, chunks, 32), 5]:
@@ -275,7 +277,8 @@ def _payloads(draw):
         for start in range(15)
         for status in ("ok", "error")
     ]
-    return odd * 2 + chain + loops + tangle
+    spaced = odd + chain + loops + tangle
+    return spaced + [payload.replace(" ", "") for payload in filter(None, odd + tangle)]
 
 
 def _deliveries(draw):
