@@ -23,6 +23,7 @@ from foliolake.sources.lake import Lake, Snapshot
 from foliolake.sources.models import MODEL_VARIABLES, DigestModel, HostedModel
 from foliolake.sources.pdf import best_extractor
 from foliolake.sources.services import Catalog, HttpService
+from foliolake.sources.tables import REJECTS, Written
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -44,34 +45,38 @@ def _searches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.createDataFrame(rows, schemas.SEARCHES)
 
 
+def _report(written: Written, args: argparse.Namespace) -> None:
+    stored, rejected = written.read().count(), written.read(REJECTS).count()
+    print(f"Stored {stored} rows and rejected {rejected} items.")
+    if rejected and args.strict:
+        raise SystemExit("Failing because of --strict; the table's rejects hold the reasons.")
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bronze: search the catalog, land the papers found and log each outcome."""
     lake, job = Lake(spark, args.lake), bronze.ingest_new_papers if args.new_only else bronze.ingest
-    job(lake, _searches(spark, args), _catalog(spark, args))
+    _report(job(lake, _searches(spark, args), _catalog(spark, args)), args)
     return audit_preview(lake.audit.read())
 
 
 def retry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bronze: download again the papers that have only ever failed."""
     lake = Lake(spark, args.lake)
-    bronze.retry_failed(lake, _catalog(spark, args))
+    _report(bronze.retry_failed(lake, _catalog(spark, args)), args)
     return audit_preview(lake.audit.read())
 
 
 def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Silver: extract the texts of one day's papers, or of all that silver lacks."""
-    lake = Lake(spark, args.lake)
-    if args.backfill:
-        silver.backfill(lake, best_extractor())
-    else:
-        silver.extract_day(lake, args.date or datetime.now(UTC).date(), best_extractor())
+    lake, extractor, day = Lake(spark, args.lake), best_extractor(), args.date or datetime.now(UTC).date()
+    _report(silver.backfill(lake, extractor) if args.backfill else silver.extract_day(lake, day, extractor), args)
     return silver_preview(lake.silver.read())
 
 
 def embed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Gold: cut the silver texts into chunks and embed them."""
     lake = Lake(spark, args.lake)
-    _GOLD_JOBS[args.papers](lake, args.embedder, args.chunking)
+    _report(_GOLD_JOBS[args.papers](lake, args.embedder, args.chunking), args)
     return gold_preview(lake.gold.read())
 
 
@@ -107,6 +112,11 @@ def _lake_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="the lake folder, on any file system that Spark reads")
 
 
+def _stage_options(parser: argparse.ArgumentParser) -> None:
+    _lake_options(parser)
+    parser.add_argument("--strict", action="store_true", help="exit with an error if any item was rejected")
+
+
 def _search_options(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group()
     source.add_argument("--keywords", nargs="+", default=[identifiers.DEFAULT_KEYWORD], help="one search each")
@@ -140,14 +150,14 @@ def _parser() -> argparse.ArgumentParser:
             add_options(subparser)
         return subparser
 
-    add(ingest, _lake_options, _search_options, _catalog_options).add_argument(
+    add(ingest, _stage_options, _search_options, _catalog_options).add_argument(
         "--new-only", action="store_true", help="skip papers that were ever ingested"
     )
-    add(retry, _lake_options, _catalog_options)
-    days = add(extract, _lake_options).add_mutually_exclusive_group()
+    add(retry, _stage_options, _catalog_options)
+    days = add(extract, _stage_options).add_mutually_exclusive_group()
     days.add_argument("--date", type=date.fromisoformat, help="the day to extract; by default today, in UTC")
     days.add_argument("--backfill", action="store_true", help="every ingested paper that silver lacks")
-    add(embed, _lake_options, _model_options).add_argument(
+    add(embed, _stage_options, _model_options).add_argument(
         "--papers", choices=_GOLD_JOBS, default="all", help="which to embed; 'changed' also drops stale chunks"
     )
     add(run, _lake_options, _search_options, _catalog_options, _model_options).add_argument("--run-id", required=True)

@@ -23,13 +23,14 @@ from foliolake.sources.tables import Written
 IMPORTS_PATH = "metadata/raw_imports"
 
 
-def ingest(lake: Lake, searches: DataFrame, catalog: Catalog, label: str | None = None) -> Written:
+def ingest(lake: Lake, searches: DataFrame, catalog: Catalog, run_id: str | None = None) -> Written:
     """Run the searches, land every paper found under the search's day, and log one event per feed entry.
 
     Searches that were never answered and entries without id or title go to the audit table's rejects.
+    The events of a ``run_id`` are written at most once.
     """
     found = materialize(
-        feed_outcomes(fetch_feeds(searches, catalog))
+        feed_outcomes(fetch_feeds(searches, catalog), catalog)
         .where(~F.col("error").eqNullSafe(NO_ENTRIES))
         .select(
             "search_id",
@@ -44,14 +45,14 @@ def ingest(lake: Lake, searches: DataFrame, catalog: Catalog, label: str | None
     landed = raw_landing(papers.agg(F.collect_set("ingestion_date").alias("days")), catalog, lake.raw)
     outcomes = lookup_join(found, landed, ["paper_id", "ingestion_date"])
     events = audit_events(outcomes.withColumn("error", F.coalesce("reason", "error")))
-    return lake.audit.append(events, notes=["search_id", "entry_index"], label=label, work=found)
+    return lake.audit.append(events, notes=["search_id", "entry_index"], label=run_id, work=found)
 
 
 def ingest_new_papers(lake: Lake, searches: DataFrame, catalog: Catalog, installments: int = 1) -> Written:
     """Run the searches but land only papers that were never ingested, each once, for its earliest search."""
     earliest = F.min(F.struct(F.col("requested_at").alias("timestamp"), "search_id"))
     papers = (
-        found_papers(fetch_feeds(searches, catalog))
+        found_papers(fetch_feeds(searches, catalog), catalog)
         .groupBy("paper_id")
         .agg(earliest.alias("search"), F.count("*").alias("entries"))
         .select("paper_id", "search.*", "entries")
@@ -71,7 +72,7 @@ def _land_and_log(lake: Lake, papers: DataFrame, catalog: Catalog, notes: list[s
         landed = raw_landing(part.withColumn("days", F.array(utc_date(F.col("timestamp")))), catalog, lake.raw)
         return lake.audit.append(audit_events(landed), notes=notes, work=part)
 
-    return in_installments(papers, installments, run)
+    return in_installments(materialize(papers), installments, run)
 
 
 def import_files(lake: Lake, files: DataFrame) -> Written:
@@ -86,6 +87,9 @@ def import_files(lake: Lake, files: DataFrame) -> Written:
     return lake.table(IMPORTS_PATH, "storage_path string NOT NULL").append(landed.withColumn("reason", reason))
 
 
-def scan_files(lake: Lake) -> DataFrame:
-    """Read every raw file for its day, paper and checksum. A file that cannot be read has no checksum."""
-    return file_checksums(lake.raw.read(lake.raw.keys(lake.spark)))
+def scan_files(lake: Lake, inventory: DataFrame | None = None) -> DataFrame:
+    """Read every raw file for its day, paper and checksum. A file that cannot be read has no checksum.
+
+    The folders are listed unless an ``inventory`` gives the storage_path values, as object stores can.
+    """
+    return file_checksums(lake.raw.read(lake.raw.keys(lake.spark) if inventory is None else inventory))

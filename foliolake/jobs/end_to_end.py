@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 
 from foliolake import scratch
 from foliolake.functions.chunks import Chunking
-from foliolake.functions.times import run_time
 from foliolake.jobs import bronze, gold, silver
 from foliolake.operators.embedding import Embedder
-from foliolake.operators.extraction import ingested_on_date
 from foliolake.sources.lake import Lake
 from foliolake.sources.pdf import Extractor
 from foliolake.sources.services import Catalog
@@ -39,10 +37,8 @@ def run_all(
         raise ValueError(f"The searches lack the columns {', '.join(missing)}")
 
     if not lake.audit.find(run_id):
-        bronze.ingest(lake, searches, catalog, label=run_id)
+        bronze.ingest(lake, searches, catalog, run_id)
     if not lake.silver.find(run_id):
-        landed = ingested_on_date(lake.audit.read_label(run_id), None)
-        silver.extract_events(lake, landed, extractor, run_at=run_at, label=run_id)
+        silver.extract_day(lake, None, extractor, run_at=run_at, run_id=run_id)
     if not lake.gold.find(run_id):
-        texts = lake.silver.read_label(run_id)
-        gold.embed_papers(lake, texts, embedder, chunking, run_time(run_at), label=run_id)
+        gold.embed_all(lake, embedder, chunking, run_at, run_id)

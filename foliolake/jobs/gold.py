@@ -14,8 +14,8 @@ from foliolake.jobs.installments import in_installments
 from foliolake.operators.chunking import batch_sizes, chunk_batches, chunk_counts, chunk_lists, sliding_chunks
 from foliolake.operators.embedding import (
     Embedder,
-    embed_chunks,
     embed_rows,
+    embed_texts,
     embedding_worklist,
     gold_records,
     with_parsed_vectors,
@@ -23,7 +23,7 @@ from foliolake.operators.embedding import (
 from foliolake.operators.latest import CHUNK_KEY, current_chunks, current_papers, current_texts
 from foliolake.operators.merges import DELETED, merge_chunks
 from foliolake.operators.replies import EMBEDDED, settle_papers
-from foliolake.operators.skew import spread
+from foliolake.operators.skew import fold_copies, spread, unfold_copies
 from foliolake.sources.lake import GOLD_PATH, Lake
 from foliolake.sources.tables import ROWS, Table, Written
 
@@ -37,13 +37,19 @@ def embed_all(
     embedder: Embedder,
     chunking: Chunking = Chunking(),
     run_at: datetime | None = None,
+    run_id: str | None = None,
     notes: Sequence[str] = (),
 ) -> Written:
-    """Append the chunks of every silver row, whatever gold already holds. Texts are not regrouped.
+    """Append the chunks of every silver row, whatever gold already holds: all of a row's chunks or none.
 
-    ``notes`` names silver columns to store beside each chunk.
+    Repeated rows get their chunks again but are sent to the model once. With a ``run_id``, only the silver
+    rows of that run count, and are written at most once. ``notes`` names silver columns to store beside
+    each chunk.
     """
-    return embed_papers(lake, lake.silver.read(), embedder, chunking, run_time(run_at), notes)
+    silver = lake.silver.read_label(run_id) if run_id else lake.silver.read()
+    distinct = fold_copies(silver.select("paper_id", "title", "full_text", *notes), "paper_id")
+    rows = unfold_copies(embed_texts(distinct, embedder, chunking, run_time(run_at)))
+    return lake.gold.append(rows, notes=[*notes, "detail"], label=run_id, work=silver)
 
 
 def embed_new_papers(
@@ -54,23 +60,12 @@ def embed_new_papers(
     installments: int = 1,
 ) -> Written:
     """Append the chunks of the current text of each paper that has no gold row yet."""
-    work, created_at = embedding_worklist(lake.silver.read(), done=lake.gold.read()), run_time(run_at)
-    return in_installments(work, installments, lambda part: embed_papers(lake, part, embedder, chunking, created_at))
+    silver, created_at = lake.silver.read(), run_time(run_at)
 
+    def run(papers: DataFrame) -> Written:
+        return lake.gold.append(embed_texts(papers, embedder, chunking, created_at), notes=["detail"], work=silver)
 
-def embed_papers(
-    lake: Lake,
-    papers: DataFrame,
-    embedder: Embedder,
-    chunking: Chunking,
-    created_at: Column,
-    notes: Sequence[str] = (),
-    label: str | None = None,
-) -> Written:
-    """Append the chunks of these stored silver rows: for each row all of them or none."""
-    texts = spread(papers.select("paper_id", "title", "full_text", *notes))
-    rows = gold_records(embed_chunks(chunk_lists(texts, chunking), embedder), created_at)
-    return lake.gold.append(rows, notes=[*notes, "detail"], label=label, work=papers)
+    return in_installments(embedding_worklist(silver, done=lake.gold.read()), installments, run)
 
 
 def merge_changed(
@@ -115,14 +110,14 @@ def reembed(
     lake: Lake, target: Table, embedder: Embedder, run_at: datetime | None = None, installments: int = 1
 ) -> Written:
     """Embed the current gold texts with another model into ``target``, skipping the chunks it already has."""
-    created_at = run_time(run_at)
+    old, created_at = lake.gold.read(), run_time(run_at)
 
     def run(chunks: DataFrame) -> Written:
-        embedded = embed_rows(spread(chunks), F.col("chunk_text"), embedder)
+        embedded = embed_rows(chunks, F.col("chunk_text"), embedder)
         rows = embedded.withColumns({"vector_string": vector_string(F.col("embedding")), "created_at": created_at})
-        return target.append(rows, notes=["detail"], work=chunks)
+        return target.append(rows, notes=["detail"], work=old)
 
-    current = current_chunks(lake.gold.read()).select("chunk_id", *CHUNK_KEY, "title", "chunk_text")
+    current = current_chunks(old).select("chunk_id", *CHUNK_KEY, "title", "chunk_text")
     lacking = current.where(F.col("chunk_text") != "").join(target.read(), list(CHUNK_KEY), "left_anti")
     return in_installments(lacking, installments, run)
 

@@ -11,6 +11,7 @@ from foliolake.jobs.installments import in_installments
 from foliolake.operators.extraction import (
     best_file_per_paper,
     extract_texts,
+    in_folder_of,
     ingested_on_date,
     landed_files,
     nonempty_text,
@@ -20,6 +21,7 @@ from foliolake.operators.extraction import (
 from foliolake.operators.latest import current_papers
 from foliolake.operators.merges import merge_texts
 from foliolake.operators.skew import spread
+from foliolake.scratch import materialize
 from foliolake.sources.lake import Lake
 from foliolake.sources.pdf import Extractor
 from foliolake.sources.raw import RawFiles
@@ -32,27 +34,17 @@ def extract_day(
     extractor: Extractor,
     raw: RawFiles | None = None,
     run_at: datetime | None = None,
-    label: str | None = None,
+    run_id: str | None = None,
 ) -> Written:
     """Append a silver row for each successful audit event of a day, or of all days for None.
 
-    Files are read from the lake's raw folder unless ``raw`` names another store.
+    Files are read from the lake's raw folder unless ``raw`` names another store. With a ``run_id``, only
+    the events of that run count, and its rows are written at most once.
     """
-    work = ingested_on_date(lake.audit.read(), run_date)
-    return extract_events(lake, work, extractor, raw, run_at, label)
-
-
-def extract_events(
-    lake: Lake,
-    events: DataFrame,
-    extractor: Extractor,
-    raw: RawFiles | None = None,
-    run_at: datetime | None = None,
-    label: str | None = None,
-) -> Written:
-    """Append a silver row for each of these stored events (event_id, paper_id, storage_path)."""
-    rows = silver_papers(extract_texts(events, raw or lake.raw, extractor), run_time(run_at))
-    return lake.silver.append(rows, notes=["event_id", "storage_path", "detail"], label=label, work=events)
+    events = ingested_on_date(lake.audit.read_label(run_id) if run_id else lake.audit.read(), run_date)
+    files = (raw or lake.raw).read(events, scope=in_folder_of(run_date))
+    rows = silver_papers(extract_texts(events, files, extractor), run_time(run_at))
+    return lake.silver.append(rows, notes=["event_id", "storage_path", "detail"], label=run_id, work=events)
 
 
 def backfill(
@@ -65,13 +57,13 @@ def backfill(
     """Append one row for each ingested paper that silver lacks, from its latest file that has text."""
     processed_at = run_time(run_at)
 
-    def run(files: DataFrame) -> Written:
-        best = best_file_per_paper(extract_texts(files, raw or lake.raw, extractor))
-        return lake.silver.append(silver_papers(best, processed_at), notes=["storage_path", "detail"], work=files)
+    def run(part: DataFrame) -> Written:
+        best = best_file_per_paper(extract_texts(part, (raw or lake.raw).read(part), extractor))
+        return lake.silver.append(silver_papers(best, processed_at), notes=["storage_path", "detail"], work=part)
 
     done = lake.silver.read().select("paper_id").distinct()
     lacking = landed_files(lake.audit.read()).distinct().join(done, "paper_id", "left_anti")
-    return in_installments(lacking, installments, run)
+    return in_installments(materialize(lacking), installments, run)
 
 
 def upsert_pages(lake: Lake, pages: DataFrame, run_at: datetime | None = None) -> Written:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliolake.operators.kmeans import closeness, improve_centres
+from foliolake.operators.kmeans import closeness, improve_centres, in_blocks, nearest_centre
 from foliolake.operators.matrices import from_matrix, seed_vectors, to_matrix
 from foliolake.operators.neighbours import Ranking, nearest_in_cells, nearest_to_few
 from foliolake.scratch import materialize
@@ -37,12 +37,8 @@ class Cells:
 
         @F.arrow_udf("array<int>")
         def cells_to_probe(embeddings: pa.Array) -> pa.Array:
-            order = self.by_distance(to_matrix(embeddings))
-            # Probing goes on until the cells hold enough items to fill the ranking.
-            wanted = (np.cumsum(self.sizes[order], axis=1) - self.sizes[order]) < ranking.k
-            wanted[:, : self.probes] = True
-            starts = np.concatenate([[0], np.cumsum(wanted.sum(axis=1))]).astype(np.int32)
-            return pa.ListArray.from_arrays(starts, order[wanted].astype(np.int32))
+            blocks = in_blocks(to_matrix(embeddings), self.centres)
+            return pa.concat_arrays([self._probed(block, ranking.k) for block in blocks])
 
         routed = materialize(queries.withColumn("cells", cells_to_probe("embedding")))
         visits = routed.select("query_id", "embedding", F.explode("cells").alias("cell"))
@@ -54,6 +50,14 @@ class Cells:
         """For each vector, all cell numbers from the nearest to the farthest."""
         return np.argsort(-closeness(vectors, self.centres), axis=1, kind="stable")
 
+    def _probed(self, vectors: np.ndarray, hits: int) -> pa.ListArray:
+        order = self.by_distance(vectors)
+        # Probing goes on until the cells hold enough items to fill the ranking.
+        wanted = (np.cumsum(self.sizes[order], axis=1) - self.sizes[order]) < hits
+        wanted[:, : self.probes] = True
+        starts = np.concatenate([[0], np.cumsum(wanted.sum(axis=1))]).astype(np.int32)
+        return pa.ListArray.from_arrays(starts, order[wanted].astype(np.int32))
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The layout as one row per cell."""
         columns = [np.arange(len(self.sizes)), from_matrix(self.centres), self.sizes]
@@ -94,7 +98,7 @@ def divide_into_cells(
 
     @F.arrow_udf("int")
     def home_cell(embeddings: pa.Array) -> pa.Array:
-        return pa.array(closeness(to_matrix(embeddings), centres).argmax(axis=1), pa.int32())
+        return pa.array(nearest_centre(to_matrix(embeddings), centres), pa.int32())
 
     placed = materialize(items.withColumn("cell", home_cell("embedding")))
     cells = Cells(centres, _cell_sizes(placed, len(centres)), len(centres))

@@ -7,12 +7,14 @@ from foliolake.functions.audit import download_error, is_failed, is_ingested, st
 from foliolake.functions.identifiers import download_url, event_id, landing_key
 from foliolake.operators.retry import DOWNLOAD_RETRY, Retry
 from foliolake.sources.raw import RawFolder
-from foliolake.sources.services import Catalog, Service
+from foliolake.sources.services import Catalog, Decoder, Service
 
 
-def document_fetch(requests: DataFrame, service: Service, retry: Retry = DOWNLOAD_RETRY) -> DataFrame:
+def document_fetch(
+    requests: DataFrame, service: Service, retry: Retry = DOWNLOAD_RETRY, decoder: Decoder | None = None
+) -> DataFrame:
     """Download the distinct ``url`` of each row, adding attempts, status_code, and content or error."""
-    fetched = service.get(requests, retry).withColumnRenamed("body", "content")
+    fetched = service.get(requests, retry, decoder).withColumnRenamed("body", "content")
     refusal = download_error(F.col("url"), F.col("status_code"))
     return fetched.withColumn("error", F.when(F.col("content").isNull(), refusal))
 

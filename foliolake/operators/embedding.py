@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.functions.binding import with_pinned
+from foliolake.functions.chunks import Chunking
 from foliolake.functions.identifiers import chunk_id
 from foliolake.functions.vectors import DIMENSION, parse_vector, vector_string
-from foliolake.operators.chunking import BATCH_SIZE
+from foliolake.operators.chunking import BATCH_SIZE, chunk_lists
 from foliolake.operators.latest import current_papers
 from foliolake.operators.matrices import from_matrix
 from foliolake.operators.retry import EMBEDDING_RETRY, Retry, attempt_all, describe
+from foliolake.scratch import materialize
 from foliolake.sources.models import Model
 
 EMBEDDING_FAILED = "embedding_failed"
@@ -97,9 +99,12 @@ def embedding_worklist(silver: DataFrame, done: DataFrame | None = None) -> Data
     """paper_id, title and full_text of every silver row.
 
     Given the gold rows that are ``done``, it is instead the current row of each paper that has none.
+    Those papers are found from the ids alone; if they are few, Spark drops all other texts at the scan.
     """
     if done is not None:
-        silver = current_papers(silver).join(done.select("paper_id").distinct(), "paper_id", "left_anti")
+        ids, embedded = (table.select("paper_id").distinct() for table in (silver, done))
+        pending = materialize(ids.join(embedded, "paper_id", "left_anti"))
+        silver = current_papers(silver).join(pending, "paper_id", "left_semi")
     return silver.select("paper_id", "title", "full_text")
 
 
@@ -143,6 +148,11 @@ def gold_records(embedded: DataFrame, created_at: Column) -> DataFrame:
     )
 
 
+def embed_texts(papers: DataFrame, embedder: Embedder, chunking: Chunking, created_at: Column) -> DataFrame:
+    """The `gold_records` of rows with a full_text: chunked, embedded and paired in one stage."""
+    return gold_records(embed_chunks(chunk_lists(papers, chunking), embedder), created_at)
+
+
 def with_parsed_vectors(gold: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     """Add the ``embedding`` that each row's vector_string spells, or the ``problem`` with it."""
     parsed = with_pinned(gold, "_parsed", parse_vector(F.col("vector_string"), dimension))

@@ -9,9 +9,8 @@ from foliolake.functions.audit import is_ingested
 from foliolake.functions.identifiers import DAY_MARKER
 from foliolake.functions.text import abstract_snippet, has_words, join_pages
 from foliolake.operators.retry import retry_isolate
-from foliolake.operators.skew import lookup_join
+from foliolake.operators.skew import TEXTS_PER_SLICE, lookup_join
 from foliolake.sources.pdf import Extractor
-from foliolake.sources.raw import RawFiles
 
 # The title of a paper until a feed supplies the real one.
 PLACEHOLDER_TITLE = "Dynamic Processed Paper"
@@ -19,15 +18,15 @@ PLACEHOLDER_TITLE = "Dynamic Processed Paper"
 UNREADABLE = "unreadable"
 EMPTY_TEXT = "empty_text"
 
-# Every work item grows into a whole text, so a hot file is cut into smaller slices than a narrow key.
-_TEXTS_PER_SLICE = 2_000
+
+def in_folder_of(run_date: date | None) -> Column:
+    """Whether a storage_path lies in the day's folder, or in any day's for None."""
+    return F.col("storage_path").contains(DAY_MARKER + (f"{run_date:%Y-%m-%d}" if run_date else ""))
 
 
 def ingested_on_date(audit: DataFrame, run_date: date | None) -> DataFrame:
-    """The successful events whose path lies in the day's folder, or in any day's for None. Repeats stay."""
-    marker = DAY_MARKER + (f"{run_date:%Y-%m-%d}" if run_date else "")
-    selected = audit.where(is_ingested() & F.col("storage_path").contains(marker))
-    return selected.select("event_id", "paper_id", "storage_path")
+    """The successful events whose path is `in_folder_of` the day, whatever their timestamp. Repeats stay."""
+    return audit.where(is_ingested() & in_folder_of(run_date)).select("event_id", "paper_id", "storage_path")
 
 
 def landed_files(audit: DataFrame) -> DataFrame:
@@ -76,15 +75,14 @@ def nonempty_text(df: DataFrame, text: str = "full_text") -> DataFrame:
     return df.where(has_words(F.col(text)))
 
 
-def extract_texts(work: DataFrame, raw: RawFiles, extractor: Extractor) -> DataFrame:
+def extract_texts(work: DataFrame, files: DataFrame, extractor: Extractor) -> DataFrame:
     """Add full_text to each work item (paper_id, storage_path), or the ``reason`` why it has none.
 
     The reason is the first that applies of 'no_paper_id', 'missing_file', 'unreadable' and 'empty_text';
-    ``detail`` holds the error behind 'unreadable'. A file is read and parsed once however many items
-    name it. ``work`` must come straight from files, see `lookup_join`.
+    ``detail`` holds the error behind 'unreadable'. ``files`` come from `RawFiles.read`, and each is parsed
+    once however many items name it. ``work`` must be a plain scan, see `lookup_join`.
     """
-    keys = work.select("storage_path").dropna().distinct()
-    texts = extract_pages(raw.read(keys).withColumnRenamed("error", "read_error"), extractor).select(
+    texts = extract_pages(files.withColumnRenamed("error", "read_error"), extractor).select(
         "storage_path",
         join_pages(F.col("pages")).alias("full_text"),
         F.coalesce("read_error", "error").alias("detail"),
@@ -96,7 +94,7 @@ def extract_texts(work: DataFrame, raw: RawFiles, extractor: Extractor) -> DataF
         .when(F.col("full_text") == "", EMPTY_TEXT)
     )
     # Spark would estimate the texts by the size of their keys and broadcast them.
-    matched = lookup_join(work, texts.hint("merge"), ["storage_path"], rows_per_slice=_TEXTS_PER_SLICE)
+    matched = lookup_join(work, texts.hint("merge"), ["storage_path"], rows_per_slice=TEXTS_PER_SLICE)
     return matched.withColumn("reason", reason)
 
 

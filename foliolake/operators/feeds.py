@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.functions.identifiers import DOWNLOAD_ENDPOINT, download_url, normalize_paper_id, search_url
+from foliolake.functions.identifiers import download_url, normalize_paper_id, search_url
 from foliolake.functions.text import clean_title
 from foliolake.operators.retry import SEARCH_RETRY
 from foliolake.sources import atom
@@ -42,7 +42,7 @@ def recorded_feeds(feed_replies: DataFrame) -> DataFrame:
     return answers.where(F.col("body").isNotNull()).select("search_id", F.col("body").alias("entries"))
 
 
-def feed_outcomes(feeds: DataFrame, download_endpoint: str = DOWNLOAD_ENDPOINT) -> DataFrame:
+def feed_outcomes(feeds: DataFrame, catalog: Catalog = Catalog()) -> DataFrame:
     """One row per entry, and one without an entry_index for a search that failed or found nothing.
 
     Adds entry_index, error, and for an error-free row paper_id, full_id (the id with only its version
@@ -62,7 +62,7 @@ def feed_outcomes(feeds: DataFrame, download_endpoint: str = DOWNLOAD_ENDPOINT)
         .otherwise(SEARCH_FAILED)
     )
     entry = F.when(complete, F.col("entry"))
-    paper_id = normalize_paper_id(entry["id"])
+    paper_id = normalize_paper_id(entry["id"], suffix_only=catalog.full_ids)
     return listed.select(
         *carried,
         "entry_index",
@@ -70,19 +70,19 @@ def feed_outcomes(feeds: DataFrame, download_endpoint: str = DOWNLOAD_ENDPOINT)
         normalize_paper_id(entry["id"], suffix_only=True).alias("full_id"),
         clean_title(entry["title"]).alias("title"),
         entry["subject"].alias("subject"),
-        download_url(paper_id, download_endpoint).alias("download_url"),
+        download_url(paper_id, catalog.download_endpoint).alias("download_url"),
         error.alias("error"),
     )
 
 
-def feed_entries(feeds: DataFrame, download_endpoint: str = DOWNLOAD_ENDPOINT) -> DataFrame:
+def feed_entries(feeds: DataFrame, catalog: Catalog = Catalog()) -> DataFrame:
     """One row per entry in feed order. An entry without id or title has the error 'bad_entry'."""
-    return feed_outcomes(feeds, download_endpoint).where(F.col("entry_index").isNotNull())
+    return feed_outcomes(feeds, catalog).where(F.col("entry_index").isNotNull())
 
 
-def found_papers(feeds: DataFrame) -> DataFrame:
+def found_papers(feeds: DataFrame, catalog: Catalog = Catalog()) -> DataFrame:
     """The entries that name a paper, repeats included."""
-    return feed_outcomes(feeds).where(F.col("error").isNull())
+    return feed_outcomes(feeds, catalog).where(F.col("error").isNull())
 
 
 def real_titles(feeds: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ TOLERANCE = 0.005
 
 # Vectors closer than this count as the same vector.
 _SAME_PLACE = 1e-6
+_PAIRS_AT_ONCE = 2**20
 
 
 def closeness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -36,6 +37,16 @@ def closeness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return row_products(vectors, centres) - 0.5 * (centres**2).sum(axis=1)
 
 
+def in_blocks(vectors: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
+    """The vectors in blocks whose `closeness` to the centres takes little memory."""
+    return np.array_split(vectors, len(vectors) * len(centres) // _PAIRS_AT_ONCE + 1)
+
+
+def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each vector's nearest centre."""
+    return np.concatenate([closeness(block, centres).argmax(axis=1) for block in in_blocks(vectors, centres)])
+
+
 def cluster_sums(values: np.ndarray, clusters: np.ndarray, count: int) -> np.ndarray:
     """The sum of the rows of ``values`` in each cluster."""
     return np.column_stack([np.bincount(clusters, column, count) for column in values.T])
@@ -45,7 +56,7 @@ def improve_centres(vectors: np.ndarray, centres: np.ndarray, iterations: int) -
     """Lloyd's iterations on the seed vectors. A centre that attracts none of them is dropped."""
     counted = with_intercept(vectors)
     for _ in range(iterations):
-        sums = cluster_sums(counted, closeness(vectors, centres).argmax(axis=1), len(centres))
+        sums = cluster_sums(counted, nearest_centre(vectors, centres), len(centres))
         before, centres = centres, _means(sums)
         if np.array_equal(before, centres):
             break
@@ -72,7 +83,7 @@ class Clusters:
         @F.arrow_udf("struct<cluster: int, distance: double>")
         def place(embeddings: pa.Array) -> pa.Array:
             vectors = to_matrix(embeddings)
-            cluster = closeness(vectors, self.anchors).argmax(axis=1).astype(np.int32)
+            cluster = nearest_centre(vectors, self.anchors).astype(np.int32)
             distance = np.linalg.norm(vectors - self.centres[cluster], axis=1)
             return pa.StructArray.from_arrays([cluster, distance], ["cluster", "distance"])
 
@@ -136,8 +147,8 @@ def _reassign(df: DataFrame, before: np.ndarray, anchors: np.ndarray) -> tuple[n
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
         vectors = to_matrix(batch["embedding"])
-        cluster = closeness(vectors, anchors).argmax(axis=1)
-        moved = cluster != closeness(vectors, before).argmax(axis=1)
+        cluster = nearest_centre(vectors, anchors)
+        moved = cluster != nearest_centre(vectors, before)
         return cluster_sums(np.column_stack([with_intercept(vectors), moved]), cluster, len(anchors))
 
     totals = sum_over_batches(df.select("embedding"), summarize, (len(anchors), anchors.shape[1] + 2))

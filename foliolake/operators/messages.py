@@ -1,5 +1,7 @@
 """From the deliveries of the span subscription to routed messages and typed spans."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from foliolake.functions.binding import with_pinned
 from foliolake.functions.spans import Subscription, parse_span
 from foliolake.functions.strict_json import json_object
 from foliolake.operators.latest import latest
+from foliolake.operators.retry import Retry, retry_isolate
 
 MAIN = "main"
 DEAD_LETTER = "dead_letter"
@@ -15,6 +18,9 @@ ROUTES = (MAIN, DEAD_LETTER, PENDING)
 
 REPLAY = "replay"
 
+# A consumer of payloads. It acknowledges a delivery by returning and refuses it by raising.
+Handler = Callable[[str | None], object]
+
 
 def precedence(route: Column, attempts: Column) -> Column:
     """Ranks a message's deliveries: its earliest success decides, and without one its latest failure."""
@@ -48,6 +54,16 @@ def route_messages(deliveries: DataFrame, subscription: Subscription = Subscript
     return messages.where(F.col("attempts").isNotNull()).withColumn("route", decided).drop("succeeded")
 
 
+def dead_letter(messages: DataFrame, handler: Handler, subscription: Subscription = Subscription()) -> DataFrame:
+    """Deliver each payload until the handler takes it or the deliveries run out; adds attempts, error, route."""
+
+    def deliver(payload: str | None) -> None:
+        handler(payload)
+
+    handled = retry_isolate(messages, deliver, ["payload"], "boolean", Retry(subscription.max_deliveries))
+    return handled.drop("value").withColumn("route", F.when(F.col("error").isNull(), MAIN).otherwise(DEAD_LETTER))
+
+
 def triage_dead_letters(deliveries: DataFrame, subscription: Subscription = Subscription()) -> DataFrame:
     """Give each dead letter a verdict: 'empty', 'malformed', 'invalid', 'handled' or 'replay'."""
     payload = F.col("payload")
@@ -66,11 +82,15 @@ def triage_dead_letters(deliveries: DataFrame, subscription: Subscription = Subs
     )
 
 
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each message's publisher, publish_time and payload, as its first recorded delivery has them."""
+    first = F.min_by(F.struct("publisher", "publish_time", "payload"), "delivery_attempt")
+    return deliveries.groupBy("message_id").agg(first.alias("first")).select("message_id", "first.*")
+
+
 def message_spans(deliveries: DataFrame) -> DataFrame:
     """One row per message, from its first delivery: its span, or a null trace_id and the bad payload."""
-    first = F.min_by(F.struct("publisher", "publish_time", "payload"), "delivery_attempt")
-    messages = deliveries.groupBy("message_id").agg(first.alias("first")).select("message_id", "first.*")
-    return with_pinned(messages, "span", parse_span(F.col("payload"))).select(
+    return with_pinned(first_deliveries(deliveries), "span", parse_span(F.col("payload"))).select(
         "span.trace_id",
         "span.span_id",
         "span.parent_span_id",

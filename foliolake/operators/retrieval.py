@@ -26,30 +26,25 @@ def search_passages(
     chunking: Chunking = Chunking(),
     dimension: int = DIMENSION,
 ) -> DataFrame:
-    """The ``k`` best papers for each question, each with its best chunk and the ``passage`` around it.
-
-    A passage is the chunk and its two neighbours, without the words that they repeat.
-    """
+    """The ``k`` best papers for each question, each with its best chunk and the ``passage`` around it."""
     ranking = Ranking(k, CHUNK_KEY, one_per="paper_id")
     hits = nearest(question_vectors(questions, dimension), chunk_vectors(gold, dimension), ranking)
-    hit = F.struct(F.col("query_id").alias("question_id"), "hit_rank", *CHUNK_KEY, "score")
-    positions = materialize(
-        hits.select(hit.alias("hit"), *CHUNK_KEY, F.explode(F.lit([-1, 0, 1])).alias("shift"))
-        .withColumn("chunk_index", F.try_add("chunk_index", "shift"))
-    )
-    nearby = gold.join(positions.select(*CHUNK_KEY).distinct(), list(CHUNK_KEY), "left_semi")
-    words = current_chunks(nearby, up_to="chunk_text").select(*CHUNK_KEY, word_tokens(F.col("chunk_text")).alias("words"))
-    gathered = (
-        lookup_join(positions, words, CHUNK_KEY)
-        .groupBy("hit")
-        .agg(*(F.max(F.when(F.col("shift") == shift, F.col("words"))).alias(name) for shift, name in _PARTS))
-    )
-    before, best, after = (F.col(name) for _, name in _PARTS)
+    answers = hits.select(F.col("query_id").alias("question_id"), "hit_rank", *CHUNK_KEY, "score")
+    return with_passages(answers, gold, chunking)
+
+
+def with_passages(hits: DataFrame, gold: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """Add the text of each hit's chunk and its two neighbours, without the words that they repeat."""
+    shifts = [-1, 0, 1]
+    around = hits.select(F.struct("*").alias("hit"), *CHUNK_KEY, F.explode(F.lit(shifts)).alias("shift"))
+    positions = materialize(around.withColumn("chunk_index", F.try_add("chunk_index", "shift")))
+
+    nearby = current_chunks(gold, up_to="chunk_text").join(positions, list(CHUNK_KEY), "left_semi")
+    words = nearby.select(*CHUNK_KEY, word_tokens(F.col("chunk_text")).alias("words"))
+    before, best, after = (F.max(F.when(F.col("shift") == shift, F.col("words"))) for shift in shifts)
     fresh = [
         F.when(previous.isNull(), part).otherwise(chunking.after_overlap(part))
         for previous, part in ((before, best), (best, after))
     ]
-    return gathered.select("hit.*", F.concat_ws(" ", before, *fresh).alias("passage"))
-
-
-_PARTS = ((-1, "before"), (0, "best"), (1, "after"))
+    passage = F.concat_ws(" ", before, *fresh).alias("passage")
+    return lookup_join(positions, words, CHUNK_KEY).groupBy("hit").agg(passage).select("hit.*", "passage")

@@ -1,15 +1,20 @@
-"""Keeping tasks even: spreading small inputs, salting hot keys and thinning out floods of copies."""
+"""Keeping tasks even and shuffles small: spreading, salting hot keys, and dropping rows before they move."""
 
 import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 100
 ROWS_PER_SLICE = 100_000
+# The slice for rows that each are, or grow into, a whole text.
+TEXTS_PER_SLICE = 2_000
+
+# A sieve has at most 2**20 words of 64 bits, however many keys it holds.
+SIEVE_WORD_BITS = 20
 
 _SALT = "_salt"
 
@@ -26,8 +31,25 @@ def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     count, where ``df`` reads several.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    files = (df if source is None else source).inputFiles()
-    return df.repartition(cores) if len(files) < cores else df
+    # Counted in the JVM: the Python method would fetch every name by a call of its own.
+    files = len((df if source is None else source)._jdf.inputFiles())
+    return df.repartition(cores) if files < cores else df
+
+
+def _hot_slices(df: DataFrame, keys: Sequence[str], rows_per_slice: int) -> Column | None:
+    """Into how many slices to cut each key, after one pass over the key columns; None if no key is hot."""
+    key_hash = F.xxhash64(*keys)
+    counts = df.groupBy(key_hash.alias("key_hash")).count().where(f"count > {rows_per_slice}")
+    hot = counts.orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS).collect()
+    if not hot:
+        return None
+    most = 8 * task_count(df.sparkSession)
+    sizes = ", ".join(f"{key}L, {min(math.ceil(rows / rows_per_slice), most)}L" for key, rows in hot)
+    return F.coalesce(F.try_element_at(F.expr(f"map({sizes})"), key_hash), F.lit(1))
+
+
+def _dealt(slices: Column) -> Column:
+    return F.pmod(F.monotonically_increasing_id(), slices)
 
 
 def lookup_join(
@@ -40,24 +62,46 @@ def lookup_join(
     """Join rows to a table with one row per key, cutting each hot key into slices for separate tasks.
 
     Adaptive execution does not split a skewed join whose other side is an aggregate on the same key, as
-    most lookups are. So one pass over the key columns finds the heaviest keys, their rows are dealt into
-    slices, and their single partner is copied to each slice. The result is that of the plain join.
+    most lookups are. So the rows of the heaviest keys are dealt into slices, and their single partner is
+    copied to each slice. The result is that of the plain join.
 
     ``many`` must come straight from files: the deal follows row positions, and a retried task has to
     repeat it.
     """
-    key_hash = F.xxhash64(*keys)
-    counts = many.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > rows_per_slice)
-    hot = counts.orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS).collect()
-    if not hot:
+    slices = _hot_slices(many, keys, rows_per_slice)
+    if slices is None:
         return many.join(one, list(keys), how)
-
-    most = 8 * task_count(many.sparkSession)
-    sizes = ", ".join(f"{key}L, {min(math.ceil(rows / rows_per_slice), most)}L" for key, rows in hot)
-    slices = F.coalesce(F.try_element_at(F.expr(f"map({sizes})"), key_hash), F.lit(1))
-    dealt = many.withColumn(_SALT, F.pmod(F.monotonically_increasing_id(), slices))
     copied = one.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)))
-    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+    return many.withColumn(_SALT, _dealt(slices)).join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def fold_copies(df: DataFrame, key: str, rows_per_slice: int = TEXTS_PER_SLICE) -> DataFrame:
+    """Merge equal rows into one with their number of ``copies``, so that costly work is done once for all.
+
+    The rows of a hot ``key`` stay in several slices, so that no task has to unfold them all. As for
+    `lookup_join`, ``df`` must come straight from files.
+    """
+    slices = _hot_slices(df, [key], rows_per_slice)
+    salted = df if slices is None else df.withColumn(_SALT, _dealt(slices))
+    return salted.groupBy(*salted.columns).agg(F.count("*").alias("copies")).drop(_SALT)
+
+
+def unfold_copies(df: DataFrame) -> DataFrame:
+    """Repeat each row as often as its ``copies`` say."""
+    return df.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+
+
+def sieve(df: DataFrame, wanted: DataFrame, key: str, word_bits: int = SIEVE_WORD_BITS) -> DataFrame:
+    """The rows whose key is in ``wanted``, and by chance a few others, without shuffling ``df``.
+
+    This is a Bloom filter with one hash. Its size is fixed by ``word_bits``, so it is always safe to
+    broadcast, which a semi-join with many keys is not.
+    """
+    key_hash = F.xxhash64(key)
+    word, bit = F.shiftrightunsigned(key_hash, 64 - word_bits), F.pmod(key_hash, F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return df.join(F.broadcast(words), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
 
 
 def thin_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ ancestor's parent (next_id). Its state stays null until the end of the chain is
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ ROOTED = "rooted"
 ORPHANED = "orphaned"
 CYCLIC = "cyclic"
 
-_CLIMBED = "trace_id string, span_id string, top_span_id string, depth bigint, next_id string, loops boolean"
+_PROGRESS = "trace_id string, span_id string, top_span_id string, depth bigint, next_id string, state string"
+_BATCHES_PER_BLOCK = 10
 
 
 def resolve_ancestry(spans: DataFrame) -> DataFrame:
@@ -27,17 +29,16 @@ def resolve_ancestry(spans: DataFrame) -> DataFrame:
     A chain is 'rooted' if it ends at a span without parent, 'orphaned' if it ends at a span whose parent
     is missing, and 'cyclic' if it never ends; then top_span_id and depth are null.
 
-    Range partitioning keeps small traces together and splits huge ones, so one pass inside the tasks
-    settles nearly all spans. The chains that leave their batch are finished by pointer doubling, which
-    takes a number of joins logarithmic in their length and touches only the spans that others wait for.
+    One pass inside the tasks settles nearly all spans. The chains that leave their block are finished by
+    pointer doubling, which takes a number of joins logarithmic in their length and touches only the
+    waypoints: the spans that others are waiting for.
     """
-    links = spans.select("trace_id", "span_id", "parent_span_id")
-    together = links.repartitionByRange("trace_id", "span_id").sortWithinPartitions("trace_id")
-    state = F.when(F.col("loops"), CYCLIC).when(F.col("next_id").isNull(), ROOTED)
-    climbed = materialize(together.mapInArrow(_climb_batches, _CLIMBED).withColumn("state", state).drop("loops"))
+    parent = F.col("parent_span_id")
+    start = {"top_span_id": F.col("span_id"), "depth": F.lit(0), "state": F.when(parent.isNull(), ROOTED)}
+    climbed = _climb(spans.select("trace_id", "span_id", parent).withColumns({**start, "next_id": parent}))
 
     awaited = _open(climbed).select("trace_id", F.col("next_id").alias("span_id")).distinct()
-    waypoints = materialize(climbed.join(awaited, ["trace_id", "span_id"], "left_semi"))
+    waypoints = _climb(climbed.join(awaited, ["trace_id", "span_id"], "left_semi"))
     unsettled, before = _open(waypoints).count(), None
     # Every jump settles the last open span of each chain that has an end. No progress leaves only cycles.
     while unsettled not in (0, before):
@@ -81,23 +82,36 @@ def _jump(spans: DataFrame, waypoints: DataFrame) -> DataFrame:
     )
 
 
-def _climb_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow each chain as far as its own batch reaches."""
-    for batch in batches:
-        trace = pc.dictionary_encode(batch["trace_id"]).indices.cast(pa.string())
-        own, wanted = (pc.binary_join_element_wise(trace, batch[name], ":") for name in ("span_id", "parent_span_id"))
-        parent = pc.index_in(wanted, value_set=own).fill_null(-1).to_numpy()
-        has_parent = parent >= 0
-        top, depth = np.where(has_parent, parent, np.arange(len(batch))), has_parent.astype(np.int64)
-        for _ in range(len(batch).bit_length()):
-            top, depth = top[top], depth + depth[top]
-        yield pa.record_batch(
-            {
-                "trace_id": batch["trace_id"],
-                "span_id": batch["span_id"],
-                "top_span_id": batch["span_id"].take(top),
-                "depth": depth,
-                "next_id": batch["parent_span_id"].take(top),
-                "loops": has_parent[top],
-            }
-        )
+def _climb(spans: DataFrame) -> DataFrame:
+    """Follow each chain as far as its own block of rows reaches.
+
+    Range partitioning keeps a small trace in one block and splits a huge one over many tasks.
+    """
+
+    def climb_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in batched(batches, _BATCHES_PER_BLOCK):
+            yield from _climb_block(pa.Table.from_batches(block).combine_chunks()).to_batches()
+
+    progress = spans.select("trace_id", "span_id", "top_span_id", "depth", "next_id", "state")
+    together = progress.repartitionByRange("trace_id", "span_id").sortWithinPartitions("trace_id")
+    return materialize(together.mapInArrow(climb_blocks, _PROGRESS))
+
+
+def _climb_block(spans: pa.Table) -> pa.Table:
+    trace = spans["trace_id"].combine_chunks().dictionary_encode().indices.cast(pa.string())
+    own, wanted = (pc.binary_join_element_wise(trace, spans[name], ":") for name in ("span_id", "next_id"))
+    ahead = pc.index_in(wanted, value_set=own).fill_null(-1).to_numpy()
+    moves, depth = ahead >= 0, spans["depth"].to_numpy().astype(np.int64)
+    last, steps = np.where(moves, ahead, np.arange(len(spans))), np.where(moves, depth + 1, 0)
+    for _ in range(len(spans).bit_length()):
+        last, steps = last[last], steps + steps[last]
+    return pa.table(
+        {
+            "trace_id": spans["trace_id"],
+            "span_id": spans["span_id"],
+            "top_span_id": spans["top_span_id"].take(last),
+            "depth": np.where(moves[last], 0, steps + depth[last]),
+            "next_id": spans["next_id"].take(last),
+            "state": pc.if_else(moves[last], CYCLIC, spans["state"].take(last)),
+        }
+    )

@@ -9,7 +9,7 @@ from foliolake.jobs import bronze
 from foliolake.operators import downloads, feeds
 from foliolake.plans import SNAPSHOT_TIME
 from foliolake.sources.lake import Lake, Snapshot
-from foliolake.sources.services import Catalog, recorded_downloads, recorded_search
+from foliolake.sources.services import CHECKSUM, Catalog, recorded_downloads, recorded_search
 
 
 def recorded_catalog(data: Snapshot) -> Catalog:
@@ -39,14 +39,8 @@ def document_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     found = feeds.found_papers(feeds.recorded_feeds(data.read("feed_replies")))
     requests = found.select(F.col("download_url").alias("url")).distinct()
-    return downloads.document_fetch(requests, recorded_downloads(data.read("pdf_replies"))).select(
-        F.col("url").alias("download_url"),
-        "attempts",
-        "status_code",
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
-        F.sha2("content", 256).alias("content_sha256"),
-        "error",
-    )
+    fetched = downloads.document_fetch(requests, recorded_downloads(data.read("pdf_replies")), decoder=CHECKSUM)
+    return fetched.select(F.col("url").alias("download_url"), "attempts", "status_code", "content.*", "error")
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Queries that run a streaming job over a snapshot table to its end, and return the final result."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from foliolake.operators.latest import CHUNK_KEY
-from foliolake.operators.messages import ROUTES
+from foliolake.operators.messages import ROUTES, Handler
 from foliolake.plans.gold import TEST_EMBEDDER
 from foliolake.sources.lake import Lake, Snapshot
 from foliolake.sources.pdf import plain_pages
@@ -31,6 +33,13 @@ def span_dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spans.routed_messages(lake).read(*ROUTES)
 
 
+def dead_letter(spark: SparkSession, data_dir: str, handler: Handler = json.loads) -> DataFrame:
+    """Each message's route when the stream itself is the consumer; by default one that takes any JSON."""
+    deliveries, lake, schedule = _setting(spark, data_dir, "span_deliveries")
+    spans.consume_messages(deliveries, lake, schedule, handler).awaitTermination()
+    return spans.routed_messages(lake).read(*ROUTES)
+
+
 def span_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries, redeliveries and missed deadlines per publisher and hour."""
     deliveries, lake, schedule = _setting(spark, data_dir, "span_deliveries")

@@ -1,12 +1,12 @@
 """Working space for intermediate results, in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foliolake.sources.folders import Folder
+from foliolake.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -21,11 +21,9 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def new_folder(spark: SparkSession) -> str:
-    """Make an empty folder inside the shared folder. It lasts until the application ends."""
-    folder = Folder(spark, f"{shared_folder(spark)}/foliolake-{uuid.uuid4().hex}")
-    folder.make_temporary()
-    return folder.uri
+def new_folder(spark: SparkSession) -> TemporaryFolder:
+    """Make an empty folder inside the shared folder."""
+    return TemporaryFolder(spark, shared_folder(spark))
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -34,6 +32,20 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     This cuts the lineage, survives lost executors and keeps remote calls from being repeated. It also
     gives Spark the true size of the result, which it checks before broadcasting it in a join.
     """
-    path = f"{new_folder(df.sparkSession)}/rows"
+    return _through(new_folder(df.sparkSession), df, partition_by)
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a ``with`` block, so that a stream's batches do not pile up."""
+    folder = new_folder(df.sparkSession)
+    try:
+        yield _through(folder, df)
+    finally:
+        folder.discard()
+
+
+def _through(folder: TemporaryFolder, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    path = f"{folder.uri}/rows"
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

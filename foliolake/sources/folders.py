@@ -1,5 +1,7 @@
 """Small folder operations through the file systems and credentials of the Spark session."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class Folder:
     """A folder on any file system that Spark can read. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        location = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(location)
         self.uri: str = self._location.toString()
@@ -16,15 +19,25 @@ class Folder:
         """The names directly inside the folder, sorted; none if it is missing."""
         if not self._files.exists(self._location):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._location))
+        # Fetched as one text, '{<uri>/a,<uri>/b}', because a stream's table can have very many markers.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{self.uri}/")[1:])
 
     def touch(self, name: str) -> None:
         """Create an empty file. Readers see it whole or not at all, on object stores too."""
         self._files.create(self._location.suffix(f"/{name}"), False).close()
 
-    def make_temporary(self) -> None:
-        """Create the folder, which must be new, for the lifetime of the application."""
-        if self._files.exists(self._location):
-            raise FileExistsError(self.uri)
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name inside ``parent``. It lasts until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/foliolake-{uuid.uuid4().hex}")
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._files.cancelDeleteOnExit(self._location)
+        self._files.delete(self._location, True)

@@ -50,7 +50,7 @@ class Snapshot:
 
     def branch(self) -> "Lake":
         """A temporary lake that starts with this snapshot's audit, silver and gold rows."""
-        return Lake(self.spark, scratch.new_folder(self.spark), origin=self)
+        return Lake(self.spark, scratch.new_folder(self.spark).uri, origin=self)
 
 
 class Lake:
@@ -66,7 +66,7 @@ class Lake:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
         """An empty lake in the shared folder that lasts until the application ends."""
-        return cls(spark, scratch.new_folder(spark))
+        return cls(spark, scratch.new_folder(spark).uri)
 
     @cached_property
     def raw(self) -> RawFolder:

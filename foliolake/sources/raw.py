@@ -1,22 +1,24 @@
 """Raw files by key: one object each in a folder, or packed into a table."""
 
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 from typing import Protocol
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.functions.identifiers import RAW_FOLDER
 from foliolake.operators.retry import STORAGE_RETRY, Retry, retry_isolate
-from foliolake.operators.skew import spread, task_count
+from foliolake.operators.skew import sieve, spread, task_count
 from foliolake.sources.folders import Folder
 
 _LISTED_PER_BATCH = 10_000
@@ -28,10 +30,11 @@ _BAD_KEY = (ValueError, FileExistsError, IsADirectoryError, NotADirectoryError)
 class RawFiles(Protocol):
     """Anything that gives the bytes of raw files."""
 
-    def read(self, keys: DataFrame) -> DataFrame:
-        """For a table of distinct storage_path values: storage_path, content and error.
+    def read(self, keys: DataFrame, scope: Column | None = None) -> DataFrame:
+        """storage_path, content and error, once for each file that ``keys`` name. The bytes are not shuffled.
 
-        A key without a file gives no row. A file that cannot be read has an error and no content.
+        A key without a file gives no row, and a file that cannot be read has an error and no content.
+        A few other files may come along. ``scope`` is a condition that all the keys are known to meet.
         """
 
 
@@ -41,9 +44,10 @@ class PackedFiles:
 
     files: DataFrame
 
-    def read(self, keys: DataFrame) -> DataFrame:
-        """See `RawFiles.read`."""
-        found = spread(self.files.join(keys, "storage_path", "left_semi"), source=self.files)
+    def read(self, keys: DataFrame, scope: Column | None = None) -> DataFrame:
+        """See `RawFiles.read`. The scope is pushed into the scan."""
+        files = self.files if scope is None else self.files.where(scope)
+        found = spread(sieve(files, keys, "storage_path"), source=files)
         return found.withColumn("error", F.lit(None).cast("string"))
 
 
@@ -69,23 +73,24 @@ class RawFolder:
         landed = retry_isolate(packed, self._put, arguments, "boolean", self.retry, _BAD_KEY, drop=arguments)
         return landed.select("row.*", F.col("error").alias("landing_error"))
 
-    def read(self, keys: DataFrame) -> DataFrame:
-        """See `RawFiles.read`. Only the keys are shuffled, never the bytes."""
-        # By the key's hash: a shuffle by the key itself would merge with an earlier one and be coalesced.
-        keys = keys.select("storage_path").repartition(task_count(keys.sparkSession), F.xxhash64("storage_path"))
-        fetched = retry_isolate(keys, self._get, ["storage_path"], "binary", self.retry)
+    def read(self, keys: DataFrame, scope: Column | None = None) -> DataFrame:
+        """See `RawFiles.read`. Files are opened by key, so the scope is not needed."""
+        distinct = keys.select("storage_path").dropna().distinct()
+        # By the key's hash: a shuffle by the key itself would merge with the one before and be coalesced.
+        dealt = distinct.repartition(task_count(keys.sparkSession), F.xxhash64("storage_path"))
+        fetched = retry_isolate(dealt, self._get, ["storage_path"], "binary", self.retry)
         exists = F.col("value").isNotNull() | F.col("error").isNotNull()
         return fetched.where(exists).select("storage_path", F.col("value").alias("content"), "error")
 
     def keys(self, spark: SparkSession) -> DataFrame:
-        """The storage_path of every raw file. Each day's folder is listed by a task."""
+        """The storage_path of every raw file. Each day's folder is listed by a task, names only."""
         days = Folder(spark, f"{self.root}/{RAW_FOLDER}").names()
 
         def list_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for day in batch["id"].to_pylist():
-                    listed = pa.array(self._list(f"{RAW_FOLDER}/{days[day]}"), pa.string())
-                    yield from pa.table({"storage_path": listed}).to_batches(_LISTED_PER_BATCH)
+            folders = (self._path(f"{RAW_FOLDER}/{days[day]}") for batch in batches for day in batch["id"].to_pylist())
+            keys = (path.removeprefix(self._path("")) for folder in folders for path in self._walk(folder))
+            for listed in batched(keys, _LISTED_PER_BATCH):
+                yield pa.record_batch({"storage_path": listed})
 
         tasks = max(1, min(len(days), task_count(spark)))
         return spark.range(len(days), numPartitions=tasks).mapInArrow(list_days, "storage_path string")
@@ -100,12 +105,17 @@ class RawFolder:
             raise ValueError(f"the key {key!r} would leave the lake folder")
         return f"{self._store[1]}/{key}"
 
-    def _list(self, folder: str) -> list[str]:
-        files, base = self._store
-        if files.get_file_info(self._path(folder)).is_file:
-            return []
-        found = files.get_file_info(fs.FileSelector(self._path(folder), recursive=True))
-        return [info.path[len(base) + 1 :] for info in found if info.is_file]
+    def _walk(self, path: str) -> Iterator[str]:
+        files = self._store[0]
+        if files.get_file_info(path).is_file:
+            yield path
+        elif files.type_name == "local":
+            # Unlike Arrow's listing, this one never holds a whole folder in memory.
+            for entry in os.scandir(path):
+                yield from self._walk(entry.path) if entry.is_dir() else [entry.path]
+        else:
+            listed = files.get_file_info(fs.FileSelector(path, recursive=True))
+            yield from (info.path for info in listed if info.is_file)
 
     def _get(self, key: str) -> bytes | None:
         try:

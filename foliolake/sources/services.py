@@ -1,5 +1,6 @@
 """Search and download services: live over HTTP, or replayed from a table of recorded replies."""
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any, Protocol
@@ -37,6 +38,19 @@ class Decoder:
         return decode(body)
 
 
+class _Checksum(Decoder):
+    def column(self, body: Column) -> Column:
+        size, digest = F.octet_length(body), F.sha2(body, 256)
+        return F.when(body.isNotNull(), F.struct(size, digest)).cast(self.value_type)
+
+
+# Reduces a body to its size and digest where it arrives, for callers that do not need the bytes.
+CHECKSUM = _Checksum(
+    lambda content: (len(content), hashlib.sha256(content).hexdigest()),
+    "struct<size_bytes: bigint, content_sha256: string>",
+)
+
+
 class Service(Protocol):
     """Answers a table of requests."""
 
@@ -103,7 +117,10 @@ class RecordedService:
 
 @dataclass(frozen=True)
 class Catalog:
-    """A paper catalog: its two services, their addresses and how patiently each is asked."""
+    """A paper catalog: its two services, their addresses and how patiently each is asked.
+
+    ``full_ids`` keeps a 'v' inside a paper id. Turn it on for a new lake; it changes the ids of an old one.
+    """
 
     search: Service = field(default_factory=HttpService)
     downloads: Service = field(default_factory=HttpService)
@@ -111,6 +128,7 @@ class Catalog:
     download_endpoint: str = DOWNLOAD_ENDPOINT
     search_retry: Retry = SEARCH_RETRY
     download_retry: Retry = DOWNLOAD_RETRY
+    full_ids: bool = False
 
     def __post_init__(self) -> None:
         for endpoint in (self.search_endpoint, self.download_endpoint):

@@ -38,15 +38,14 @@ def schema_conform(df: DataFrame, schema: str, also: Sequence[str] = ()) -> Data
 
     A null in a required column fails the job, except in a row that carries a ``reason`` for rejecting it.
     """
-    accepted = F.col(REASON).isNull() if REASON in also else F.lit(True)
+    accepted = f"{REASON} IS NULL" if REASON in also else "true"
     columns = []
     for field in StructType.fromDDL(schema):
-        value = F.col(field.name).cast(field.dataType)
+        value = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
         if not field.nullable:
-            complaint = F.raise_error(F.lit(f"Required column {field.name} is null"))
-            value = F.when(value.isNull() & accepted, complaint).otherwise(value)
-        columns.append(value.alias(field.name))
-    return df.select(*columns, *also)
+            value = f"IF({value} IS NULL AND {accepted}, raise_error('Required column {field.name} is null'), {value})"
+        columns.append(f"{value} AS `{field.name}`")
+    return df.selectExpr(*columns, *also)
 
 
 def missing_required(schema: str) -> Column:
@@ -211,6 +210,8 @@ class Table:
         number = earlier[-1].number + 1 if earlier else 1
         folder = f"{number:08d}.{mode}.{label or ''}.{uuid.uuid4().hex[:12]}"
         sections = self._store(stored, f"{self.path}/{folder}")
+        if mode == _APPEND and not sections:
+            return Written(self.spark, schema)
         written = Written(self.spark, schema, (self._commit(folder, sections),))
         if verify is not None:
             verify(written.read())

@@ -1,5 +1,5 @@
 """Streaming jobs. Each takes a stream, a `Lake` and a `Schedule`, and returns the started query.
 
-None uses a watermark: a row counts however late it comes. Results do not depend on arrival order, batch
-boundaries or restarts.
+None uses a watermark unless asked to: a row counts however late it comes. Results do not depend on arrival
+order, batch boundaries or restarts.
 """

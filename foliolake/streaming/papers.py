@@ -9,12 +9,11 @@ from foliolake.functions.audit import failure_rate, is_ingested, outcome_counts
 from foliolake.functions.chunks import Chunking
 from foliolake.functions.text import has_words
 from foliolake.functions.times import run_time
-from foliolake.operators.chunking import chunk_lists
-from foliolake.operators.embedding import Embedder, embed_chunks, gold_records
+from foliolake.operators.embedding import Embedder, embed_texts
 from foliolake.operators.extraction import EMPTY_TEXT, extract_texts, landed_files, silver_papers
 from foliolake.operators.latest import SILVER_RECENCY
 from foliolake.operators.skew import thin_repeats
-from foliolake.scratch import materialize
+from foliolake.scratch import materialized
 from foliolake.sources.lake import GOLD_PATH, SILVER_PATH, Lake
 from foliolake.sources.pdf import Extractor
 from foliolake.sources.raw import RawFiles
@@ -35,9 +34,9 @@ def extract_arrivals(
     first_arrivals = thin_repeats(files, files.columns).dropDuplicates()
 
     def extract(batch: DataFrame, label: str) -> None:
-        work = materialize(batch)
-        rows = silver_papers(extract_texts(work, raw or lake.raw, extractor), run_time())
-        lake.silver.append(rows, notes=["storage_path", "detail"], label=label, work=work)
+        with materialized(batch) as work:
+            rows = silver_papers(extract_texts(work, (raw or lake.raw).read(work), extractor), run_time())
+            lake.silver.append(rows, notes=["storage_path", "detail"], label=label, work=work)
 
     return schedule.commit_batches(first_arrivals, lake.silver, extract)
 
@@ -62,11 +61,11 @@ def embed_arrivals(
     gold = current_gold(lake)
 
     def embed(batch: DataFrame, label: str) -> None:
-        work = materialize(batch)
-        chunks = gold_records(embed_chunks(chunk_lists(work, chunking), embedder), run_time())
-        blank = work.where(~F.coalesce(has_words(F.col("full_text")), F.lit(False)))
-        cleared = blank.select("paper_id", F.lit(EMPTY_TEXT).alias("reason"))
-        gold.upsert(chunks.unionByName(cleared, allowMissingColumns=True), label, notes=["detail"])
+        with materialized(batch) as work:
+            chunks = embed_texts(work, embedder, chunking, run_time())
+            blank = work.where(~F.coalesce(has_words(F.col("full_text")), F.lit(False)))
+            cleared = blank.select("paper_id", F.lit(EMPTY_TEXT).alias("reason"))
+            gold.upsert(chunks.unionByName(cleared, allowMissingColumns=True), label, notes=["detail"])
 
     return schedule.commit_batches(changed.select("paper_id", "row.title", "row.full_text"), gold.log, embed)
 

@@ -8,7 +8,7 @@ from foliolake.functions.binding import with_pinned
 from foliolake.functions.identifiers import row_digest
 from foliolake.functions.spans import Subscription, parse_span
 from foliolake.functions.times import HOUR, period_start, utc_date
-from foliolake.operators.messages import precedence, route_messages
+from foliolake.operators.messages import Handler, dead_letter, first_deliveries, precedence, route_messages
 from foliolake.operators.skew import thin_repeats
 from foliolake.reports.storage import LANDING_PREFIX
 from foliolake.sources.lake import Lake
@@ -22,24 +22,30 @@ def landed_messages(lake: Lake) -> DataFrame:
     return lake.spark.read.schema(LANDED).parquet(f"{lake.root}/{LANDING_PREFIX}")
 
 
-def land_messages(deliveries: DataFrame, lake: Lake, schedule: Schedule) -> StreamingQuery:
+def land_messages(deliveries: DataFrame, lake: Lake, schedule: Schedule, horizon: str | None = None) -> StreamingQuery:
     """Write each message once into the landing folder of its day. Payloads are not looked into.
 
-    The state remembers a digest of each message, not its payload.
+    The state remembers a digest of each message, not its payload, and by default for ever. Where the
+    subscription itself keeps messages only for a while, give that time as the ``horizon``, such as
+    '7 days': older messages are then forgotten, and ignored should they still come.
     """
     digest = row_digest(F.col("publisher"), F.unix_micros("publish_time"), F.sha2("payload", 256))
     messages = deliveries.select(
         "message_id", "publisher", "publish_time", "payload", F.unhex(digest).alias("digest")
     )
     identity = ["message_id", "digest"]
-    first_deliveries = thin_repeats(messages, identity).dropDuplicates(identity).drop("digest")
-    dated = first_deliveries.withColumn("publish_date", utc_date(F.col("publish_time")))
+    thinned = thin_repeats(messages, identity)
+    if horizon:
+        unseen = thinned.withWatermark("publish_time", horizon).dropDuplicates([*identity, "publish_time"])
+    else:
+        unseen = thinned.dropDuplicates(identity)
+    dated = unseen.drop("digest").withColumn("publish_date", utc_date(F.col("publish_time")))
     writer = dated.writeStream.format("parquet").partitionBy("publish_date")
     return schedule.start(lake.spark, writer.option("path", f"{lake.root}/{LANDING_PREFIX}"))
 
 
 def routed_messages(lake: Lake) -> UpsertTable:
-    """The table that `route_deliveries` keeps. Each route is a section: ``read("dead_letter")``."""
+    """The table of `route_deliveries` or `consume_messages`. Each route is a section: ``read("dead_letter")``."""
     schema = "message_id bigint NOT NULL, route string NOT NULL, attempts int NOT NULL, payload string"
     route = F.col("route")
     rank = precedence(route, F.col("attempts"))
@@ -60,6 +66,21 @@ def route_deliveries(
     )
 
 
+def consume_messages(
+    deliveries: DataFrame, lake: Lake, schedule: Schedule, handler: Handler, subscription: Subscription = Subscription()
+) -> StreamingQuery:
+    """Be the consumer: hand each message to ``handler``, and dead-letter those that it keeps refusing.
+
+    As with any subscription, the handler may see a message again, and must be safe to repeat.
+    """
+    routes = routed_messages(lake)
+
+    def consume(batch: DataFrame, label: str) -> None:
+        routes.upsert(dead_letter(first_deliveries(batch), handler, subscription), label, notes=["error"])
+
+    return schedule.commit_batches(deliveries, routes.log, consume)
+
+
 def hourly_traffic(lake: Lake) -> UpsertTable:
     """The table that `track_traffic` keeps."""
     schema = (

@@ -35,6 +35,9 @@ def spark(tmp_path_factory):
         # Far from UTC and off the full hour, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # The tests run thousands of tiny jobs, for which the quick compiler is the faster one.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
+        .config("spark.driver.memory", "3g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -169,8 +169,10 @@ def extracted(paper_id, content):
     if pages(content) is None:
         return "unreadable"
     text = "\n".join(filter(None, pages(content))).strip()
+    if not text:
+        return "empty_text"
     abstract = f"{text[:200]}..." if text[200:] else ""
-    return {"paper_id": paper_id, "title": PLACEHOLDER, "abstract": abstract, "full_text": text} if text else "empty_text"
+    return {"paper_id": paper_id, "title": PLACEHOLDER, "abstract": abstract, "full_text": text}
 
 
 def components(nodes, links):

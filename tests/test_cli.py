@@ -25,12 +25,21 @@ def test_the_stages_one_by_one_equal_one_run(spark, awkward_dir, tmp_path, capsy
     assert Lake(spark, at_once).gold.read().count() == len(set(second)) < len(second)
 
 
+def test_a_strict_run_keeps_its_rows_but_fails_on_rejects(spark, awkward_dir, tmp_path):
+    source = ["--searches", f"{awkward_dir}/searches.parquet", "--replay", awkward_dir]
+    with pytest.raises(SystemExit, match="--strict"):
+        main(["ingest", "--lake", str(tmp_path), "--strict", *source])
+    assert not Lake(spark, str(tmp_path)).audit.read().isEmpty()
+
+
 def test_a_query_can_be_saved(spark, awkward_dir, tmp_path):
     main(["query", "gold_preview", "--data", awkward_dir, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
 
 
-@pytest.mark.parametrize("options, complaint", [([], "EMBEDDING_API_KEY"), (["--test-model", "--overlap=200"], "overlap")])
+@pytest.mark.parametrize(
+    "options, complaint", [([], "EMBEDDING_API_KEY"), (["--test-model", "--overlap=200"], "overlap")]
+)
 def test_bad_settings_stop_a_run_before_it_starts(tmp_path, monkeypatch, capsys, options, complaint):
     for name in MODEL_VARIABLES:
         monkeypatch.delenv(name, raising=False)

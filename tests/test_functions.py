@@ -71,9 +71,8 @@ def test_event_ids_and_dates_use_whole_utc_units(spark):
 
 def test_digests_keep_values_apart(spark):
     pairs = [["a", "b"], ["ab", ""], ["ab", None], [None, "ab"], ["ab", "null"], ['a","b', None]]
-    unique_ids = apply(
-        spark, lambda pair: identifiers.event_id(F.timestamp_seconds(F.lit(1)), pair[0], pair[1]), pairs, "array<string>"
-    )
+    instant = F.timestamp_seconds(F.lit(1))
+    unique_ids = apply(spark, lambda pair: identifiers.event_id(instant, pair[0], pair[1]), pairs, "array<string>")
     assert len(set(unique_ids)) == len(pairs) and all(value.startswith("evt_1_") for value in unique_ids)
 
 
@@ -97,7 +96,8 @@ def test_unit_vectors_of_extreme_lengths(spark):
 def mutated_payloads():
     """Made-up span payloads in both layouts, most of them deliberately damaged at a random place."""
     draw = random.Random(1)
-    spaced = [span("t", "s", "p", 10, 25), span("7", "null", None, 0, 0), span("t", "s", end=90, extra=[1, {"a": "\n"}])]
+    spaced = [span("t", "s", "p", 10, 25), span("7", "null", None, 0, 0)]
+    spaced.append(span("t", "s", end=90, extra=[1, {"a": "\n"}]))
     originals = spaced + [payload.replace(" ", "") for payload in spaced] * 2
     inserts = [*"{}[]\",:\\-0.e' \t\n", "", "", "null", '"status":5,', '"span_id":null,']
     for _ in range(4000):

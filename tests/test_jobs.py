@@ -1,6 +1,7 @@
 """What the batch jobs do to a lake: files, rejects, reruns and stops."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -99,6 +100,12 @@ class TestBronze:
         assert rows(bronze.ingest_new_papers(lake, searches, catalog).read(), "paper_id") == [("../../../out",)]
         assert host.calls().count(pdf_url("geo-dyn/7")) == 1
 
+    def test_full_ids_keep_a_v_in_the_archive_name(self, lake, searches, catalog, host):
+        host.script[search_url("rag")] = [(200, feed(entry("wave-ph/1")).encode())]
+        host.script[pdf_url("wave-ph/1")] = [(200, b"")]
+        bronze.ingest(lake, searches, replace(catalog, full_ids=True))
+        assert list(files_in(lake)) == [raw_key("wave-ph/1")]
+
     def test_imports_overwrite_and_isolate_keys_that_cannot_be_written(self, spark, tmp_path):
         lake = Lake(spark, str(tmp_path / "a lake 100%"))
         bronze.import_files(lake, spark.createDataFrame([(raw_key("a"), b"old")], schemas.RAW_FILES))
@@ -171,9 +178,16 @@ class TestGold:
 
         healthy = LoggedModel(tmp_path, refusals=0)
         assert set(rows(gold.embed_new_papers(lake, embedder(healthy)).read(), "paper_id")) == {("bad",)}
-        assert gold.embed_new_papers(lake, embedder(healthy)).read().isEmpty()
+        assert gold.embed_new_papers(lake, embedder(healthy)).commits == ()
         assert len(healthy.texts()) == 33
 
+    def test_repeated_rows_are_stored_again_but_embedded_once(self, lake, tmp_path):
+        for day in (1, 2, 3):
+            add_papers(lake, {"a": words(201)}, at(day))
+        model = LoggedModel(tmp_path)
+        assert Counter(rows(gold.embed_all(lake, embedder(model)).read(), "chunk_index")) == {(0,): 3, (1,): 3}
+        assert len(model.texts()) == 2
+
     def test_a_stopped_run_goes_on_without_paying_twice(self, lake, tmp_path):
         texts = {f"p{number}": f"text {number}" for number in range(12)}
         add_papers(lake, texts)

@@ -13,7 +13,7 @@ from foliolake.functions.chunks import Chunking
 from foliolake.operators.chunking import pack_requests, restore_texts, sliding_chunks
 from foliolake.operators.components import connected_components
 from foliolake.operators.overlap import shared_counts, similarity_links, with_holders
-from foliolake.operators.skew import lookup_join, spread, thin_repeats
+from foliolake.operators.skew import fold_copies, lookup_join, sieve, spread, thin_repeats, unfold_copies
 from foliolake.operators.span_trees import resolve_ancestry
 from foliolake.reports.ingestion import daily_paper_sketches, distinct_paper_estimates
 from foliolake.scratch import materialize
@@ -39,6 +39,20 @@ def test_a_hot_key_is_split_and_the_join_stays_the_same(spark, tiny_batches, how
     assert largest_task_share(many.join(one, "key", how)) > 0.8 > 0.5 > largest_task_share(salted)
 
 
+def test_folded_copies_unfold_to_the_same_rows_and_a_hot_row_stays_in_slices(spark):
+    values = [("hot", "x")] * 300 + [("hot", None)] * 2 + [("a", "x")] * 3 + [("b", None)]
+    df = materialize(spark.createDataFrame(values, "key string, text string"))
+    folded = fold_copies(df, "key", rows_per_slice=30)
+    assert_same_rows(rows(unfold_copies(folded)), values)
+    assert ("a", "x", 3) in rows(folded) and max(copies for (copies,) in rows(folded, "copies")) < 40
+
+
+@pytest.mark.parametrize("word_bits, most", [(1, 600), (20, 50)])
+def test_a_sieve_keeps_every_wanted_row_whatever_its_size(spark, word_bits, most):
+    kept = rows(sieve(spark.range(1000), spark.range(0, 1000, 20), "id", word_bits))
+    assert {(number,) for number in range(0, 1000, 20)} <= set(kept) and len(set(kept)) == len(kept) <= most
+
+
 def test_only_inputs_of_few_files_are_spread(spark):
     one_file, many_files = (materialize(spark.range(100, numPartitions=count)) for count in (1, 8))
     assert largest_task_share(spread(one_file)) < 0.3
@@ -52,10 +66,10 @@ def test_copies_are_thinned_before_any_shuffle(spark):
 
 def test_chains_that_cross_batches_are_followed_to_their_end(spark, tiny_batches):
     draw = random.Random(2)
-    parents = {("deep", f"s{step}"): f"s{step - 1}" if step else None for step in range(70)}
-    parents |= {("cut", f"s{step}"): f"s{step - 1}" for step in range(30)}
-    parents |= {("ring", f"s{step}"): f"s{(step + 1) % 24}" for step in range(40)}
-    parents |= {("star", f"s{step}"): "s0" if step else None for step in range(60)}
+    parents = {("deep", f"s{step}"): f"s{step - 1}" if step else None for step in range(900)}
+    parents |= {("cut", f"s{step}"): f"s{step - 1}" for step in range(300)}
+    parents |= {("ring", f"s{step}"): f"s{(step + 1) % 256}" for step in range(400)}
+    parents |= {("star", f"s{step}"): "s0" if step else None for step in range(300)}
     parents |= {("mixed", f"s{step}"): draw.choice([None, *(f"s{n}" for n in range(45))]) for step in range(40)}
 
     def follow(trace, span):
@@ -66,6 +80,8 @@ def test_chains_that_cross_batches_are_followed_to_their_end(spark, tiny_batches
             span = parent
         return "cyclic", None, None
 
+    # Reversed ids sort a chain's neighbours far apart, so that few links lie within a block.
+    parents = {(trace, span[::-1]): parent and parent[::-1] for (trace, span), parent in parents.items()}
     spans = [(*key, parent) for key, parent in parents.items()]
     resolved = resolve_ancestry(spark.createDataFrame(spans, "trace_id string, span_id string, parent_span_id string"))
     assert_same_rows(rows(resolved), [(*key, *follow(*key)) for key in parents])
@@ -132,7 +148,7 @@ def test_packing_ignores_row_order_and_partitioning(spark):
 
 @pytest.mark.parametrize("chunking", [Chunking(3, 1), Chunking(2, 0)], ids=str)
 def test_texts_of_many_pieces_are_restored(spark, chunking):
-    texts = spark.createDataFrame([(name, words(5001)) for name in ("whole", "torn")], "paper_id string, full_text string")
+    texts = spark.createDataFrame([("whole", words(5001)), ("torn", words(5001))], ["paper_id", "full_text"])
     chunks = sliding_chunks(texts, chunking).where("paper_id = 'whole' OR chunk_index <> 1024")
     restored = restore_texts(chunks, chunking)
     assert dict(rows(restored, "paper_id", "restored_text")) == {"whole": words(5001), "torn": None}

@@ -6,7 +6,7 @@ import pytest
 
 from foliolake.operators.chunking import chunk_lists
 from foliolake.operators.embedding import embed_chunks
-from foliolake.operators.extraction import extract_texts, ingested_on_date
+from foliolake.operators.extraction import extract_texts, in_folder_of, ingested_on_date
 from foliolake.plans import LAST_DAY, bronze, gold, reports, spans, vectors
 from foliolake.plans.gold import TEST_EMBEDDER
 from foliolake.scratch import materialize
@@ -54,13 +54,21 @@ def test_feeds_are_parsed_once(spark, awkward_dir, plan, query):
 
 def test_the_day_reaches_the_scan_of_packed_files(data, plan):
     work = ingested_on_date(data.read("processing_events"), LAST_DAY)
-    text = plan(extract_texts(work, PackedFiles(data.read("bronze_files")), plain_pages))
+    files = PackedFiles(data.read("bronze_files")).read(work, in_folder_of(LAST_DAY))
+    text = plan(extract_texts(work, files, plain_pages))
     (scan,) = (line for line in text.splitlines() if "bronze_files" in line)
     assert "StringContains(storage_path,ingestion_date=2026-02-28)" in scan
 
 
+def test_packed_bytes_are_not_shuffled_however_many_keys_there_are(data, plan, tiny_batches):
+    files = PackedFiles(materialize(data.read("bronze_files").repartition(8)))
+    shuffles = re.findall(r" Exchange (\w+\(\w+)", plan(files.read(data.read("processing_events"))))
+    assert shuffles == ["hashpartitioning(_groupingexpression"]
+
+
 def test_texts_read_by_key_are_spread_over_tasks_and_never_broadcast(data, lake, plan):
-    text = plan(extract_texts(ingested_on_date(data.read("processing_events"), LAST_DAY), lake.raw, plain_pages))
+    work = ingested_on_date(data.read("processing_events"), LAST_DAY)
+    text = plan(extract_texts(work, lake.raw.read(work), plain_pages))
     assert "Broadcast" not in text and "REPARTITION_BY_NUM" in text
 
 

@@ -123,7 +123,8 @@ def test_hosted_model_request():
     model = HostedModel("https://models.example/v1/", "small", 1, "made-up-key", transport=transport)
     assert model(["a", "b"]) == [[1.0], [2.0]]
     url, timeout, body, headers = sent[0]
-    assert (url, timeout, headers["Authorization"]) == ("https://models.example/v1/embeddings", 45, "Bearer made-up-key")
+    assert (url, timeout) == ("https://models.example/v1/embeddings", 45)
+    assert headers["Authorization"] == "Bearer made-up-key"
     assert json.loads(body) == {"model": "small", "input": ["a", "b"]}
     assert "made-up-key" not in repr(model)
     with pytest.raises(ConnectionError, match="503"):

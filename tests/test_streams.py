@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from foliolake import schemas
 from foliolake.operators.embedding import Embedder
-from foliolake.operators.messages import ROUTES
+from foliolake.operators.messages import ROUTES, dead_letter
 from foliolake.plans import sql, streams
 from foliolake.plans.gold import TEST_EMBEDDER
 from foliolake.sources.lake import Snapshot
@@ -123,6 +123,31 @@ def test_a_late_success_takes_a_message_out_of_the_dead_letters(spark, lake, sch
     assert outputs_after((1, 3, at(1)), (2, 5, None)) == {"main": [(1, 3)], "dead_letter": [(2, 5)], "pending": []}
 
 
+def test_a_handler_gets_five_deliveries_of_a_message(spark):
+    seen = []
+
+    def handler(refusals):
+        seen.append(refusals)
+        if seen.count(refusals) <= int(refusals):
+            raise RuntimeError("not yet")
+
+    handled = dead_letter(spark.createDataFrame([("0",), ("4",), ("5",)], "payload string"), handler)
+    assert sorted(rows(handled, "payload", "route", "attempts")) == [
+        ("0", "main", 1),
+        ("4", "main", 5),
+        ("5", "dead_letter", 5),
+    ]
+
+
+def test_a_horizon_forgets_old_messages_and_still_merges_recent_repeats(spark, lake, tmp_path):
+    inbox, schedule = lake.table("inbox", schemas.SPAN_DELIVERIES), Schedule(str(tmp_path / "checkpoint"))
+    for arrivals in ([(1, at(1)), (2, at(20))], [(1, at(1)), (2, at(20)), (3, at(2)), (4, at(14))]):
+        deliveries = [(message, 1, "svc", published, published, None, "x") for message, published in arrivals]
+        inbox.append(spark.createDataFrame(deliveries, schemas.SPAN_DELIVERIES))
+        spans.land_messages(inbox.stream(), lake, schedule, horizon="7 days").awaitTermination()
+    assert sorted(rows(spans.landed_messages(lake), "message_id")) == [(1,), (2,), (4,)]
+
+
 def test_an_upsert_table_compacts_itself_without_changing(spark, lake):
     table = UpsertTable(lake, "t", "key int, value int", ["key"], section=F.lit("all"), compact_after=2)
     expected = {}

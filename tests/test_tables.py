@@ -101,6 +101,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scoped_result_removes_only_its_own_files(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.materialized(spark.range(2)) as passing:
+        files = [Path(file.removeprefix("file://")) for file in passing.inputFiles()]
+        assert passing.count() == 2 and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files)) and lasting.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default=None: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
