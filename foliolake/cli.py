@@ -30,6 +30,10 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 _GOLD_JOBS = {"all": gold.embed_all, "new": gold.embed_new_papers, "changed": gold.merge_changed}
 
 
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    return Lake(spark, args.lake, adopt=args.adopt)
+
+
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> Catalog:
     if args.replay:
         return recorded_catalog(Snapshot(spark, args.replay))
@@ -54,49 +58,49 @@ def _report(written: Written, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bronze: search the catalog, land the papers found and log each outcome."""
-    lake, job = Lake(spark, args.lake), bronze.ingest_new_papers if args.new_only else bronze.ingest
+    lake, job = _lake(spark, args), bronze.ingest_new_papers if args.new_only else bronze.ingest
     _report(job(lake, _searches(spark, args), _catalog(spark, args)), args)
     return audit_preview(lake.audit.read())
 
 
 def retry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bronze: download again the papers that have only ever failed."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     _report(bronze.retry_failed(lake, _catalog(spark, args)), args)
     return audit_preview(lake.audit.read())
 
 
 def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Silver: extract the texts of one day's papers, or of all that silver lacks."""
-    lake, extractor, day = Lake(spark, args.lake), best_extractor(), args.date or datetime.now(UTC).date()
+    lake, extractor, day = _lake(spark, args), best_extractor(), args.date or datetime.now(UTC).date()
     _report(silver.backfill(lake, extractor) if args.backfill else silver.extract_day(lake, day, extractor), args)
     return silver_preview(lake.silver.read())
 
 
 def embed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Gold: cut the silver texts into chunks and embed them."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     _report(_GOLD_JOBS[args.papers](lake, args.embedder, args.chunking), args)
     return gold_preview(lake.gold.read())
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """All three stages. Started again with the same run id, it goes on where it stopped."""
-    lake, catalog = Lake(spark, args.lake), _catalog(spark, args)
+    lake, catalog = _lake(spark, args), _catalog(spark, args)
     run_all(lake, args.run_id, _searches(spark, args), catalog, best_extractor(), args.embedder, args.chunking)
     return gold_preview(lake.gold.read())
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Reduce silver and gold to their current rows."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     silver.compact(lake)
     return gold_preview(gold.compact(lake).read())
 
 
 def status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write each paper's title and status and read them back, which also proves that storage works."""
-    return upkeep.overwrite_status(Lake(spark, args.lake)).read()
+    return upkeep.overwrite_status(_lake(spark, args)).read()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -110,6 +114,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _lake_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="the lake folder, on any file system that Spark reads")
+    parser.add_argument("--adopt", metavar="FORMAT", help="go on from fact tables in this format, such as delta")
 
 
 def _stage_options(parser: argparse.ArgumentParser) -> None:

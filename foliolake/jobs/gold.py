@@ -87,11 +87,15 @@ def _failure() -> Column:
 
 
 def load_replies(
-    lake: Lake, replies: DataFrame, chunking: Chunking = Chunking(), run_at: datetime | None = None
+    lake: Lake,
+    replies: DataFrame,
+    chunking: Chunking = Chunking(),
+    dimension: int = DIMENSION,
+    run_at: datetime | None = None,
 ) -> Written:
     """Append gold rows from an embedding service's recorded replies, for the papers they cover in full."""
     papers = embedding_worklist(current_papers(lake.silver.read()))
-    settled = settle_papers(chunk_batches(chunk_lists(papers, chunking)), replies)
+    settled = settle_papers(chunk_batches(chunk_lists(papers, chunking)), replies, dimension=dimension)
     embedded = settled.select(
         "paper_id", "title", F.col("attempts").alias("attempt"), "chunks", "vectors", _failure().alias("error")
     )
@@ -99,10 +103,12 @@ def load_replies(
     return lake.gold.append(rows, notes=["attempt", "detail"], work=lake.silver.read())
 
 
-def record_outcomes(lake: Lake, replies: DataFrame, chunking: Chunking = Chunking()) -> Written:
+def record_outcomes(
+    lake: Lake, replies: DataFrame, chunking: Chunking = Chunking(), dimension: int = DIMENSION
+) -> Written:
     """Store how embedding ended for each paper. Those that failed are the table's rejects."""
     batches = batch_sizes(chunk_counts(current_texts(lake.silver.read()), chunking))
-    outcomes = settle_papers(batches, replies).withColumn("reason", _failure())
+    outcomes = settle_papers(batches, replies, dimension=dimension).withColumn("reason", _failure())
     return lake.table(OUTCOMES_PATH, OUTCOMES).replace(outcomes)
 
 

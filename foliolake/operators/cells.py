@@ -43,7 +43,7 @@ class Cells:
         routed = materialize(queries.withColumn("cells", cells_to_probe("embedding")))
         visits = routed.select("query_id", "embedding", F.explode("cells").alias("cell"))
         visitors = _cell_sizes(visits, len(self.centres))
-        visited = items.where(F.col("cell").isin(np.flatnonzero(visitors).tolist()))
+        visited = items.where(f"cell IN ({', '.join(map(str, np.flatnonzero(visitors))) or 'NULL'})")
         return nearest_in_cells(visits, visited, ranking, visitors, self.sizes)
 
     def by_distance(self, vectors: np.ndarray) -> np.ndarray:
@@ -123,7 +123,7 @@ def related_items(items: DataFrame, key: str, k: int, recall: float = 0.95) -> D
     """About the ``k`` nearest other items of every item (key, embedding): query_id, key, score, hit_rank."""
     ranking = Ranking(k + 1, [key])
     # Of equal vectors only the first k + 1 can ever be a hit, so a flood of copies crowds no cell.
-    copy_number = F.row_number().over(Window.partitionBy("embedding").orderBy(key))
+    copy_number = F.row_number().over(Window.partitionBy(F.xxhash64("embedding")).orderBy(key))
     candidates = items.withColumn("copy", copy_number).where(F.col("copy") <= ranking.k).drop("copy")
     cells, placed = divide_into_cells(materialize(candidates), ranking, recall)
 

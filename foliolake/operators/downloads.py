@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from foliolake.functions.audit import download_error, is_failed, is_ingested, status_of
 from foliolake.functions.identifiers import download_url, event_id, landing_key
 from foliolake.operators.retry import DOWNLOAD_RETRY, Retry
+from foliolake.operators.skew import task_count
 from foliolake.sources.raw import RawFolder
 from foliolake.sources.services import Catalog, Decoder, Service
 
@@ -25,7 +26,9 @@ def raw_landing(papers: DataFrame, catalog: Catalog, raw: RawFolder) -> DataFram
     Gives one row per paper and ingestion_date, with attempts, storage_path and error. A file is written
     by the task that downloaded it, so its bytes are not shuffled.
     """
-    requests = papers.withColumn("url", download_url(F.col("paper_id"), catalog.download_endpoint))
+    url = download_url(F.col("paper_id"), catalog.download_endpoint)
+    # Landing costs per file and not per byte, so the number of tasks is not left to adaptive execution.
+    requests = papers.withColumn("url", url).repartition(task_count(papers.sparkSession), "url")
     files = (
         document_fetch(requests, catalog.downloads, catalog.download_retry)
         .withColumn("ingestion_date", F.explode("days"))

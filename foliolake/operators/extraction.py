@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foliolake.functions.audit import is_ingested
 from foliolake.functions.identifiers import DAY_MARKER
 from foliolake.functions.text import abstract_snippet, has_words, join_pages
-from foliolake.operators.retry import retry_isolate
+from foliolake.operators.retry import STORAGE_RETRY, Retry, retry_isolate
 from foliolake.operators.skew import TEXTS_PER_SLICE, lookup_join
 from foliolake.sources.pdf import Extractor
 
@@ -35,13 +35,14 @@ def landed_files(audit: DataFrame) -> DataFrame:
 
 
 def extract_pages(files: DataFrame, extractor: Extractor) -> DataFrame:
-    """Replace each file's content by its ``pages``, or by an ``error`` if the extractor raises."""
+    """Replace each file's content by its ``pages``, or by an ``error`` if the extractor raises on every try."""
 
     def read(content: bytes) -> list[bytes]:
         # Broken fonts can yield lone surrogates, which no string column can hold.
         return [(page or "").encode(errors="replace") for page in extractor(content)]
 
-    extracted = retry_isolate(files, read, ["content"], "array<string>", drop=["content"], rows_in_flight=256)
+    at_once = Retry(STORAGE_RETRY.tries)
+    extracted = retry_isolate(files, read, ["content"], "array<string>", at_once, drop=["content"], rows_in_flight=256)
     return extracted.drop("attempts").withColumnRenamed("value", "pages")
 
 

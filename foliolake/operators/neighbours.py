@@ -42,7 +42,9 @@ class Ranking:
     def hits(self, queries: pa.Table, items: pa.Table) -> pa.Table:
         """The best of some items for some queries: query_id, the item's columns, score and ranking_score."""
         items = self._in_order(items)
-        query_rows, item_rows, scores = self._best(to_matrix(queries["embedding"]), items)
+        asked = to_matrix(queries["embedding"])
+        query_rows, item_rows = self._best(asked, items)
+        scores = np.einsum("nd,nd->n", asked[query_rows], to_matrix(items["embedding"])[item_rows])
         hits = items.drop_columns("embedding").take(item_rows)
         return (
             hits.add_column(0, "query_id", queries["query_id"].take(query_rows))
@@ -67,25 +69,23 @@ class Ranking:
     def _in_order(self, items: pa.Table) -> pa.Table:
         return items.sort_by([(key, "ascending") for key in self.keys])
 
-    def _best(self, queries: np.ndarray, items: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query row, item row and score of each hit. Items are in key order, and argmax takes the first."""
+    def _best(self, queries: np.ndarray, items: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Query row and item row of each hit. Items are in key order, and argmax takes the first of a tie."""
         best = np.full((len(queries), min(self.k, len(items))), -1)
-        scores = np.zeros(best.shape)
         if best.size:
-            vectors = np.ascontiguousarray(to_matrix(items["embedding"]).T)
-            groups = self.one_per and pc.rank(items[self.one_per], tiebreaker="dense").to_numpy()
-            step = max(16, _SCORES_AT_ONCE // len(items))
-            for start in range(0, len(queries), step):
-                block = slice(start, start + step)
-                exact = queries[block] @ vectors
-                left, rows = exact.round(_DECIMALS), np.arange(len(exact))
+            vectors = np.ascontiguousarray(to_matrix(items["embedding"]).T) * 10**_DECIMALS
+            groups = pc.rank(items[self.one_per], tiebreaker="dense").to_numpy() if self.one_per else None
+            buffer = np.empty((max(16, _SCORES_AT_ONCE // len(items)), len(items)))
+            for start in range(0, len(queries), len(buffer)):
+                block = queries[start : start + len(buffer)]
+                left, rows = buffer[: len(block)], np.arange(len(block))
+                np.rint(np.matmul(block, vectors, out=left), out=left)
                 for place in range(best.shape[1]):
                     chosen = left.argmax(axis=1)
-                    best[block, place] = np.where(np.isfinite(left[rows, chosen]), chosen, -1)
-                    scores[block, place] = exact[rows, chosen]
-                    left[groups == groups[chosen, None] if self.one_per else (rows, chosen)] = -np.inf
+                    best[start + rows, place] = np.where(np.isfinite(left[rows, chosen]), chosen, -1)
+                    left[(rows, chosen) if groups is None else groups == groups[chosen, None]] = -np.inf
         found = best >= 0
-        return np.nonzero(found)[0], best[found], scores[found]
+        return np.nonzero(found)[0], best[found]
 
 
 def _hit_schema(queries: DataFrame, items: DataFrame) -> StructType:

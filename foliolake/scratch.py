@@ -47,5 +47,6 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
 
 def _through(folder: TemporaryFolder, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     path = f"{folder.uri}/rows"
-    df.write.partitionBy(*partition_by).parquet(path)
+    # Dictionaries would slow the write and make repetitive rows look smaller than they are in memory.
+    df.write.option("parquet.enable.dictionary", "false").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

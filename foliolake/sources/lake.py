@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foliolake import schemas, scratch
 from foliolake.sources.folders import Folder
 from foliolake.sources.raw import RawFolder
-from foliolake.sources.tables import Table
+from foliolake.sources.tables import Table, schema_conform
 
 # Where the three fact tables lie inside a lake folder.
 AUDIT_PATH = "metadata/fact_processing_events"
@@ -54,14 +54,22 @@ class Snapshot:
 
 
 class Lake:
-    """A folder of raw files and tables. Jobs share state through it and through nothing else."""
+    """A folder of raw files and tables. Jobs share state through it and through nothing else.
 
-    def __init__(self, spark: SparkSession, root: str, origin: Snapshot | None = None) -> None:
+    The three fact tables can start from rows that stay where they are: those of the snapshot ``origin``,
+    or those that another tool wrote into this folder in the format ``adopt``, such as 'delta'. An adopted
+    table is only read; new rows go to a folder beside it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, origin: Snapshot | None = None, adopt: str | None = None
+    ) -> None:
         if not root:
             raise ValueError("A lake needs a root folder")
         self.spark = spark
         self.root = Folder(spark, root).uri
         self._origin = origin
+        self._adopt = adopt
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
@@ -93,5 +101,9 @@ class Lake:
         return Table(self.spark, f"{self.root}/{path}", schema)
 
     def _fact_table(self, path: str, name: str) -> Table:
-        base = self._origin.read(name) if self._origin else None
-        return Table(self.spark, f"{self.root}/{path}", SNAPSHOT_SCHEMAS[name], base)
+        folder, schema = f"{self.root}/{path}", SNAPSHOT_SCHEMAS[name]
+        if not self._adopt:
+            return Table(self.spark, folder, schema, self._origin.read(name) if self._origin else None)
+        exists = Folder(self.spark, folder).names()
+        base = schema_conform(self.spark.read.format(self._adopt).load(folder), schema) if exists else None
+        return Table(self.spark, f"{folder}_continued", schema, base)

@@ -246,4 +246,4 @@ class Table:
         """Data that another tool put here must not pass for an empty table."""
         for name in Folder(self.spark, self.path).names():
             if name != "_commits" and not _COMMIT_FOLDER.fullmatch(name):
-                raise ValueError(f"{self.path} holds {name!r}; pass such data as the base of a new table")
+                raise ValueError(f"{self.path} holds {name!r}; adopt such data as the base of a new table")

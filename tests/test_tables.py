@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from foliolake import scratch
+from foliolake import schemas, scratch
+from foliolake.sources.lake import SILVER_PATH, Lake
 from foliolake.sources.tables import REJECTS, Table, missing_required
 from tests.support.compare import rows
 
@@ -44,6 +45,15 @@ def test_a_base_counts_until_the_first_replace(spark, tmp_path):
     assert table.read().isEmpty()
 
 
+def test_a_lake_goes_on_from_tables_in_another_format(spark, tmp_path):
+    old, new = (spark.createDataFrame([(paper, "T", "", "text", None)], schemas.SILVER) for paper in "ab")
+    old.write.orc(str(tmp_path / SILVER_PATH))
+    lake = Lake(spark, str(tmp_path), adopt="orc")
+    lake.silver.append(new)
+    assert sorted(rows(lake.silver.read(), "paper_id")) == [("a",), ("b",)] and lake.gold.read().isEmpty()
+    assert spark.read.orc(str(tmp_path / SILVER_PATH)).count() == 1
+
+
 def test_a_null_in_a_required_column_fails_the_write_and_keeps_the_old_rows(spark, table):
     table.append(frame(spark, (1, "old")))
     for write in (table.append, table.replace):
