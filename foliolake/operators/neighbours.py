@@ -42,12 +42,12 @@ class Ranking:
     def hits(self, queries: pa.Table, items: pa.Table) -> pa.Table:
         """The best of some items for some queries: query_id, the item's columns, score and ranking_score."""
         items = self._in_order(items)
-        asked = to_matrix(queries["embedding"])
-        query_rows, item_rows = self._best(asked, items)
-        scores = np.einsum("nd,nd->n", asked[query_rows], to_matrix(items["embedding"])[item_rows])
-        hits = items.drop_columns("embedding").take(item_rows)
+        query_rows, item_rows = self._best(to_matrix(queries["embedding"]), items)
+        asked, found = queries.take(query_rows), items.take(item_rows)
+        scores = np.einsum("nd,nd->n", to_matrix(asked["embedding"]), to_matrix(found["embedding"]))
         return (
-            hits.add_column(0, "query_id", queries["query_id"].take(query_rows))
+            found.drop_columns("embedding")
+            .add_column(0, "query_id", asked["query_id"])
             .append_column("score", pa.array(scores))
             .append_column("ranking_score", pa.array(scores.round(_DECIMALS)))
         )

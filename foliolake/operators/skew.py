@@ -21,7 +21,8 @@ _SALT = "_salt"
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give work whose cost Spark cannot tell from the size of its input."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(int(chosen or 0), spark.sparkContext.defaultParallelism)
 
 
 def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
@@ -36,16 +37,17 @@ def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     return df.repartition(cores) if files < cores else df
 
 
-def _hot_slices(df: DataFrame, keys: Sequence[str], rows_per_slice: int) -> Column | None:
-    """Into how many slices to cut each key, after one pass over the key columns; None if no key is hot."""
-    key_hash = F.xxhash64(*keys)
-    counts = df.groupBy(key_hash.alias("key_hash")).count().where(f"count > {rows_per_slice}")
-    hot = counts.orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS).collect()
-    if not hot:
-        return None
+def _heaviest_keys(df: DataFrame, keys: Sequence[str], above: int) -> dict[int, int]:
+    """The row counts of the heaviest keys with more rows than ``above``, by hash. Only the keys are read."""
+    counts = df.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(f"count > {above}")
+    return dict(counts.orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS).collect())
+
+
+def _slices(df: DataFrame, keys: Sequence[str], heaviest: dict[int, int], rows_per_slice: int) -> Column:
+    """Into how many slices to cut each row's key."""
     most = 8 * task_count(df.sparkSession)
-    sizes = ", ".join(f"{key}L, {min(math.ceil(rows / rows_per_slice), most)}L" for key, rows in hot)
-    return F.coalesce(F.try_element_at(F.expr(f"map({sizes})"), key_hash), F.lit(1))
+    sizes = ", ".join(f"{key}L, {min(math.ceil(rows / rows_per_slice), most)}L" for key, rows in heaviest.items())
+    return F.coalesce(F.try_element_at(F.expr(f"map({sizes})"), F.xxhash64(*keys)), F.lit(1))
 
 
 def _dealt(slices: Column) -> Column:
@@ -68,9 +70,10 @@ def lookup_join(
     ``many`` must come straight from files: the deal follows row positions, and a retried task has to
     repeat it.
     """
-    slices = _hot_slices(many, keys, rows_per_slice)
-    if slices is None:
+    hot = _heaviest_keys(many, keys, above=rows_per_slice)
+    if not hot:
         return many.join(one, list(keys), how)
+    slices = _slices(many, keys, hot, rows_per_slice)
     copied = one.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)))
     return many.withColumn(_SALT, _dealt(slices)).join(copied, [*keys, _SALT], how).drop(_SALT)
 
@@ -78,11 +81,13 @@ def lookup_join(
 def fold_copies(df: DataFrame, key: str, rows_per_slice: int = TEXTS_PER_SLICE) -> DataFrame:
     """Merge equal rows into one with their number of ``copies``, so that costly work is done once for all.
 
-    The rows of a hot ``key`` stay in several slices, so that no task has to unfold them all. As for
-    `lookup_join`, ``df`` must come straight from files.
+    If no ``key`` repeats, nothing is regrouped. The rows of a hot key stay in several slices, so that no
+    task has to unfold them all. As for `lookup_join`, ``df`` must come straight from files.
     """
-    slices = _hot_slices(df, [key], rows_per_slice)
-    salted = df if slices is None else df.withColumn(_SALT, _dealt(slices))
+    repeated = _heaviest_keys(df, [key], above=1)
+    if not repeated:
+        return spread(df).withColumn("copies", F.lit(1))
+    salted = df.withColumn(_SALT, _dealt(_slices(df, [key], repeated, rows_per_slice)))
     return salted.groupBy(*salted.columns).agg(F.count("*").alias("copies")).drop(_SALT)
 
 

@@ -1,7 +1,3 @@
-WITH landed AS (
-    SELECT storage_path, octet_length(content) AS size_bytes
-    FROM bronze_files SEMI JOIN ${raw_folder_scan} USING (storage_path)
-)
-SELECT DISTINCT storage_path, size_bytes
-FROM processing_events LEFT JOIN landed USING (storage_path)
+SELECT DISTINCT storage_path, octet_length(content) AS size_bytes
+FROM processing_events LEFT JOIN bronze_files USING (storage_path)
 WHERE status = 'INGESTED' AND contains(storage_path, 'ingestion_date=')

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from foliolake import schemas
 from foliolake.functions import identifiers, text, vectors
 from foliolake.functions.times import run_time, utc_date
-from foliolake.jobs import bronze
 from foliolake.operators import downloads, embedding, extraction, feeds, preview, retry
 from foliolake.operators.chunking import chunk_lists
 from foliolake.operators.latest import CHUNK_KEY, current_papers
@@ -18,6 +17,7 @@ from foliolake.plans.gold import TEST_EMBEDDER
 from foliolake.sources import tables
 from foliolake.sources.lake import Lake, Snapshot
 from foliolake.sources.pdf import plain_pages
+from foliolake.sources.raw import PackedFiles
 from foliolake.sources.services import Catalog, recorded_downloads
 
 
@@ -82,12 +82,11 @@ def ingested_on_date(spark: SparkSession, data_dir: str, run_date: date = LAST_D
 
 
 def raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of every logged file as read by key from a raw folder; null for a missing file."""
-    lake = Snapshot(spark, data_dir).branch()
-    bronze.import_files(lake, _table(spark, data_dir, "bronze_files"))
-    keys = extraction.ingested_on_date(lake.audit.read(), None).select("storage_path").distinct()
-    sizes = lake.raw.read(keys).select("storage_path", F.octet_length("content").cast("bigint").alias("size_bytes"))
-    return keys.join(sizes, "storage_path", "left")
+    """The size of every logged raw file as read by its key; null for a missing file."""
+    logged = extraction.ingested_on_date(_table(spark, data_dir, "processing_events"), None).select("storage_path")
+    files = PackedFiles(_table(spark, data_dir, "bronze_files")).read(logged)
+    sizes = files.select("storage_path", F.octet_length("content").cast("bigint").alias("size_bytes"))
+    return logged.distinct().join(sizes, "storage_path", "left")
 
 
 def retry_isolate(spark: SparkSession, data_dir: str) -> DataFrame:

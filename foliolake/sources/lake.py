@@ -43,9 +43,10 @@ class Snapshot:
         """One table under its declared schema."""
         return self.spark.read.schema(SNAPSHOT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str) -> DataFrame:
-        """One table as a stream. Spark streams a single file only through a pattern, hence the braces."""
-        reader = self.spark.readStream.schema(SNAPSHOT_SCHEMAS[name])
+    def stream(self, name: str, bytes_per_batch: int = 2**38) -> DataFrame:
+        """One table as a stream. A large backlog comes in several batches, each of which is checkpointed."""
+        reader = self.spark.readStream.schema(SNAPSHOT_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+        # Spark streams a single file only through a pattern, hence the braces.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def branch(self) -> "Lake":

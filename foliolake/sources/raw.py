@@ -118,8 +118,9 @@ class RawFolder:
             yield from (info.path for info in listed if info.is_file)
 
     def _get(self, key: str) -> bytes | None:
+        files = self._store[0]
         try:
-            with self._store[0].open_input_file(self._path(key)) as source:
+            with files.open_input_file(self._path(key)) as source:
                 return source.read()
         except (FileNotFoundError, *_BAD_KEY):
             return None

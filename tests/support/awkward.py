@@ -30,6 +30,7 @@ PAPERS = [HOT, "2501.1", "2501.2", "geo-dyn/25", "", "wa", "urn:mirror:7", "_x y
 TIMES = [at(27, 23, 59, 59, 999_999), at(28), at(28, 0, 0, 1), at(28, 0, 1), at(28, 19), at(20), at(21), at(2), None]
 DAYS = ["2026-02-27", "2026-02-28"]
 ALWAYS_TIMES_OUT = "slow.1"
+UNEVEN_PATHS = ["a//b", "./c", "/d", "e/", "f/./g", ".."]
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -120,6 +121,7 @@ def _feed_replies(draw):
         "<entry><source><id>2501.5</id></source><title>Nested id</title></entry>",
         f"<group>{entry('2501.4')}</group>",
         *map(entry, ("wave-ph/2501", "wave-ph/2502", "vis-geo/1", "../../escape", "a/../b", "new.1", "new.2")),
+        *map(entry, UNEVEN_PATHS),
     ]
 
     def listing():
@@ -154,7 +156,7 @@ def _pdf_replies():
         (pdf_url("2501.8"), 1, 200, b"<html/>"),
         (pdf_url("lost.1"), 2, 200, long),
         (pdf_url("lost.2"), 4, 410, None),
-        *((pdf_url(name), 1, 200, pdf("odd name")) for name in ("", "../../escape", *PAPERS[6:9])),
+        *((pdf_url(name), 1, 200, pdf("odd name")) for name in ("", "../../escape", *PAPERS[6:9], *UNEVEN_PATHS)),
     ]
 
 

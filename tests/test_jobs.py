@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from foliolake import schemas
 from foliolake.jobs import bronze, gold, silver, spans, upkeep
@@ -188,6 +189,18 @@ class TestGold:
         assert Counter(rows(gold.embed_all(lake, embedder(model)).read(), "chunk_index")) == {(0,): 3, (1,): 3}
         assert len(model.texts()) == 2
 
+    def test_a_task_that_dies_halfway_is_repeated_without_a_trace(self, lake, tiny_batches):
+        texts = {f"p{number}": f"text {number}" for number in range(200)}
+        add_papers(lake, texts)
+        requests = []
+
+        def third_request_of_a_first_try():
+            requests.append(None)
+            return TaskContext.get().attemptNumber() == 0 and len(requests) == 3
+
+        gold.embed_all(lake, embedder(DyingModel(third_request_of_a_first_try)))
+        assert sorted(rows(lake.gold.read(), "paper_id", "chunk_text")) == sorted(texts.items())
+
     def test_a_stopped_run_goes_on_without_paying_twice(self, lake, tmp_path):
         texts = {f"p{number}": f"text {number}" for number in range(12)}
         add_papers(lake, texts)

@@ -7,6 +7,7 @@ import pytest
 from foliolake.operators.chunking import chunk_lists
 from foliolake.operators.embedding import embed_chunks
 from foliolake.operators.extraction import extract_texts, in_folder_of, ingested_on_date
+from foliolake.operators.skew import fold_copies
 from foliolake.plans import LAST_DAY, bronze, gold, reports, spans, vectors
 from foliolake.plans.gold import TEST_EMBEDDER
 from foliolake.scratch import materialize
@@ -40,8 +41,8 @@ def test_texts_are_split_once_and_without_python(spark, awkward_dir, plan, query
     assert not re.search("Python|Arrow", text)
 
 
-def test_embedding_a_table_of_many_files_needs_no_shuffle(data, plan):
-    papers = materialize(data.read("papers").repartition(8))
+def test_embedding_a_compacted_table_of_many_files_needs_no_shuffle(data, plan):
+    papers = fold_copies(materialize(data.read("papers").dropDuplicates(["paper_id"]).repartition(8)), "paper_id")
     text = plan(embed_chunks(chunk_lists(papers), TEST_EMBEDDER).where("error IS NULL"))
     assert "Exchange" not in text
     assert text.count("ArrowEvalPython") == text.count("IsWhite_Space") == 1
