@@ -140,6 +140,7 @@ def _model_options(parser: argparse.ArgumentParser) -> None:
     parser.epilog = f"The hosted model is read from the environment: {', '.join(MODEL_VARIABLES)}."
     parser.add_argument("--test-model", action="store_true", help="use meaningless local vectors, for dry runs")
     parser.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="chunks per request")
+    parser.add_argument("--model-connections", type=int, help="requests open at once; by default one per core")
     parser.add_argument("--chunk-size", type=int, default=Chunking.size, help="words per chunk")
     parser.add_argument("--overlap", type=int, default=Chunking.overlap, help="words that a chunk repeats")
 
@@ -183,7 +184,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "test_model" in args:
         try:
             model = DigestModel() if args.test_model else HostedModel.from_environment()
-            args.embedder, args.chunking = Embedder(model, args.batch_size), Chunking(args.chunk_size, args.overlap)
+            args.embedder = Embedder(model, args.batch_size, connections=args.model_connections)
+            args.chunking = Chunking(args.chunk_size, args.overlap)
         except ValueError as problem:
             parser.error(str(problem))
     spark = SparkSession.builder.appName("foliolake").config("spark.ui.enabled", "false").getOrCreate()

@@ -32,19 +32,21 @@ class Embedder:
 
     The first try packs neighbouring lists into full requests, since most papers fill only a fraction of
     one. Each list that a failed request touched is then tried again alone, so a text that the model
-    refuses costs no other paper its vectors.
+    refuses costs no other paper its vectors. ``connections`` caps the requests open at once, for a
+    service with a rate limit.
     """
 
     model: Model
     batch_size: int = BATCH_SIZE
     retry: Retry = EMBEDDING_RETRY
+    connections: int | None = None
 
     def __post_init__(self) -> None:
         if self.batch_size < 1:
             raise ValueError(f"A request must hold at least one text, got batch size {self.batch_size}")
 
-    def column(self, texts: Column) -> Column:
-        """(vectors, error) for a column of text arrays. Null counts as an empty array."""
+    def with_embedded(self, df: DataFrame, texts: Column) -> DataFrame:
+        """Add the struct ``embedded`` (vectors, error) for each row's array of texts. Null counts as empty."""
 
         @F.arrow_udf("struct<vectors: array<array<double>>, error: string>")
         def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -53,11 +55,12 @@ class Embedder:
                 for start, stop in pairwise([*np.unique(part, return_index=True)[1], len(lists)]):
                     yield self.embed_lists(lists[start:stop])
 
+        tasks = df.repartition(self.connections) if self.connections else df
         # Nondeterministic, so that the optimizer never repeats or moves the paid calls.
-        return embed.asNondeterministic()(texts)
+        return tasks.withColumn("embedded", embed.asNondeterministic()(texts))
 
     def embed_lists(self, lists: pa.ListArray) -> pa.StructArray:
-        """What `column` computes, for the lists of one Arrow array."""
+        """What `with_embedded` computes, for the lists of one Arrow array."""
         texts, starts = lists.flatten().to_pylist(), _starts(lists)
         owners = np.repeat(np.arange(len(lists)), np.diff(starts))
         vectors = np.zeros((len(texts), self.model.dimension))
@@ -110,17 +113,16 @@ def embedding_worklist(silver: DataFrame, done: DataFrame | None = None) -> Data
 
 def embed_chunks(papers: DataFrame, embedder: Embedder) -> DataFrame:
     """Add ``vectors`` for each row's array of ``chunks``, or an ``error`` and no vectors at all."""
-    embedded = papers.withColumn("_embedded", embedder.column(F.col("chunks")))
-    return embedded.select(*papers.columns, "_embedded.*")
+    return embedder.with_embedded(papers, F.col("chunks")).select(*papers.columns, "embedded.*")
 
 
 def embed_rows(df: DataFrame, text: Column, embedder: Embedder) -> DataFrame:
     """Add the ``embedding`` of each row's text, or a reason and detail. A null text is not sent."""
-    embedded = df.withColumn("_embedded", embedder.column(F.when(text.isNotNull(), F.array(text))))
-    error = F.col("_embedded.error")
+    embedded = embedder.with_embedded(df, F.when(text.isNotNull(), F.array(text)))
+    error = F.col("embedded.error")
     return embedded.select(
         *df.columns,
-        F.get("_embedded.vectors", 0).alias("embedding"),
+        F.get("embedded.vectors", 0).alias("embedding"),
         F.when(error.isNotNull(), EMBEDDING_FAILED).alias("reason"),
         error.alias("detail"),
     )

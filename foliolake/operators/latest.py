@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foliolake.functions.binding import with_pinned
+from foliolake.operators.skew import sieve
+
 # The columns that decide which row is current, most important first. The greatest wins and null is lowest.
 SILVER_RECENCY = ("processed_timestamp", "full_text", "title", "abstract")
 GOLD_RECENCY = ("created_at", "chunk_id", "chunk_text", "vector_string", "title")
@@ -21,6 +24,27 @@ def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFram
     return reduced.select(*keys, "row.*", "copies")
 
 
+def latest_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], bulky: str, value: Column) -> DataFrame:
+    """Per key, the ``value`` of the row that is greatest in ``order``, then in ``bulky``, then in the value.
+
+    The bulky column is shuffled only for keys whose rows tie in the order and differ in the value. If
+    there are none, adaptive execution skips that second scan. Keys must not be null.
+    """
+    digest = F.xxhash64("value")
+    leaders = (
+        with_pinned(df, "value", value)
+        .groupBy(*keys)
+        .agg(
+            F.max(F.struct(*order, digest.alias("digest"), "value")).alias("high"),
+            F.max(F.struct(*order, F.bitwise_not(digest), digest.alias("digest"))).alias("low"),
+        )
+    )
+    tied = F.col("high.digest") != F.col("low.digest")
+    contested = sieve(df, leaders.where(tied), keys).withColumn("value", value)
+    winner = F.when(tied, F.col("value")).otherwise(F.col("high.value")).alias("value")
+    return leaders.join(latest(contested, keys, [*order, bulky, "value"]), list(keys), "left").select(*keys, winner)
+
+
 def current_papers(silver: DataFrame) -> DataFrame:
     """Each paper's current silver row, even if its text is null or blank."""
     return latest(silver, ["paper_id"], SILVER_RECENCY)
@@ -34,3 +58,9 @@ def current_texts(silver: DataFrame) -> DataFrame:
 def current_chunks(gold: DataFrame, up_to: str = GOLD_RECENCY[-1]) -> DataFrame:
     """The newest gold row of each chunk position. Columns that rank after ``up_to`` are not read."""
     return latest(gold, CHUNK_KEY, GOLD_RECENCY[: GOLD_RECENCY.index(up_to) + 1])
+
+
+def current_vectors(gold: DataFrame) -> DataFrame:
+    """Position and vector_string of `current_chunks`, as a rule without reading the texts."""
+    vectors = latest_value(gold, CHUNK_KEY, ["created_at", "chunk_id"], "chunk_text", F.col("vector_string"))
+    return vectors.withColumnRenamed("value", "vector_string")

@@ -9,14 +9,26 @@ from foliolake.functions.vectors import DIMENSION
 from foliolake.operators.latest import CHUNK_KEY, current_chunks
 from foliolake.operators.neighbours import Ranking, nearest
 from foliolake.operators.skew import lookup_join
-from foliolake.operators.vectors import chunk_vectors, question_vectors, searchable_chunks
+from foliolake.operators.vectors import chunk_vectors, question_vectors
 from foliolake.scratch import materialize
 
 
+def _best_chunks(gold: DataFrame, questions: DataFrame, ranking: Ranking, dimension: int) -> DataFrame:
+    hits = nearest(question_vectors(questions, dimension), chunk_vectors(gold, dimension), ranking)
+    return hits.select(F.col("query_id").alias("question_id"), "hit_rank", *CHUNK_KEY, "score")
+
+
+def _with_texts(positions: DataFrame, gold: DataFrame) -> DataFrame:
+    """Add the current chunk_text of each position. If they are few, Spark drops all other texts at the scan."""
+    fixed = materialize(positions)
+    texts = current_chunks(gold, up_to="chunk_text").join(fixed, list(CHUNK_KEY), "left_semi")
+    return lookup_join(fixed, texts.select(*CHUNK_KEY, "chunk_text"), CHUNK_KEY)
+
+
 def search_chunks(gold: DataFrame, questions: DataFrame, k: int = 10, dimension: int = DIMENSION) -> DataFrame:
     """The ``k`` chunks with the highest cosine to each question, exactly."""
-    hits = nearest(question_vectors(questions, dimension), searchable_chunks(gold, dimension), Ranking(k, CHUNK_KEY))
-    return hits.select(F.col("query_id").alias("question_id"), "hit_rank", *CHUNK_KEY, "chunk_text", "score")
+    hits = _with_texts(_best_chunks(gold, questions, Ranking(k, CHUNK_KEY), dimension), gold)
+    return hits.select("question_id", "hit_rank", *CHUNK_KEY, "chunk_text", "score")
 
 
 def search_passages(
@@ -27,24 +39,20 @@ def search_passages(
     dimension: int = DIMENSION,
 ) -> DataFrame:
     """The ``k`` best papers for each question, each with its best chunk and the ``passage`` around it."""
-    ranking = Ranking(k, CHUNK_KEY, one_per="paper_id")
-    hits = nearest(question_vectors(questions, dimension), chunk_vectors(gold, dimension), ranking)
-    answers = hits.select(F.col("query_id").alias("question_id"), "hit_rank", *CHUNK_KEY, "score")
-    return with_passages(answers, gold, chunking)
+    hits = _best_chunks(gold, questions, Ranking(k, CHUNK_KEY, one_per="paper_id"), dimension)
+    return with_passages(hits, gold, chunking)
 
 
 def with_passages(hits: DataFrame, gold: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Add the text of each hit's chunk and its two neighbours, without the words that they repeat."""
     shifts = [-1, 0, 1]
     around = hits.select(F.struct("*").alias("hit"), *CHUNK_KEY, F.explode(F.lit(shifts)).alias("shift"))
-    positions = materialize(around.withColumn("chunk_index", F.try_add("chunk_index", "shift")))
-
-    nearby = current_chunks(gold, up_to="chunk_text").join(positions, list(CHUNK_KEY), "left_semi")
-    words = nearby.select(*CHUNK_KEY, word_tokens(F.col("chunk_text")).alias("words"))
+    nearby = _with_texts(around.withColumn("chunk_index", F.try_add("chunk_index", "shift")), gold)
+    words = nearby.withColumn("words", word_tokens(F.col("chunk_text")))
     before, best, after = (F.max(F.when(F.col("shift") == shift, F.col("words"))) for shift in shifts)
     fresh = [
         F.when(previous.isNull(), part).otherwise(chunking.after_overlap(part))
         for previous, part in ((before, best), (best, after))
     ]
     passage = F.concat_ws(" ", before, *fresh).alias("passage")
-    return lookup_join(positions, words, CHUNK_KEY).groupBy("hit").agg(passage).select("hit.*", "passage")
+    return words.groupBy("hit").agg(passage).select("hit.*", "passage")

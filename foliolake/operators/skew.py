@@ -96,13 +96,13 @@ def unfold_copies(df: DataFrame) -> DataFrame:
     return df.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
-def sieve(df: DataFrame, wanted: DataFrame, key: str, word_bits: int = SIEVE_WORD_BITS) -> DataFrame:
+def sieve(df: DataFrame, wanted: DataFrame, keys: Sequence[str], word_bits: int = SIEVE_WORD_BITS) -> DataFrame:
     """The rows whose key is in ``wanted``, and by chance a few others, without shuffling ``df``.
 
     This is a Bloom filter with one hash. Its size is fixed by ``word_bits``, so it is always safe to
     broadcast, which a semi-join with many keys is not.
     """
-    key_hash = F.xxhash64(key)
+    key_hash = F.xxhash64(*keys)
     word, bit = F.shiftrightunsigned(key_hash, 64 - word_bits), F.pmod(key_hash, F.lit(64)).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))

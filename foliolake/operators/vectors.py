@@ -5,22 +5,16 @@ from pyspark.sql import functions as F
 
 from foliolake.functions.vectors import DIMENSION, divide_vector, has_direction, unit_vector, vector_length
 from foliolake.operators.embedding import with_parsed_vectors
-from foliolake.operators.latest import CHUNK_KEY, current_chunks
+from foliolake.operators.latest import CHUNK_KEY, current_vectors
 
 # A paper whose chunk vectors cancel out below this length has no direction.
 MIN_COHESION = 1e-9
 
 
-def searchable_chunks(gold: DataFrame, dimension: int = DIMENSION) -> DataFrame:
-    """The current chunks with a usable vector. An older row never stands in for a bad newest one."""
-    parsed = with_parsed_vectors(current_chunks(gold, up_to="vector_string"), dimension)
-    usable = parsed.where(F.col("problem").isNull())
-    return usable.select(*CHUNK_KEY, "chunk_text", unit_vector(F.col("embedding")).alias("embedding"))
-
-
 def chunk_vectors(gold: DataFrame, dimension: int = DIMENSION) -> DataFrame:
-    """`searchable_chunks` without their texts."""
-    return searchable_chunks(gold, dimension).drop("chunk_text")
+    """The searchable chunks: current and with a usable vector. An older row never stands in for a bad one."""
+    usable = with_parsed_vectors(current_vectors(gold), dimension).where(F.col("problem").isNull())
+    return usable.select(*CHUNK_KEY, unit_vector(F.col("embedding")).alias("embedding"))
 
 
 def question_vectors(questions: DataFrame, dimension: int = DIMENSION) -> DataFrame:

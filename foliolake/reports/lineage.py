@@ -13,7 +13,7 @@ from foliolake.functions.vectors import DIMENSION, parse_vector
 from foliolake.operators.chunking import chunk_counts
 from foliolake.operators.extraction import landed_files
 from foliolake.operators.feeds import feed_outcomes
-from foliolake.operators.latest import CHUNK_KEY, current_chunks, current_texts
+from foliolake.operators.latest import CHUNK_KEY, current_texts, current_vectors, latest_value
 from foliolake.operators.ordered import along_time, as_of, max_before, min_after, sum_after, sum_before
 from foliolake.operators.skew import lookup_join, spread
 from foliolake.scratch import materialize
@@ -124,7 +124,7 @@ def gold_completeness(
         .withColumn("wanted", F.col("chunk_index"))
     )
     is_bad = parse_vector(F.col("vector_string"), dimension)["problem"].isNotNull()
-    stored = current_chunks(gold, up_to="vector_string").select(*CHUNK_KEY, is_bad.alias("is_bad"))
+    stored = current_vectors(gold).select(*CHUNK_KEY, is_bad.alias("is_bad"))
     papers = (
         wanted.join(stored, list(CHUNK_KEY), "full")
         .groupBy("paper_id")
@@ -141,13 +141,10 @@ def gold_completeness(
 
 def text_history(silver: DataFrame) -> DataFrame:
     """Each paper's successive text versions with their validity periods. A text that returns is a new one."""
-    observed = (
-        silver.where(F.col("processed_timestamp").isNotNull())
-        .groupBy("paper_id", F.col("processed_timestamp").alias("valid_from"))
-        .agg(F.sha2(F.max("full_text"), 256).alias("text_sha256"))
-    )
+    dated = silver.withColumnRenamed("processed_timestamp", "valid_from").dropna(subset="valid_from")
+    digests = latest_value(dated, ["paper_id", "valid_from"], [], "full_text", F.sha2("full_text", 256))
     observations = along_time(
-        materialize(observed),
+        materialize(digests.withColumnRenamed("value", "text_sha256")),
         ["paper_id"],
         "valid_from",
         previous=max_before(F.struct("valid_from", "text_sha256")),

@@ -47,7 +47,7 @@ class PackedFiles:
     def read(self, keys: DataFrame, scope: Column | None = None) -> DataFrame:
         """See `RawFiles.read`. The scope is pushed into the scan."""
         files = self.files if scope is None else self.files.where(scope)
-        found = spread(sieve(files, keys, "storage_path"), source=files)
+        found = spread(sieve(files, keys, ["storage_path"]), source=files)
         return found.withColumn("error", F.lit(None).cast("string"))
 
 

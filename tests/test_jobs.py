@@ -189,6 +189,12 @@ class TestGold:
         assert Counter(rows(gold.embed_all(lake, embedder(model)).read(), "chunk_index")) == {(0,): 3, (1,): 3}
         assert len(model.texts()) == 2
 
+    def test_one_connection_fills_every_request_but_the_last(self, lake, tmp_path):
+        add_papers(lake, {f"p{number}": f"text {number}" for number in range(70)})
+        model = LoggedModel(tmp_path)
+        gold.embed_all(lake, Embedder(model, connections=1))
+        assert sorted(map(len, model.calls())) == [6, 32, 32]
+
     def test_a_task_that_dies_halfway_is_repeated_without_a_trace(self, lake, tiny_batches):
         texts = {f"p{number}": f"text {number}" for number in range(200)}
         add_papers(lake, texts)

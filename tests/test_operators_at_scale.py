@@ -49,7 +49,7 @@ def test_folded_copies_unfold_to_the_same_rows_and_a_hot_row_stays_in_slices(spa
 
 @pytest.mark.parametrize("word_bits, most", [(1, 600), (20, 50)])
 def test_a_sieve_keeps_every_wanted_row_whatever_its_size(spark, word_bits, most):
-    kept = rows(sieve(spark.range(1000), spark.range(0, 1000, 20), "id", word_bits))
+    kept = rows(sieve(spark.range(1000), spark.range(0, 1000, 20), ["id"], word_bits))
     assert {(number,) for number in range(0, 1000, 20)} <= set(kept) and len(set(kept)) == len(kept) <= most
 
 

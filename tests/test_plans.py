@@ -7,8 +7,11 @@ import pytest
 from foliolake.operators.chunking import chunk_lists
 from foliolake.operators.embedding import embed_chunks
 from foliolake.operators.extraction import extract_texts, in_folder_of, ingested_on_date
+from foliolake.operators.latest import CHUNK_KEY, current_vectors
+from foliolake.operators.neighbours import Ranking, nearest
 from foliolake.operators.skew import fold_copies
-from foliolake.plans import LAST_DAY, bronze, gold, reports, spans, vectors
+from foliolake.operators.vectors import chunk_vectors, question_vectors
+from foliolake.plans import LAST_DAY, bronze, gold, reports, spans
 from foliolake.plans.gold import TEST_EMBEDDER
 from foliolake.scratch import materialize
 from foliolake.sources.lake import Snapshot
@@ -78,7 +81,15 @@ def test_reports_on_metadata_read_no_bulky_column(spark, awkward_dir, plan, quer
     assert not re.search("full_text|chunk_text|vector_string|payload", plan(query(spark, awkward_dir)))
 
 
-def test_search_joins_nothing_and_limits_before_its_last_shuffle(spark, awkward_dir, plan):
-    text = plan(vectors.chunk_search(spark, awkward_dir))
-    assert not re.search("Join|Cartesian", text)
+def test_scoring_joins_nothing_and_limits_before_its_only_shuffle(data, plan):
+    chunks = materialize(chunk_vectors(data.read("paper_embeddings")))
+    text = plan(nearest(question_vectors(data.read("questions")), chunks, Ranking(10, CHUNK_KEY)))
+    assert not re.search("Join|Cartesian", text) and text.count("Exchange") == 1
     assert re.search(r"WindowGroupLimit .* 10, Partial", text)
+
+
+def test_current_vectors_read_no_text_unless_it_breaks_a_tie(data, plan):
+    untied = data.read("paper_embeddings").dropDuplicates([*CHUNK_KEY, "created_at", "chunk_id"])
+    current = current_vectors(materialize(untied.union(untied)))
+    current.collect()
+    assert "chunk_text" not in plan(current).partition("== Initial Plan ==")[0]
