@@ -30,9 +30,11 @@ def run_all(
 
     Each stage commits under the label ``run_id`` and reads what the stage before stored under it. So a
     run that is started again goes on from its first unfinished stage, and leaves other runs' rows alone.
+    The settings of all stages are checked before the first one starts.
     """
     check_label(run_id)
     scratch.shared_folder(lake.spark)
+    lake.raw.connect()
     if missing := [name for name in _SEARCH_COLUMNS if name not in searches.columns]:
         raise ValueError(f"The searches lack the columns {', '.join(missing)}")
 

@@ -25,16 +25,20 @@ def task_count(spark: SparkSession) -> int:
     return max(int(chosen or 0), spark.sparkContext.defaultParallelism)
 
 
+def reads_few_files(df: DataFrame) -> bool:
+    """Whether the rows come from fewer files than the cluster has cores."""
+    # Counted in the JVM: the Python method would fetch every name by a call of its own.
+    return len(df._jdf.inputFiles()) < df.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Deal rows out to all cores before heavy per-row work, if they come from fewer files than that.
+    """Deal rows out to all cores before heavy per-row work, if they come from few files.
 
     An input of many files is parallel as it is and is not shuffled. ``source`` is the scan whose files
     count, where ``df`` reads several.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    # Counted in the JVM: the Python method would fetch every name by a call of its own.
-    files = len((df if source is None else source)._jdf.inputFiles())
-    return df.repartition(cores) if files < cores else df
+    return df.repartition(cores) if reads_few_files(df if source is None else source) else df
 
 
 def _heaviest_keys(df: DataFrame, keys: Sequence[str], above: int) -> dict[int, int]:

@@ -95,10 +95,14 @@ class RawFolder:
         tasks = max(1, min(len(days), task_count(spark)))
         return spark.range(len(days), numPartitions=tasks).mapInArrow(list_days, "storage_path string")
 
+    def connect(self) -> tuple[fs.FileSystem, str]:
+        """A client for the store and the root's path in it. It raises for a store that Arrow cannot open."""
+        return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", self.root), safe="/:@"))
+
     @cached_property
     def _store(self) -> tuple[fs.FileSystem, str]:
-        """The client and the root's path in it, made once per task."""
-        return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", self.root), safe="/:@"))
+        """One connection per task."""
+        return self.connect()
 
     def _path(self, key: str) -> str:
         if ".." in key.split("/"):

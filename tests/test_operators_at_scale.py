@@ -12,11 +12,14 @@ from foliolake import schemas
 from foliolake.functions.chunks import Chunking
 from foliolake.operators.chunking import pack_requests, restore_texts, sliding_chunks
 from foliolake.operators.components import connected_components
+from foliolake.operators.latest import current_vectors
 from foliolake.operators.overlap import shared_counts, similarity_links, with_holders
 from foliolake.operators.skew import fold_copies, lookup_join, sieve, spread, thin_repeats, unfold_copies
 from foliolake.operators.span_trees import resolve_ancestry
 from foliolake.reports.ingestion import daily_paper_sketches, distinct_paper_estimates
+from foliolake.reports.lineage import text_history
 from foliolake.scratch import materialize
+from foliolake.sources.lake import Snapshot
 from foliolake.sources.tables import schema_conform
 from tests.support import brute_force as slow
 from tests.support.builders import words
@@ -53,6 +56,12 @@ def test_a_sieve_keeps_every_wanted_row_whatever_its_size(spark, word_bits, most
     assert {(number,) for number in range(0, 1000, 20)} <= set(kept) and len(set(kept)) == len(kept) <= most
 
 
+@pytest.mark.parametrize("name, operator", [("paper_embeddings", current_vectors), ("papers", text_history)])
+def test_ties_are_broken_alike_in_one_file_and_in_many(spark, awkward_dir, name, operator):
+    table = Snapshot(spark, awkward_dir).read(name)
+    assert_same_rows(rows(operator(materialize(table.repartition(8)))), rows(operator(table)))
+
+
 def test_only_inputs_of_few_files_are_spread(spark):
     one_file, many_files = (materialize(spark.range(100, numPartitions=count)) for count in (1, 8))
     assert largest_task_share(spread(one_file)) < 0.3

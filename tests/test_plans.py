@@ -90,6 +90,6 @@ def test_scoring_joins_nothing_and_limits_before_its_only_shuffle(data, plan):
 
 def test_current_vectors_read_no_text_unless_it_breaks_a_tie(data, plan):
     untied = data.read("paper_embeddings").dropDuplicates([*CHUNK_KEY, "created_at", "chunk_id"])
-    current = current_vectors(materialize(untied.union(untied)))
+    current = current_vectors(materialize(untied.union(untied).repartition(8)))
     current.collect()
     assert "chunk_text" not in plan(current).partition("== Initial Plan ==")[0]
