@@ -24,7 +24,7 @@ def raw_landing(papers: DataFrame, catalog: Catalog, raw: RawFolder) -> DataFram
     """Download each distinct paper_id once, and land it in the folder of each of its ``days``.
 
     Gives one row per paper and ingestion_date, with attempts, storage_path and error. A file is written
-    by the task that downloaded it, so its bytes are not shuffled.
+    by the task that gets it from the service.
     """
     url = download_url(F.col("paper_id"), catalog.download_endpoint)
     # Landing costs per file and not per byte, so the number of tasks is not left to adaptive execution.

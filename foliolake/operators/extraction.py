@@ -59,15 +59,15 @@ def pdf_pages(files: DataFrame, extractor: Extractor) -> DataFrame:
 def page_concat(pages: DataFrame) -> DataFrame:
     """Each paper's full_text from its page rows, with its numbers of pages and of pages with text.
 
-    Repeated rows are merged first, so what a task gathers for a paper is that paper's one text.
+    Repeated rows are merged before the shuffle, so what a task gathers for a paper is that paper's one text.
     """
-    distinct = pages.groupBy("paper_id", "page_index").agg(F.max("page_text").alias("page_text"))
-    filled = F.col("page_text") != ""
-    in_order = F.sort_array(F.collect_list(F.when(filled, F.struct("page_index", "page_text"))))
-    return distinct.groupBy("paper_id").agg(
-        F.count("*").cast("int").alias("pages"),
-        F.count_if(filled).cast("int").alias("text_pages"),
-        join_pages(in_order["page_text"]).alias("full_text"),
+    in_order = F.sort_array(F.collect_set(F.struct("page_index", "page_text")))
+    papers = pages.groupBy("paper_id").agg(in_order["page_text"].alias("texts"))
+    return papers.select(
+        "paper_id",
+        F.array_size("texts").alias("pages"),
+        F.array_size(F.filter("texts", lambda text: text != "")).alias("text_pages"),
+        join_pages(F.col("texts")).alias("full_text"),
     )
 
 

@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any, Protocol
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType
 
 from foliolake.functions.identifiers import DOWNLOAD_ENDPOINT, SEARCH_ENDPOINT
 from foliolake.operators.retry import DOWNLOAD_RETRY, SEARCH_RETRY, Retry, TryFailed, retry_isolate
-from foliolake.operators.skew import spread
+from foliolake.operators.skew import sieve, spread
 from foliolake.sources import http
 
 NO_STATUS = 0
@@ -111,7 +111,9 @@ class RecordedService:
 
     def get(self, requests: DataFrame, retry: Retry, decoder: Decoder | None = None) -> DataFrame:
         """See `Service.get`. Requests are matched by the key column, in which they must be unique."""
-        answered = requests.join(self.answers(retry, decoder), self.key, "left")
+        # Undecoded bodies are bulky, so those that nobody asks for are dropped before the shuffle.
+        asked = self if decoder else replace(self, replies=sieve(self.replies, requests, [self.key]))
+        answered = requests.join(asked.answers(retry, decoder), self.key, "left")
         return answered.fillna({"attempts": retry.tries, "status_code": NO_STATUS})
 
 

@@ -1,8 +1,12 @@
 """The command line, with recorded replies in place of the catalog."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from foliolake.cli import main
+from foliolake.plans.listing import named_queries
 from foliolake.sources.lake import Lake
 from foliolake.sources.models import MODEL_VARIABLES
 from tests.support.compare import assert_same_rows, rows
@@ -47,3 +51,8 @@ def test_bad_settings_stop_a_run_before_it_starts(tmp_path, monkeypatch, capsys,
         main(["run", "--lake", str(tmp_path / "lake"), "--run-id", "first", *options])
     assert complaint in capsys.readouterr().err.splitlines()[-1]
     assert not (tmp_path / "lake").exists()
+
+
+def test_the_list_of_queries_is_complete():
+    listed = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "QUERIES.md").read_text(), re.MULTILINE)
+    assert listed == list(named_queries())

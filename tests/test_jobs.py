@@ -11,13 +11,14 @@ from pyspark import TaskContext
 from foliolake import schemas
 from foliolake.jobs import bronze, gold, silver, spans, upkeep
 from foliolake.jobs.end_to_end import run_all
+from foliolake.operators.downloads import document_fetch
 from foliolake.operators.embedding import Embedder
 from foliolake.operators.retry import Retry
 from foliolake.plans.bronze import searched_feeds
 from foliolake.sources.lake import Lake, Snapshot
 from foliolake.sources.pdf import plain_pages
 from foliolake.sources.raw import RawFolder
-from foliolake.sources.services import Catalog, HttpService
+from foliolake.sources.services import CHECKSUM, Catalog, HttpService, recorded_downloads
 from foliolake.sources.tables import REJECTS
 from tests.support import brute_force as slow
 from tests.support.builders import at, entry, feed, pdf, pdf_url, raw_key, vector_text, words
@@ -91,6 +92,16 @@ class TestBronze:
         tries = Counter(host.calls())
         assert (tries[search_url("rag")], tries[search_url("unknown")], tries[pdf_url("2501.1")]) == (3, 4, 4)
 
+    def test_live_and_recorded_downloads_agree(self, spark, data, awkward_dir, tmp_path):
+        recorded, script = slow.Host(awkward_dir).replies, {}
+        for url, _ in recorded:
+            tries = [recorded.get((url, attempt), {}) for attempt in (1, 2, 3)]
+            script[url] = [(reply.get("status_code"), reply.get("content") or b"") for reply in tries]
+        requests = spark.createDataFrame([(url,) for url in script], "url string")
+        services = HttpService(ScriptedHost(tmp_path, script)), recorded_downloads(data.read("pdf_replies"))
+        live, replayed = (sorted(rows(document_fetch(requests, each, Retry(3), CHECKSUM))) for each in services)
+        assert live == replayed
+
     def test_later_runs_fetch_only_what_still_fails(self, lake, searches, catalog, host):
         assert bronze.ingest_new_papers(lake, searches, catalog, installments=2).read().count() == 4
         recovered = bronze.retry_failed(lake, catalog, at(29)).read().where("status = 'INGESTED'")
