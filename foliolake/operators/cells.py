@@ -83,16 +83,18 @@ def divide_into_cells(
 ) -> tuple[Cells, DataFrame]:
     """Lay out cells for the items, and return them with the items plus their ``cell``.
 
-    The number of cells grows with the square root of the number of items. The number of probes is not a
+    The number of cells grows with the square root of the different vectors. The number of probes is not a
     guess: trial queries are answered exactly, and it is the least that finds the share ``recall`` of
     their hits. Trial queries are items moved by ``query_noise`` (1 is as long as the vector), for
     indexes whose real queries lie farther from any item than items lie from each other.
     """
-    rows = items.count()
-    if not rows:
+    # Copies count once throughout, or a flood of them would decide both the layout and the trials.
+    different = items.select(F.approx_count_distinct(F.xxhash64("embedding"))).first()[0]
+    if not different:
         return Cells(np.zeros((0, 0)), np.zeros(0, np.int64), 0), items.withColumn("cell", F.lit(0))
-    count = min(math.ceil(math.sqrt(rows) / 3), MAX_CELLS)
-    seeds = seed_vectors(items, ranking.keys, max(count * _SEEDS_PER_CELL, 4 * _TRIAL_QUERIES), rows)
+    count = min(math.ceil(math.sqrt(different) / 3), MAX_CELLS)
+    wanted = max(count * _SEEDS_PER_CELL, 4 * _TRIAL_QUERIES)
+    seeds = seed_vectors(items.select("embedding").distinct(), ["embedding"], wanted, different)
     # Starting from random items, and not from far-apart ones, gives dense regions their share of cells.
     centres = improve_centres(seeds, seeds[:count], _TRAINING_ITERATIONS)
 

@@ -77,6 +77,15 @@ def test_the_index_tunes_its_probes_to_the_data(spark, noise, most_probed):
     assert cells.probes < most_probed * len(cells.centres)
 
 
+def test_a_flood_of_copies_does_not_mislead_the_index(spark):
+    items, queries = clustered(30_000, 20, 0.2)[0], clustered(100, 20, 0.2, seed=1)[0]
+    items[1_000:] = items[0]
+    ranking = Ranking(10, ["id"])
+    cells, placed = divide_into_cells(frame(spark, items), ranking, recall=0.95, query_noise=1.0)
+    found = rows(cells.search(frame(spark, queries, "query_id"), placed, ranking), "query_id", "score")
+    assert share_right(found, queries, items, 10) >= 0.9
+
+
 def test_related_items_when_a_third_are_copies(spark):
     items = clustered(3_000)[0]
     items[::3] = items[0]
