@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.operators.skew import lookup_join
-from foliolake.scratch import materialize
+from foliolake.scratch import LoopStorage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,9 +21,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves have no row.
     """
-    edges = _contracted(links.toDF("node", "parent"))
+    storage = LoopStorage()
+    edges = storage.advance(_contracted(links.toDF("node", "parent")))
     while not _is_star_forest(edges):
-        edges = _contracted(_small_star(materialize(_large_star(edges))))
+        edges = storage.advance(_large_star(edges))
+        edges = storage.advance(_contracted(_small_star(edges)))
     return edges.withColumnRenamed("parent", "root")
 
 
@@ -53,7 +55,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 def _contracted(edges: DataFrame) -> DataFrame:
     """The same components with fewer edges: what is connected within a batch becomes a star at once."""
-    return materialize(edges.distinct().mapInArrow(_contract_batches, "node string, parent string"))
+    return edges.distinct().mapInArrow(_contract_batches, "node string, parent string")
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.scratch import materialize
+from foliolake.scratch import LoopStorage, materialize
 
 ROOTED = "rooted"
 ORPHANED = "orphaned"
@@ -39,10 +39,10 @@ def resolve_ancestry(spans: DataFrame) -> DataFrame:
 
     awaited = _open(climbed).select("trace_id", F.col("next_id").alias("span_id")).distinct()
     waypoints = _climb(climbed.join(awaited, ["trace_id", "span_id"], "left_semi"))
-    unsettled, before = _open(waypoints).count(), None
+    storage, unsettled, before = LoopStorage(), _open(waypoints).count(), None
     # Every jump settles the last open span of each chain that has an end. No progress leaves only cycles.
     while unsettled not in (0, before):
-        waypoints = materialize(_jump(waypoints, waypoints))
+        waypoints = storage.advance(_jump(waypoints, waypoints))
         unsettled, before = _open(waypoints).count(), unsettled
 
     ends = F.col("state").isin(ROOTED, ORPHANED)

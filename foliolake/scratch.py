@@ -45,6 +45,21 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
+class LoopStorage:
+    """`materialize` for the successive states of a loop, of which only the newest is kept."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Store the next state. The one that this method returned before can no longer be read."""
+        spent, self._folder = self._folder, new_folder(state.sparkSession)
+        stored = _through(self._folder, state)
+        if spent:
+            spent.discard()
+        return stored
+
+
 def _through(folder: TemporaryFolder, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     path = f"{folder.uri}/rows"
     # Dictionaries would slow the write and make repetitive rows look smaller than they are in memory.
