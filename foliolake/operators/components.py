@@ -1,4 +1,4 @@
-"""Connected components of a graph whose nodes are strings.
+"""Connected components of a graph whose nodes are strings or numbers.
 
 The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). Edges always point from a node to a smaller ``parent``.
@@ -55,7 +55,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 def _contracted(edges: DataFrame) -> DataFrame:
     """The same components with fewer edges: what is connected within a batch becomes a star at once."""
-    return edges.distinct().mapInArrow(_contract_batches, "node string, parent string")
+    return edges.distinct().mapInArrow(_contract_batches, edges.schema.toNullable())
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 100
 ROWS_PER_SLICE = 100_000
+# Keys are counted in so many slots, which bounds the table of hot ones. Keys that share a slot are cut alike.
+KEY_SLOTS = 2**22
 # The slice for rows that each are, or grow into, a whole text.
 TEXTS_PER_SLICE = 2_000
 
@@ -64,22 +66,28 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "left",
     rows_per_slice: int = ROWS_PER_SLICE,
+    deal_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Join rows to a table with one row per key, cutting each hot key into slices for separate tasks.
+    """Join rows to a table with one or a few rows per key, cutting every hot key into slices for separate tasks.
 
     Adaptive execution does not split a skewed join whose other side is an aggregate on the same key, as
-    most lookups are. So the rows of the heaviest keys are dealt into slices, and their single partner is
-    copied to each slice. The result is that of the plain join.
+    most lookups are. So the rows of a hot key are dealt into slices, and their partners are copied to each
+    slice. The result is that of the plain join.
 
-    ``many`` must come straight from files: the deal follows row positions, and a retried task has to
-    repeat it.
+    A retried task has to repeat the deal. It follows the values of the columns ``deal_by``, or else the
+    positions of the rows, in which case ``many`` must come straight from files.
     """
-    hot = _heaviest_keys(many, keys, above=rows_per_slice)
-    if not hot:
-        return many.join(one, list(keys), how)
-    slices = _slices(many, keys, hot, rows_per_slice)
-    copied = one.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)))
-    return many.withColumn(_SALT, _dealt(slices)).join(copied, [*keys, _SALT], how).drop(_SALT)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
+    heavy = many.groupBy(slot.alias("_slot")).count().where(F.col("count") > rows_per_slice)
+    hot = F.broadcast(heavy.select("_slot", F.ceil(F.col("count") / rows_per_slice).alias("_slices")))
+    slices = F.coalesce("_slices", F.lit(1))
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        return df.join(hot, slot == F.col("_slot"), "left").withColumn(_SALT, salt).drop("_slot", "_slices")
+
+    dealt = salted(many, F.pmod(F.xxhash64(*deal_by) if deal_by else F.monotonically_increasing_id(), slices))
+    copied = salted(one, F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)))
+    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def fold_copies(df: DataFrame, key: str, rows_per_slice: int = TEXTS_PER_SLICE) -> DataFrame:

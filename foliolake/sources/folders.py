@@ -1,10 +1,18 @@
 """Small folder operations through the file systems and credentials of the Spark session."""
 
+import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """A client that a task can use for a folder, and the folder's path in it. It raises if Arrow has none."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
+
+
 class Folder:
     """A folder on any file system that Spark can read. It need not exist yet."""
 

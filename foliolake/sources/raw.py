@@ -2,14 +2,12 @@
 
 import os
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched
 from typing import Protocol
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,7 +17,7 @@ from pyspark.sql import functions as F
 from foliolake.functions.identifiers import RAW_FOLDER
 from foliolake.operators.retry import STORAGE_RETRY, Retry, retry_isolate
 from foliolake.operators.skew import sieve, spread, task_count
-from foliolake.sources.folders import Folder
+from foliolake.sources.folders import Folder, task_file_system
 
 _LISTED_PER_BATCH = 10_000
 
@@ -97,7 +95,7 @@ class RawFolder:
 
     def connect(self) -> tuple[fs.FileSystem, str]:
         """A client for the store and the root's path in it. It raises for a store that Arrow cannot open."""
-        return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", self.root), safe="/:@"))
+        return task_file_system(self.root)
 
     @cached_property
     def _store(self) -> tuple[fs.FileSystem, str]:
