@@ -29,6 +29,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.withColumnRenamed("parent", "root")
 
 
+def smallest_roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """Within a task: for the nodes 0 to ``size`` - 1, the smallest node that the links connect each one to."""
+    root = np.arange(size)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _least_parents(edges: DataFrame, key: str) -> DataFrame:
     return edges.groupBy(F.col("node").alias(key)).agg(F.min("parent").alias("least"))
 
@@ -62,10 +72,6 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
         left, right = (pc.index_in(end, value_set=nodes).to_numpy() for end in batch.columns)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = smallest_roots(left, right, len(nodes))
         children = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch({"node": nodes.take(children), "parent": nodes.take(root[children])})

@@ -15,6 +15,8 @@ KEY_SLOTS = 2**22
 # The slice for rows that each are, or grow into, a whole text.
 TEXTS_PER_SLICE = 2_000
 
+BROADCAST_BYTES = 2**26
+
 # A sieve has at most 2**20 words of 64 bits, however many keys it holds.
 SIEVE_WORD_BITS = 20
 
@@ -90,6 +92,18 @@ def lookup_join(
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a table of plain values, and mark it for broadcast if it is small enough.
+
+    Spark learns the size of a computed table only once both sides of a join are shuffled, which is too late
+    when the other side holds texts. A larger table is left to a shuffle join. ``df`` is read once more for
+    this, so it should be stored or cheap.
+    """
+    lengths = [F.nvl(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
+    size = df.agg(F.sum(sum(lengths, F.lit(16 * len(df.columns))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
+
+
 def fold_copies(df: DataFrame, key: str, rows_per_slice: int = TEXTS_PER_SLICE) -> DataFrame:
     """Merge equal rows into one with their number of ``copies``, so that costly work is done once for all.
 
