@@ -26,8 +26,10 @@ KINDS = ("email", "ip", "card", "phone", "name")
 LABELS = (None, *KINDS)
 # The labels that a token outside the pattern matches can take, by its first character.
 OPEN_LABELS = {UPPER: (None, "name"), DIGIT: (None, "card", "phone")}
+# An edge charges its weight where the labels of its nodes disagree. A name agrees with its own e-mail address.
+DISAGREE = np.array([[a != b and {a, b} != {"email", "name"} for a in LABELS] for b in LABELS])
 
-SWEEPS = 6
+SWEEPS = 10
 # A feature gets a weight if so many training documents have it. One of a node's context must also
 # come with personal data in this share of the cases, so that faint hints do not add up over many mentions.
 LEAST_DOCUMENTS = 5
@@ -44,6 +46,7 @@ class Graph(NamedTuple):
     row: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    continues: np.ndarray
     features: np.ndarray
     shares: np.ndarray
     allowed: np.ndarray
@@ -85,16 +88,21 @@ def build_graph(texts: list[str], matches: list[list[Span]], marks: list[list[Sp
 
     gap_starts = neighbour(tokens.ends, -1)
     gap, opener, closer = starts - gap_starts, tokens.folded[gap_starts], tokens.folded[starts - 1]
-    joined = ((gap == 1) & (opener != ord("\n"))) | ((gap == 2) & ((opener == ord(")")) | (closer == ord("("))))
-    alike = (allowed[:, 1:] == allowed[:, :-1]).all(axis=0)
-    chained = np.flatnonzero((np.diff(nodes) == 1) & (np.diff(row) == 0) & joined[1:] & alike)
+    continues = ((gap == 1) & (opener != ord("\n"))) | ((gap == 2) & ((opener == ord(")")) | (closer == ord("("))))
+    continues[:1] = False
+    continues[1:] &= (np.diff(nodes) == 1) & (np.diff(row) == 0) & (allowed[:, 1:] == allowed[:, :-1]).all(axis=0)
 
-    hubs = _first_mentions(combine(np.where(initial == DIGIT, ending, tokens.hashes[nodes]), row), ends - starts >= 3)
+    # An ordinary word inside an address says nothing about its other mentions.
+    telling = (ends - starts >= 3) & (allowed[0] | ~also_lower)
+    hubs = _first_mentions(combine(np.where(initial == DIGIT, ending, tokens.hashes[nodes]), row), telling)
     later = np.flatnonzero(hubs != np.arange(len(nodes)))
     shares = np.ones(features.shape)
     shares[CONTEXT_FEATURES:] /= np.bincount(hubs)[hubs]
-    edges, origin = (np.stack([chained, chained + 1]), np.stack([hubs[later], later])), tokens.text_starts[row]
-    return Graph(row, starts - origin, ends - origin, features, shares, allowed, marked, edges)
+    # An ordinary word is not chained to a proper one, and neighbours that recur share the edge of their first pair.
+    chained = np.flatnonzero(continues & (also_lower == np.roll(also_lower, 1)))
+    chained = chained[np.unique(hubs[chained - 1] << 32 | hubs[chained], return_index=True)[1]]
+    edges, origin = (np.stack([chained - 1, chained]), np.stack([hubs[later], later])), tokens.text_starts[row]
+    return Graph(row, starts - origin, ends - origin, continues, features, shares, allowed, marked, edges)
 
 
 def _token_labels(tokens: Tokens, spans: list[list[Span]]) -> np.ndarray:
@@ -192,13 +200,13 @@ class PiiModel:
         graph = build_graph(texts, matches)
         scores = _scores(self.weights, positions_in(self.vocabulary, graph.features), graph)
         labels = propagate(scores, graph.edges, self.pair_weights)[0].argmax(axis=0) * graph.allowed[0]
-        unchained = np.ones(len(labels), bool)
-        unchained[graph.edges[0][1]] = False
-        runs = run_offsets(labels, np.cumsum(unchained))
+        runs = run_offsets(labels, np.cumsum(~graph.continues))
         entities = np.flatnonzero(labels[runs[:-1]])
         found = [[(*span, True) for span in spans] for spans in matches]
         for first, last in zip(runs[entities], runs[entities + 1] - 1):
-            found[graph.row[first]].append((LABELS[labels[first]], graph.starts[first], graph.ends[last], False))
+            row, start, end = graph.row[first], graph.starts[first], graph.ends[last]
+            opens_bracket = texts[row].endswith("(", 0, start) and ")" in texts[row][start:end]
+            found[row].append((LABELS[labels[first]], start - opens_bracket, end, False))
         return [sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1])) for spans in found]
 
 
@@ -218,8 +226,8 @@ def fit_pii_model(
     spans_col: str | None = None,
     max_training_rows: int = 200,
     planted_examples: int = 500,
-    penalty: float = 0.1,
-    steps: int = 50,
+    penalty: float = 0.02,
+    steps: int = 40,
 ) -> PiiModel:
     """Fit on at most ``max_training_rows`` documents, drawn by their ids.
 
@@ -251,10 +259,7 @@ def fit_examples(texts: list[str], marks: list[list[Span]], penalty: float, step
     true_pairs = np.stack([truth[:, first] @ truth[:, second].T for first, second in graph.edges])
 
     def model(flat: np.ndarray) -> PiiModel:
-        """An edge only ever charges for disagreement, so nodes cannot talk each other into a label."""
-        pair_weights, weights = np.split(flat, [true_pairs.size])
-        charges = np.minimum(pair_weights.reshape(true_pairs.shape), 0) * (1 - np.eye(size))
-        return PiiModel(vocabulary, weights.reshape(size, -1), charges)
+        return PiiModel(vocabulary, flat[2:].reshape(size, -1), flat[:2, None, None] * DISAGREE)
 
     def gradient(flat: np.ndarray) -> np.ndarray:
         current = model(flat)
@@ -263,6 +268,6 @@ def fit_examples(texts: list[str], marks: list[list[Span]], penalty: float, step
         for slope, error in zip(slopes, truth - beliefs):
             np.add.at(slope, features.ravel(), (error * graph.shares).ravel())
         slopes[:, -1] = 0
-        return np.append(true_pairs - pairs, slopes) - penalty * flat
+        return np.append(((true_pairs - pairs) * DISAGREE).sum(axis=(1, 2)), slopes) - penalty * flat
 
-    return model(ascend(gradient, true_pairs.size + size * (len(vocabulary) + 1), steps))
+    return model(ascend(gradient, 2 + size * (len(vocabulary) + 1), steps))

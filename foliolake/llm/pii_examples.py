@@ -33,16 +33,18 @@ Fragment = tuple[str, str, str | None]
 
 
 def planted_example(text: str, seed: int) -> tuple[str, list[Span]]:
-    """The text with two made-up entities and three decoys between its sentences, and the entities' spans."""
+    """The text with two made-up entities and some decoys between its sentences, and the entities' spans."""
     draw = random.Random(seed)
     fragments = [fragment for real in (True, True, False, False, False) for fragment in _entity(draw, real)]
+    lone = _number(draw, "0" * draw.randint(1, 6)), _word(draw).upper(), _word(draw)[: draw.randint(1, 4)]
+    fragments += [(draw.choice(DECOYS), token, None) for token in lone]
     draw.shuffle(fragments)
     gaps = [0, *(match.end() for match in re.finditer(r"[.!?]\s", text))]
     parts, spans, copied, length = [], [], 0, 0
     for gap, (phrase, mention, kind) in zip(sorted(draw.choices(gaps, k=len(fragments))), fragments):
-        before, after = phrase.split("{}")
-        before = text[copied:gap] + (f"{_word(draw)} " if draw.random() < 0.5 else "") + before
-        after += f" {_word(draw).lower()}. " if after or draw.random() < 0.7 else ". "
+        (before, after), ordinary, is_inside = phrase.split("{}"), _word(draw), draw.random() < 0.5
+        before = text[copied:gap] + f"{ordinary} " * is_inside + before
+        after += f" {ordinary.lower()}. " if after or is_inside or draw.random() < 0.5 else ". "
         if kind:
             spans.append(Span(kind, length + len(before), length + len(before) + len(mention)))
         parts.append(before + mention + after)
