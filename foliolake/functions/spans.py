@@ -6,19 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from foliolake.functions.binding import let
-from foliolake.functions.strict_json import json_object, json_string
+from foliolake.functions.strict_json import if_json_string, json_object
 from foliolake.functions.times import plus_seconds
 
 _TEXT_FIELDS = ("trace_id", "span_id", "parent_span_id", "name", "status")
 _TIME_FIELDS = ("start_us", "end_us")
 
-# An object of nothing but these fields, in any order, without spaces or escapes. Each value is a group.
-_PLAIN_MEMBER = "|".join(
-    [rf'{name}":(null|"[^"\\\x00-\x1F]*+")' for name in _TEXT_FIELDS]
-    + [f'{name}":([1-9][0-9]{{0,17}}+)' for name in _TIME_FIELDS]
-)
-_PLAIN_OBJECT = rf'\{{(?:"(?:{_PLAIN_MEMBER})(?:,(?=")|(?=\}}))){{1,7}}\}}'
-
 
 @dataclass(frozen=True)
 class Subscription:
@@ -42,41 +35,21 @@ def parse_span(payload: Column) -> Column:
     A valid payload is one JSON object with non-empty strings trace_id and span_id, and unsigned whole
     numbers start_us <= end_us. parent_span_id, name and status are null unless they are strings.
     """
-
-    def if_valid(span: Column) -> Column:
-        return F.when((span["trace_id"] != "") & (span["span_id"] != "") & _in_order(span), span)
-
-    return let(F.coalesce(_plain_fields(payload), _json_fields(payload)), if_valid)
-
-
-def _in_order(times: Column) -> Column:
-    return times["start_us"].between(0, times["end_us"])
-
-
-def _plain_fields(payload: Column) -> Column:
-    """The fields of a payload in the usual plain form, else null. One match costs half of a JSON parse."""
-
-    def fields(values: Column) -> Column:
-        texts = [F.get(F.split(values[place], '"'), 1).alias(name) for place, name in enumerate(_TEXT_FIELDS)]
-        times = [
-            F.nullif(values[place], F.lit("")).cast("bigint").alias(name)
-            for place, name in enumerate(_TIME_FIELDS, len(_TEXT_FIELDS))
-        ]
-        return F.when(values[0] != "", F.struct(*texts, *times))
-
-    one_per_line = F.regexp_replace(payload, rf"(?s)\A(?:{_PLAIN_OBJECT}|.*+)\z", "$1\n$2\n$3\n$4\n$5\n$6\n$7")
-    return let(F.split(one_per_line, "\n"), fields)
-
-
-def _json_fields(payload: Column) -> Column:
-    """The fields of any payload that is a JSON object whose times are unsigned whole numbers, else null."""
     time_fields = [f"{name} bigint" for name in _TIME_FIELDS]
 
     def fields(found: Column) -> Column:
         # '-0' parses as 0. Spelled '-1' it shows its sign; only spans that start at 0 need this second look.
         respelled = json_object(F.replace(payload, F.lit("-0"), F.lit("-1")), *time_fields)
         unsigned = F.when(found["start_us"] == 0, let(respelled, _in_order)).otherwise(True)
-        texts = [json_string(found[name]).alias(name) for name in _TEXT_FIELDS]
+        texts = [if_json_string(found[name], payload, name).alias(name) for name in _TEXT_FIELDS]
         return F.when(unsigned, F.struct(*texts, *(found[name].alias(name) for name in _TIME_FIELDS)))
 
-    return let(json_object(payload, *(f"{name} variant" for name in _TEXT_FIELDS), *time_fields), fields)
+    def if_valid(span: Column) -> Column:
+        return F.when((span["trace_id"] != "") & (span["span_id"] != "") & _in_order(span), span)
+
+    parsed = json_object(payload, *(f"{name} string" for name in _TEXT_FIELDS), *time_fields)
+    return let(let(parsed, fields), if_valid)
+
+
+def _in_order(times: Column) -> Column:
+    return times["start_us"].between(0, times["end_us"])

@@ -5,32 +5,43 @@ from pyspark.sql import functions as F
 
 from foliolake.functions.binding import let
 
-_MARK = "_whole_document_"
+_MARK = "_mark_"
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# How a value that is no string begins or looks once it has been read as one.
+_OTHER_VALUE = r'\A(?:[\[{]|(?:true|false|"-?Infinity"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\z)'
 
 
 def json_object(text: Column, *fields: str) -> Column:
     """The named top-level fields (given as DDL) if the whole text is one JSON object, else null.
 
-    A field whose value does not fit its type also gives null; declare it ``variant`` to accept anything.
+    A field whose value does not fit its type also gives null; declare it ``string`` to accept anything.
     Spark's parser stops at the end of the first value and overlooks what follows. So the text is parsed
-    as the first of two items in a list, and counts only if the second item arrives intact.
+    in a list, between two marks that must arrive intact. A mark is the text's digest, which it cannot hold.
     """
-    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
-    item = ", ".join([*fields, f"{_MARK} boolean"])
+    item = ", ".join([*fields, f"{_MARK} string"])
 
-    def first_item(parsed: Column) -> Column:
-        items = parsed[_MARK]
-        intact = parsed["corrupt"].isNull() & (F.array_size(items) == 2) & F.get(items, 1)[_MARK]
-        return F.when(intact, F.get(items, 0))
+    def between_marks(digest: Column) -> Column:
+        mark = F.concat(F.lit(f'{{"{_MARK}":"'), digest, F.lit('"}'))
+        wrapped = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
 
-    return let(F.from_json(wrapped, f"{_MARK} array<struct<{item}>>, corrupt string", _OPTIONS), first_item)
+        def middle_item(parsed: Column) -> Column:
+            items = parsed["items"]
+            marked = (F.get(items, 0)[_MARK] == digest) & (F.get(items, 2)[_MARK] == digest)
+            return F.when(parsed["corrupt"].isNull() & (F.array_size(items) == 3) & marked, F.get(items, 1))
 
+        return let(F.from_json(wrapped, f"items array<struct<{item}>>, corrupt string", _OPTIONS), middle_item)
 
-def json_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string; null for numbers, lists and everything else."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return let(F.substring(F.sha2(text, 256), 1, 32), between_marks)
+
+
+def if_json_string(value: Column, text: Column, field: str) -> Column:
+    """The ``value`` that `json_object` read from a field of ``text`` as a string, if it really is one; else null.
+
+    Numbers, lists and the like are read as their JSON text, so a value that looks like one needs a second look.
+    """
+    typed = F.from_json(text, f"{field} variant", _OPTIONS)[field]
+    return F.when(~value.rlike(_OTHER_VALUE), value).when(F.schema_of_variant(typed) == "STRING", value)
