@@ -85,12 +85,14 @@ class Similarity:
 def similarity_links(holdings: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Pairs of owners whose connected components are exactly those of the relation "is similar to".
 
-    Popular items would pair nearly everyone, so two exact reductions come first:
+    Popular items would pair nearly everyone, so three exact reductions come first:
 
     * Twins, owners of equal size that differ only in items nobody else holds, have the same partners.
       One leader stands in for them.
     * A set that must share n items shares one outside its n - 1 most popular. So only the rarer items
       propose pairs (prefix filtering; Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007).
+    * Each owner is first tried against the first holders of its items. Owners that this links to the same
+      one are not paired again, so a clique costs one link for each member.
     """
     rated = materialize(with_holders(holdings))
     profiles = materialize(_profiles(rated, similarity))
@@ -131,10 +133,39 @@ def _profiles(rated: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _linked_leaders(rated: DataFrame, leaders: DataFrame, similarity: Similarity) -> DataFrame:
-    """The similar pairs among the leaders."""
+    """Enough of the similar pairs among the leaders to connect them as all would."""
     common = rated.where(F.col("holders") > 1)
-    items = lookup_join(common, leaders.select("owner", "cut"), ["owner"], "inner")
-    proposed = with_owner_facts(shared_counts(items.where(F.col("holders") <= F.col("cut"))), leaders)
+    items = materialize(lookup_join(common, leaders.select("owner", "cut"), ["owner"], "inner"))
+    proposing = items.where(F.col("holders") <= F.col("cut")).select("owner", "item")
+
+    firsts = proposing.groupBy("item").agg(F.min("owner").alias("other"))
+    with_firsts = lookup_join(proposing, firsts, ["item"]).where("other < owner")
+    stars = materialize(_similar(with_firsts, items, leaders, similarity))
+    clans = stars.groupBy(F.greatest(*stars.columns).alias("owner")).agg(F.min(F.least(*stars.columns)).alias("clan"))
+    members = materialize(lookup_join(proposing, clans, ["owner"]).withColumn("clan", F.coalesce("clan", "owner")))
+    return stars.union(_similar(_pairs_across_clans(members), items, leaders, similarity))
+
+
+def _pairs_across_clans(members: DataFrame) -> DataFrame:
+    """Each ``owner`` and ``other`` of different clans, once for every item that both hold.
+
+    Only the holders outside an item's largest clan go looking for partners, so that clan is never squared.
+    """
+    clan_sizes = members.groupBy("item", "clan").count()
+    largest = clan_sizes.groupBy("item").agg(F.max_by("clan", F.struct("count", "clan")).alias("largest"))
+    outsiders = lookup_join(members, largest, ["item"]).where("clan <> largest")
+    seekers = outsiders.withColumnsRenamed({"owner": "other", "clan": "other_clan"})
+    pairs = lookup_join(members, seekers, ["item"], "inner", rows_per_slice=OWNERS_PER_TILE)
+    return pairs.where("clan = largest OR clan < other_clan")
+
+
+def _similar(meetings: DataFrame, items: DataFrame, leaders: DataFrame, similarity: Similarity) -> DataFrame:
+    """The similar pairs among rows (owner, other), of which there is one for each proposing item that both hold.
+
+    Where such rows are missing a pair may be overlooked, but none is ever taken wrongly.
+    """
+    pairs = meetings.groupBy(F.least("owner", "other").alias("owner_a"), F.greatest("owner", "other").alias("owner_b"))
+    proposed = with_owner_facts(pairs.agg(F.count("*").alias("shared")), leaders)
 
     # Shared items up to the lower of the two cuts are counted. The rest are popular items of that side.
     a_is_low = F.col("a.cut") <= F.col("b.cut")
@@ -153,7 +184,7 @@ def _linked_leaders(rated: DataFrame, leaders: DataFrame, similarity: Similarity
     popular = items.where(F.col("holders") > F.col("cut")).select(F.col("owner").alias("owner_a"), "item")
     confirmed = (
         candidates.join(popular, "owner_a")
-        .join(common.select(F.col("owner").alias("owner_b"), "item"), ["owner_b", "item"], "left_semi")
+        .join(items.select(F.col("owner").alias("owner_b"), "item"), ["owner_b", "item"], "left_semi")
         .withColumn("shared", F.lit(1))
     )
     totals = (
