@@ -9,15 +9,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.functions.vectors import DIMENSION
+from foliolake.operators.kmeans import in_blocks
 from foliolake.operators.matrices import from_matrix, row_products, sum_over_batches, to_matrix, with_intercept
 
 FOLDS = 10
-MAX_SUBJECTS = 1_000
 
 _RIDGE = 1.0
 
@@ -39,7 +38,9 @@ class Classifier:
         """The predicted subject of each vector."""
         if not self.subjects:
             return np.full(len(vectors), None)
-        return np.array(self.subjects, object)[row_products(with_intercept(vectors), self.weights).argmax(axis=1)]
+        blocks = in_blocks(with_intercept(vectors), self.weights)
+        best = np.concatenate([row_products(block, self.weights).argmax(axis=1) for block in blocks])
+        return np.array(self.subjects, object)[best]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model as one row per subject."""
@@ -57,31 +58,30 @@ def cross_fit(papers: DataFrame, key: str, dimension: int = DIMENSION) -> tuple[
     """Train on the rows with a ``subject``, and add ``predicted`` to all rows.
 
     Returns the model of all labels, which also predicts the unlabelled rows. A labelled row is predicted
-    by the model of the other folds, which never saw its label. Models choose among the `MAX_SUBJECTS`
-    most common subjects, which bounds their size.
+    by the model of the other folds, which never saw its label. A model has one row for each subject.
     """
     fold = F.when(F.col("subject").isNotNull(), F.pmod(F.xxhash64(key), F.lit(FOLDS))).otherwise(FOLDS)
     labelled = papers.where(F.col("subject").isNotNull()).select("embedding", "subject", fold.alias("fold"))
-    common = labelled.groupBy("subject").count().orderBy(F.desc("count"), "subject").limit(MAX_SUBJECTS)
-    subjects = sorted(row["subject"] for row in common.collect())
 
-    def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
+    def gram_matrices(batch: pa.RecordBatch) -> np.ndarray:
         inputs, folds = with_intercept(to_matrix(batch["embedding"])), batch["fold"].to_numpy()
-        label = pc.index_in(batch["subject"], value_set=pa.array(subjects)).fill_null(-1).to_numpy()
-        both = np.column_stack([inputs, label[:, None] == np.arange(len(subjects))])
-        return np.stack([inputs[folds == number].T @ both[folds == number] for number in range(FOLDS)])
-
-    by_fold = sum_over_batches(labelled, normal_equations, (FOLDS, dimension + 1, dimension + 1 + len(subjects)))
-    total = by_fold.sum(axis=0)
-    models = [_solve(equations, subjects) for equations in (*(total - by_fold), total)]
+        return np.stack([inputs[folds == number].T @ inputs[folds == number] for number in range(FOLDS)])
+
+    grams = sum_over_batches(labelled.drop("subject"), gram_matrices, (FOLDS, dimension + 1, dimension + 1))
+    inputs = F.expr(f"array(double(count(*)), {', '.join(f'sum(embedding[{i}])' for i in range(dimension))})")
+    sums = labelled.groupBy("fold", "subject").agg(inputs.alias("inputs")).toArrow()
+    subjects, numbers = np.unique(sums["subject"].to_numpy(), return_inverse=True)
+    targets = np.zeros((FOLDS, len(subjects), dimension + 1))
+    targets[sums["fold"].to_numpy(), numbers] = to_matrix(sums["inputs"]).reshape(-1, dimension + 1)
+    training_folds = [np.arange(FOLDS) != held_out for held_out in range(FOLDS + 1)]
+    models = [_solve(grams[used].sum(axis=0), targets[used].sum(axis=0), subjects) for used in training_folds]
     return models[FOLDS], _predict(papers, models, fold)
 
 
-def _solve(equations: np.ndarray, subjects: Sequence[str]) -> Classifier:
-    gram, targets = np.hsplit(equations, [len(equations)])
-    seen = np.flatnonzero(targets[0] > 0)
-    weights = np.linalg.solve(gram + _RIDGE * np.eye(len(gram)), targets[:, seen])
-    return Classifier([subjects[index] for index in seen], weights.T.copy())
+def _solve(gram: np.ndarray, targets: np.ndarray, subjects: np.ndarray) -> Classifier:
+    seen = targets[:, 0] > 0
+    inverse = np.linalg.inv(gram + _RIDGE * np.eye(len(gram)))
+    return Classifier(list(subjects[seen]), row_products(targets[seen], inverse))
 
 
 def _predict(df: DataFrame, models: Sequence[Classifier], model_number: Column) -> DataFrame:

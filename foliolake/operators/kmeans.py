@@ -1,7 +1,7 @@
 """K-means over a table of vectors.
 
-A bounded number of vectors proposes the starting centres. Lloyd's iterations then run over all rows as
-Spark aggregates. Unlike MLlib's KMeans, the result does not depend on how the input is partitioned.
+Starting centres come from a summary of all rows, as in k-means|| (Bahmani et al., 2012). Lloyd's iterations
+then run as Spark aggregates. Unlike MLlib's KMeans, the result does not depend on how the input is partitioned.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,8 @@ from foliolake.operators.matrices import (
     with_intercept,
 )
 
-SEED_VECTORS = 4_000
+# So many vectors are drawn in each of the two passes that propose the points of the summary.
+CANDIDATES = 200
 RESTARTS = 6
 MAX_ITERATIONS = 100
 # Iteration stops once at most this share of the rows changes its cluster.
@@ -52,9 +53,11 @@ def cluster_sums(values: np.ndarray, clusters: np.ndarray, count: int) -> np.nda
     return np.column_stack([np.bincount(clusters, column, count) for column in values.T])
 
 
-def improve_centres(vectors: np.ndarray, centres: np.ndarray, iterations: int) -> np.ndarray:
-    """Lloyd's iterations on the seed vectors. A centre that attracts none of them is dropped."""
-    counted = with_intercept(vectors)
+def improve_centres(
+    vectors: np.ndarray, centres: np.ndarray, iterations: int, weights: np.ndarray | float = 1.0
+) -> np.ndarray:
+    """Lloyd's iterations on vectors in memory. A centre that attracts none of them is dropped."""
+    counted = (with_intercept(vectors).T * weights).T
     for _ in range(iterations):
         sums = cluster_sums(counted, nearest_centre(vectors, centres), len(centres))
         before, centres = centres, _means(sums)
@@ -63,6 +66,17 @@ def improve_centres(vectors: np.ndarray, centres: np.ndarray, iterations: int) -
     return centres
 
 
+def summarize(df: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One of Lloyd's iterations over all rows: the mean and the size of each cluster that is not empty."""
+
+    def sums_of(batch: pa.RecordBatch) -> np.ndarray:
+        vectors = to_matrix(batch["embedding"])
+        return cluster_sums(with_intercept(vectors), nearest_centre(vectors, centres), len(centres))
+
+    sums = sum_over_batches(df.select("embedding"), sums_of, (len(centres), centres.shape[1] + 1))
+    return _means(sums), sums[sums[:, 0] > 0, 0]
+
+
 def _means(sums: np.ndarray) -> np.ndarray:
     filled = sums[sums[:, 0] > 0]
     return filled[:, 1:] / filled[:, :1]
@@ -101,39 +115,51 @@ class Clusters:
         return cls(to_matrix(rows["anchor"]), to_matrix(rows["centre"]))
 
 
-def fit_clusters(df: DataFrame, keys: Sequence[str], count: int, seeds: int = SEED_VECTORS) -> Clusters:
-    """Learn ``count`` clusters, or one per vector if fewer differ. ``df`` is read once per iteration."""
+def fit_clusters(df: DataFrame, keys: Sequence[str], count: int, seeds: int = CANDIDATES) -> Clusters:
+    """Learn ``count`` clusters, or one per vector if fewer differ. ``df`` is read once per iteration.
+
+    It raises if the clusters have not settled after `MAX_ITERATIONS`.
+    """
     rows = df.count()
     if not rows:
         return Clusters(np.zeros((0, 0)), np.zeros((0, 0)))
-    anchors = _starting_centres(seed_vectors(df, keys, seeds, rows), count)
+    anchors = _starting_centres(*summarize(df, _candidates(df, keys, seeds, rows)), count)
     model = Clusters(anchors, anchors)
     for iteration in range(MAX_ITERATIONS):
         anchors = _with_outlier(df, keys, model.centres) if len(model.centres) < count else model.centres
         sums, moved = _reassign(df, model.anchors, anchors)
         complete = len(anchors) == len(model.centres) and sums[:, 0].all()
         if complete and iteration and moved <= TOLERANCE * rows:
-            break
+            return model
         model = Clusters(anchors[sums[:, 0] > 0], _means(sums))
         if complete and np.allclose(model.anchors, model.centres, rtol=0, atol=1e-12):
-            break
-    return model
+            return model
+    raise RuntimeError(f"The clusters have not settled after {MAX_ITERATIONS} iterations")
+
+
+def _candidates(df: DataFrame, keys: Sequence[str], count: int, rows: int) -> np.ndarray:
+    """Vectors drawn evenly, and as many drawn from all rows in proportion to their squared distance from those."""
+    even = seed_vectors(df, keys, count, rows)
+    waiting_time = -F.log1p(-F.shiftrightunsigned(F.xxhash64(F.lit(1), *keys), 11) / 2.0**53)
+    distant = Clusters(even, even).assign(df).where(F.col("distance") > _SAME_PLACE)
+    drawn = distant.orderBy(waiting_time / F.col("distance") ** 2, *keys).limit(count)
+    return np.vstack([even, *(row["embedding"] for row in drawn.collect())])
 
 
-def _starting_centres(vectors: np.ndarray, count: int) -> np.ndarray:
-    """The best of several k-means++ runs on the seed vectors."""
+def _starting_centres(vectors: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """The best of several k-means++ runs on weighted vectors that stand for all rows."""
     random = np.random.default_rng(0)
 
     def one_run() -> np.ndarray:
-        centres = [vectors[random.integers(len(vectors))]]
+        centres = [vectors[random.choice(len(vectors), p=weights / weights.sum())]]
         gaps = ((vectors - centres[0]) ** 2).sum(axis=1)
         while len(centres) < count and gaps.max() > _SAME_PLACE**2:
-            centres.append(vectors[random.choice(len(vectors), p=gaps / gaps.sum())])
+            centres.append(vectors[random.choice(len(vectors), p=weights * gaps / (weights @ gaps))])
             gaps = np.minimum(gaps, ((vectors - centres[-1]) ** 2).sum(axis=1))
-        return improve_centres(vectors, np.array(centres), MAX_ITERATIONS)
+        return improve_centres(vectors, np.array(centres), MAX_ITERATIONS, weights)
 
     runs = [one_run() for _ in range(RESTARTS)]
-    return max(runs, key=lambda centres: closeness(vectors, centres).max(axis=1).sum())
+    return max(runs, key=lambda centres: round(weights @ closeness(vectors, centres).max(axis=1) / weights.sum(), 9))
 
 
 def _with_outlier(df: DataFrame, keys: Sequence[str], centres: np.ndarray) -> np.ndarray:
@@ -145,11 +171,11 @@ def _with_outlier(df: DataFrame, keys: Sequence[str], centres: np.ndarray) -> np
 def _reassign(df: DataFrame, before: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, float]:
     """Size and vector sum of each anchor's cluster, and how many rows were in another cluster before."""
 
-    def summarize(batch: pa.RecordBatch) -> np.ndarray:
+    def sums_of(batch: pa.RecordBatch) -> np.ndarray:
         vectors = to_matrix(batch["embedding"])
         cluster = nearest_centre(vectors, anchors)
         moved = cluster != nearest_centre(vectors, before)
         return cluster_sums(np.column_stack([with_intercept(vectors), moved]), cluster, len(anchors))
 
-    totals = sum_over_batches(df.select("embedding"), summarize, (len(anchors), anchors.shape[1] + 2))
+    totals = sum_over_batches(df.select("embedding"), sums_of, (len(anchors), anchors.shape[1] + 2))
     return totals[:, :-1], totals[:, -1].sum()
