@@ -15,13 +15,13 @@ from foliolake.functions.chunks import Chunking
 from foliolake.jobs import bronze, gold, silver, upkeep
 from foliolake.jobs.end_to_end import run_all
 from foliolake.operators.chunking import BATCH_SIZE
-from foliolake.operators.embedding import Embedder
+from foliolake.operators.embedding import ON_ERROR, Embedder
 from foliolake.operators.preview import audit_preview, gold_preview, silver_preview
 from foliolake.plans.bronze import recorded_catalog
 from foliolake.plans.listing import named_queries
 from foliolake.sources.lake import Lake, Snapshot
 from foliolake.sources.models import MODEL_VARIABLES, DigestModel, HostedModel
-from foliolake.sources.pdf import best_extractor
+from foliolake.sources.pdf import extractor_named
 from foliolake.sources.services import Catalog, HttpService
 from foliolake.sources.tables import REJECTS, Written
 
@@ -31,7 +31,7 @@ _GOLD_JOBS = {"all": gold.embed_all, "new": gold.embed_new_papers, "changed": go
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
-    return Lake(spark, args.lake, adopt=args.adopt)
+    return Lake(spark, args.lake, format=args.format)
 
 
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> Catalog:
@@ -72,7 +72,7 @@ def retry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Silver: extract the texts of one day's papers, or of all that silver lacks."""
-    lake, extractor, day = _lake(spark, args), best_extractor(), args.date or datetime.now(UTC).date()
+    lake, extractor, day = _lake(spark, args), args.extractor, args.date or datetime.now(UTC).date()
     _report(silver.backfill(lake, extractor) if args.backfill else silver.extract_day(lake, day, extractor), args)
     return silver_preview(lake.silver.read())
 
@@ -80,14 +80,15 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def embed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Gold: cut the silver texts into chunks and embed them."""
     lake = _lake(spark, args)
-    _report(_GOLD_JOBS[args.papers](lake, args.embedder, args.chunking), args)
+    in_parts = {} if args.papers == "changed" else {"installments": args.installments}
+    _report(_GOLD_JOBS[args.papers](lake, args.embedder, args.chunking, **in_parts), args)
     return gold_preview(lake.gold.read())
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """All three stages. Started again with the same run id, it goes on where it stopped."""
-    lake, catalog = _lake(spark, args), _catalog(spark, args)
-    run_all(lake, args.run_id, _searches(spark, args), catalog, best_extractor(), args.embedder, args.chunking)
+    lake, stages = _lake(spark, args), (_catalog(spark, args), args.extractor, args.embedder, args.chunking)
+    run_all(lake, args.run_id, _searches(spark, args), *stages, installments=args.installments, on_error=args.on_error)
     return gold_preview(lake.gold.read())
 
 
@@ -114,7 +115,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _lake_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, help="the lake folder, on any file system that Spark reads")
-    parser.add_argument("--adopt", metavar="FORMAT", help="go on from fact tables in this format, such as delta")
+    parser.add_argument("--format", default="parquet", help="the format of the fact tables, such as orc or delta")
 
 
 def _stage_options(parser: argparse.ArgumentParser) -> None:
@@ -136,11 +137,17 @@ def _catalog_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--replay", help="a snapshot folder whose recorded replies stand in for the catalog")
 
 
+def _extractor_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--extractor", choices=("typeset", "plain"), default="typeset", help="'typeset' needs pypdf")
+
+
 def _model_options(parser: argparse.ArgumentParser) -> None:
     parser.epilog = f"The hosted model is read from the environment: {', '.join(MODEL_VARIABLES)}."
     parser.add_argument("--test-model", action="store_true", help="use meaningless local vectors, for dry runs")
     parser.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="chunks per request")
     parser.add_argument("--model-connections", type=int, help="requests open at once; by default one per core")
+    parser.add_argument("--on-error", choices=ON_ERROR, default="raise", help="what a paper's last failed try does")
+    parser.add_argument("--installments", type=int, default=1, help="parts that are stored one after the other")
     parser.add_argument("--chunk-size", type=int, default=Chunking.size, help="words per chunk")
     parser.add_argument("--overlap", type=int, default=Chunking.overlap, help="words that a chunk repeats")
 
@@ -160,13 +167,14 @@ def _parser() -> argparse.ArgumentParser:
         "--new-only", action="store_true", help="skip papers that were ever ingested"
     )
     add(retry, _stage_options, _catalog_options)
-    days = add(extract, _stage_options).add_mutually_exclusive_group()
+    days = add(extract, _stage_options, _extractor_options).add_mutually_exclusive_group()
     days.add_argument("--date", type=date.fromisoformat, help="the day to extract; by default today, in UTC")
     days.add_argument("--backfill", action="store_true", help="every ingested paper that silver lacks")
     add(embed, _stage_options, _model_options).add_argument(
         "--papers", choices=_GOLD_JOBS, default="all", help="which to embed; 'changed' also drops stale chunks"
     )
-    add(run, _lake_options, _search_options, _catalog_options, _model_options).add_argument("--run-id", required=True)
+    whole_run = add(run, _lake_options, _search_options, _catalog_options, _extractor_options, _model_options)
+    whole_run.add_argument("--run-id", required=True)
     add(compact, _lake_options)
     add(status, _lake_options)
     named = add(query)
@@ -181,12 +189,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show its result."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if "test_model" in args:
-        try:
+    try:
+        if "test_model" in args:
             model = DigestModel() if args.test_model else HostedModel.from_environment()
-            args.embedder = Embedder(model, args.batch_size, connections=args.model_connections)
+            args.embedder = Embedder(model, args.batch_size, connections=args.model_connections, on_error=args.on_error)
             args.chunking = Chunking(args.chunk_size, args.overlap)
-        except ValueError as problem:
-            parser.error(str(problem))
+        if "extractor" in args:
+            args.extractor = extractor_named(args.extractor)
+    except ValueError as problem:
+        parser.error(str(problem))
     spark = SparkSession.builder.appName("foliolake").config("spark.ui.enabled", "false").getOrCreate()
     args.command(spark, args).show(truncate=args.width)

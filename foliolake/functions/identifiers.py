@@ -50,6 +50,11 @@ def normalize_paper_id(id_url: Column, suffix_only: bool = False) -> Column:
     return F.substring_index(versioned, "v", 1)
 
 
+def paper_version(id_url: Column) -> Column:
+    """The number of the final version in a feed entry's id; null without one, or if it has over nine digits."""
+    return F.nullif(F.regexp_extract(id_url, r"v([0-9]{1,9})\z", 1), F.lit("")).cast("int")
+
+
 def download_url(paper_id: Column, endpoint: str = DOWNLOAD_ENDPOINT) -> Column:
     """The URL of a paper's PDF."""
     return F.concat(F.lit(f"{endpoint}/"), paper_id, F.lit(".pdf"))

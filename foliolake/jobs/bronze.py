@@ -13,7 +13,7 @@ from foliolake.functions.times import run_time, utc_date
 from foliolake.jobs.installments import in_installments
 from foliolake.operators.downloads import audit_events, ingested_ids, never_ingested, raw_landing
 from foliolake.operators.feeds import NO_ENTRIES, feed_outcomes, fetch_feeds, found_papers
-from foliolake.operators.skew import lookup_join, spread
+from foliolake.operators.skew import lookup_join
 from foliolake.reports.storage import file_checksums
 from foliolake.scratch import materialize
 from foliolake.sources.lake import Lake
@@ -45,7 +45,7 @@ def ingest(lake: Lake, searches: DataFrame, catalog: Catalog, run_id: str | None
     landed = raw_landing(papers.agg(F.collect_set("ingestion_date").alias("days")), catalog, lake.raw)
     outcomes = lookup_join(found, landed, ["paper_id", "ingestion_date"])
     events = audit_events(outcomes.withColumn("error", F.coalesce("reason", "error")))
-    return lake.audit.append(events, notes=["search_id", "entry_index"], label=run_id, work=found)
+    return lake.audit.append_run(events, notes=["search_id", "entry_index"], label=run_id, work=found)
 
 
 def ingest_new_papers(lake: Lake, searches: DataFrame, catalog: Catalog, installments: int = 1) -> Written:
@@ -70,7 +70,7 @@ def retry_failed(lake: Lake, catalog: Catalog, run_at: datetime | None = None, i
 def _land_and_log(lake: Lake, papers: DataFrame, catalog: Catalog, notes: list[str], installments: int) -> Written:
     def run(part: DataFrame) -> Written:
         landed = raw_landing(part.withColumn("days", F.array(utc_date(F.col("timestamp")))), catalog, lake.raw)
-        return lake.audit.append(audit_events(landed), notes=notes, work=part)
+        return lake.audit.append_run(audit_events(landed), notes=notes, work=part)
 
     return in_installments(materialize(papers), installments, run)
 
@@ -81,10 +81,10 @@ def import_files(lake: Lake, files: DataFrame) -> Written:
     A path that is no well-formed landing key is refused and listed among that table's rejects.
     """
     key = F.col("storage_path")
-    checked = spread(files).withColumn("is_valid", is_landing_key(key) & is_canonical_path(key))
+    checked = files.withColumn("is_valid", is_landing_key(key) & is_canonical_path(key))
     landed = lake.raw.land(checked.withColumn("content", F.when(F.col("is_valid"), F.col("content"))))
     reason = F.when(F.col("is_valid"), F.col("landing_error")).otherwise("invalid_path")
-    return lake.table(IMPORTS_PATH, "storage_path string NOT NULL").append(landed.withColumn("reason", reason))
+    return lake.table(IMPORTS_PATH, "storage_path string NOT NULL").append_run(landed.withColumn("reason", reason))
 
 
 def scan_files(lake: Lake, inventory: DataFrame | None = None) -> DataFrame:
@@ -92,4 +92,5 @@ def scan_files(lake: Lake, inventory: DataFrame | None = None) -> DataFrame:
 
     The folders are listed unless an ``inventory`` gives the storage_path values, as object stores can.
     """
-    return file_checksums(lake.raw.read(lake.raw.keys(lake.spark) if inventory is None else inventory))
+    keys = lake.raw.keys(lake.spark) if inventory is None else inventory.select("storage_path").distinct()
+    return file_checksums(lake.raw.read(keys).where("content IS NOT NULL OR error IS NOT NULL"))

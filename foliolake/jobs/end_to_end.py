@@ -1,5 +1,6 @@
 """All three stages in turn: from keyword searches to stored chunk vectors."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -25,22 +26,26 @@ def run_all(
     embedder: Embedder,
     chunking: Chunking = Chunking(),
     run_at: datetime | None = None,
+    installments: int = 1,
+    on_error: str = "raise",
 ) -> None:
     """Ingest what the searches find, extract it, whatever its day, and embed it.
 
     Each stage commits under the label ``run_id`` and reads what the stage before stored under it. So a
     run that is started again goes on from its first unfinished stage, and leaves other runs' rows alone.
-    The settings of all stages are checked before the first one starts.
+    The settings of all stages are checked before the first one starts. If the model gives up on a paper, the
+    run ends with an error and its last stage stays unfinished, unless ``on_error`` is 'reject'.
     """
     check_label(run_id)
+    embedder = replace(embedder, on_error=on_error)
     scratch.shared_folder(lake.spark)
     lake.raw.connect()
     if missing := [name for name in _SEARCH_COLUMNS if name not in searches.columns]:
         raise ValueError(f"The searches lack the columns {', '.join(missing)}")
 
-    if not lake.audit.find(run_id):
+    if not lake.audit.has_run(run_id):
         bronze.ingest(lake, searches, catalog, run_id)
-    if not lake.silver.find(run_id):
+    if not lake.silver.has_run(run_id):
         silver.extract_day(lake, None, extractor, run_at=run_at, run_id=run_id)
-    if not lake.gold.find(run_id):
-        gold.embed_all(lake, embedder, chunking, run_at, run_id)
+    if not lake.gold.has_run(run_id):
+        gold.embed_all(lake, embedder, chunking, run_at, run_id, installments=installments)

@@ -1,6 +1,6 @@
 """Gold: embed chunks of the silver texts. Papers that cannot be embedded go to the table's rejects."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from foliolake.functions.chunks import Chunking
 from foliolake.functions.times import run_time
 from foliolake.functions.vectors import DIMENSION, vector_string
 from foliolake.jobs.installments import in_installments
-from foliolake.operators.chunking import batch_sizes, chunk_batches, chunk_counts, chunk_lists, sliding_chunks
+from foliolake.operators.chunking import batch_sizes, chunk_counts, sliding_chunks
 from foliolake.operators.embedding import (
     Embedder,
     embed_rows,
@@ -21,9 +21,10 @@ from foliolake.operators.embedding import (
     with_parsed_vectors,
 )
 from foliolake.operators.latest import CHUNK_KEY, current_chunks, current_papers, current_texts
-from foliolake.operators.merges import DELETED, merge_chunks
-from foliolake.operators.replies import EMBEDDED, settle_papers
-from foliolake.operators.skew import fold_copies, spread, unfold_copies
+from foliolake.operators.merges import DELETED, merge_chunks, whole_papers_only
+from foliolake.operators.replies import EMBEDDED, answered_batches, parsed_replies, settle_papers
+from foliolake.operators.skew import broadcast_if_small
+from foliolake.scratch import materialize
 from foliolake.sources.lake import GOLD_PATH, Lake
 from foliolake.sources.tables import ROWS, Table, Written
 
@@ -31,6 +32,9 @@ ARRAY_GOLD_PATH = f"{GOLD_PATH}_arrays"
 OUTCOMES_PATH = "gold/embedding_outcomes"
 OUTCOMES = "paper_id string NOT NULL, batches int, attempts int, outcome string, failed_offset int"
 
+# Turns papers (paper_id, title, full_text) and the time of the run into `gold_records`.
+VectorSource = Callable[[DataFrame, Column], DataFrame]
+
 
 def embed_all(
     lake: Lake,
@@ -39,17 +43,23 @@ def embed_all(
     run_at: datetime | None = None,
     run_id: str | None = None,
     notes: Sequence[str] = (),
+    installments: int = 1,
 ) -> Written:
     """Append the chunks of every silver row, whatever gold already holds: all of a row's chunks or none.
 
-    Repeated rows get their chunks again but are sent to the model once. With a ``run_id``, only the silver
-    rows of that run count, and are written at most once. ``notes`` names silver columns to store beside
-    each chunk.
+    The texts are scanned, chunked, embedded and written without a shuffle. With a ``run_id``, only the silver
+    rows of that run count, and each of the ``installments`` is written at most once, so a restart with the
+    same number pays only for the unfinished ones. ``notes`` names silver columns to store beside each chunk.
     """
-    silver = lake.silver.read_label(run_id) if run_id else lake.silver.read()
-    distinct = fold_copies(silver.select("paper_id", "title", "full_text", *notes), "paper_id")
-    rows = unfold_copies(embed_texts(distinct, embedder, chunking, run_time(run_at)))
-    return lake.gold.append(rows, notes=[*notes, "detail"], label=run_id, work=silver)
+    silver, created_at = lake.silver.read_run(run_id) if run_id else lake.silver.read(), run_time(run_at)
+    # The last installment is labelled like the whole run, which is finished when it is.
+    labels = iter([run_id and f"{run_id}-{number}-of-{installments}" for number in range(1, installments)] + [run_id])
+
+    def run(papers: DataFrame) -> Written:
+        rows = embed_texts(papers, embedder, chunking, created_at)
+        return lake.gold.append_run(rows, notes=[*notes, "detail"], label=next(labels), work=silver)
+
+    return in_installments(silver.select("paper_id", "title", "full_text", *notes), installments, run)
 
 
 def embed_new_papers(
@@ -63,7 +73,7 @@ def embed_new_papers(
     silver, created_at = lake.silver.read(), run_time(run_at)
 
     def run(papers: DataFrame) -> Written:
-        return lake.gold.append(embed_texts(papers, embedder, chunking, created_at), notes=["detail"], work=silver)
+        return lake.gold.append_run(embed_texts(papers, embedder, chunking, created_at), notes=["detail"], work=silver)
 
     return in_installments(embedding_worklist(silver, done=lake.gold.read()), installments, run)
 
@@ -73,17 +83,15 @@ def merge_changed(
 ) -> Written:
     """Replace gold by the chunks of the current silver texts, embedding only what is new or changed.
 
-    The positions that were dropped are listed in the write's section 'deleted'. A chunk that the model
-    refuses is rejected, and so is tried again by the next merge.
+    The positions that were dropped are listed in the write's section 'deleted'. If the model refuses any
+    chunk of a paper, the paper keeps its stored rows, is added to the rejects and waits for the next merge.
     """
-    chunks = sliding_chunks(embedding_worklist(current_papers(lake.silver.read())), chunking)
-    merged = merge_chunks(current_chunks(lake.gold.read()), chunks, embedder, run_time(run_at))
+    stored, chunks = lake.gold.read(), sliding_chunks(embedding_worklist(current_papers(lake.silver.read())), chunking)
+    merged = materialize(merge_chunks(current_chunks(stored), chunks, embedder, run_time(run_at)))
+    refused = merged.where(F.col("reason").isNotNull())
+    lake.gold.append_run(refused, notes=["detail"], work=refused)
     section = F.when(F.col("action") == DELETED, DELETED).otherwise(ROWS)
-    return lake.gold.replace(merged, notes=["action", "detail"], section=section)
-
-
-def _failure() -> Column:
-    return F.nullif(F.col("outcome"), F.lit(EMBEDDED))
+    return lake.gold.replace(whole_papers_only(merged, stored), notes=["action"], section=section)
 
 
 def load_replies(
@@ -95,12 +103,40 @@ def load_replies(
 ) -> Written:
     """Append gold rows from an embedding service's recorded replies, for the papers they cover in full."""
     papers = embedding_worklist(current_papers(lake.silver.read()))
-    settled = settle_papers(chunk_batches(chunk_lists(papers, chunking)), replies, dimension=dimension)
-    embedded = settled.select(
-        "paper_id", "title", F.col("attempts").alias("attempt"), "chunks", "vectors", _failure().alias("error")
-    )
-    rows = gold_records(embedded, run_time(run_at))
-    return lake.gold.append(rows, notes=["attempt", "detail"], work=lake.silver.read())
+    rows = by_replies(replies, chunking, dimension)(papers, run_time(run_at))
+    return lake.gold.append_run(rows, notes=["attempt", "detail"], work=lake.silver.read())
+
+
+def by_model(embedder: Embedder, chunking: Chunking = Chunking()) -> VectorSource:
+    """Vectors from calls to a model."""
+    return lambda papers, created_at: embed_texts(papers, embedder, chunking, created_at)
+
+
+def by_replies(replies: DataFrame, chunking: Chunking = Chunking(), dimension: int = DIMENSION) -> VectorSource:
+    """Vectors from an embedding service's recorded replies."""
+
+    def embed(papers: DataFrame, created_at: Column) -> DataFrame:
+        return gold_records(answered_batches(papers, replies, chunking, dimension), created_at, F.col("batch_offset"))
+
+    return embed
+
+
+def retry_rejected(lake: Lake, source: VectorSource, run_at: datetime | None = None) -> tuple[DataFrame, Written]:
+    """Embed the current text of each paper that was rejected and has not been stored since.
+
+    ``source`` is `by_model` or `by_replies`. A paper that fails again keeps its gold rows and is rejected
+    anew, so the next run takes up exactly those. Returns the write, and before it every paper that was ever
+    rejected, with its number of ``rejections`` and whether a later run had ``resolved`` it.
+    """
+    rejected = lake.embedding_rejects().groupBy("paper_id")
+    rejected = rejected.agg(F.count("*").alias("rejections"), F.max("rejected_at").alias("rejected_at"))
+    stored = lake.gold.read().groupBy("paper_id").agg(F.max("created_at").alias("stored_at"))
+    resolved = F.coalesce(F.col("stored_at") > F.col("rejected_at"), F.lit(False)).alias("resolved")
+    papers = materialize(rejected.join(stored, "paper_id", "left").select("paper_id", "rejections", resolved))
+    due = papers.where(~F.col("resolved")).select("paper_id")
+    texts = current_papers(lake.silver.read().join(broadcast_if_small(due), "paper_id", "left_semi"))
+    rows = source(embedding_worklist(texts), run_time(run_at))
+    return papers, lake.gold.append_run(rows, notes=["detail"], work=due)
 
 
 def record_outcomes(
@@ -108,8 +144,9 @@ def record_outcomes(
 ) -> Written:
     """Store how embedding ended for each paper. Those that failed are the table's rejects."""
     batches = batch_sizes(chunk_counts(current_texts(lake.silver.read()), chunking))
-    outcomes = settle_papers(batches, replies, dimension=dimension).withColumn("reason", _failure())
-    return lake.table(OUTCOMES_PATH, OUTCOMES).replace(outcomes)
+    outcomes = settle_papers(batches, parsed_replies(replies, dimension=dimension))
+    failure = F.nullif(F.col("outcome"), F.lit(EMBEDDED))
+    return lake.table(OUTCOMES_PATH, OUTCOMES).replace(outcomes.withColumn("reason", failure))
 
 
 def reembed(
@@ -121,7 +158,7 @@ def reembed(
     def run(chunks: DataFrame) -> Written:
         embedded = embed_rows(chunks, F.col("chunk_text"), embedder)
         rows = embedded.withColumns({"vector_string": vector_string(F.col("embedding")), "created_at": created_at})
-        return target.append(rows, notes=["detail"], work=old)
+        return target.append_run(rows, notes=["detail"], work=old)
 
     current = current_chunks(old).select("chunk_id", *CHUNK_KEY, "title", "chunk_text")
     lacking = current.where(F.col("chunk_text") != "").join(target.read(), list(CHUNK_KEY), "left_anti")
@@ -130,7 +167,7 @@ def reembed(
 
 def migrate_vectors(lake: Lake, dimension: int = DIMENSION) -> Written:
     """Copy gold into a table that also has vectors as arrays. Unusable vectors become its rejects."""
-    parsed = with_parsed_vectors(spread(lake.gold.read()), dimension).withColumnRenamed("problem", "reason")
+    parsed = with_parsed_vectors(lake.gold.read(), dimension).withColumnRenamed("problem", "reason")
     return lake.table(ARRAY_GOLD_PATH, schemas.GOLD_WITH_ARRAYS).replace(parsed)
 
 

@@ -9,7 +9,7 @@ from foliolake.functions.text import strip
 from foliolake.functions.times import run_time
 from foliolake.jobs.installments import in_installments
 from foliolake.operators.extraction import (
-    best_file_per_paper,
+    best_files,
     extract_texts,
     in_folder_of,
     ingested_on_date,
@@ -20,7 +20,6 @@ from foliolake.operators.extraction import (
 )
 from foliolake.operators.latest import current_papers
 from foliolake.operators.merges import merge_texts
-from foliolake.operators.skew import spread
 from foliolake.scratch import materialize
 from foliolake.sources.lake import Lake
 from foliolake.sources.pdf import Extractor
@@ -41,10 +40,9 @@ def extract_day(
     Files are read from the lake's raw folder unless ``raw`` names another store. With a ``run_id``, only
     the events of that run count, and its rows are written at most once.
     """
-    events = ingested_on_date(lake.audit.read_label(run_id) if run_id else lake.audit.read(), run_date)
-    files = (raw or lake.raw).read(events, scope=in_folder_of(run_date))
-    rows = silver_papers(extract_texts(events, files, extractor), run_time(run_at))
-    return lake.silver.append(rows, notes=["event_id", "storage_path", "detail"], label=run_id, work=events)
+    events = ingested_on_date(lake.audit.read_run(run_id) if run_id else lake.audit.read(), run_date)
+    rows = silver_papers(extract_texts(events, raw or lake.raw, extractor, in_folder_of(run_date)), run_time(run_at))
+    return lake.silver.append_run(rows, notes=["event_id", "storage_path", "detail"], label=run_id, work=events)
 
 
 def backfill(
@@ -55,11 +53,11 @@ def backfill(
     installments: int = 1,
 ) -> Written:
     """Append one row for each ingested paper that silver lacks, from its latest file that has text."""
-    processed_at = run_time(run_at)
+    processed_at, files = run_time(run_at), raw or lake.raw
 
     def run(part: DataFrame) -> Written:
-        best = best_file_per_paper(extract_texts(part, (raw or lake.raw).read(part), extractor))
-        return lake.silver.append(silver_papers(best, processed_at), notes=["storage_path", "detail"], work=part)
+        texts = extract_texts(materialize(best_files(part, files, extractor)), files, extractor)
+        return lake.silver.append_run(silver_papers(texts, processed_at), notes=["storage_path", "detail"], work=part)
 
     done = lake.silver.read().select("paper_id").distinct()
     lacking = landed_files(lake.audit.read()).distinct().join(done, "paper_id", "left_anti")
@@ -75,10 +73,10 @@ def upsert_pages(lake: Lake, pages: DataFrame, run_at: datetime | None = None) -
 
 def load_corpus(lake: Lake, documents: DataFrame, run_at: datetime | None = None) -> Written:
     """Append existing texts (doc_id, text) as silver rows, skipping those without words."""
-    texts = nonempty_text(spread(documents), "text").select(
+    texts = nonempty_text(documents, "text").select(
         F.col("doc_id").cast("string").alias("paper_id"), strip(F.col("text")).alias("full_text")
     )
-    return lake.silver.append(silver_papers(texts, run_time(run_at)), work=documents)
+    return lake.silver.append_run(silver_papers(texts, run_time(run_at)), work=documents)
 
 
 def compact(lake: Lake) -> Written:

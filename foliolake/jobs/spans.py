@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from foliolake.functions.spans import Subscription
 from foliolake.operators.messages import REPLAY, latest_spans, message_spans, triage_dead_letters
+from foliolake.reports.span_profile import time_profile
 from foliolake.sources.lake import Lake
 from foliolake.sources.tables import Written
 
@@ -15,6 +16,12 @@ SPANS = (
     "publish_time timestamp NOT NULL"
 )
 
+PROFILE_PATH = "warehouse/span_time_profile"
+PROFILE = (
+    "publisher string NOT NULL, name string NOT NULL, spans bigint, error_spans bigint, total_seconds double, "
+    "own_seconds double, p95_us bigint"
+)
+
 REPLAYS_PATH = "spans/replay"
 REPLAYS = "message_id bigint NOT NULL, publisher string, payload string, dead_at timestamp, verdict string"
 
@@ -31,6 +38,11 @@ def load_spans(lake: Lake, deliveries: DataFrame) -> Written:
     return table.replace(merged.withColumn("reason", reason), notes=["payload"])
 
 
+def write_time_profile(lake: Lake) -> Written:
+    """Replace the table of where each service spends its time, from the table of `load_spans`."""
+    return lake.table(PROFILE_PATH, PROFILE).replace(time_profile(lake.table(SPANS_PATH, SPANS).read()))
+
+
 def sort_dead_letters(lake: Lake, deliveries: DataFrame, subscription: Subscription = Subscription()) -> Written:
     """Replace the table of dead letters worth replaying. The others are its rejects."""
     verdicts = triage_dead_letters(deliveries, subscription)

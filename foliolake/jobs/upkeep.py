@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.functions.identifiers import distinguish
-from foliolake.operators.feeds import real_titles
+from foliolake.operators.feeds import paper_descriptions, real_titles
 from foliolake.operators.latest import latest
 from foliolake.operators.merges import merge_titles
 from foliolake.operators.skew import lookup_join
@@ -30,6 +30,12 @@ HISTORY = (
     "observations bigint, text_sha256 string"
 )
 
+CATALOG_PATH = "metadata/paper_catalog"
+CATALOG = (
+    "full_id string NOT NULL, paper_id string NOT NULL, version int, title string, abstract string, "
+    "authors array<string> NOT NULL, categories array<string> NOT NULL, entries bigint"
+)
+
 SKETCHES_PATH = "metadata/daily_paper_sketches"
 SKETCHES = "event_date date NOT NULL, events bigint, sketch binary"
 
@@ -84,6 +90,11 @@ def backfill_titles(lake: Lake, feeds: DataFrame) -> dict[str, Written]:
     }
 
 
+def write_catalog(lake: Lake, feeds: DataFrame) -> Written:
+    """Replace the catalogue by the papers of these feeds, which are read with `atom.FEED_DESCRIPTIONS`."""
+    return lake.table(CATALOG_PATH, CATALOG).replace(paper_descriptions(feeds))
+
+
 def write_text_history(lake: Lake) -> Written:
     """Replace the table of each paper's text versions."""
     return lake.table(HISTORY_PATH, HISTORY).replace(text_history(lake.silver.read()))

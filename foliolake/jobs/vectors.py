@@ -1,11 +1,10 @@
 """Jobs that build on the gold vectors: paper vectors, a search index and learned models."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.functions.vectors import DIMENSION
+from foliolake.jobs.builds import current_build, new_build
 from foliolake.operators.cells import Cells, divide_into_cells
 from foliolake.operators.classifier import Classifier, cross_fit
 from foliolake.operators.feeds import voted_subjects
@@ -21,6 +20,7 @@ from foliolake.sources.tables import Table, Written
 PAPER_VECTORS_PATH = "gold/paper_vectors"
 PAPER_VECTORS = "paper_id string NOT NULL, chunks int, cohesion double, embedding array<double>"
 
+INDEX_PATH = "index/vectors"
 TOPICS_PATH = "models/topics"
 PROJECTION_PATH = "models/projection"
 CLASSIFIER_PATH = "models/subject_classifier"
@@ -39,34 +39,27 @@ def embedded_papers(lake: Lake) -> DataFrame:
     return lake.table(PAPER_VECTORS_PATH, PAPER_VECTORS).read().select("paper_id", "embedding").dropna()
 
 
-def _index_tables(lake: Lake) -> tuple[Table, Table]:
-    vectors = "cell int NOT NULL, paper_id string NOT NULL, chunk_index int NOT NULL, embedding array<double>"
-    return lake.table("index/cells", Cells.SCHEMA), lake.table("index/vectors", vectors)
+def _index_tables(lake: Lake, build: str) -> tuple[Table, Table]:
+    vectors = "region int, part int, cell int, paper_id string NOT NULL, chunk_index int, embedding array<double>"
+    return lake.table(f"{build}/regions", Cells.SCHEMA), lake.table(f"{build}/vectors", vectors)
 
 
 def build_index(lake: Lake, k: int = 10, recall: float = 0.95, dimension: int = DIMENSION) -> Cells:
-    """Store all searchable chunks ordered by cell, tuned to find about ``recall`` of the best ``k``.
-
-    The cell table is written last, under the same label as its vectors, so searches never mix two builds.
-    """
+    """Store all searchable chunks ordered by region, tuned to find about ``recall`` of the best ``k``."""
     chunks = materialize(chunk_vectors(lake.gold.read(), dimension))
     cells, placed = divide_into_cells(chunks, Ranking(k, CHUNK_KEY), recall, query_noise=1.0)
-    cell_table, vector_table = _index_tables(lake)
-    build = uuid.uuid4().hex
-    vector_table.replace(placed.repartitionByRange("cell", *CHUNK_KEY).sortWithinPartitions("cell"), label=build)
-    cell_table.replace(cells.to_frame(lake.spark), label=build)
+    with new_build(lake, INDEX_PATH) as build:
+        region_table, vector_table = _index_tables(lake, build)
+        vector_table.append(placed.sortWithinPartitions("region"))
+        region_table.append(cells.to_frame(lake.spark))
     return cells
 
 
 def search_index(lake: Lake, questions: DataFrame, k: int = 10, dimension: int = DIMENSION) -> DataFrame:
     """About the ``k`` closest chunks of each question, from the stored index. Scores are true cosines."""
-    cell_table, vector_table = _index_tables(lake)
-    builds = cell_table.commits()
-    if not builds:
-        raise ValueError(f"{lake.root} has no index; build one first")
-    cells = Cells.from_frame(cell_table.read_label(builds[-1].label))
-    vectors = vector_table.read_label(builds[-1].label)
-    hits = cells.search(question_vectors(questions, dimension), vectors, Ranking(k, CHUNK_KEY))
+    region_table, vector_table = _index_tables(lake, current_build(lake, INDEX_PATH))
+    cells = Cells.from_frame(region_table.read())
+    hits = cells.search(question_vectors(questions, dimension), vector_table.read(), Ranking(k, CHUNK_KEY))
     return hits.select(F.col("query_id").alias("question_id"), "hit_rank", *CHUNK_KEY, "score")
 
 

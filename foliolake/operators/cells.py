@@ -1,111 +1,167 @@
-"""Approximate nearest neighbours with an inverted file: a query is scored only in the cells near it."""
+"""Approximate nearest neighbours with an inverted file of two levels.
+
+A query goes to the *regions* whose centres are nearest, and is scored there only in the nearest *cells*. The
+regions are fitted by Spark aggregates over all vectors. Each is then cut into cells of about `CELL_SIZE`
+items by a task, or by several if it has many items. Both levels grow with the square root of the vectors,
+so a cell stays as small however many there are.
+"""
 
 import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foliolake.operators.kmeans import closeness, improve_centres, in_blocks, nearest_centre
+from foliolake.operators.kmeans import closeness, cluster_sums, improve_centres, in_blocks, nearest_centre, summarize
 from foliolake.operators.matrices import from_matrix, seed_vectors, to_matrix
-from foliolake.operators.neighbours import Ranking, nearest_in_cells, nearest_to_few
+from foliolake.operators.neighbours import Ranking, hit_schema
 from foliolake.scratch import materialize
 
-MAX_CELLS = 4_096
+CELL_SIZE = 32
+# A task gets about so many vector components (32 MB) of a region's items, and as many of its queries.
+VALUES_PER_PART = 2**22
 
-_SEEDS_PER_CELL = 16
-_TRAINING_ITERATIONS = 8
+_TRAINING_ITERATIONS = 4
 _TRIAL_QUERIES = 512
+_PLACE = ["region", "part", "cell"]
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The cells' centres and numbers of items, and how many of them a query ``probes``."""
+    """The regions' centres and numbers of items. A query ``probes`` so many regions, and in each ``cell_probes`` cells."""
 
     centres: np.ndarray
     sizes: np.ndarray
-    probes: int
+    probes: int = 0
+    cell_probes: int = 0
 
-    SCHEMA = "cell int NOT NULL, centre array<double>, size bigint, probes int"
+    SCHEMA = "region int NOT NULL, centre array<double>, size bigint, probes int, cell_probes int"
 
     def search(self, queries: DataFrame, items: DataFrame, ranking: Ranking) -> DataFrame:
-        """Like `nearest`, over items that carry their ``cell``. Cells that no query probes are not read."""
+        """Like `nearest`, over the items of `divide_into_cells`. Regions that no query probes are not read."""
+        schema = hit_schema(queries, items.drop(*_PLACE))
         if not len(self.centres):
-            return nearest_in_cells(queries.limit(0).withColumn("cell", F.lit(0)), items, ranking, [0], [0])
+            return ranking.merge(queries.sparkSession.createDataFrame([], schema))
 
         @F.arrow_udf("array<int>")
-        def cells_to_probe(embeddings: pa.Array) -> pa.Array:
-            blocks = in_blocks(to_matrix(embeddings), self.centres)
-            return pa.concat_arrays([self._probed(block, ranking.k) for block in blocks])
-
-        routed = materialize(queries.withColumn("cells", cells_to_probe("embedding")))
-        visits = routed.select("query_id", "embedding", F.explode("cells").alias("cell"))
-        visitors = _cell_sizes(visits, len(self.centres))
-        visited = items.where(f"cell IN ({', '.join(map(str, np.flatnonzero(visitors))) or 'NULL'})")
-        return nearest_in_cells(visits, visited, ranking, visitors, self.sizes)
-
-    def by_distance(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, all cell numbers from the nearest to the farthest."""
-        return np.argsort(-closeness(vectors, self.centres), axis=1, kind="stable")
-
-    def _probed(self, vectors: np.ndarray, hits: int) -> pa.ListArray:
-        order = self.by_distance(vectors)
-        # Probing goes on until the cells hold enough items to fill the ranking.
-        wanted = (np.cumsum(self.sizes[order], axis=1) - self.sizes[order]) < hits
-        wanted[:, : self.probes] = True
-        starts = np.concatenate([[0], np.cumsum(wanted.sum(axis=1))]).astype(np.int32)
-        return pa.ListArray.from_arrays(starts, order[wanted].astype(np.int32))
+        def regions_to_probe(embeddings: pa.Array) -> pa.Array:
+            query, region = _probed(to_matrix(embeddings), self.centres, self.sizes, self.probes, ranking.k)
+            starts = np.searchsorted(query, np.arange(len(embeddings) + 1))
+            return pa.ListArray.from_arrays(starts.astype(np.int32), region.astype(np.int32))
+
+        def search_part(asked: pa.Table, part: pa.Table) -> pa.Table:
+            found = [ranking.hits(asked[:0], part.drop_columns([*_PLACE, "block"])[:0])]
+            if len(asked) and len(part):
+                cells, centres, sizes = _cells_of(part.drop_columns("block"))
+                query, cell = _probed(to_matrix(asked["embedding"]), centres, sizes, self.cell_probes, ranking.k)
+                visitors = np.split(query[np.argsort(cell)], np.cumsum(np.bincount(cell)))
+                found += [ranking.hits(asked.take(rows), held) for rows, held in zip(visitors, cells) if len(rows)]
+            return ranking.best_of(pa.concat_tables(found))
+
+        routed = materialize(queries.withColumn("regions", regions_to_probe("embedding")))
+        visits = routed.select("query_id", "embedding", F.explode("regions").alias("region"))
+        visitors = _region_sizes(visits, len(self.centres))
+        visited = items.where(f"region IN ({', '.join(map(str, np.flatnonzero(visitors))) or 'NULL'})")
+        blocked = visits.withColumn("block", F.pmod(F.hash("query_id"), self.parts(visitors)))
+        tiles = _copied_to(blocked, "part", self.parts(self.sizes)), _copied_to(visited, "block", self.parts(visitors))
+        return ranking.merge(GroupedData.cogroup(*tiles).applyInArrow(search_part, schema))
+
+    def parts(self, sizes: np.ndarray) -> Column:
+        """Into how many parts a row's region is cut if the regions have so many rows."""
+        counts = np.maximum(np.ceil(sizes * self.centres.shape[1] / VALUES_PER_PART), 1).astype(int)
+        return F.expr(f"array({', '.join(map(str, counts))})")[F.col("region")]
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The layout as one row per cell."""
+        """The layout as one row per region."""
         columns = [np.arange(len(self.sizes)), from_matrix(self.centres), self.sizes]
-        cells = spark.createDataFrame(pa.table(columns, ["cell", "centre", "size"]))
-        return cells.withColumn("probes", F.lit(self.probes)).coalesce(1)
+        regions = spark.createDataFrame(pa.table(columns, ["region", "centre", "size"]))
+        return regions.withColumns({"probes": F.lit(self.probes), "cell_probes": F.lit(self.cell_probes)}).coalesce(1)
 
     @classmethod
     def from_frame(cls, df: DataFrame) -> "Cells":
         """The inverse of `to_frame`."""
-        rows = df.toArrow().sort_by("cell")
-        return cls(to_matrix(rows["centre"]), rows["size"].to_numpy(), max(rows["probes"].to_pylist(), default=0))
-
-
-def _cell_sizes(df: DataFrame, cells: int) -> np.ndarray:
-    sizes = np.zeros(cells, np.int64)
-    for cell, size in df.groupBy("cell").count().collect():
-        sizes[cell] = size
-    return sizes
+        rows = df.toArrow().sort_by("region")
+        probes = (max(rows[name].to_pylist(), default=0) for name in ("probes", "cell_probes"))
+        return cls(to_matrix(rows["centre"]), rows["size"].to_numpy(), *probes)
 
 
 def divide_into_cells(
     items: DataFrame, ranking: Ranking, recall: float, query_noise: float = 0.0
 ) -> tuple[Cells, DataFrame]:
-    """Lay out cells for the items, and return them with the items plus their ``cell``.
+    """Lay out an index for the items, and return it with the items plus their ``region``, ``part`` and ``cell``.
 
-    The number of cells grows with the square root of the different vectors. The number of probes is not a
-    guess: trial queries are answered exactly, and it is the least that finds the share ``recall`` of
-    their hits. Trial queries are items moved by ``query_noise`` (1 is as long as the vector), for
-    indexes whose real queries lie farther from any item than items lie from each other.
+    The numbers of probes are no guess: trial queries are answered exactly over all items, and the numbers
+    are the least that find the share ``recall`` of their hits. Trial queries are items moved by ``query_noise``
+    (1 is as long as the vector), for indexes whose real queries lie farther from any item than items do.
     """
-    # Copies count once throughout, or a flood of them would decide both the layout and the trials.
-    different = items.select(F.approx_count_distinct(F.xxhash64("embedding"))).first()[0]
-    if not different:
-        return Cells(np.zeros((0, 0)), np.zeros(0, np.int64), 0), items.withColumn("cell", F.lit(0))
-    count = min(math.ceil(math.sqrt(different) / 3), MAX_CELLS)
-    wanted = max(count * _SEEDS_PER_CELL, 4 * _TRIAL_QUERIES)
-    seeds = seed_vectors(items.select("embedding").distinct(), ["embedding"], wanted, different)
-    # Starting from random items, and not from far-apart ones, gives dense regions their share of cells.
-    centres = improve_centres(seeds, seeds[:count], _TRAINING_ITERATIONS)
+    # Copies count once, or a flood of them would decide both the layout and the trials.
+    different = materialize(items.select("embedding").distinct())
+    rows = different.count()
+    if not rows:
+        return Cells(np.zeros((0, 0)), np.zeros(0, np.int64)), items.withColumns(dict.fromkeys(_PLACE, F.lit(0)))
+    count = math.ceil(math.sqrt(rows / CELL_SIZE))
+    # Starting from random items, and not from far-apart ones, gives dense places their share of regions.
+    drawn = seed_vectors(different, ["embedding"], count + _TRIAL_QUERIES, rows)
+    centres = drawn[:count]
+    for _ in range(_TRAINING_ITERATIONS):
+        centres, _ = summarize(different, centres)
 
     @F.arrow_udf("int")
-    def home_cell(embeddings: pa.Array) -> pa.Array:
+    def home_region(embeddings: pa.Array) -> pa.Array:
         return pa.array(nearest_centre(to_matrix(embeddings), centres), pa.int32())
 
-    placed = materialize(items.withColumn("cell", home_cell("embedding")))
-    cells = Cells(centres, _cell_sizes(placed, len(centres)), len(centres))
-    trials = _shaken(seeds[-_TRIAL_QUERIES:], query_noise)
-    return replace(cells, probes=_probes_needed(cells, placed, trials, ranking, recall)), placed
+    def cut_into_cells(part: pa.Table) -> pa.Table:
+        vectors = to_matrix(part["embedding"])
+        distinct = np.random.default_rng(0).permutation(np.unique(vectors, axis=0))
+        fine = improve_centres(distinct, distinct[: math.ceil(len(distinct) / CELL_SIZE)], _TRAINING_ITERATIONS)
+        return part.append_column("cell", pa.array(nearest_centre(vectors, fine), pa.int32()))
+
+    homed = materialize(items.withColumn("region", home_region("embedding")))
+    cells = Cells(centres, _region_sizes(homed, len(centres)))
+    parted = homed.withColumn("part", F.pmod(F.hash(*ranking.keys), cells.parts(cells.sizes)))
+    schema = parted.withColumn("cell", F.lit(0)).schema.toNullable()
+    placed = materialize(parted.groupBy("region", "part").applyInArrow(cut_into_cells, schema))
+    return _tuned(cells, placed, _shaken(drawn[-_TRIAL_QUERIES:], query_noise), ranking, recall), placed
+
+
+def _region_sizes(df: DataFrame, regions: int) -> np.ndarray:
+    sizes = np.zeros(regions, np.int64)
+    for region, size in df.groupBy("region").count().collect():
+        sizes[region] = size
+    return sizes
+
+
+def _copied_to(df: DataFrame, column: str, count: Column) -> GroupedData:
+    return df.withColumn(column, F.explode(F.sequence(F.lit(0), count - 1))).groupBy("region", "part", "block")
+
+
+def _cells_of(part: pa.Table) -> tuple[list[pa.Table], np.ndarray, np.ndarray]:
+    """The items, the centre and the size of each cell of a part."""
+    part = part.sort_by("cell")
+    _, starts, cell, sizes = np.unique(part["cell"].to_numpy(), True, True, True)
+    centres = cluster_sums(to_matrix(part["embedding"]), cell, len(sizes)) / sizes[:, None]
+    items = part.drop_columns(_PLACE)
+    return [items.slice(start, size) for start, size in zip(starts, sizes)], centres, sizes
+
+
+def _by_distance(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argsort(-closeness(vectors, centres), axis=1, kind="stable")
+
+
+def _probed(
+    vectors: np.ndarray, centres: np.ndarray, sizes: np.ndarray, probes: int, hits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a vector and one of its nearest centres: ``probes`` of them, or more until they hold enough items."""
+    counts, chosen = [], []
+    for block in in_blocks(vectors, centres):
+        order = _by_distance(block, centres)
+        wanted = (np.cumsum(sizes[order], axis=1) - sizes[order]) < hits
+        wanted[:, :probes] = True
+        counts.append(wanted.sum(axis=1))
+        chosen.append(order[wanted])
+    return np.repeat(np.arange(len(vectors)), np.concatenate(counts)), np.concatenate(chosen)
 
 
 def _shaken(vectors: np.ndarray, noise: float) -> np.ndarray:
@@ -113,12 +169,23 @@ def _shaken(vectors: np.ndarray, noise: float) -> np.ndarray:
     return moved / np.linalg.norm(moved, axis=1, keepdims=True)
 
 
-def _probes_needed(cells: Cells, placed: DataFrame, trials: np.ndarray, ranking: Ranking, recall: float) -> int:
-    queries = pa.table({"query_id": np.arange(len(trials)), "embedding": from_matrix(trials)})
-    hits = nearest_to_few(queries, placed, ranking).select("query_id", "cell").toArrow()
-    place_of_cell = np.argsort(cells.by_distance(trials), axis=1)
-    places = place_of_cell[hits["query_id"].to_numpy(), hits["cell"].to_numpy()]
-    return int(np.quantile(places, recall, method="higher")) + 1
+def _tuned(cells: Cells, placed: DataFrame, trials: np.ndarray, ranking: Ranking, recall: float) -> Cells:
+    """The layout with as many probes as the exact hits of the trials need. Each level may cost half of the misses."""
+    asked = pa.table({"query_id": np.arange(len(trials)), "embedding": from_matrix(trials)})
+
+    def places(query: np.ndarray, centres: np.ndarray, own: np.ndarray) -> np.ndarray:
+        return np.argsort(_by_distance(trials, centres), axis=1)[query, own]
+
+    def exact_hits(part: pa.Table) -> pa.Table:
+        hits = ranking.hits(asked, part)
+        own = np.searchsorted(np.unique(part["cell"]), hits["cell"])
+        return hits.append_column("place", pa.array(places(hits["query_id"].to_numpy(), _cells_of(part)[1], own)))
+
+    schema = hit_schema(placed.select(F.lit(0).cast("bigint").alias("query_id")), placed).add("place", "long")
+    hits = ranking.merge(placed.groupBy("region", "part").applyInArrow(exact_hits, schema)).toArrow()
+    levels = places(hits["query_id"].to_numpy(), cells.centres, hits["region"].to_numpy()), hits["place"].to_numpy()
+    probes, cell_probes = (int(np.quantile(level, (1 + recall) / 2, method="higher")) + 1 for level in levels)
+    return replace(cells, probes=probes, cell_probes=cell_probes)
 
 
 def related_items(items: DataFrame, key: str, k: int, recall: float = 0.95) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from foliolake.functions.audit import download_error, is_failed, is_ingested, status_of
 from foliolake.functions.identifiers import download_url, event_id, landing_key
 from foliolake.operators.retry import DOWNLOAD_RETRY, Retry
-from foliolake.operators.skew import task_count
 from foliolake.sources.raw import RawFolder
 from foliolake.sources.services import Catalog, Decoder, Service
 
@@ -27,15 +26,16 @@ def raw_landing(papers: DataFrame, catalog: Catalog, raw: RawFolder) -> DataFram
     by the task that gets it from the service.
     """
     url = download_url(F.col("paper_id"), catalog.download_endpoint)
-    # Landing costs per file and not per byte, so the number of tasks is not left to adaptive execution.
-    requests = papers.withColumn("url", url).repartition(task_count(papers.sparkSession), "url")
-    files = (
-        document_fetch(requests, catalog.downloads, catalog.download_retry)
-        .withColumn("ingestion_date", F.explode("days"))
-        .withColumn("storage_path", landing_key(F.col("paper_id"), F.col("ingestion_date")))
-        .drop("url", "days", "status_code")
+    keys = F.transform("days", lambda day: landing_key(F.col("paper_id"), day))
+    landed = catalog.downloads.land(papers.withColumns({"url": url, "keys": keys}), catalog.download_retry, raw)
+    refusal = download_error(F.col("url"), F.col("status_code"))
+    return landed.select(
+        *papers.drop("days").columns,
+        "attempts",
+        F.when(F.col("is_answered"), F.col("landing_error")).otherwise(refusal).alias("error"),
+        F.element_at("days", F.array_position("keys", F.col("storage_path")).cast("int")).alias("ingestion_date"),
+        "storage_path",
     )
-    return raw.land(files).withColumn("error", F.coalesce("error", "landing_error")).drop("landing_error")
 
 
 def audit_events(outcomes: DataFrame) -> DataFrame:

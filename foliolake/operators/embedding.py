@@ -1,8 +1,10 @@
 """Embedding chunks with a model, and building gold rows from the vectors."""
 
+import hashlib
+from collections import OrderedDict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,11 @@ from foliolake.scratch import materialize
 from foliolake.sources.models import Model
 
 EMBEDDING_FAILED = "embedding_failed"
+GAVE_UP = "Could not embed paper"
+ON_ERROR = ("raise", "reject")
 
-# A task holds about this many vector components (64 MB) before it hands them on.
-_VALUES_IN_FLIGHT = 2**23
+# A task holds about this many vector components (32 MB) before it hands them on, and remembers as many.
+_VALUES_IN_FLIGHT = 2**22
 
 
 @dataclass(frozen=True)
@@ -32,60 +36,90 @@ class Embedder:
 
     The first try packs neighbouring lists into full requests, since most papers fill only a fraction of
     one. Each list that a failed request touched is then tried again alone, so a text that the model
-    refuses costs no other paper its vectors. ``connections`` caps the requests open at once, for a
-    service with a rate limit.
+    refuses costs no other paper its vectors. A task remembers its most recent vectors by the digests of
+    their texts, and does not send those again.
+
+    ``connections`` caps the requests open at once, for a service with a rate limit. ``on_error`` says what
+    a paper's last failed try does: 'reject' the paper and go on, or 'raise' and store nothing of the run.
     """
 
     model: Model
     batch_size: int = BATCH_SIZE
     retry: Retry = EMBEDDING_RETRY
     connections: int | None = None
+    on_error: str = "reject"
 
     def __post_init__(self) -> None:
         if self.batch_size < 1:
             raise ValueError(f"A request must hold at least one text, got batch size {self.batch_size}")
+        if self.on_error not in ON_ERROR:
+            raise ValueError(f"on_error must be one of {', '.join(ON_ERROR)}, got {self.on_error!r}")
+
+    def stopping(self) -> "Embedder":
+        """This embedder, set to end the job when it gives up on a paper."""
+        return replace(self, on_error="raise")
+
+    def reported(self, error: Column) -> Column:
+        """A row's error as it is passed on: itself, or the end of the job with a message that names its paper."""
+        if self.on_error == "reject":
+            return error
+        message = F.format_string(f"{GAVE_UP} %s: %s", F.col("paper_id"), error)
+        return F.when(error.isNotNull(), F.raise_error(message)).cast("string")
 
     def with_embedded(self, df: DataFrame, texts: Column) -> DataFrame:
         """Add the struct ``embedded`` (vectors, error) for each row's array of texts. Null counts as empty."""
 
         @F.arrow_udf("struct<vectors: array<array<double>>, error: string>")
         def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            known = OrderedDict()
             for lists in batches:
                 part = _starts(lists)[:-1] * self.model.dimension // _VALUES_IN_FLIGHT
                 for start, stop in pairwise([*np.unique(part, return_index=True)[1], len(lists)]):
-                    yield self.embed_lists(lists[start:stop])
+                    yield self.embed_lists(lists[start:stop], known)
 
-        tasks = df.repartition(self.connections) if self.connections else df
+        tasks = df.coalesce(self.connections) if self.connections else df
         # Nondeterministic, so that the optimizer never repeats or moves the paid calls.
         return tasks.withColumn("embedded", embed.asNondeterministic()(texts))
 
-    def embed_lists(self, lists: pa.ListArray) -> pa.StructArray:
-        """What `with_embedded` computes, for the lists of one Arrow array."""
+    def embed_lists(self, lists: pa.ListArray, known: OrderedDict[bytes, bytes] | None = None) -> pa.StructArray:
+        """What `with_embedded` computes, for the lists of one Arrow array. ``known`` has vectors by text digest."""
+        known = OrderedDict() if known is None else known
         texts, starts = lists.flatten().to_pylist(), _starts(lists)
-        owners = np.repeat(np.arange(len(lists)), np.diff(starts))
-        vectors = np.zeros((len(texts), self.model.dimension))
-        errors: dict[int, str | None] = {}
+        digests = [hashlib.sha256(text.encode()).digest() for text in texts]
+        owners = np.repeat(np.arange(len(lists)), np.diff(starts)).tolist()
 
-        for request in self._requests(0, len(texts)):
-            try:
-                vectors[request] = self._ask(texts[request])
-            except Exception as problem:
-                errors.update(dict.fromkeys(owners[request].tolist(), describe(problem)))
+        def requests(part: slice) -> Iterator[dict[bytes, str]]:
+            wanted = {digest: text for digest, text in zip(digests[part], texts[part]) if digest not in known}
+            return map(dict, batched(wanted.items(), self.batch_size))
+
+        def send(request: dict[bytes, str]) -> None:
+            known.update(zip(request, map(bytes, self._ask(list(request.values())))))
 
         def embed_alone(owner: int) -> None:
-            for request in self._requests(starts[owner], starts[owner + 1]):
-                vectors[request] = self._ask(texts[request])
+            for request in requests(slice(starts[owner], starts[owner + 1])):
+                send(request)
 
+        refused: dict[bytes, str] = {}
+        for request in requests(slice(None)):
+            try:
+                send(request)
+            except Exception as problem:
+                refused.update(dict.fromkeys(request, describe(problem)))
+        errors = {owner: refused[digest] for owner, digest in zip(owners, digests) if digest in refused}
         for outcome in attempt_all(embed_alone, list(errors), self.retry, first_attempt=2):
             errors[outcome.position] = outcome.error
 
+        nothing = bytes(8 * self.model.dimension)
+        vectors = np.frombuffer(b"".join(known.get(digest, nothing) for digest in digests))
+        for digest in known.keys() & digests:
+            known.move_to_end(digest)
+        while len(known) * self.model.dimension > _VALUES_IN_FLIGHT:
+            known.popitem(last=False)
         error = pa.array([errors.get(owner) for owner in range(len(lists))], pa.string())
-        grouped = pa.ListArray.from_arrays(starts.astype(np.int32), from_matrix(vectors), mask=error.is_valid())
+        matrix = from_matrix(vectors.reshape(-1, self.model.dimension))
+        grouped = pa.ListArray.from_arrays(starts.astype(np.int32), matrix, mask=error.is_valid())
         return pa.StructArray.from_arrays([grouped, error], ["vectors", "error"])
 
-    def _requests(self, start: int, stop: int) -> Iterator[slice]:
-        return (slice(first, min(first + self.batch_size, stop)) for first in range(start, stop, self.batch_size))
-
     def _ask(self, texts: Sequence[str]) -> np.ndarray:
         vectors = np.asarray(self.model(texts), dtype=np.float64)
         if vectors.shape != (len(texts), self.model.dimension) or not np.isfinite(vectors).all():
@@ -113,13 +147,14 @@ def embedding_worklist(silver: DataFrame, done: DataFrame | None = None) -> Data
 
 def embed_chunks(papers: DataFrame, embedder: Embedder) -> DataFrame:
     """Add ``vectors`` for each row's array of ``chunks``, or an ``error`` and no vectors at all."""
-    return embedder.with_embedded(papers, F.col("chunks")).select(*papers.columns, "embedded.*")
+    error = embedder.reported(F.col("embedded.error")).alias("error")
+    return embedder.with_embedded(papers, F.col("chunks")).select(*papers.columns, "embedded.vectors", error)
 
 
 def embed_rows(df: DataFrame, text: Column, embedder: Embedder) -> DataFrame:
     """Add the ``embedding`` of each row's text, or a reason and detail. A null text is not sent."""
     embedded = embedder.with_embedded(df, F.when(text.isNotNull(), F.array(text)))
-    error = F.col("embedded.error")
+    error = embedder.reported(F.col("embedded.error"))
     return embedded.select(
         *df.columns,
         F.get("embedded.vectors", 0).alias("embedding"),
@@ -128,14 +163,16 @@ def embed_rows(df: DataFrame, text: Column, embedder: Embedder) -> DataFrame:
     )
 
 
-def gold_records(embedded: DataFrame, created_at: Column) -> DataFrame:
+def gold_records(embedded: DataFrame, created_at: Column, first_index: Column | int = 0) -> DataFrame:
     """Pair ``chunks`` and ``vectors`` by position into gold rows, which also keep the ``embedding`` array.
 
-    A paper with an ``error`` gives a single row with a reason and detail instead.
+    A paper with an ``error`` gives a single row with a reason and detail instead. ``first_index`` is the
+    position of a row's first chunk, where a paper comes in several rows.
     """
     carried = [name for name in embedded.columns if name not in ("chunks", "vectors", "error")]
     pairs = F.when(F.col("error").isNull(), F.arrays_zip("chunks", "vectors"))
     rows = embedded.select(*carried, "error", F.posexplode_outer(pairs).alias("chunk_index", "pair"))
+    rows = rows.withColumn("chunk_index", F.col("chunk_index") + first_index)
     text, vector, failed = F.col("pair.chunks"), F.col("pair.vectors"), F.col("error").isNotNull()
     return rows.select(
         *carried,

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.functions.audit import is_ingested
+from foliolake.functions.binding import with_pinned
 from foliolake.functions.identifiers import DAY_MARKER
 from foliolake.functions.text import abstract_snippet, has_words, join_pages
 from foliolake.operators.retry import STORAGE_RETRY, Retry, retry_isolate
-from foliolake.operators.skew import TEXTS_PER_SLICE, lookup_join
+from foliolake.operators.skew import SLICE, TEXTS_PER_SLICE, with_slice
+from foliolake.scratch import materialize
 from foliolake.sources.pdf import Extractor
+from foliolake.sources.raw import RawFiles
 
 # The title of a paper until a feed supplies the real one.
 PLACEHOLDER_TITLE = "Dynamic Processed Paper"
@@ -37,7 +40,9 @@ def landed_files(audit: DataFrame) -> DataFrame:
 def extract_pages(files: DataFrame, extractor: Extractor) -> DataFrame:
     """Replace each file's content by its ``pages``, or by an ``error`` if the extractor raises on every try."""
 
-    def read(content: bytes) -> list[bytes]:
+    def read(content: bytes | None) -> list[bytes] | None:
+        if content is None:
+            return None
         # Broken fonts can yield lone surrogates, which no string column can hold.
         return [(page or "").encode(errors="replace") for page in extractor(content)]
 
@@ -76,17 +81,19 @@ def nonempty_text(df: DataFrame, text: str = "full_text") -> DataFrame:
     return df.where(has_words(F.col(text)))
 
 
-def extract_texts(work: DataFrame, files: DataFrame, extractor: Extractor) -> DataFrame:
+def extract_texts(work: DataFrame, raw: RawFiles, extractor: Extractor, scope: Column | None = None) -> DataFrame:
     """Add full_text to each work item (paper_id, storage_path), or the ``reason`` why it has none.
 
     The reason is the first that applies of 'no_paper_id', 'missing_file', 'unreadable' and 'empty_text';
-    ``detail`` holds the error behind 'unreadable'. ``files`` come from `RawFiles.read`, and each is parsed
-    once however many items name it. ``work`` must be a plain scan, see `lookup_join`.
+    ``detail`` holds the error behind 'unreadable'. The items that name a file travel to it in bounded
+    bundles, so it is parsed once for all of them and neither bytes nor texts are shuffled. ``work`` must
+    be a plain scan, see `with_slice`; for ``scope`` see `RawFiles.read`.
     """
-    texts = extract_pages(files.withColumnRenamed("error", "read_error"), extractor).select(
-        "storage_path",
-        join_pages(F.col("pages")).alias("full_text"),
-        F.coalesce("read_error", "error").alias("detail"),
+    items = F.collect_list(F.struct(*work.drop("storage_path").columns)).alias("items")
+    bundles = with_slice(work, ["storage_path"], TEXTS_PER_SLICE).groupBy("storage_path", SLICE).agg(items)
+    files = extract_pages(raw.read(bundles, scope).withColumnRenamed("error", "read_error"), extractor)
+    texts = with_pinned(files, "full_text", join_pages(F.col("pages"))).select(
+        "storage_path", F.inline("items"), "full_text", F.coalesce("read_error", "error").alias("detail")
     )
     reason = (
         F.when(F.col("paper_id").isNull(), "no_paper_id")
@@ -94,16 +101,19 @@ def extract_texts(work: DataFrame, files: DataFrame, extractor: Extractor) -> Da
         .when(F.col("full_text").isNull(), "missing_file")
         .when(F.col("full_text") == "", EMPTY_TEXT)
     )
-    # Spark would estimate the texts by the size of their keys and broadcast them.
-    matched = lookup_join(work, texts.hint("merge"), ["storage_path"], rows_per_slice=TEXTS_PER_SLICE)
-    return matched.withColumn("reason", reason)
+    return texts.withColumn("reason", reason)
+
 
+def best_files(files: DataFrame, raw: RawFiles, extractor: Extractor) -> DataFrame:
+    """Of each paper's files (paper_id, storage_path), the latest with text, or the latest if none has any.
 
-def best_file_per_paper(texts: DataFrame) -> DataFrame:
-    """From `extract_texts`, each paper's latest file with text, or its latest file if none has any."""
-    preference = F.struct(F.col("reason").isNull(), "storage_path")
-    best = F.max_by(F.struct("storage_path", "full_text", "detail", "reason"), preference)
-    return texts.groupBy("paper_id").agg(best.alias("file")).select("paper_id", "file.*")
+    Only papers with several files need a look inside, and only the verdicts on those are shuffled.
+    """
+    papers = files.groupBy("paper_id").agg(F.max("storage_path").alias("latest"), F.count("*").alias("files"))
+    rivals = materialize(files.join(papers.where("files > 1"), "paper_id", "left_semi"))
+    with_text = extract_texts(rivals, raw, extractor).where(F.col("reason").isNull())
+    best = with_text.groupBy("paper_id").agg(F.max("storage_path").alias("best"))
+    return papers.join(best, "paper_id", "left").select("paper_id", F.coalesce("best", "latest").alias("storage_path"))
 
 
 def silver_papers(texts: DataFrame, processed_at: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.functions.identifiers import download_url, normalize_paper_id, search_url
+from foliolake.functions.identifiers import download_url, normalize_paper_id, paper_version, search_url
 from foliolake.functions.text import clean_title
 from foliolake.operators.retry import SEARCH_RETRY
 from foliolake.sources import atom
@@ -31,14 +31,14 @@ def feed_search(searches: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def fetch_feeds(searches: DataFrame, catalog: Catalog) -> DataFrame:
+def fetch_feeds(searches: DataFrame, catalog: Catalog, decoder: Decoder = atom.FEED_ENTRIES) -> DataFrame:
     """The searches with the parsed ``entries`` of their feeds; null for a search that was never answered."""
-    return _ask(searches, catalog, atom.FEED_ENTRIES).select(*searches.columns, F.col("body").alias("entries"))
+    return _ask(searches, catalog, decoder).select(*searches.columns, F.col("body").alias("entries"))
 
 
-def recorded_feeds(feed_replies: DataFrame) -> DataFrame:
+def recorded_feeds(feed_replies: DataFrame, decoder: Decoder = atom.FEED_ENTRIES) -> DataFrame:
     """search_id and ``entries`` of every search in a table of recorded replies that was answered."""
-    answers = recorded_search(feed_replies).answers(SEARCH_RETRY, atom.FEED_ENTRIES)
+    answers = recorded_search(feed_replies).answers(SEARCH_RETRY, decoder)
     return answers.where(F.col("body").isNotNull()).select("search_id", F.col("body").alias("entries"))
 
 
@@ -97,3 +97,25 @@ def voted_subjects(feeds: DataFrame) -> DataFrame:
     votes = found_papers(feeds).where(F.col("subject").isNotNull()).groupBy("paper_id", "subject").count()
     winner = F.min_by("subject", F.struct(-F.col("count"), "subject"))
     return votes.groupBy("paper_id").agg(winner.alias("subject"))
+
+
+def paper_descriptions(feeds: DataFrame) -> DataFrame:
+    """One row per full id in feeds of `atom.FEED_DESCRIPTIONS`: what its newest version says, and its ``entries``.
+
+    Among entries of that version, the one that the search with the greatest id listed first counts.
+    """
+    listed = feeds.select("search_id", F.posexplode("entries").alias("entry_index", "entry"))
+    complete = listed.where((F.col("entry.id") != "") & (F.col("entry.title") != ""))
+    link = F.col("entry.id")
+    newest = F.max_by("entry", F.struct(paper_version(link), "search_id", -F.col("entry_index")))
+    papers = complete.groupBy(normalize_paper_id(link, suffix_only=True).alias("full_id"))
+    return papers.agg(newest.alias("entry"), F.count("*").alias("entries")).select(
+        "full_id",
+        normalize_paper_id(link).alias("paper_id"),
+        paper_version(link).alias("version"),
+        clean_title(F.col("entry.title")).alias("title"),
+        clean_title(F.col("entry.summary")).alias("abstract"),
+        F.transform(F.array_compact("entry.authors"), clean_title).alias("authors"),
+        F.array_compact("entry.categories").alias("categories"),
+        "entries",
+    )

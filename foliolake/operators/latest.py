@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.functions.binding import with_pinned
-from foliolake.operators.skew import reads_few_files, sieve
+from foliolake.operators.skew import broadcast_if_small
+from foliolake.scratch import materialize
 
 # The columns that decide which row is current, most important first. The greatest wins and null is lowest.
 SILVER_RECENCY = ("processed_timestamp", "full_text", "title", "abstract")
@@ -28,14 +29,10 @@ def latest_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], bulky
     """Per key, the ``value`` of the row that is greatest in ``order``, then in ``bulky``, then in the value.
 
     The bulky column is shuffled only for keys whose rows tie in the order and differ in the value. If
-    there are none, adaptive execution skips that second scan. A table of few files is cheaper to shuffle
-    whole. Keys must not be null.
+    there are none, it is not read for that at all. Keys must not be null.
     """
-    full_order = [*order, bulky, "value"]
-    if reads_few_files(df):
-        return latest(df.withColumn("value", value), keys, full_order).select(*keys, "value")
     digest = F.xxhash64("value")
-    leaders = (
+    leaders = materialize(
         with_pinned(df, "value", value)
         .groupBy(*keys)
         .agg(
@@ -44,9 +41,10 @@ def latest_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], bulky
         )
     )
     tied = F.col("high.digest") != F.col("low.digest")
-    contested = sieve(df, leaders.where(tied), keys).withColumn("value", value)
+    contested = df.join(broadcast_if_small(leaders.where(tied).select(*keys)), list(keys), "left_semi")
+    decided = latest(contested.withColumn("value", value), keys, [*order, bulky, "value"])
     winner = F.when(tied, F.col("value")).otherwise(F.col("high.value")).alias("value")
-    return leaders.join(latest(contested, keys, full_order), list(keys), "left").select(*keys, winner)
+    return leaders.join(decided, list(keys), "left").select(*keys, winner)
 
 
 def current_papers(silver: DataFrame) -> DataFrame:

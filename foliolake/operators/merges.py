@@ -9,8 +9,8 @@ from foliolake.functions.text import abstract_snippet
 from foliolake.functions.vectors import parse_vector, vector_string
 from foliolake.operators.embedding import Embedder, embed_rows
 from foliolake.operators.extraction import PLACEHOLDER_TITLE
-from foliolake.operators.latest import CHUNK_KEY
-from foliolake.operators.skew import lookup_join
+from foliolake.operators.latest import CHUNK_KEY, current_chunks
+from foliolake.operators.skew import broadcast_if_small, lookup_join
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -68,6 +68,13 @@ def merge_chunks(current: DataFrame, chunks: DataFrame, embedder: Embedder, crea
     return embedded.withColumns(changes).drop("fresh_title", "fresh_text", "copies", "embedding")
 
 
+def whole_papers_only(merged: DataFrame, gold: DataFrame) -> DataFrame:
+    """The stored rows of `merge_chunks`, in which a paper with any refused chunk keeps its current rows instead."""
+    refused = broadcast_if_small(merged.where(F.col("reason").isNotNull()).select("paper_id").distinct())
+    kept = current_chunks(gold.join(refused, "paper_id", "left_semi")).withColumn("action", F.lit(KEPT))
+    return merged.join(refused, "paper_id", "left_anti").drop("reason", "detail").unionByName(kept.drop("copies"))
+
+
 def merge_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
     """Give silver or gold rows their paper's real title where they have none or the placeholder."""
     matched = lookup_join(rows, titles.withColumnRenamed("title", "real_title"), ["paper_id"])

@@ -54,6 +54,12 @@ def route_messages(deliveries: DataFrame, subscription: Subscription = Subscript
     return messages.where(F.col("attempts").isNotNull()).withColumn("route", decided).drop("succeeded")
 
 
+def deciding_routes(routes: DataFrame) -> DataFrame:
+    """Of the routes that several batches found for each message, the one whose delivery decides."""
+    best = F.max_by(F.struct("*"), precedence(F.col("route"), F.col("attempts")))
+    return routes.groupBy("message_id").agg(best.alias("best")).select("best.*")
+
+
 def dead_letter(messages: DataFrame, handler: Handler, subscription: Subscription = Subscription()) -> DataFrame:
     """Deliver each payload until the handler takes it or the deliveries run out; adds attempts, error, route."""
 

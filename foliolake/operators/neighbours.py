@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,7 @@ ROWS_PER_BLOCK = 20_000
 _DECIMALS = 9
 # A block of scores should fit the processor's cache.
 _SCORES_AT_ONCE = 2**17
-_TILE = ["cell", "query_block", "item_block"]
+_TILE = ["query_block", "item_block"]
 
 
 @dataclass(frozen=True)
@@ -57,6 +57,12 @@ class Ranking:
         items = self._in_order(items)
         return items.take(np.unique(self._best(to_matrix(queries["embedding"]), items)[1]))
 
+    def best_of(self, hits: pa.Table) -> pa.Table:
+        """Within a task, reduce several tables of `hits` to each query's best."""
+        order = [("query_id", "ascending"), ("ranking_score", "descending"), *((key, "ascending") for key in self.keys)]
+        hits = hits.sort_by(order)
+        return hits.filter(np.arange(len(hits)) + 1 - pc.rank(hits["query_id"], tiebreaker="min").to_numpy() < self.k)
+
     def merge(self, hits: DataFrame) -> DataFrame:
         """Reduce the `hits` of all tasks to each query's best, numbered by hit_rank from 1."""
 
@@ -88,7 +94,8 @@ class Ranking:
         return np.nonzero(found)[0], best[found]
 
 
-def _hit_schema(queries: DataFrame, items: DataFrame) -> StructType:
+def hit_schema(queries: DataFrame, items: DataFrame) -> StructType:
+    """The schema of `Ranking.hits`."""
     fields = [queries.schema["query_id"], *items.drop("embedding").schema]
     return StructType(fields).add("score", "double").add("ranking_score", "double").toNullable()
 
@@ -104,8 +111,7 @@ def nearest(
     few = queries.limit(max_broadcast + 1).toArrow()
     if len(few) <= max_broadcast:
         return nearest_to_few(few, items, ranking)
-    queries, items = (materialize(side.withColumn("cell", F.lit(0))) for side in (queries, items))
-    return nearest_in_cells(queries, items, ranking, [queries.count()], [items.count()])
+    return nearest_in_blocks(materialize(queries), materialize(items), ranking)
 
 
 def nearest_to_few(queries: pa.Table, items: DataFrame, ranking: Ranking) -> DataFrame:
@@ -118,36 +124,22 @@ def nearest_to_few(queries: pa.Table, items: DataFrame, ranking: Ranking) -> Dat
         for survivors in finalists:
             yield from ranking.hits(queries, survivors).to_batches()
 
-    schema = _hit_schema(items.select(F.lit(0).cast("bigint").alias("query_id")), items)
+    schema = hit_schema(items.select(F.lit(0).cast("bigint").alias("query_id")), items)
     return ranking.merge(items.mapInArrow(scan, schema))
 
 
-def nearest_in_cells(
-    queries: DataFrame,
-    items: DataFrame,
-    ranking: Ranking,
-    queries_per_cell: Sequence[int],
-    items_per_cell: Sequence[int],
-    rows_per_block: int = ROWS_PER_BLOCK,
+def nearest_in_blocks(
+    queries: DataFrame, items: DataFrame, ranking: Ranking, rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
-    """`nearest` among the items that share a ``cell`` with one of the query's rows.
-
-    Both sides of a cell are cut into blocks by hash, so a crowded cell becomes many bounded tasks.
-    """
-
-    def blocks(sizes: Sequence[int]) -> Column:
-        counts = ", ".join(str(max(1, math.ceil(size / rows_per_block))) for size in sizes)
-        return F.expr(f"array({counts})")[F.col("cell")]
+    """`nearest` for stored tables of any size. Both are cut into blocks by hash, and each task scores two blocks."""
+    blocks = {name: max(1, math.ceil(side.count() / rows_per_block)) for name, side in zip(_TILE, (queries, items))}
 
-    def tiled(side: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
-        placed = side.withColumn(own, F.pmod(F.xxhash64(*keys), block_counts[own]).cast("int"))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), block_counts[other] - 1)))
+    def tiled(side: DataFrame, keys: Sequence[str], own: str, other: str) -> GroupedData:
+        placed = side.withColumn(own, F.pmod(F.hash(*keys), F.lit(blocks[own])))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*_TILE)
 
     def score_tile(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
         return ranking.hits(tile_queries, tile_items.drop_columns(_TILE))
 
-    block_counts = {"query_block": blocks(queries_per_cell), "item_block": blocks(items_per_cell)}
-    query_tiles = tiled(queries, ["query_id"], "query_block", "item_block").groupBy(*_TILE)
-    item_tiles = tiled(items, ranking.keys, "item_block", "query_block").groupBy(*_TILE)
-    schema = _hit_schema(queries, items.drop("cell"))
-    return ranking.merge(query_tiles.cogroup(item_tiles).applyInArrow(score_tile, schema))
+    tiles = tiled(queries, ["query_id"], *_TILE).cogroup(tiled(items, ranking.keys, *reversed(_TILE)))
+    return ranking.merge(tiles.applyInArrow(score_tile, hit_schema(queries, items)))

@@ -4,14 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.functions.binding import let, with_pinned
+from foliolake.functions.chunks import Chunking
 from foliolake.functions.strict_json import json_object
 from foliolake.functions.vectors import DIMENSION, is_finite_vector
+from foliolake.operators.chunking import chunk_batches, chunk_lists
 from foliolake.operators.retry import EMBEDDING_RETRY
-from foliolake.operators.skew import spread
+from foliolake.scratch import materialize
 from foliolake.sources.http import OK
 
 EMBEDDED = "embedded"
 
+_REPLY_KEY = ["paper_id", "attempt", "batch_offset"]
+
 
 def reply_vectors(body: Column, dimension: int = DIMENSION) -> Column:
     """The vectors of a reply body in order; null unless it is whole and every vector is sound."""
@@ -19,14 +23,35 @@ def reply_vectors(body: Column, dimension: int = DIMENSION) -> Column:
     return let(vectors, lambda found: F.when(F.forall(found, lambda v: is_finite_vector(v, dimension)), found))
 
 
-def settle_papers(
-    batches: DataFrame, replies: DataFrame, tries: int = EMBEDDING_RETRY.tries, dimension: int = DIMENSION
+def parsed_replies(replies: DataFrame, tries: int = EMBEDDING_RETRY.tries, dimension: int = DIMENSION) -> DataFrame:
+    """The replies of the tries that count, with the ``vectors`` of a good one and their number as ``size``."""
+    sound = F.when(F.col("status_code") == OK, reply_vectors(F.col("body"), dimension))
+    parsed = with_pinned(replies.where(F.col("attempt").between(1, tries)), "vectors", sound)
+    return parsed.select(*_REPLY_KEY, "status_code", F.array_size("vectors").alias("size"), "vectors")
+
+
+def answered_batches(
+    papers: DataFrame, replies: DataFrame, chunking: Chunking = Chunking(), dimension: int = DIMENSION
 ) -> DataFrame:
-    """Decide for each paper which attempt, if any, answered all of its batches well.
+    """One row per batch of each paper, with its ``chunks`` and the ``vectors`` of the paper's winning ``attempt``.
+
+    A paper that no attempt answered whole gives one row with the outcome as its ``error``. The winner is
+    chosen from sizes and statuses alone, so no row ever holds more than one batch of vectors.
+    """
+    batches = materialize(chunk_batches(chunk_lists(papers, chunking)))
+    parsed = materialize(parsed_replies(replies, dimension=dimension))
+    error = F.nullif(F.col("outcome"), F.lit(EMBEDDED)).alias("error")
+    settled = settle_papers(batches, parsed).select("paper_id", F.col("attempts").alias("attempt"), error)
+    wanted = batches.join(materialize(settled), "paper_id").where("error IS NULL OR batch_offset = 0")
+    good = parsed.where(F.col("size").isNotNull()).select(*_REPLY_KEY, "vectors").dropDuplicates(_REPLY_KEY)
+    return wanted.join(good, _REPLY_KEY, "left").drop("batch_size")
+
+
+def settle_papers(batches: DataFrame, replies: DataFrame, tries: int = EMBEDDING_RETRY.tries) -> DataFrame:
+    """Decide for each paper which attempt, if any, of the `parsed_replies` answered all of its batches well.
 
     Gives paper_id, batches, attempts, outcome and failed_offset. The outcome is 'embedded', or says what
-    stopped the last recorded attempt: 'no_reply', 'timeout', 'http_error' or 'bad_body'. If the batches
-    carry a title and their ``chunks``, so does each paper, with the ``vectors`` of its winning attempt.
+    stopped the last recorded attempt: 'no_reply', 'timeout', 'http_error' or 'bad_body'.
     """
     attempts = range(1, tries + 1)
     expected = F.col("batch_size").isNotNull()
@@ -43,36 +68,17 @@ def settle_papers(
         F.coalesce(fault["outcome"], F.lit(EMBEDDED)).alias("outcome"),
         fault["batch_offset"].alias("failed_offset"),
     ]
-    if "chunks" in batches.columns:
-        answered = F.when(expected, F.struct("batch_offset", "chunks", "vectors"))
-        aggregates += [F.max("title").alias("title"), F.sort_array(F.collect_list(answered)).alias("answered")]
-        columns += [
-            F.col("title"),
-            F.flatten("answered.chunks").alias("chunks"),
-            F.flatten(F.transform("answered", lambda batch: batch["vectors"][winner - 1])).alias("vectors"),
-        ]
-    matched = batches.join(_by_batch(replies, attempts, dimension), ["paper_id", "batch_offset"], "full")
+    matched = batches.join(_by_batch(replies, attempts), ["paper_id", "batch_offset"], "full")
     papers = matched.groupBy("paper_id").agg(*aggregates).where(F.col("batches") > 0)
     return papers.select("paper_id", "batches", *columns)
 
 
-def _by_batch(replies: DataFrame, attempts: range, dimension: int) -> DataFrame:
-    """One row per batch, with the ``replies`` and ``vectors`` of its attempts side by side."""
-    counted = spread(replies.where(F.col("attempt").between(attempts[0], attempts[-1])))
-    sound = F.when(F.col("status_code") == OK, reply_vectors(F.col("body"), dimension))
-
-    def per_attempt(value: Column) -> Column:
-        return F.array(*(F.any_value(F.when(F.col("attempt") == n, value), True) for n in attempts))
-
-    return (
-        with_pinned(counted, "sound", sound)
-        .groupBy("paper_id", "batch_offset")
-        .agg(
-            F.max("attempt").alias("last_attempt"),
-            per_attempt(F.struct("status_code", F.array_size("sound").alias("size"))).alias("replies"),
-            per_attempt(F.col("sound")).alias("vectors"),
-        )
-    )
+def _by_batch(replies: DataFrame, attempts: range) -> DataFrame:
+    """One row per batch, with the status and size of the ``replies`` to its attempts side by side."""
+    reply = F.struct("status_code", "size")
+    side_by_side = F.array(*(F.any_value(F.when(F.col("attempt") == n, reply), True) for n in attempts))
+    batches = replies.groupBy("paper_id", "batch_offset")
+    return batches.agg(F.max("attempt").alias("last_attempt"), side_by_side.alias("replies"))
 
 
 def _fault(attempt: int) -> Column:

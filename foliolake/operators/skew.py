@@ -1,6 +1,5 @@
-"""Keeping tasks even and shuffles small: spreading, salting hot keys, and dropping rows before they move."""
+"""Keeping tasks even and shuffles small: salting hot keys, checked broadcasts, and dropping rows before they move."""
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -8,19 +7,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 100
 ROWS_PER_SLICE = 100_000
-# Keys are counted in so many slots, which bounds the table of hot ones. Keys that share a slot are cut alike.
-KEY_SLOTS = 2**22
 # The slice for rows that each are, or grow into, a whole text.
 TEXTS_PER_SLICE = 2_000
+# Keys are counted in so many slots, which bounds the table of hot ones. Keys that share a slot are cut alike.
+KEY_SLOTS = 2**22
 
 BROADCAST_BYTES = 2**26
 
-# A sieve has at most 2**20 words of 64 bits, however many keys it holds.
-SIEVE_WORD_BITS = 20
-
-_SALT = "_salt"
+SLICE = "_slice"
 
 
 def task_count(spark: SparkSession) -> int:
@@ -29,37 +24,23 @@ def task_count(spark: SparkSession) -> int:
     return max(int(chosen or 0), spark.sparkContext.defaultParallelism)
 
 
-def reads_few_files(df: DataFrame) -> bool:
-    """Whether the rows come from fewer files than the cluster has cores."""
-    # Counted in the JVM: the Python method would fetch every name by a call of its own.
-    return len(df._jdf.inputFiles()) < df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Deal rows out to all cores before heavy per-row work, if they come from few files.
+def with_slice(
+    df: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE, deal_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the column `SLICE`, which cuts the rows of every hot key into slices. It is 0 for all other keys.
 
-    An input of many files is parallel as it is and is not shuffled. ``source`` is the scan whose files
-    count, where ``df`` reads several.
+    A retried task has to repeat the deal. It follows the values of the columns ``deal_by``, or else the
+    positions of the rows, in which case ``df`` must come straight from files.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if reads_few_files(df if source is None else source) else df
-
-
-def _heaviest_keys(df: DataFrame, keys: Sequence[str], above: int) -> dict[int, int]:
-    """The row counts of the heaviest keys with more rows than ``above``, by hash. Only the keys are read."""
-    counts = df.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(f"count > {above}")
-    return dict(counts.orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS).collect())
+    turn = F.xxhash64(*deal_by) if deal_by else F.monotonically_increasing_id()
+    return _with_slice_count(df, df, keys, rows_per_slice).withColumn(SLICE, F.pmod(turn, F.col(SLICE)))
 
 
-def _slices(df: DataFrame, keys: Sequence[str], heaviest: dict[int, int], rows_per_slice: int) -> Column:
-    """Into how many slices to cut each row's key."""
-    most = 8 * task_count(df.sparkSession)
-    sizes = ", ".join(f"{key}L, {min(math.ceil(rows / rows_per_slice), most)}L" for key, rows in heaviest.items())
-    return F.coalesce(F.try_element_at(F.expr(f"map({sizes})"), F.xxhash64(*keys)), F.lit(1))
-
-
-def _dealt(slices: Column) -> Column:
-    return F.pmod(F.monotonically_increasing_id(), slices)
+def _with_slice_count(df: DataFrame, counted: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
+    slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
+    heavy = counted.groupBy(slot.alias("_slot")).count().where(F.col("count") > rows_per_slice)
+    hot = F.broadcast(heavy.select("_slot", F.ceil(F.col("count") / rows_per_slice).alias(SLICE)))
+    return df.join(hot, slot == F.col("_slot"), "left").drop("_slot").fillna({SLICE: 1})
 
 
 def lookup_join(
@@ -73,68 +54,34 @@ def lookup_join(
     """Join rows to a table with one or a few rows per key, cutting every hot key into slices for separate tasks.
 
     Adaptive execution does not split a skewed join whose other side is an aggregate on the same key, as
-    most lookups are. So the rows of a hot key are dealt into slices, and their partners are copied to each
-    slice. The result is that of the plain join.
-
-    A retried task has to repeat the deal. It follows the values of the columns ``deal_by``, or else the
-    positions of the rows, in which case ``many`` must come straight from files.
+    most lookups are. So ``many`` is dealt as by `with_slice`, and the partners of a hot key are copied to
+    each of its slices. The result is that of the plain join.
     """
-    slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
-    heavy = many.groupBy(slot.alias("_slot")).count().where(F.col("count") > rows_per_slice)
-    hot = F.broadcast(heavy.select("_slot", F.ceil(F.col("count") / rows_per_slice).alias("_slices")))
-    slices = F.coalesce("_slices", F.lit(1))
+    every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.col(SLICE) - 1))
+    copied = _with_slice_count(one, many, keys, rows_per_slice).withColumn(SLICE, every_slice)
+    return with_slice(many, keys, rows_per_slice, deal_by).join(copied, [*keys, SLICE], how).drop(SLICE)
 
-    def salted(df: DataFrame, salt: Column) -> DataFrame:
-        return df.join(hot, slot == F.col("_slot"), "left").withColumn(_SALT, salt).drop("_slot", "_slices")
 
-    dealt = salted(many, F.pmod(F.xxhash64(*deal_by) if deal_by else F.monotonically_increasing_id(), slices))
-    copied = salted(one, F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)))
-    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+def row_bytes(df: DataFrame) -> Column:
+    """About how much memory a row takes."""
+    sized = [F.col(name) for name, kind in df.dtypes if kind in ("string", "binary")]
+    sized += [F.to_json(name) for name, kind in df.dtypes if kind.endswith(">")]
+    return sum((F.nvl(F.octet_length(value), F.lit(0)) for value in sized), F.lit(16 * len(df.columns)))
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a table of plain values, and mark it for broadcast if it is small enough.
+    """Measure a table, and mark it for broadcast if it is small enough.
 
     Spark learns the size of a computed table only once both sides of a join are shuffled, which is too late
     when the other side holds texts. A larger table is left to a shuffle join. ``df`` is read once more for
     this, so it should be stored or cheap.
     """
-    lengths = [F.nvl(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind in ("string", "binary")]
-    size = df.agg(F.sum(sum(lengths, F.lit(16 * len(df.columns))))).first()[0] or 0
+    size = df.agg(F.sum(row_bytes(df))).first()[0]
+    if size is None:
+        return df.limit(0)
     return F.broadcast(df) if size <= max_bytes else df
 
 
-def fold_copies(df: DataFrame, key: str, rows_per_slice: int = TEXTS_PER_SLICE) -> DataFrame:
-    """Merge equal rows into one with their number of ``copies``, so that costly work is done once for all.
-
-    If no ``key`` repeats, nothing is regrouped. The rows of a hot key stay in several slices, so that no
-    task has to unfold them all. As for `lookup_join`, ``df`` must come straight from files.
-    """
-    repeated = _heaviest_keys(df, [key], above=1)
-    if not repeated:
-        return spread(df).withColumn("copies", F.lit(1))
-    salted = df.withColumn(_SALT, _dealt(_slices(df, [key], repeated, rows_per_slice)))
-    return salted.groupBy(*salted.columns).agg(F.count("*").alias("copies")).drop(_SALT)
-
-
-def unfold_copies(df: DataFrame) -> DataFrame:
-    """Repeat each row as often as its ``copies`` say."""
-    return df.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
-
-
-def sieve(df: DataFrame, wanted: DataFrame, keys: Sequence[str], word_bits: int = SIEVE_WORD_BITS) -> DataFrame:
-    """The rows whose key is in ``wanted``, and by chance a few others, without shuffling ``df``.
-
-    This is a Bloom filter with one hash. Its size is fixed by ``word_bits``, so it is always safe to
-    broadcast, which a semi-join with many keys is not.
-    """
-    key_hash = F.xxhash64(*keys)
-    word, bit = F.shiftrightunsigned(key_hash, 64 - word_bits), F.pmod(key_hash, F.lit(64)).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    return df.join(F.broadcast(words), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
-
-
 def thin_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key within each Arrow batch, without a shuffle.
 

@@ -1,6 +1,9 @@
 """Queries that chunk and embed texts and maintain the gold table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake import schemas
@@ -8,12 +11,13 @@ from foliolake.functions.chunks import Chunking
 from foliolake.jobs import gold, silver
 from foliolake.jobs.end_to_end import run_all
 from foliolake.operators import chunking, preview
-from foliolake.operators.embedding import Embedder
+from foliolake.operators.embedding import GAVE_UP, Embedder
 from foliolake.operators.latest import CHUNK_KEY, current_chunks, current_texts
 from foliolake.operators.merges import DELETED
+from foliolake.operators.retry import EMBEDDING_RETRY, Retry
 from foliolake.plans.bronze import recorded_catalog
 from foliolake.sources.lake import GOLD_PATH, Lake, Snapshot
-from foliolake.sources.models import DigestModel, HostedModel, Model
+from foliolake.sources.models import DigestModel, FailingModel, HostedModel, Model
 from foliolake.sources.pdf import plain_pages
 from foliolake.sources.tables import REJECTS, ROWS
 
@@ -24,6 +28,10 @@ def _current_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_texts(Snapshot(spark, data_dir).read("papers"))
 
 
+def _embedding() -> Column:
+    return F.split("vector_string", ",").cast("array<double>").alias("embedding")
+
+
 def sliding_chunks(spark: SparkSession, data_dir: str, size: int = 200, overlap: int = 40) -> DataFrame:
     """Each paper's current text in overlapping chunks, with their word positions."""
     return chunking.sliding_chunks(_current_texts(spark, data_dir), Chunking(size, overlap))
@@ -64,8 +72,46 @@ def gold_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks and vectors stored from the embedding service's recorded replies."""
     data = Snapshot(spark, data_dir)
     stored = gold.load_replies(data.branch(), data.read("embedding_replies")).read()
-    embedding = F.split("vector_string", ",").cast("array<double>")
-    return stored.select(*CHUNK_KEY, "chunk_text", "attempt", embedding.alias("embedding"))
+    return stored.select(*CHUNK_KEY, "chunk_text", "attempt", _embedding())
+
+
+def gold_retry_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each paper that was ever rejected: a row for each new chunk, or one row that says why none."""
+    data = Snapshot(spark, data_dir)
+    papers, written = gold.retry_rejected(data.branch(), gold.by_replies(data.read("embedding_replies")))
+    outcome = (
+        F.when(F.col("resolved"), "resolved")
+        .when(F.col("chunk_index").isNotNull(), "embedded")
+        .when(F.col("reason").isNotNull(), "rejected")
+        .otherwise("no_text")
+    )
+    return papers.join(written.read(ROWS, REJECTS), "paper_id", "left").select(
+        "paper_id",
+        F.coalesce("chunk_index", F.lit(-1)).alias("chunk_index"),
+        outcome.alias("outcome"),
+        "rejections",
+        "chunk_text",
+        _embedding(),
+    )
+
+
+def gold_outage_recovery(spark: SparkSession, data_dir: str, installments: int = 2) -> DataFrame:
+    """A drill: each paper's number of gold rows before a run that the model fails, after it, and after the restart."""
+    lake = Snapshot(spark, data_dir).branch()
+    tables, stopped = {"rows_before": lake.gold.read()}, False
+    failing = Embedder(FailingModel(), retry=Retry(EMBEDDING_RETRY.tries), on_error="raise")
+    try:
+        gold.embed_new_papers(lake, failing, installments=installments)
+    except SparkRuntimeException as problem:
+        if GAVE_UP not in str(problem):
+            raise
+        stopped = True
+    tables["rows_between"] = lake.gold.read()
+    gold.embed_new_papers(lake, TEST_EMBEDDER.stopping(), installments=installments)
+    tables["rows_after"] = lake.gold.read()
+    moments = (table.select("paper_id", F.lit(moment).alias("moment")) for moment, table in tables.items())
+    counts = (F.count_if(F.col("moment") == moment).alias(moment) for moment in tables)
+    return reduce(DataFrame.union, moments).groupBy("paper_id").agg(F.lit(stopped).alias("stopped"), *counts)
 
 
 def embedding_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

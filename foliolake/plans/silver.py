@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foliolake.jobs import silver
 from foliolake.operators import extraction
-from foliolake.operators.skew import spread
 from foliolake.plans import LAST_DAY
 from foliolake.sources.lake import Lake, Snapshot
-from foliolake.sources.pdf import Extractor, best_extractor, plain_pages
+from foliolake.sources.pdf import Extractor, extractor_named, plain_pages
 from foliolake.sources.raw import PackedFiles
 from foliolake.sources.tables import REJECTS, Written
 
@@ -28,7 +27,7 @@ def _extract_day(spark: SparkSession, data_dir: str, run_date: date | None, extr
 
 def pdf_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every page of every raw file, or one error row for a file that cannot be read."""
-    return extraction.pdf_pages(spread(Snapshot(spark, data_dir).read("bronze_files")), plain_pages)
+    return extraction.pdf_pages(Snapshot(spark, data_dir).read("bronze_files"), plain_pages)
 
 
 def page_concat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +46,13 @@ def silver_rejects(spark: SparkSession, data_dir: str, run_date: date = LAST_DAY
     return rejects.select("event_id", "paper_id", "storage_path", "reason")
 
 
-def typeset_pdf_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver rows of all days, read with the full PDF extractor.
+def typeset_pdf_extraction(spark: SparkSession, data_dir: str, extractor: str = "plain") -> DataFrame:
+    """The silver rows of all days, read with the named extractor.
 
-    That needs ``pypdf``. Without it the built-in extractor runs, which rejects typeset files as unreadable.
+    Real papers need 'typeset', and so ``pypdf``. The default reads the simple files of a snapshot.
     """
-    return _extract_day(spark, data_dir, None, best_extractor()).read().select(*_SILVER_COLUMNS, "storage_path")
+    written = _extract_day(spark, data_dir, None, extractor_named(extractor))
+    return written.read().select(*_SILVER_COLUMNS, "storage_path")
 
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,13 @@ def span_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.drop("publish_time", "payload")
 
 
+def span_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operation's total time, its own time apart from the calls it makes, and its 95th percentile."""
+    lake = Lake.temporary(spark)
+    spans.load_spans(lake, _deliveries(spark, data_dir))
+    return spans.write_time_profile(lake).read()
+
+
 def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dead letter with the verdict whether it can be replayed."""
     written = spans.sort_dead_letters(Lake.temporary(spark), _deliveries(spark, data_dir))

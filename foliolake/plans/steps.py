@@ -5,13 +5,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake import schemas
+from foliolake import schemas, scratch
 from foliolake.functions import identifiers, text, vectors
 from foliolake.functions.times import run_time, utc_date
 from foliolake.operators import downloads, embedding, extraction, feeds, preview, retry
 from foliolake.operators.chunking import chunk_lists
 from foliolake.operators.latest import CHUNK_KEY, current_papers
-from foliolake.operators.skew import spread
 from foliolake.plans import LAST_DAY, SNAPSHOT_TIME
 from foliolake.plans.gold import TEST_EMBEDDER
 from foliolake.sources import tables
@@ -84,14 +83,13 @@ def ingested_on_date(spark: SparkSession, data_dir: str, run_date: date = LAST_D
 def raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every logged raw file as read by its key; null for a missing file."""
     logged = extraction.ingested_on_date(_table(spark, data_dir, "processing_events"), None).select("storage_path")
-    files = PackedFiles(_table(spark, data_dir, "bronze_files")).read(logged)
-    sizes = files.select("storage_path", F.octet_length("content").cast("bigint").alias("size_bytes"))
-    return logged.distinct().join(sizes, "storage_path", "left")
+    files = PackedFiles(_table(spark, data_dir, "bronze_files")).read(logged.distinct())
+    return files.select("storage_path", F.octet_length("content").cast("bigint").alias("size_bytes"))
 
 
 def retry_isolate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tries that each raw file takes to open, with its number of pages or its last error."""
-    files = spread(_table(spark, data_dir, "bronze_files"))
+    files = _table(spark, data_dir, "bronze_files")
     tries = retry.Retry(retry.STORAGE_RETRY.tries)
     opened = retry.retry_isolate(files, lambda pdf: len(plain_pages(pdf)), ["content"], "int", tries, drop=["content"])
     return opened.withColumnRenamed("value", "pages")
@@ -123,7 +121,7 @@ def embedding_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each silver text."""
     words = text.word_tokens(F.col("full_text")).alias("words")
-    return spread(_table(spark, data_dir, "papers")).select("paper_id", "processed_timestamp", words)
+    return _table(spark, data_dir, "papers").select("paper_id", "processed_timestamp", words)
 
 
 def embed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,9 +156,11 @@ def schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.schema_conform(checked, strict, also=["reason"])
 
 
-def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current content of the silver table."""
-    return Snapshot(spark, data_dir).branch().silver.read()
+def table_scan(spark: SparkSession, data_dir: str, format: str = "orc") -> DataFrame:
+    """The silver table of a lake that another tool has written in another format."""
+    lake = Lake(spark, scratch.new_folder(spark).uri, format=format)
+    _table(spark, data_dir, "papers").write.save(lake.silver.path, format)
+    return lake.silver.read()
 
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +172,8 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit table after replacing it by its own distinct rows."""
-    audit = Snapshot(spark, data_dir).branch().audit
+    audit = Lake.temporary(spark).audit
+    audit.append(_table(spark, data_dir, "processing_events"))
     audit.replace(audit.read().distinct())
     return audit.read()
 

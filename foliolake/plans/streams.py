@@ -5,7 +5,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from foliolake.operators.latest import CHUNK_KEY
-from foliolake.operators.messages import ROUTES, Handler
+from foliolake.operators.messages import Handler
 from foliolake.plans.gold import TEST_EMBEDDER
 from foliolake.sources.lake import Lake, Snapshot
 from foliolake.sources.pdf import plain_pages
@@ -30,14 +30,14 @@ def span_dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's route: main, dead letter or still pending."""
     deliveries, lake, schedule = _setting(spark, data_dir, "span_deliveries")
     spans.route_deliveries(deliveries, lake, schedule).awaitTermination()
-    return spans.routed_messages(lake).read(*ROUTES)
+    return spans.routed_messages(lake).read().drop("error")
 
 
 def dead_letter(spark: SparkSession, data_dir: str, handler: Handler = json.loads) -> DataFrame:
     """Each message's route when the stream itself is the consumer; by default one that takes any JSON."""
     deliveries, lake, schedule = _setting(spark, data_dir, "span_deliveries")
     spans.consume_messages(deliveries, lake, schedule, handler).awaitTermination()
-    return spans.routed_messages(lake).read(*ROUTES)
+    return spans.routed_messages(lake).read().drop("error")
 
 
 def span_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def gold_from_silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks and vectors of each paper's current text."""
     silver, lake, schedule = _setting(spark, data_dir, "papers")
     papers.embed_arrivals(silver, lake, schedule, TEST_EMBEDDER).awaitTermination()
-    return papers.current_gold(lake).read().select(*CHUNK_KEY, "title", "chunk_text", "vector_string")
+    return lake.gold.read().select(*CHUNK_KEY, "title", "chunk_text", "vector_string")
 
 
 def paper_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:

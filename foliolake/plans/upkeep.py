@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliolake.jobs import upkeep
+from foliolake.operators.feeds import recorded_feeds
 from foliolake.operators.merges import UPDATED
 from foliolake.plans import SNAPSHOT_TIME
 from foliolake.plans.bronze import searched_feeds
 from foliolake.reports.ingestion import distinct_paper_estimates
+from foliolake.sources.atom import FEED_DESCRIPTIONS
 from foliolake.sources.lake import Lake, Snapshot
 
 
@@ -36,6 +38,12 @@ def title_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return papers.agg(F.count("*").alias("updated_rows"))
 
 
+def paper_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every discovered paper with the abstract, authors and categories of its newest version."""
+    feeds = recorded_feeds(Snapshot(spark, data_dir).read("feed_replies"), FEED_DESCRIPTIONS)
+    return upkeep.write_catalog(Lake.temporary(spark), feeds).read()
+
+
 def paper_text_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paper's text versions with their validity periods."""
     return upkeep.write_text_history(Snapshot(spark, data_dir).branch()).read()

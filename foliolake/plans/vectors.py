@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliolake.jobs import vectors
+from foliolake.jobs import vectors, words
 from foliolake.operators.cells import related_items
 from foliolake.operators.feeds import recorded_feeds
 from foliolake.operators.retrieval import search_chunks, search_passages
@@ -30,6 +30,14 @@ def chunk_search_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.search_index(lake, data.read("questions"))
 
 
+def chunk_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten chunks that best match each question's wording, from a stored word index."""
+    data = Snapshot(spark, data_dir)
+    lake = data.branch()
+    words.build_word_index(lake)
+    return words.search_words(lake, data.read("questions"))
+
+
 def paper_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pooled vector per paper."""
     return vectors.write_paper_vectors(Snapshot(spark, data_dir).branch()).read()

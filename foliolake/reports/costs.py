@@ -11,7 +11,6 @@ from foliolake.functions.text import word_count
 from foliolake.functions.times import utc_date
 from foliolake.operators.chunking import BATCH_SIZE, chunk_counts
 from foliolake.operators.latest import current_texts
-from foliolake.operators.skew import spread
 from foliolake.sources.http import OK
 
 TOO_MANY_REQUESTS = 429
@@ -28,7 +27,7 @@ def rerun_waste(gold: DataFrame) -> DataFrame:
     Texts are compared by SHA-256, so only digests are shuffled.
     """
     text = F.col("chunk_text")
-    rows = spread(gold.select("paper_id", text, "created_at").dropna())
+    rows = gold.select("paper_id", text, "created_at").dropna()
     daily_texts = rows.groupBy(
         "paper_id", F.unhex(F.sha2(text, 256)).alias("digest"), utc_date(F.col("created_at")).alias("run_date")
     ).agg(F.count("*").alias("rows"), F.max(word_count(text)).alias("length"))
@@ -50,7 +49,7 @@ def embedding_usage(replies: DataFrame) -> DataFrame:
     """Per day, the embedding requests, their errors, the billed tokens and those spent on retries."""
     status = F.col("status_code")
     billed = json_object(F.col("body"), "usage struct<total_tokens: bigint>")["usage"]["total_tokens"]
-    requests = spread(replies).select(
+    requests = replies.select(
         "paper_id",
         "attempt",
         "batch_offset",

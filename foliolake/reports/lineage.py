@@ -15,7 +15,7 @@ from foliolake.operators.extraction import landed_files
 from foliolake.operators.feeds import feed_outcomes
 from foliolake.operators.latest import CHUNK_KEY, current_texts, current_vectors, latest_value
 from foliolake.operators.ordered import along_time, as_of, max_before, min_after, sum_after, sum_before
-from foliolake.operators.skew import lookup_join, spread
+from foliolake.operators.skew import lookup_join
 from foliolake.scratch import materialize
 
 QUANTILES = {"p50_us": 0.5, "p90_us": 0.9, "p99_us": 0.99}
@@ -178,7 +178,7 @@ def run_counts(
 
     rows, paper = F.count("*"), F.col("paper_id")
     day = key_day_text(F.col("storage_path"))
-    texts = spread(silver.select("paper_id", "full_text"))
+    texts = silver.select("paper_id", "full_text")
     metrics = [
         metric("papers_found", feed_outcomes(feeds), search_keyword(F.col("keyword")), F.count(paper)),
         metric("papers_selected", audit.where(is_ingested() & day.isNotNull()), day, rows),

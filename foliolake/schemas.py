@@ -18,6 +18,7 @@ EMBEDDING_REPLIES = (
     "paper_id string NOT NULL, attempt int NOT NULL, batch_offset int NOT NULL, status_code int, "
     "body string, received_at timestamp NOT NULL"
 )
+EMBEDDING_REJECTS = "paper_id string NOT NULL, error string, rejected_at timestamp NOT NULL"
 RAW_FILES = "storage_path string NOT NULL, content binary NOT NULL"
 PAGES = "paper_id string NOT NULL, page_index int NOT NULL, page_text string"
 DOCUMENTS = "doc_id bigint NOT NULL, text string"

@@ -38,11 +38,8 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 @contextmanager
 def materialized(df: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a ``with`` block, so that a stream's batches do not pile up."""
-    folder = new_folder(df.sparkSession)
-    try:
+    with new_folder(df.sparkSession) as folder:
         yield _through(folder, df)
-    finally:
-        folder.discard()
 
 
 class LoopStorage:

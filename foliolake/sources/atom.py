@@ -43,5 +43,24 @@ def read_entries(body: bytes | str) -> list[tuple[str | None, str | None, str |
     ]
 
 
+def read_descriptions(body: bytes | str) -> list[tuple] | None:
+    """The id, title, summary, author names and category terms of each top-level entry, if the body is well-formed."""
+    root = _root(body)
+    if root is None:
+        return None
+    return [
+        (
+            *(entry.findtext(f"{_ATOM}{name}") for name in ("id", "title", "summary")),
+            [author.findtext(f"{_ATOM}name") for author in entry.findall(f"{_ATOM}author")],
+            [category.get("term") for category in entry.findall(f"{_ATOM}category")],
+        )
+        for entry in root.findall(f"{_ATOM}entry")
+    ]
+
+
 FEED_TEXT = Decoder(read_text, "string")
 FEED_ENTRIES = Decoder(read_entries, "array<struct<id: string, title: string, subject: string>>")
+FEED_DESCRIPTIONS = Decoder(
+    read_descriptions,
+    "array<struct<id: string, title: string, summary: string, authors: array<string>, categories: array<string>>>",
+)

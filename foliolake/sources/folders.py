@@ -23,29 +23,60 @@ class Folder:
         self._location = self._files.makeQualified(location)
         self.uri: str = self._location.toString()
 
+    def __truediv__(self, name: str) -> "Folder":
+        """The folder or file of this name inside the folder."""
+        child = Folder.__new__(Folder)
+        child._jvm, child._files = self._jvm, self._files
+        child._location, child.uri = self._location.suffix(f"/{name}"), f"{self.uri}/{name}"
+        return child
+
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._files.exists(self._location)
+
     def names(self) -> list[str]:
         """The names directly inside the folder, sorted; none if it is missing."""
-        if not self._files.exists(self._location):
+        if not self.exists():
             return []
-        # Fetched as one text, '{<uri>/a,<uri>/b}', because a stream's table can have very many markers.
+        # Fetched as one text, '{<uri>/a,<uri>/b}', because each call into the JVM is slow.
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(f",{listing[1:-1]}".split(f",{self.uri}/")[1:])
 
+    def make(self) -> None:
+        """Create the folder if it is missing."""
+        self._files.mkdirs(self._location)
+
     def touch(self, name: str) -> None:
-        """Create an empty file. Readers see it whole or not at all, on object stores too."""
+        """Create an empty file."""
         self._files.create(self._location.suffix(f"/{name}"), False).close()
 
+    def move_to(self, target: "Folder") -> None:
+        """Give it another path, at which nothing may be yet. It is no error if another process did just that."""
+        self._files.mkdirs(target._location.getParent())
+        if self.exists() and (target.exists() or not self._files.rename(self._location, target._location)):
+            raise OSError(f"Could not move {self.uri} to {target.uri}")
+
+    def remove(self) -> None:
+        """Delete the folder. This is only for folders that the running job has made."""
+        self._files.delete(self._location, True)
+
 
 class TemporaryFolder(Folder):
     """A new folder with a random name inside ``parent``. It lasts until the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         super().__init__(spark, f"{parent}/foliolake-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._location)
+        self.make()
         self._files.deleteOnExit(self._location)
 
     def discard(self) -> None:
-        """Remove the folder now."""
+        """Remove the folder now, unless it has been moved."""
         self._files.cancelDeleteOnExit(self._location)
-        self._files.delete(self._location, True)
+        self.remove()
+
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *problem: object) -> None:
+        self.discard()

@@ -1,11 +1,18 @@
 """The one place that talks HTTP."""
 
-import urllib.error
-import urllib.request
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from http.client import HTTPConnection, HTTPResponse, HTTPSConnection, ImproperConnectionState, IncompleteRead
 from typing import Protocol
+from urllib.parse import urljoin, urlsplit
+from urllib.request import getproxies, proxy_bypass
 
 OK = 200
+REDIRECTS = (301, 302, 303, 307, 308)
+MAX_REDIRECTS = 10
+PART_BYTES = 2**20
+
+# A reply's body: whole, or in parts that must be read before the next request.
+Body = bytes | Iterable[bytes]
 
 
 class Transport(Protocol):
@@ -13,20 +20,72 @@ class Transport(Protocol):
 
     def __call__(
         self, url: str, timeout: float, body: bytes | None = None, headers: Mapping[str, str] | None = None
-    ) -> tuple[int, bytes]: ...
-
-
-def send(
-    url: str, timeout: float, body: bytes | None = None, headers: Mapping[str, str] | None = None
-) -> tuple[int, bytes]:
-    """GET the URL, or POST the body if there is one."""
-    request = urllib.request.Request(url, data=body)
-    for name, value in (headers or {}).items():
-        # Credentials must not follow a redirect to another host.
-        request.add_unredirected_header(name, value)
-    try:
-        with urllib.request.urlopen(request, timeout=timeout) as reply:
-            return reply.status, reply.read()
-    except urllib.error.HTTPError as refusal:
-        with refusal:
-            return refusal.code, refusal.read()
+    ) -> tuple[int, Body]: ...
+
+
+def in_parts(body: Body) -> Iterable[bytes]:
+    """A body as its parts."""
+    return [body] if isinstance(body, bytes) else body
+
+
+def whole(body: Body) -> bytes:
+    """A body read to its end."""
+    return b"".join(in_parts(body))
+
+
+def open_connection(scheme: str, host: str, timeout: float) -> HTTPConnection:
+    """A connection to a host, through the environment's proxy if there is one."""
+    proxy = None if proxy_bypass(host) else getproxies().get(scheme)
+    kind = {"http": HTTPConnection, "https": HTTPSConnection}[scheme]
+    connection = kind(urlsplit(proxy).netloc if proxy else host, timeout=timeout)
+    if proxy:
+        connection.set_tunnel(host)
+    return connection
+
+
+class Client:
+    """A `Transport` that keeps one connection open to each host. Every task gets a copy with connections of its own."""
+
+    def __init__(self, connect: Callable[[str, str, float], HTTPConnection] = open_connection) -> None:
+        self._connect = connect
+        self._connections: dict[tuple[str, str, float], HTTPConnection] = {}
+
+    def __reduce__(self) -> tuple:
+        return Client, (self._connect,)
+
+    def __call__(
+        self, url: str, timeout: float, body: bytes | None = None, headers: Mapping[str, str] | None = None
+    ) -> tuple[int, Body]:
+        """GET the URL, or POST the body if there is one. A GET follows redirects, without its headers."""
+        reply = self._send(url, timeout, body, headers or {})
+        for _ in range(MAX_REDIRECTS):
+            if body is not None or reply.status not in REDIRECTS or not reply.getheader("Location"):
+                break
+            reply.read()
+            url = urljoin(url, reply.getheader("Location"))
+            reply = self._send(url, timeout, None, {})
+        return reply.status, _parts(reply) if reply.status == OK else reply.read()
+
+    def _send(self, url: str, timeout: float, body: bytes | None, headers: Mapping[str, str]) -> HTTPResponse:
+        address = urlsplit(url)
+        target = (address.path or "/") + (f"?{address.query}" if address.query else "")
+        key = address.scheme, address.netloc, timeout
+        reused = self._connections.pop(key, None)
+        connection = reused or self._connect(*key)
+        try:
+            connection.request("GET" if body is None else "POST", target, body, {"User-Agent": "foliolake", **headers})
+            reply = connection.getresponse()
+        except Exception as problem:
+            connection.close()
+            # The host may have closed an idle connection, which is no failure of this request.
+            if reused and isinstance(problem, (ConnectionError, ImproperConnectionState)):
+                return self._send(url, timeout, body, headers)
+            raise
+        self._connections[key] = connection
+        return reply
+
+
+def _parts(reply: HTTPResponse) -> Iterable[bytes]:
+    yield from iter(lambda: reply.read(PART_BYTES), b"")
+    if reply.length:
+        raise IncompleteRead(b"", reply.length)

@@ -1,14 +1,17 @@
 """The layout of a lake folder, and read-only snapshots that a lake can start from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foliolake import schemas, scratch
 from foliolake.sources.folders import Folder
+from foliolake.sources.keyed import BUCKETS, KeyedTable
 from foliolake.sources.raw import RawFolder
-from foliolake.sources.tables import Table, schema_conform
+from foliolake.sources.tables import Table
 
 # Where the three fact tables lie inside a lake folder.
 AUDIT_PATH = "metadata/fact_processing_events"
@@ -28,6 +31,7 @@ SNAPSHOT_SCHEMAS = {
     "questions": schemas.QUESTIONS,
     "span_deliveries": schemas.SPAN_DELIVERIES,
     "lake_objects": schemas.LAKE_OBJECTS,
+    "embedding_rejects": schemas.EMBEDDING_REJECTS,
     "documents": schemas.DOCUMENTS,
 }
 
@@ -43,6 +47,10 @@ class Snapshot:
         """One table under its declared schema."""
         return self.spark.read.schema(SNAPSHOT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def read_if_present(self, name: str) -> DataFrame:
+        """Like `read`, for a table that a snapshot may lack. It is then empty."""
+        return Table(self.spark, f"{self.folder}/{name}.parquet", SNAPSHOT_SCHEMAS[name]).read()
+
     def stream(self, name: str, bytes_per_batch: int = 2**38) -> DataFrame:
         """One table as a stream. A large backlog comes in several batches, each of which is checkpointed."""
         reader = self.spark.readStream.schema(SNAPSHOT_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
@@ -57,20 +65,26 @@ class Snapshot:
 class Lake:
     """A folder of raw files and tables. Jobs share state through it and through nothing else.
 
-    The three fact tables can start from rows that stay where they are: those of the snapshot ``origin``,
-    or those that another tool wrote into this folder in the format ``adopt``, such as 'delta'. An adopted
-    table is only read; new rows go to a folder beside it.
+    The three fact tables are in ``format``, such as 'delta', and all other tables in Parquet. They can start
+    from the rows of the snapshot ``origin``, which stay where they are. The tables that streams keep up to
+    date are partitioned into so many ``buckets``.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, origin: Snapshot | None = None, adopt: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        origin: Snapshot | None = None,
+        format: str = "parquet",
+        buckets: int = BUCKETS,
     ) -> None:
         if not root:
             raise ValueError("A lake needs a root folder")
         self.spark = spark
         self.root = Folder(spark, root).uri
+        self.buckets = buckets
         self._origin = origin
-        self._adopt = adopt
+        self._format = format
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
@@ -101,10 +115,17 @@ class Lake:
         """Any other table, by its path inside the lake."""
         return Table(self.spark, f"{self.root}/{path}", schema)
 
+    def keyed_table(self, path: str, schema: str, keys: Sequence[str], split_by: str | None = None) -> KeyedTable:
+        """A table that a stream keeps up to date by its keys."""
+        return KeyedTable(self.table(path, schema), keys, self.buckets, split_by)
+
+    def embedding_rejects(self) -> DataFrame:
+        """paper_id, error and rejected_at for each time that a gold job gave up on a paper."""
+        stored = self.gold.rejects()
+        error = F.col("detail" if "detail" in stored.columns else "reason").alias("error")
+        own = stored.select("paper_id", error, F.col("created_at").alias("rejected_at"))
+        return own.unionByName(self._origin.read_if_present("embedding_rejects")) if self._origin else own
+
     def _fact_table(self, path: str, name: str) -> Table:
-        folder, schema = f"{self.root}/{path}", SNAPSHOT_SCHEMAS[name]
-        if not self._adopt:
-            return Table(self.spark, folder, schema, self._origin.read(name) if self._origin else None)
-        exists = Folder(self.spark, folder).names()
-        base = schema_conform(self.spark.read.format(self._adopt).load(folder), schema) if exists else None
-        return Table(self.spark, f"{folder}_continued", schema, base)
+        base = self._origin.read(name) if self._origin else None
+        return Table(self.spark, f"{self.root}/{path}", SNAPSHOT_SCHEMAS[name], self._format, base)

@@ -5,19 +5,17 @@ import io
 import re
 import zlib
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 Extractor = Callable[[bytes], list[str]]
 
-MAX_PAGE_BYTES = 256 * 2**20
-
 _OBJECT = re.compile(rb"(\d++)\s++\d++\s++obj\b(.*?)(?:\b(stream)\r?\n|endobj|\Z)", re.DOTALL)
 _STREAM_END = re.compile(rb"\s*endstream")
 _LINK = rb"(\d+)\s+\d+\s+R"
-# A literal string, in which balanced parentheses may nest up to 32 deep.
-_STRING = reduce(lambda inner, _: rb"\((?:[^\\()]++|\\.|%s)*+\)" % inner, range(32), rb"(?!)")
-# A shown string, something to skip, or a sign that the page is more than this extractor can read.
-_TOKEN = re.compile(rb"(%s)\s*+Tj|%s|%%[^\r\n]*|(\(|T[jJ]\b)" % (_STRING, _STRING), re.DOTALL)
+# A literal string without nested parentheses and whether it is shown, the start of any other string,
+# a comment, or a sign that the page is more than this extractor can read.
+_TOKEN = re.compile(rb"\(((?:[^\\()]++|\\.)*+)\)(\s*+Tj)?|(\()|%[^\r\n]*|(T[jJ]\b)", re.DOTALL)
+_BRACKET = re.compile(rb"\\.|[()]", re.DOTALL)
+_SHOW = re.compile(rb"\s*+Tj")
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))", re.DOTALL)
 
 # The escapes of a PDF literal string that stand for control characters.
@@ -30,9 +28,11 @@ def typeset_pages(content: bytes) -> list[str]:
     return [page.extract_text() or "" for page in pypdf.PdfReader(io.BytesIO(content)).pages]
 
 
-def best_extractor() -> Extractor:
-    """`typeset_pages` where ``pypdf`` is installed, otherwise `plain_pages`."""
-    return typeset_pages if importlib.util.find_spec("pypdf") else plain_pages
+def extractor_named(name: str) -> Extractor:
+    """The extractor 'typeset' or 'plain'. It raises if the one asked for cannot run; none stands in for another."""
+    if name == "typeset" and not importlib.util.find_spec("pypdf"):
+        raise ValueError("The extractor 'typeset' needs pypdf; 'plain' needs nothing but reads only simple files")
+    return {"typeset": typeset_pages, "plain": plain_pages}[name]
 
 
 def plain_pages(content: bytes) -> list[str]:
@@ -80,21 +80,31 @@ def _pages(headers: dict[int, bytes], node: int, seen: set[int]) -> Iterator[byt
 
 
 def _decoded(header: bytes, stream: bytes) -> bytes:
-    if b"/Filter" not in header:
-        return stream
-    inflater = zlib.decompressobj()
-    drawing = inflater.decompress(stream, MAX_PAGE_BYTES)
-    if not inflater.eof:
-        raise ValueError("a page's content is cut off or too large")
-    return drawing
+    return zlib.decompress(stream) if b"/Filter" in header else stream
 
 
 def _shown_text(drawing: bytes) -> str:
-    tokens = _TOKEN.findall(drawing)
-    if any(unreadable for _, unreadable in tokens):
-        raise ValueError("typeset or damaged text needs a full extractor")
-    lines = b"\n".join(shown[1:-1] for shown, _ in tokens if shown)
-    return _ESCAPE.sub(_unescaped, lines).decode("cp1252")
+    lines, position = [], 0
+    while token := _TOKEN.search(drawing, position):
+        (line, is_shown, is_nested, is_typeset), position = token.groups(), token.end()
+        if is_typeset:
+            raise ValueError("typeset text needs a full extractor")
+        if is_nested:
+            end = _string_end(drawing, token.start())
+            line, is_shown = drawing[position : end - 1], _SHOW.match(drawing, end)
+            position = is_shown.end() if is_shown else end
+        if is_shown:
+            lines.append(line)
+    return _ESCAPE.sub(_unescaped, b"\n".join(lines)).decode("cp1252")
+
+
+def _string_end(drawing: bytes, start: int) -> int:
+    depth = 0
+    for bracket in _BRACKET.finditer(drawing, start):
+        depth += {b"(": 1, b")": -1}.get(bracket[0], 0)
+        if not depth:
+            return bracket.end()
+    raise ValueError("a string never ends")
 
 
 def _unescaped(escape: re.Match[bytes]) -> bytes:

@@ -3,7 +3,8 @@
 import os
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched
@@ -16,23 +17,24 @@ from pyspark.sql import functions as F
 
 from foliolake.functions.identifiers import RAW_FOLDER
 from foliolake.operators.retry import STORAGE_RETRY, Retry, retry_isolate
-from foliolake.operators.skew import sieve, spread, task_count
+from foliolake.operators.skew import BROADCAST_BYTES, SLICE, row_bytes, task_count
 from foliolake.sources.folders import Folder, task_file_system
+from foliolake.sources.http import PART_BYTES
 
 _LISTED_PER_BATCH = 10_000
 
 # Errors that lie in the key itself, so that another try cannot help.
-_BAD_KEY = (ValueError, FileExistsError, IsADirectoryError, NotADirectoryError)
+BAD_KEY = (ValueError, FileExistsError, IsADirectoryError, NotADirectoryError)
 
 
 class RawFiles(Protocol):
     """Anything that gives the bytes of raw files."""
 
-    def read(self, keys: DataFrame, scope: Column | None = None) -> DataFrame:
-        """storage_path, content and error, once for each file that ``keys`` name. The bytes are not shuffled.
+    def read(self, requests: DataFrame, scope: Column | None = None) -> DataFrame:
+        """Add content and error to each row, which names a file by its storage_path. The rows go to the bytes.
 
-        A key without a file gives no row, and a file that cannot be read has an error and no content.
-        A few other files may come along. ``scope`` is a condition that all the keys are known to meet.
+        Both are null for a missing file, and a file that cannot be read has an error and no content.
+        ``scope`` is a condition that all the paths are known to meet.
         """
 
 
@@ -41,12 +43,23 @@ class PackedFiles:
     """Raw files as rows (storage_path, content), the cheaper form for many small files."""
 
     files: DataFrame
+    broadcast_bytes: int = BROADCAST_BYTES
 
-    def read(self, keys: DataFrame, scope: Column | None = None) -> DataFrame:
-        """See `RawFiles.read`. The scope is pushed into the scan."""
-        files = self.files if scope is None else self.files.where(scope)
-        found = spread(sieve(files, keys, ["storage_path"]), source=files)
-        return found.withColumn("error", F.lit(None).cast("string"))
+    def read(self, requests: DataFrame, scope: Column | None = None) -> DataFrame:
+        """See `RawFiles.read`. The scope and the range of the paths are pushed into the scan.
+
+        Requests beyond ``broadcast_bytes`` meet the files in a shuffle. The further slices of a hot path get
+        a copy of its file in other tasks.
+        """
+        path, is_further = F.col("storage_path"), F.col(SLICE) > 0 if SLICE in requests.columns else F.lit(False)
+        facts = F.sum(row_bytes(requests)), F.min(path), F.max(path), F.count_if(is_further)
+        size, first, last, further = requests.agg(*facts).first()
+        files = self.files.where(path.between(first, last) & (F.lit(True) if scope is None else scope))
+        found = (F.broadcast(requests) if (size or 0) <= self.broadcast_bytes else requests).join(files, "storage_path")
+        if further:
+            found = found.where(~is_further).union(found.where(is_further).repartition(further, F.xxhash64(path, SLICE)))
+        missing = requests.join(files.select(path), "storage_path", "left_anti")
+        return found.unionByName(missing, allowMissingColumns=True).withColumn("error", F.lit(None).cast("string"))
 
 
 @dataclass(frozen=True)
@@ -68,17 +81,16 @@ class RawFolder:
         carried = [name for name in files.columns if name != "content"]
         packed = files.select(F.struct(*carried).alias("row"), "storage_path", "content")
         arguments = ["storage_path", "content"]
-        landed = retry_isolate(packed, self._put, arguments, "boolean", self.retry, _BAD_KEY, drop=arguments)
+        landed = retry_isolate(packed, self._put, arguments, "boolean", self.retry, BAD_KEY, drop=arguments)
         return landed.select("row.*", F.col("error").alias("landing_error"))
 
-    def read(self, keys: DataFrame, scope: Column | None = None) -> DataFrame:
+    def read(self, requests: DataFrame, scope: Column | None = None) -> DataFrame:
         """See `RawFiles.read`. Files are opened by key, so the scope is not needed."""
-        distinct = keys.select("storage_path").dropna().distinct()
-        # By the key's hash: a shuffle by the key itself would merge with the one before and be coalesced.
-        dealt = distinct.repartition(task_count(keys.sparkSession), F.xxhash64("storage_path"))
+        # By a hash: a shuffle by the key itself would merge with the one before and be coalesced.
+        turn = F.xxhash64(*(name for name in requests.columns if name in ("storage_path", SLICE)))
+        dealt = requests.repartition(task_count(requests.sparkSession), turn)
         fetched = retry_isolate(dealt, self._get, ["storage_path"], "binary", self.retry)
-        exists = F.col("value").isNotNull() | F.col("error").isNotNull()
-        return fetched.where(exists).select("storage_path", F.col("value").alias("content"), "error")
+        return fetched.drop("attempts").withColumnRenamed("value", "content")
 
     def keys(self, spark: SparkSession) -> DataFrame:
         """The storage_path of every raw file. Each day's folder is listed by a task, names only."""
@@ -93,6 +105,23 @@ class RawFolder:
         tasks = max(1, min(len(days), task_count(spark)))
         return spark.range(len(days), numPartitions=tasks).mapInArrow(list_days, "storage_path string")
 
+    def put(self, key: str, parts: Iterable[bytes]) -> None:
+        """In a task: write one file from its parts as they come. It shows under its key only once it is whole."""
+        files, target = self._store[0], self._path(key)
+        draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.draft"
+        try:
+            self._write(draft, parts)
+            files.move(draft, target)
+        except Exception:
+            with suppress(OSError, ValueError):
+                files.delete_file(draft)
+            raise
+
+    def parts_of(self, key: str) -> Iterator[bytes]:
+        """In a task: the bytes of one file, a part at a time."""
+        with self._store[0].open_input_stream(self._path(key), compression=None) as source:
+            yield from iter(lambda: source.read(PART_BYTES), b"")
+
     def connect(self) -> tuple[fs.FileSystem, str]:
         """A client for the store and the root's path in it. It raises for a store that Arrow cannot open."""
         return task_file_system(self.root)
@@ -119,32 +148,21 @@ class RawFolder:
             listed = files.get_file_info(fs.FileSelector(path, recursive=True))
             yield from (info.path for info in listed if info.is_file)
 
-    def _get(self, key: str) -> bytes | None:
-        files = self._store[0]
+    def _get(self, key: str | None) -> bytes | None:
+        if key is None:
+            return None
         try:
-            with files.open_input_file(self._path(key)) as source:
+            with self._store[0].open_input_file(self._path(key)) as source:
                 return source.read()
-        except (FileNotFoundError, *_BAD_KEY):
+        except (FileNotFoundError, *BAD_KEY):
             return None
 
     def _put(self, key: str, content: bytes | None) -> bool:
-        if content is None:
-            return False
-        files, target = self._store[0], self._path(key)
-        if files.type_name in ("s3", "gcs"):
-            # An upload to an object store shows only once it is complete. Elsewhere a rename does that.
-            self._write(target, content)
-            return True
-        draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.draft"
-        self._write(draft, content)
-        try:
-            files.move(draft, target)
-        except (OSError, ValueError):
-            files.delete_file(draft)
-            raise
-        return True
+        if content is not None:
+            self.put(key, [content])
+        return content is not None
 
-    def _write(self, path: str, content: bytes) -> None:
+    def _write(self, path: str, parts: Iterable[bytes]) -> None:
         files = self._store[0]
         try:
             sink = files.open_output_stream(path, compression=None)
@@ -152,4 +170,5 @@ class RawFolder:
             files.create_dir(posixpath.dirname(path))
             sink = files.open_output_stream(path, compression=None)
         with sink:
-            sink.write(content)
+            for part in parts:
+                sink.write(part)

@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Callable
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import Any, Protocol
 
 import pyarrow as pa
@@ -12,9 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from foliolake.functions.identifiers import DOWNLOAD_ENDPOINT, SEARCH_ENDPOINT
-from foliolake.operators.retry import DOWNLOAD_RETRY, SEARCH_RETRY, Retry, TryFailed, retry_isolate
-from foliolake.operators.skew import sieve, spread
+from foliolake.operators.retry import DOWNLOAD_RETRY, SEARCH_RETRY, Retry, TryFailed, describe, retry_isolate
+from foliolake.operators.skew import task_count
 from foliolake.sources import http
+from foliolake.sources.raw import BAD_KEY, RawFolder
 
 NO_STATUS = 0
 
@@ -61,12 +62,18 @@ class Service(Protocol):
         if every try failed.
         """
 
+    def land(self, requests: DataFrame, retry: Retry, raw: RawFolder) -> DataFrame:
+        """Like `get`, but write each body to the raw folder under all of the row's ``keys``.
+
+        Gives one row per key, with storage_path, attempts, status_code, is_answered and landing_error.
+        """
+
 
 @dataclass(frozen=True)
 class HttpService:
     """Sends each request from an executor. ``connections`` caps how many are open at once."""
 
-    transport: http.Transport = http.send
+    transport: http.Transport = field(default_factory=http.Client)
     timeout: float = 60.0
     connections: int | None = None
 
@@ -74,17 +81,42 @@ class HttpService:
         """See `Service.get`."""
 
         def fetch(url: str) -> tuple[int, Any]:
-            status, content = self.transport(url, self.timeout)
-            if status != http.OK:
-                raise TryFailed(f"status {status}", (status, None))
+            content = http.whole(self._open(url))
             body = decoder.read(content) if decoder else content
             if body is None:
-                raise TryFailed("bad body", (status, None))
-            return status, body
-
-        reply_type = f"struct<status_code: int, body: {decoder.value_type if decoder else 'binary'}>"
-        tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
-        replies = retry_isolate(requests.repartition(tasks), fetch, ["url"], reply_type, retry)
+                raise TryFailed("bad body", (http.OK, None))
+            return http.OK, body
+
+        return self._ask(requests, fetch, ["url"], decoder.value_type if decoder else "binary", retry)
+
+    def land(self, requests: DataFrame, retry: Retry, raw: RawFolder) -> DataFrame:
+        """See `Service.land`. A body goes from the connection to its file part by part, and never through Spark."""
+
+        def download(url: str, keys: list[str]) -> tuple[int, list[str | None]]:
+            parts = http.in_parts(self._open(url))
+            try:
+                for key in keys:
+                    raw.put(key, parts)
+                    parts = raw.parts_of(key)
+            except BAD_KEY as problem:
+                return http.OK, [describe(problem)]
+            return http.OK, [None]
+
+        replies = self._ask(requests, download, ["url", "keys"], "array<string>", retry)
+        outcome = {"is_answered": F.col("body").isNotNull(), "landing_error": F.get("body", 0)}
+        return replies.withColumns(outcome).withColumn("storage_path", F.explode("keys")).drop("body")
+
+    def _open(self, url: str) -> http.Body:
+        status, body = self.transport(url, self.timeout)
+        if status != http.OK:
+            raise TryFailed(f"status {status}", (status, None))
+        return body
+
+    def _ask(
+        self, requests: DataFrame, call: Callable[..., Any], arguments: list[str], body_type: str, retry: Retry
+    ) -> DataFrame:
+        dealt = requests.repartition(self.connections or requests.sparkSession.sparkContext.defaultParallelism)
+        replies = retry_isolate(dealt, call, arguments, f"struct<status_code: int, body: {body_type}>", retry)
         status_code = F.coalesce("value.status_code", F.lit(NO_STATUS)).alias("status_code")
         return replies.select(*requests.columns, "attempts", status_code, "value.body")
 
@@ -103,7 +135,7 @@ class RecordedService:
         no_bytes = F.lit(b"").cast(tries.schema[self.body].dataType)
         body = F.when(F.col("status_code") == http.OK, F.coalesce(self.body, no_bytes))
         if decoder:
-            tries, body = spread(tries), decoder.column(body)
+            body = decoder.column(body)
         tries = tries.select(self.key, F.col("attempt").alias("attempts"), "status_code", body.alias("body"))
         settles = F.col("body").isNotNull() | (F.col("attempts") == retry.tries)
         first = F.min_by(F.struct("attempts", "status_code", "body"), F.when(settles, F.col("attempts")))
@@ -111,11 +143,16 @@ class RecordedService:
 
     def get(self, requests: DataFrame, retry: Retry, decoder: Decoder | None = None) -> DataFrame:
         """See `Service.get`. Requests are matched by the key column, in which they must be unique."""
-        # Undecoded bodies are bulky, so those that nobody asks for are dropped before the shuffle.
-        asked = self if decoder else replace(self, replies=sieve(self.replies, requests, [self.key]))
-        answered = requests.join(asked.answers(retry, decoder), self.key, "left")
+        answered = requests.join(self.answers(retry, decoder), self.key, "left")
         return answered.fillna({"attempts": retry.tries, "status_code": NO_STATUS})
 
+    def land(self, requests: DataFrame, retry: Retry, raw: RawFolder) -> DataFrame:
+        """See `Service.land`."""
+        # Landing costs per file and not per byte, so the number of tasks is not left to adaptive execution.
+        replies = self.get(requests.repartition(task_count(requests.sparkSession), self.key), retry)
+        files = replies.withColumnRenamed("body", "content").withColumn("is_answered", F.col("content").isNotNull())
+        return raw.land(files.withColumn("storage_path", F.explode("keys")))
+
 
 @dataclass(frozen=True)
 class Catalog:

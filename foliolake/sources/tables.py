@@ -1,36 +1,36 @@
-"""Parquet tables whose writes show whole or not at all.
+"""Tables as plain folders in one of Spark's formats: ``spark.read.parquet(path)`` gives a table's current rows.
 
-Every write goes to a new folder and counts once its marker exists::
+A job's output is written to a folder of its own first, and published by renaming once it is finished::
 
-    <table>/00000001.append.<label>.<random>/section=rows/*.parquet
-    <table>/00000001.append.<label>.<random>/section=rejects/*.parquet
-    <table>/_commits/00000001.append.<label>.<random>.rejects+rows
+    <table>/                        the rows
+    <table>_rejects/                the rows that jobs set aside, a table of its own
+    <table>_writes/done/<label>/    marks a finished run
+    <table>_writes/retired/         what the table held before each replace; nothing here is read again
 
-A table's content is its last ``replace`` and the appends after it. No file is ever changed or deleted,
-so a job may read the table that it replaces, and a stopped job leaves the old content in place.
-Appends may run side by side; a replace must be the table's only writer.
+Renaming is atomic on local disks, HDFS and stores with real folders. Elsewhere use a format with
+transactions of its own, such as 'delta', which gets Spark's append and overwrite modes.
 """
 
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliolake.sources.folders import Folder
+from foliolake.sources.folders import Folder, TemporaryFolder
 
 ROWS = "rows"
 REJECTS = "rejects"
 REASON = "reason"
 
-_APPEND = "append"
-_REPLACE = "replace"
+# The formats in which a table is just the files in its folder.
+FILE_FORMATS = ("parquet", "orc")
+
 _SECTION = "section"
-_NAME = r"[A-Za-z0-9_-]+"
-_COMMIT_FOLDER = re.compile(rf"([0-9]+)\.({_APPEND}|{_REPLACE})\.({_NAME})?\.[0-9a-f]+")
+_REPLACED = "_REPLACED"
 
 
 def schema_conform(df: DataFrame, schema: str, also: Sequence[str] = ()) -> DataFrame:
@@ -57,129 +57,107 @@ def missing_required(schema: str) -> Column:
 
 def check_label(label: str) -> None:
     """Refuse a label that cannot be part of a folder name."""
-    if not re.fullmatch(_NAME, label):
+    if not re.fullmatch("[A-Za-z0-9_-]+", label):
         raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
 
 
-def _scan(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:
-    if not paths:
-        # The limit lets the optimizer see that there are no rows.
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One finished write to a table."""
-
-    number: int
-    replaces: bool
-    label: str | None
-    section_paths: dict[str, str]
-
-    def paths(self, sections: Sequence[str]) -> list[str]:
-        """The folders of those of the sections that hold rows."""
-        return [path for section, path in self.section_paths.items() if section in sections]
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit lets the optimizer see that it is."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 @dataclass(frozen=True)
 class Written:
-    """What a job stored, to be read back from the files with its notes."""
+    """What a job stored, as pairs of a section and a path, to be read back with its notes."""
 
     spark: SparkSession
     schema: StructType
-    commits: tuple[Commit, ...] = ()
+    format: str
+    parts: tuple[tuple[str, str], ...] = ()
 
     def read(self, *sections: str) -> DataFrame:
         """The stored rows of the given sections; by default the accepted rows."""
         wanted = sections or (ROWS,)
-        rows = _scan(self.spark, [path for commit in self.commits for path in commit.paths(wanted)], self.schema)
+        paths = [path for section, path in self.parts if section in wanted]
+        rows = self.spark.read.load(paths, self.format, self.schema) if paths else no_rows(self.spark, self.schema)
         return rows if REJECTS in wanted else rows.drop(REASON)
 
     def __add__(self, other: "Written") -> "Written":
-        return Written(self.spark, self.schema, self.commits + other.commits)
+        return replace(self, parts=self.parts + other.parts)
 
 
 class Table:
     """A table at ``path`` with a declared schema. It is created by its first write.
 
-    ``base`` gives rows that the table starts from without copying them, such as an export or a table in
-    another format.
+    ``base`` gives rows that count as the table's until it is first replaced, without being copied into it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, base: DataFrame | None = None) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self._base = base
-        self._markers = Folder(spark, f"{path}/_commits")
-
-    def commits(self) -> list[Commit]:
-        """Every finished write, oldest first, including those that a replace has superseded."""
-        markers = [name.rpartition(".") for name in self._markers.names()]
-        if not markers:
-            self._refuse_foreign_files()
-        return [self._commit(folder, sections.split("+")) for folder, _, sections in markers]
-
-    def live_commits(self) -> list[Commit]:
-        """The writes that make up the current content."""
-        commits = self.commits()
-        start = max((index for index, commit in enumerate(commits) if commit.replaces), default=0)
-        return commits[start:]
-
-    def find(self, label: str) -> Commit | None:
-        """The finished write with this label, if there is one."""
-        return next((commit for commit in self.commits() if commit.label == label), None)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, format: str = "parquet", base: DataFrame | None = None
+    ) -> None:
+        self.spark, self.path, self.schema, self.format, self._base = spark, path, schema, format, base
+        self.folder, self.writes = Folder(spark, path), Folder(spark, f"{path}_writes")
+        self._file_format = format if format in FILE_FORMATS else FILE_FORMATS[0]
 
-    def read(self, *sections: str) -> DataFrame:
+    def read(self) -> DataFrame:
         """The current rows under the declared schema. A missing table is empty; a damaged one fails."""
-        wanted = sections or (ROWS,)
-        live = self.live_commits()
-        paths = [path for commit in live for path in commit.paths(wanted)]
-        if self._base is None or ROWS not in wanted or any(commit.replaces for commit in live):
-            return _scan(self.spark, paths, self.schema)
-        return self._base.unionByName(_scan(self.spark, paths, self.schema)) if paths else self._base
-
-    def read_label(self, label: str) -> DataFrame:
-        """The rows that the write with this label added; none if there was no such write."""
-        commit = self.find(label)
-        return _scan(self.spark, commit.paths([ROWS]) if commit else [], self.schema)
-
-    def rejects(self) -> DataFrame:
-        """The rows that the current content's writes set aside, with their notes and reason."""
-        paths = [path for commit in self.live_commits() for path in commit.paths([REJECTS])]
-        if not paths:
-            return _scan(self.spark, [], f"{self.schema}, {REASON} string")
-        return self.spark.read.parquet(*paths, mergeSchema=True)
+        folder = self._current_folder()
+        if folder is None:
+            return no_rows(self.spark, self.schema) if self._base is None else self._base
+        if self.format not in FILE_FORMATS:
+            return schema_conform(self.spark.read.load(self.path, self.format), self.schema)
+        rows = self.spark.read.load(folder.uri, self.format, self.schema, recursiveFileLookup=True)
+        return rows if self._base is None or (folder / _REPLACED).exists() else self._base.unionByName(rows)
 
     def stream(self, **options: str | int) -> DataFrame:
-        """The rows of past and future appends as a stream. An append that dies while finishing may show."""
-        appended = f"{self.path}/*.{_APPEND}.*/{_SECTION}={ROWS}/*.parquet"
-        return self.spark.readStream.schema(self.schema).options(**options).parquet(appended)
+        """The present and future rows as a stream. After a replace, all rows of the new content arrive."""
+        reader = self.spark.readStream.format(self.format).options(**options)
+        if self.format not in FILE_FORMATS:
+            return reader.load(self.path)
+        # A pattern, unlike a folder, need not exist when the stream starts.
+        return reader.schema(self.schema).load(f"{self.path}/*.{self.format}")
 
-    def append(
-        self,
-        rows: DataFrame,
-        *,
-        notes: Sequence[str] = (),
-        section: Column | None = None,
-        label: str | None = None,
-        work: DataFrame | None = None,
+    def rejects(self) -> DataFrame:
+        """The rows that jobs have set aside, with their notes and reason."""
+        rejects = self._rejects()
+        folder = rejects._current_folder()
+        return self.spark.read.load(folder.uri, rejects.format, mergeSchema=True) if folder else rejects.read()
+
+    def append(self, rows: DataFrame, **options: str | int) -> None:
+        """Add rows under the declared schema."""
+        self._recover()
+        schema_conform(rows, self.schema).write.format(self.format).mode("append").save(self.path, **options)
+
+    def append_run(
+        self, rows: DataFrame, *, notes: Sequence[str] = (), label: str | None = None, work: DataFrame | None = None
     ) -> Written:
-        """Add rows in one pass and one atomic step.
-
-        Rows with a non-null ``reason`` column go to the table's rejects instead.
+        """Add a job's output, computing it once. Rows with a non-null ``reason`` go to the rejects instead.
 
         Args:
             notes: further columns to store beside the declared ones. `read` hides them.
-            section: the folder for each accepted row, where one write feeds several outputs.
-            label: names the write. A label is written at most once, so a run is safe to repeat.
+            label: names the run. A label is written at most once, so a run is safe to repeat.
             work: the cheap input that ``rows`` come from. If it is empty, nothing is written.
         """
-        stored = self._layout(rows, notes, section)
-        if work is not None and work.isEmpty():
-            return Written(self.spark, stored.drop(_SECTION).schema)
-        return self._write(_APPEND, stored, label)
+        stored, label = self._layout(rows, notes, None), label or uuid.uuid4().hex
+        written = Written(self.spark, stored.drop(_SECTION).schema, self._file_format)
+        check_label(label)
+        self._publish_runs()
+        if not self.has_run(label):
+            if work is not None and work.isEmpty():
+                return written
+            with TemporaryFolder(self.spark, self.writes.uri) as draft:
+                self._write_sections(stored, draft)
+                draft.move_to(self.writes / "ready" / label)
+            self._publish_runs()
+        return replace(written, parts=self._parts_of(label))
+
+    def has_run(self, label: str) -> bool:
+        """Whether the run with this label is finished and published."""
+        return (self.writes / "done" / label).exists()
+
+    def read_run(self, label: str) -> DataFrame:
+        """The rows that a run added; none if there was no such run. It fails if they were replaced since."""
+        return Written(self.spark, StructType.fromDDL(self.schema), self._file_format, self._parts_of(label)).read()
 
     def replace(
         self,
@@ -187,36 +165,87 @@ class Table:
         *,
         notes: Sequence[str] = (),
         section: Column | None = None,
-        label: str | None = None,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> Written:
-        """Make these rows the whole content; otherwise like `append`.
+        """Make these rows the whole content. They may come from the table itself, and a stop leaves it old or new.
 
-        ``verify`` gets the new rows as read back from storage. If it raises, the old content stays.
-        """
-        return self._write(_REPLACE, self._layout(rows, notes, section), label, verify)
+        If they have a ``reason`` column, those with a reason likewise become the whole of the rejects.
 
-    def _write(
-        self, mode: str, stored: DataFrame, label: str | None, verify: Callable[[DataFrame], None] | None = None
-    ) -> Written:
-        if label is not None:
-            check_label(label)
-        schema = stored.drop(_SECTION).schema
-        earlier = self.commits()
-        repeated = tuple(commit for commit in earlier if label is not None and commit.label == label)
-        if repeated:
-            return Written(self.spark, schema, repeated)
-
-        number = earlier[-1].number + 1 if earlier else 1
-        folder = f"{number:08d}.{mode}.{label or ''}.{uuid.uuid4().hex[:12]}"
-        sections = self._store(stored, f"{self.path}/{folder}")
-        if mode == _APPEND and not sections:
-            return Written(self.spark, schema)
-        written = Written(self.spark, schema, (self._commit(folder, sections),))
-        if verify is not None:
-            verify(written.read())
-        self._markers.touch(f"{folder}.{'+'.join(sections)}")
-        return written
+        Args:
+            section: diverts the rows for which it is not 'rows' to outputs that only the result can read.
+            verify: gets the new rows as read back from storage. If it raises, the old content stays.
+        """
+        self._recover()
+        stored, before = self._layout(rows, notes, section), self.folder.names()
+        finished, schema = self.writes / "done" / uuid.uuid4().hex, stored.drop(_SECTION).schema
+        targets = {ROWS: self} | ({REJECTS: self._rejects()} if REASON in rows.columns else {})
+        with TemporaryFolder(self.spark, self.writes.uri) as draft:
+            self._write_sections(stored, draft)
+            for name in targets.keys() - _sections(draft).keys():
+                no_rows(self.spark, schema).write.save(f"{draft.uri}/{_SECTION}={name}", self._file_format)
+            if verify is not None:
+                verify(self.spark.read.load(_sections(draft)[ROWS].uri, self._file_format, schema))
+            if self.folder.names() != before:
+                raise RuntimeError(f"{self.path} was written to while its replacement was computed")
+            draft.move_to(finished)
+        parts = [
+            (name, targets[name].swap_in(folder) if name in targets else folder.uri)
+            for name, folder in _sections(finished).items()
+        ]
+        return Written(self.spark, schema, self._file_format, tuple(parts))
+
+    def swap_in(self, finished: Folder) -> str:
+        """Make a finished folder of files the table's content, and return where its files can then be read."""
+        if self.format not in FILE_FORMATS:
+            self._read_files(finished).write.format(self.format).mode("overwrite").save(self.path)
+            return finished.uri
+        self._recover()
+        if self._base is not None:
+            finished.touch(_REPLACED)
+        upcoming = self.writes / "next"
+        self.retire(upcoming)
+        finished.move_to(upcoming)
+        self.retire(self.folder)
+        upcoming.move_to(self.folder)
+        return self.path
+
+    def retire(self, folder: Folder) -> None:
+        """Set superseded data aside, if there is any. It is kept until its owner removes it."""
+        if folder.exists():
+            folder.move_to(self.writes / "retired" / uuid.uuid4().hex)
+
+    def _current_folder(self) -> Folder | None:
+        """The table's folder or, between the two renames of a swap, its successor."""
+        return next((folder for folder in (self.folder, self.writes / "next", self.folder) if folder.exists()), None)
+
+    def _recover(self) -> None:
+        if (folder := self._current_folder()) not in (None, self.folder):
+            folder.move_to(self.folder)
+
+    def _publish_runs(self) -> None:
+        """Move the files of finished runs into place. After a stop, the next writer moves the remaining ones."""
+        for label in (self.writes / "ready").names():
+            run = self.writes / "ready" / label
+            for name, folder in _sections(run).items():
+                target = self if name == ROWS else self._rejects()
+                if target.format in FILE_FORMATS:
+                    target._recover()
+                    for file in (file for file in folder.names() if file.startswith("part-")):
+                        (folder / file).move_to(target.folder / f"run-{label}.{file}")
+                else:
+                    target.append(self._read_files(folder), txnAppId=label, txnVersion=0)
+            run.move_to(self.writes / "done" / label)
+
+    def _parts_of(self, label: str) -> tuple[tuple[str, str], ...]:
+        homes = {REJECTS: self._rejects().path} | ({ROWS: self.path} if self.format in FILE_FORMATS else {})
+        sections = _sections(self.writes / "done" / label).items()
+        return tuple((name, f"{homes[name]}/run-{label}.*" if name in homes else kept.uri) for name, kept in sections)
+
+    def _rejects(self) -> "Table":
+        return Table(self.spark, f"{self.path}_rejects", f"{self.schema}, {REASON} string", self._file_format)
+
+    def _read_files(self, folder: Folder) -> DataFrame:
+        return self.spark.read.load(folder.uri, self._file_format, self.schema)
 
     def _layout(self, rows: DataFrame, notes: Sequence[str], section: Column | None) -> DataFrame:
         """The columns to store, with a last one for the section if the rows can fall into several."""
@@ -229,21 +258,12 @@ class Table:
             rows = rows.withColumn(_SECTION, section)
         return schema_conform(rows, self.schema, extra)
 
-    def _store(self, stored: DataFrame, target: str) -> list[str]:
-        if _SECTION not in stored.columns:
-            stored.write.parquet(f"{target}/{_SECTION}={ROWS}")
-            return [ROWS]
-        stored.write.partitionBy(_SECTION).parquet(target)
-        prefix = f"{_SECTION}="
-        return [name[len(prefix) :] for name in Folder(self.spark, target).names() if name.startswith(prefix)]
-
-    def _commit(self, folder: str, sections: Sequence[str]) -> Commit:
-        number, mode, label = _COMMIT_FOLDER.fullmatch(folder).groups()
-        paths = {name: f"{self.path}/{folder}/{_SECTION}={name}" for name in sections if name}
-        return Commit(int(number), mode == _REPLACE, label, paths)
-
-    def _refuse_foreign_files(self) -> None:
-        """Data that another tool put here must not pass for an empty table."""
-        for name in Folder(self.spark, self.path).names():
-            if name != "_commits" and not _COMMIT_FOLDER.fullmatch(name):
-                raise ValueError(f"{self.path} holds {name!r}; adopt such data as the base of a new table")
+    def _write_sections(self, stored: DataFrame, draft: Folder) -> None:
+        if _SECTION in stored.columns:
+            stored.write.save(draft.uri, self._file_format, mode="append", partitionBy=_SECTION)
+        else:
+            stored.write.save(f"{draft.uri}/{_SECTION}={ROWS}", self._file_format)
+
+
+def _sections(output: Folder) -> dict[str, Folder]:
+    return {name.partition("=")[2]: output / name for name in output.names() if name.startswith(f"{_SECTION}=")}

@@ -7,18 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 from foliolake import schemas
 from foliolake.functions.audit import failure_rate, is_ingested, outcome_counts
 from foliolake.functions.chunks import Chunking
-from foliolake.functions.text import has_words
 from foliolake.functions.times import run_time
-from foliolake.operators.embedding import Embedder, embed_texts
-from foliolake.operators.extraction import EMPTY_TEXT, extract_texts, landed_files, silver_papers
-from foliolake.operators.latest import SILVER_RECENCY
+from foliolake.operators.embedding import Embedder, embed_texts, embedding_worklist
+from foliolake.operators.extraction import extract_texts, landed_files, silver_papers
+from foliolake.operators.latest import SILVER_RECENCY, current_papers
 from foliolake.operators.skew import thin_repeats
 from foliolake.scratch import materialized
+from foliolake.sources.keyed import KeyedTable
 from foliolake.sources.lake import GOLD_PATH, SILVER_PATH, Lake
 from foliolake.sources.pdf import Extractor
 from foliolake.sources.raw import RawFiles
 from foliolake.sources.tables import Table
-from foliolake.streaming.sinks import Schedule, UpsertTable
+from foliolake.streaming.sinks import Schedule
 
 
 def silver_with_paths(lake: Lake) -> Table:
@@ -35,45 +35,41 @@ def extract_arrivals(
 
     def extract(batch: DataFrame, label: str) -> None:
         with materialized(batch) as work:
-            rows = silver_papers(extract_texts(work, (raw or lake.raw).read(work), extractor), run_time())
-            lake.silver.append(rows, notes=["storage_path", "detail"], label=label, work=work)
+            rows = silver_papers(extract_texts(work, raw or lake.raw, extractor), run_time())
+            lake.silver.append_run(rows, notes=["storage_path", "detail"], label=label, work=work)
 
-    return schedule.commit_batches(first_arrivals, lake.silver, extract)
-
-
-def current_gold(lake: Lake) -> UpsertTable:
-    """The gold table that `embed_arrivals` keeps: exactly the chunks of each paper's current text."""
-    return UpsertTable(lake, f"{GOLD_PATH}_current", schemas.GOLD, ["paper_id"])
+    return schedule.each_batch(first_arrivals, extract)
 
 
 def embed_arrivals(
     silver: DataFrame, lake: Lake, schedule: Schedule, embedder: Embedder, chunking: Chunking = Chunking()
 ) -> StreamingQuery:
-    """Replace all of a paper's chunks whenever a silver row arrives that becomes its current one.
+    """Replace all of a paper's rows in the gold table whenever a silver row arrives that becomes its current one.
 
-    The state holds each paper's current row and the batch that first brought it. So late and repeated
-    rows are recognised without reading any table, and cost no call to the model.
+    The stream has no state. A table beside gold holds the row that each paper was last embedded from, so
+    late and repeated rows cost no call to the model. If the model fails, the stream stops before it has
+    changed anything, and takes the batch up again at its next start.
     """
-    arrived = silver.withColumn("arrival", F.unix_micros(F.current_timestamp()))
-    newest = F.max(F.struct(*SILVER_RECENCY, (-F.col("arrival")).alias("seniority")))
-    papers = arrived.groupBy("paper_id").agg(newest.alias("row"), F.max("arrival").alias("last_arrival"))
-    changed = papers.where(-F.col("row.seniority") == F.col("last_arrival"))
-    gold = current_gold(lake)
+    gold = KeyedTable(lake.gold, ["paper_id"], lake.buckets)
+    sources = lake.keyed_table(f"{GOLD_PATH}_sources", schemas.SILVER, ["paper_id"])
+    recency = F.struct(*SILVER_RECENCY)
 
-    def embed(batch: DataFrame, label: str) -> None:
-        with materialized(batch) as work:
-            chunks = embed_texts(work, embedder, chunking, run_time())
-            blank = work.where(~F.coalesce(has_words(F.col("full_text")), F.lit(False)))
-            cleared = blank.select("paper_id", F.lit(EMPTY_TEXT).alias("reason"))
-            gold.upsert(chunks.unionByName(cleared, allowMissingColumns=True), label, notes=["detail"])
+    def embed(batch: DataFrame, _: str) -> None:
+        stored = sources.read_around(batch).select("paper_id", recency.alias("stored"))
+        matched = current_papers(batch).join(stored, "paper_id", "left")
+        newer = matched.where(F.col("stored").isNull() | (recency > F.col("stored"))).drop("stored")
+        with materialized(newer) as changed:
+            chunks = embed_texts(embedding_worklist(changed), embedder.stopping(), chunking, run_time())
+            gold.upsert(chunks, cleared=changed)
+            sources.upsert(changed)
 
-    return schedule.commit_batches(changed.select("paper_id", "row.title", "row.full_text"), gold.log, embed)
+    return schedule.each_batch(silver, embed)
 
 
-def paper_statuses(lake: Lake) -> UpsertTable:
+def paper_statuses(lake: Lake) -> KeyedTable:
     """The table that `track_statuses` keeps."""
     schema = "paper_id string NOT NULL, status string, status_at timestamp, last_good_path string, events bigint"
-    return UpsertTable(lake, "metadata/paper_status", schema, ["paper_id"])
+    return lake.keyed_table("metadata/paper_status", schema, ["paper_id"])
 
 
 def track_statuses(audit: DataFrame, lake: Lake, schedule: Schedule) -> StreamingQuery:
@@ -90,13 +86,13 @@ def track_statuses(audit: DataFrame, lake: Lake, schedule: Schedule) -> Streamin
             F.count("*").alias("events"),
         )
     )
-    return paper_statuses(lake).follow(statuses, schedule)
+    return schedule.keep_current(statuses, paper_statuses(lake))
 
 
-def failure_rates(lake: Lake) -> UpsertTable:
+def failure_rates(lake: Lake) -> KeyedTable:
     """The table that `track_failure_rate` keeps."""
     schema = "window_start timestamp NOT NULL, events bigint, ingested bigint, failed bigint, failure_rate double"
-    return UpsertTable(lake, "metadata/failure_rates", schema, ["window_start"])
+    return lake.keyed_table("metadata/failure_rates", schema, ["window_start"])
 
 
 def track_failure_rate(
@@ -107,4 +103,4 @@ def track_failure_rate(
     rates = windows.withColumns(
         {"window_start": F.col("window.start"), "failure_rate": failure_rate(F.col("ingested"), F.col("failed"))}
     )
-    return failure_rates(lake).follow(rates, schedule)
+    return schedule.keep_current(rates, failure_rates(lake))

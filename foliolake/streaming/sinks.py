@@ -1,15 +1,13 @@
-"""Starting streams, and writing their batches to tables exactly once."""
+"""Starting streams, and handing their batches to writes that are safe to repeat."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from foliolake.sources.lake import Lake
-from foliolake.sources.tables import REJECTS, Table
+from foliolake.sources.keyed import KeyedTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -51,77 +49,15 @@ class Schedule:
         with _state_defaults(spark):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def commit_batches(
-        self, stream: DataFrame, table: Table, write: Callable[[DataFrame, str], object]
-    ) -> StreamingQuery:
-        """Call ``write`` with each batch's new or changed rows and the label to commit them under.
+    def each_batch(self, stream: DataFrame, write: Callable[[DataFrame, str], object]) -> StreamingQuery:
+        """Call ``write`` with each batch's new or changed rows, and a label that a replayed batch gets again."""
 
-        A batch that is replayed after a stop has the same label, and is not written again.
-        """
-
-        def commit(batch: DataFrame, batch_id: int) -> None:
+        def labelled(batch: DataFrame, batch_id: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            label = f"{stream_id}-{batch_id}"
-            if table.find(label):
-                # The stream's state advances only if the batch is computed.
-                batch.write.format("noop").mode("append").save()
-            else:
-                write(batch, label)
-
-        return self.start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(commit))
-
-
-class UpsertTable:
-    """A table in which a write replaces all rows of the keys that it names.
-
-    An upsert appends its rows with a version, so it costs what the batch holds and not what the table
-    holds. Reading keeps each key's highest version. Every ``compact_after`` writes, the table is
-    replaced by that result. A rejected row also counts as a version, and so clears its key.
-
-    ``rank`` lets a value of the row outrank a later write. ``section`` splits the rows into outputs that
-    can be read on their own.
-    """
-
-    def __init__(
-        self,
-        lake: Lake,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        rank: Column | None = None,
-        section: Column | None = None,
-        compact_after: int = 50,
-    ) -> None:
-        self.log = lake.table(path, f"{schema}, version bigint NOT NULL")
-        self._keys = list(keys)
-        self._standing = F.col("version") if rank is None else F.struct(rank.alias("rank"), "version")
-        self._section = section
-        self._compact_after = compact_after
-
-    def upsert(self, rows: DataFrame, label: str, notes: Sequence[str] = ()) -> None:
-        """Store one batch, at most once per label."""
-        live = self.log.live_commits()
-        version = live[-1].number + 1 if live else 1
-        self.log.append(rows.withColumn("version", F.lit(version)), notes=notes, section=self._section, label=label)
-        if len(live) >= self._compact_after:
-            accepted = [section for section in self._sections() if section != REJECTS]
-            self.log.replace(self._current(accepted), section=self._section)
-
-    def follow(self, updates: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Keep the table equal to a streaming aggregate over its keys."""
-        return schedule.commit_batches(updates, self.log, self.upsert)
-
-    def read(self, *sections: str) -> DataFrame:
-        """The current rows; of the given sections, if the table has any."""
-        return self._current(sections).drop("version")
+            write(batch, f"{stream_id}-{batch_id}")
 
-    def _sections(self) -> set[str]:
-        return {section for commit in self.log.live_commits() for section in commit.section_paths}
+        return self.start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(labelled))
 
-    def _current(self, sections: Sequence[str]) -> DataFrame:
-        rows = self.log.read(*sections)
-        if len(self.log.live_commits()) < 2:
-            return rows
-        best = self.log.read(*self._sections()).groupBy(*self._keys).agg(F.max(self._standing).alias("standing"))
-        ranked = rows.withColumn("standing", self._standing)
-        return ranked.join(best, [*self._keys, "standing"], "left_semi").select(rows.columns)
+    def keep_current(self, updates: DataFrame, table: KeyedTable) -> StreamingQuery:
+        """Keep a table equal to a streaming aggregate over its keys."""
+        return self.each_batch(updates, lambda batch, _: table.upsert(batch))

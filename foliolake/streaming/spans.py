@@ -8,11 +8,12 @@ from foliolake.functions.binding import with_pinned
 from foliolake.functions.identifiers import row_digest
 from foliolake.functions.spans import Subscription, parse_span
 from foliolake.functions.times import HOUR, period_start, utc_date
-from foliolake.operators.messages import Handler, dead_letter, first_deliveries, precedence, route_messages
+from foliolake.operators.messages import Handler, dead_letter, deciding_routes, first_deliveries, route_messages
 from foliolake.operators.skew import thin_repeats
 from foliolake.reports.storage import LANDING_PREFIX
+from foliolake.sources.keyed import KeyedTable
 from foliolake.sources.lake import Lake
-from foliolake.streaming.sinks import Schedule, UpsertTable
+from foliolake.streaming.sinks import Schedule
 
 LANDED = "message_id bigint, publisher string, publish_time timestamp, payload string, publish_date date"
 
@@ -44,12 +45,10 @@ def land_messages(deliveries: DataFrame, lake: Lake, schedule: Schedule, horizon
     return schedule.start(lake.spark, writer.option("path", f"{lake.root}/{LANDING_PREFIX}"))
 
 
-def routed_messages(lake: Lake) -> UpsertTable:
-    """The table of `route_deliveries` or `consume_messages`. Each route is a section: ``read("dead_letter")``."""
-    schema = "message_id bigint NOT NULL, route string NOT NULL, attempts int NOT NULL, payload string"
-    route = F.col("route")
-    rank = precedence(route, F.col("attempts"))
-    return UpsertTable(lake, "spans/routed", schema, ["message_id"], rank=rank, section=route)
+def routed_messages(lake: Lake) -> KeyedTable:
+    """The table of `route_deliveries` or `consume_messages`. Each route has its own files: ``read("dead_letter")``."""
+    schema = "message_id bigint NOT NULL, route string NOT NULL, attempts int NOT NULL, payload string, error string"
+    return lake.keyed_table("spans/routed", schema, ["message_id"], split_by="route")
 
 
 def route_deliveries(
@@ -57,13 +56,15 @@ def route_deliveries(
 ) -> StreamingQuery:
     """Route each message to the main, dead-letter or pending output.
 
-    Each batch stores the deciding delivery that it saw, and the table ranks those across batches. So the
-    stream needs no state, and a success that arrives late takes a message out of the dead letters.
+    The deciding delivery of a batch competes with the one that the table holds. So the stream needs no
+    state, and a success that arrives late takes a message out of the dead letters.
     """
     routes = routed_messages(lake)
-    return schedule.commit_batches(
-        deliveries, routes.log, lambda batch, label: routes.upsert(route_messages(batch, subscription), label)
-    )
+
+    def route(batch: DataFrame, _: str) -> None:
+        routes.upsert(route_messages(batch, subscription).withColumn("error", F.lit(None)), choose=deciding_routes)
+
+    return schedule.each_batch(deliveries, route)
 
 
 def consume_messages(
@@ -75,19 +76,19 @@ def consume_messages(
     """
     routes = routed_messages(lake)
 
-    def consume(batch: DataFrame, label: str) -> None:
-        routes.upsert(dead_letter(first_deliveries(batch), handler, subscription), label, notes=["error"])
+    def consume(batch: DataFrame, _: str) -> None:
+        routes.upsert(dead_letter(first_deliveries(batch), handler, subscription), choose=deciding_routes)
 
-    return schedule.commit_batches(deliveries, routes.log, consume)
+    return schedule.each_batch(deliveries, consume)
 
 
-def hourly_traffic(lake: Lake) -> UpsertTable:
+def hourly_traffic(lake: Lake) -> KeyedTable:
     """The table that `track_traffic` keeps."""
     schema = (
         "publisher string NOT NULL, hour_start timestamp NOT NULL, deliveries bigint, redeliveries bigint, "
         "missed_deadline bigint, payload_bytes bigint"
     )
-    return UpsertTable(lake, "spans/traffic", schema, ["publisher", "hour_start"])
+    return lake.keyed_table("spans/traffic", schema, ["publisher", "hour_start"])
 
 
 def track_traffic(
@@ -113,16 +114,16 @@ def track_traffic(
             F.sum("bytes").alias("payload_bytes"),
         )
     )
-    return hourly_traffic(lake).follow(hours, schedule)
+    return schedule.keep_current(hours, hourly_traffic(lake))
 
 
-def trace_summaries(lake: Lake) -> UpsertTable:
+def trace_summaries(lake: Lake) -> KeyedTable:
     """The table that `track_traces` keeps."""
     schema = (
         "trace_id string NOT NULL, spans bigint, error_spans bigint, start_us bigint, end_us bigint, "
         "has_root boolean"
     )
-    return UpsertTable(lake, "spans/traces", schema, ["trace_id"])
+    return lake.keyed_table("spans/traces", schema, ["trace_id"])
 
 
 def track_traces(deliveries: DataFrame, lake: Lake, schedule: Schedule) -> StreamingQuery:
@@ -149,4 +150,4 @@ def track_traces(deliveries: DataFrame, lake: Lake, schedule: Schedule) -> Strea
             F.bool_or("is_root").alias("has_root"),
         )
     )
-    return trace_summaries(lake).follow(traces, schedule)
+    return schedule.keep_current(traces, trace_summaries(lake))

@@ -71,6 +71,7 @@ def tables(draw):
         "span_deliveries": _deliveries(draw),
         "lake_objects": _objects(draw),
         "documents": [(number - 1, text) for number, text in enumerate(TEXTS * 2)],
+        "embedding_rejects": _embedding_rejects(papers),
     }
     for rows in built.values():
         draw.shuffle(rows)
@@ -132,6 +133,12 @@ def _feed_replies(draw):
     prefixed = f'<a:feed xmlns:a="{ATOM}"><a:entry><a:id>2501.2</a:id><a:title>Prefixed</a:title></a:entry></a:feed>'
     bad = [None, "", "<html><p>Closed</p></html>", feed(entry(HOT))[:-3], feed() + "x", "<a:feed/>", prefixed]
     replies = [(0, 1, 200, feed(*odd_entries)), (1, 1, 200, prefixed)]
+    authors = "<author><name> A\nB </name><name>x</name></author><author/><author><name/></author>"
+    described = [
+        f"<entry><id>2501.3{version}</id><title>{version}.</title>{details}</entry>"
+        for version, details in [("v9", ""), ("v010", f"<summary> a\nb</summary>{authors}"), ("v10", ""), ("v1234567890", "")]
+    ]
+    replies.append((900, 1, 200, feed(*described, "<entry><id>2501.33</id><title>.</title><summary/></entry>")))
     for search_id in range(2, 48):
         for attempt in draw.sample(range(6), draw.choice([0, 2, 3, 4])):
             body = draw.choice(bad) if draw.random() < 0.25 else listing()
@@ -203,6 +210,12 @@ def _papers(draw):
     return _with_repeats(draw, rows)
 
 
+def _embedding_rejects(papers):
+    ids = sorted({paper for paper, *_ in papers} | {"unknown", "text.3 "})
+    moments = [at(5), at(5, micros=-1), at(5, micros=1)]
+    return [(paper, None, moments[n % 3]) for n, paper in enumerate(ids[1:])] + [(HOT, "no\nkey", at(1))] * 3
+
+
 def _embedding_replies(draw, papers):
     def body(size):
         vectors = [[draw.randrange(-9, 9) / 8 for _ in range(32)] for _ in range(size)]
@@ -260,7 +273,9 @@ def _gold(draw):
 def _questions(draw):
     usable = [[draw.gauss(0, scale) for _ in range(32)] for scale in (1, 1, 1, 1, 5, 1e200, 1e-200)]
     unusable = [None, [], [1.0] * 31, [0.0] * 32, *([x] + [1.0] * 31 for x in (None, float("nan"), float("inf")))]
-    return [(number, "?", vector) for number, vector in enumerate([*usable, usable[0], [1.0] * 32, *unusable])]
+    wordings = ["?", None, "w1 W1, w199", "W44-w360 unheard", "a B", "w0"]
+    vectors = [*usable, usable[0], [1.0] * 32, *unusable]
+    return [(number, wordings[number % len(wordings)], vector) for number, vector in enumerate(vectors)]
 
 
 def _payloads(draw):
@@ -280,6 +295,8 @@ def _payloads(draw):
         for status in ("ok", "error")
     ]
     spaced = odd + chain + loops + tangle
+    nested = [(None, 10, 100), ("p0", 0, 20), ("p0", 15, 40), ("p0", 15, 30), ("p0", 20, 25), ("p0", 90, 200), ("p3", 0, 99)]
+    spaced += [span("timed", f"p{n}", parent, start, end, name="call") for n, (parent, start, end) in enumerate(nested)]
     return spaced + [payload.replace(" ", "") for payload in filter(None, odd + tangle)]
 
 

@@ -97,10 +97,26 @@ def entries(data_dir):
                 row["full_id"] = re.sub(r"v[0-9]+\Z", "", versioned)
                 row["title"] = " ".join(title.strip().split("\n"))
                 row["subject"] = terms[0].value if terms and terms[0] else None
+                row["node"], row["version"] = node, versioned[len(row["full_id"]) + 1 :]
             found.append(row)
     return found
 
 
+def catalogue(data_dir):
+    def cleaned(node, name):
+        return _leading_text(node, name).strip().replace("\n", " ") if _children(node, name) else None
+
+    def version(row):
+        return int(row["version"]) if 0 < len(row["version"]) <= 9 else -1
+
+    for full_id, listed in grouped([row for row in entries(data_dir) if "node" in row], "full_id").items():
+        row = max(listed, key=lambda row: (version(row), row["search_id"], -row["entry_index"]))
+        names = [cleaned(author, "name") for author in _children(row["node"], "author") if _children(author, "name")]
+        terms = [each.getAttribute("term") for each in _children(row["node"], "category") if each.hasAttribute("term")]
+        number = None if version(row) < 0 else version(row)
+        yield full_id, row["paper_id"], number, row["title"], cleaned(row["node"], "summary"), names, terms, len(listed)
+
+
 def searches(data_dir):
     rows = table(data_dir, "searches")
     return [{**row, "keyword": "LLM observability" if row["keyword"] is None else row["keyword"]} for row in rows]

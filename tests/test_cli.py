@@ -17,9 +17,9 @@ def test_the_stages_one_by_one_equal_one_run(spark, awkward_dir, tmp_path, capsy
     source = ["--searches", f"{awkward_dir}/searches.parquet", "--replay", awkward_dir]
     main(["ingest", "--lake", stepwise, *source])
     for day in ("2026-02-27", "2026-02-28"):
-        main(["extract", "--lake", stepwise, "--date", day])
+        main(["extract", "--lake", stepwise, "--date", day, "--extractor", "plain"])
     main(["embed", "--lake", stepwise, "--test-model"])
-    main(["run", "--lake", at_once, "--run-id", "first", "--test-model", *source])
+    main(["run", "--lake", at_once, "--run-id", "first", "--test-model", "--extractor", "plain", *source])
 
     first, second = (rows(Lake(spark, root).gold.read().drop("created_at")) for root in (stepwise, at_once))
     assert_same_rows(first, second)

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from foliolake import schemas
 from foliolake.jobs import bronze, gold, silver, spans, upkeep
 from foliolake.jobs.end_to_end import run_all
-from foliolake.operators.downloads import document_fetch
+from foliolake.operators.downloads import document_fetch, raw_landing
 from foliolake.operators.embedding import Embedder
 from foliolake.operators.retry import Retry
 from foliolake.plans.bronze import searched_feeds
@@ -92,6 +92,22 @@ class TestBronze:
         tries = Counter(host.calls())
         assert (tries[search_url("rag")], tries[search_url("unknown")], tries[pdf_url("2501.1")]) == (3, 4, 4)
 
+    def test_a_download_is_written_part_by_part_and_a_broken_one_leaves_nothing(self, spark, lake):
+        folder = Path(lake.root.removeprefix("file:"))
+
+        def parts(url):
+            yield b"a" * 2**20
+            assert any(draft.stat().st_size for draft in folder.rglob("*.draft"))
+            if "broken" in url:
+                raise ConnectionResetError("connection lost")
+            yield b"b"
+
+        service = HttpService(lambda url, timeout: (200, parts(url)), connections=1)
+        papers = spark.createDataFrame([(name, [DAY, date(2026, 3, 1)]) for name in ("whole", "broken")], ["paper_id", "days"])
+        landed = rows(raw_landing(papers, Catalog(downloads=service, download_retry=Retry(2)), lake.raw).where("error IS NULL"))
+        assert files_in(lake) == {row[-1]: b"a" * 2**20 + b"b" for row in landed}
+        assert sorted(files_in(lake)) == [raw_key("whole"), raw_key("whole", "2026-03-01")]
+
     def test_live_and_recorded_downloads_agree(self, spark, data, awkward_dir, tmp_path):
         recorded, script = slow.Host(awkward_dir).replies, {}
         for url, _ in recorded:
@@ -134,8 +150,8 @@ class TestSilver:
     def test_a_rerun_repeats_the_day_and_a_backfill_does_not(self, lake, searches, catalog):
         bronze.ingest(lake, searches, catalog)
         assert silver.backfill(lake, plain_pages, installments=2).read().count() == 2
-        assert silver.backfill(lake, plain_pages).commits == ()
-        assert silver.extract_day(lake, DAY - timedelta(days=1), plain_pages).commits == ()
+        assert silver.backfill(lake, plain_pages).parts == ()
+        assert silver.extract_day(lake, DAY - timedelta(days=1), plain_pages).parts == ()
 
         silver.extract_day(lake, DAY, plain_pages)
         assert Counter(rows(lake.silver.read(), "paper_id", "full_text")) == {
@@ -190,14 +206,15 @@ class TestGold:
 
         healthy = LoggedModel(tmp_path, refusals=0)
         assert set(rows(gold.embed_new_papers(lake, embedder(healthy)).read(), "paper_id")) == {("bad",)}
-        assert gold.embed_new_papers(lake, embedder(healthy)).commits == ()
+        assert gold.embed_new_papers(lake, embedder(healthy)).parts == ()
         assert len(healthy.texts()) == 33
 
-    def test_repeated_rows_are_stored_again_but_embedded_once(self, lake, tmp_path):
-        for day in (1, 2, 3):
+    def test_repeated_rows_are_stored_again_but_a_task_embeds_them_once(self, lake, tmp_path, tiny_batches):
+        for day in range(9):
             add_papers(lake, {"a": words(201)}, at(day))
         model = LoggedModel(tmp_path)
-        assert Counter(rows(gold.embed_all(lake, embedder(model)).read(), "chunk_index")) == {(0,): 3, (1,): 3}
+        stored = gold.embed_all(lake, Embedder(model, connections=1)).read()
+        assert Counter(rows(stored, "chunk_index")) == {(0,): 9, (1,): 9}
         assert len(model.texts()) == 2
 
     def test_one_connection_fills_every_request_but_the_last(self, lake, tmp_path):
@@ -221,7 +238,7 @@ class TestGold:
     def test_a_stopped_run_goes_on_without_paying_twice(self, lake, tmp_path):
         texts = {f"p{number}": f"text {number}" for number in range(12)}
         add_papers(lake, texts)
-        first_commit = Path(lake.gold.path.removeprefix("file:")) / "_commits"
+        first_commit = Path(lake.gold.path.removeprefix("file:"))
         with pytest.raises(Exception, match="stopped"):
             gold.embed_new_papers(lake, embedder(DyingModel(first_commit.exists)), installments=3)
         stored = lake.gold.read().count()
@@ -248,6 +265,47 @@ class TestGold:
         again = gold.merge_changed(lake, embedder(LoggedModel(tmp_path, refusals=0))).read()
         assert rows(again.where("action <> 'kept'"), "paper_id", "action") == [("d", "inserted")]
 
+    def test_a_merge_keeps_all_old_rows_of_a_paper_with_one_refused_chunk(self, lake, tmp_path):
+        add_papers(lake, {"a": words(361), "b": "old"})
+        gold.embed_all(lake, embedder(LoggedModel(tmp_path)))
+        before = sorted(rows(lake.gold.read().where("paper_id = 'a'")))
+        add_papers(lake, {"a": words(300, "new") + " poison", "b": "new"}, at(3))
+
+        with pytest.raises(Exception, match="Could not embed paper a"):
+            gold.merge_changed(lake, embedder(LoggedModel(tmp_path)).stopping())
+        assert ("old",) in rows(lake.gold.read(), "chunk_text")
+        gold.merge_changed(lake, embedder(LoggedModel(tmp_path)))
+        assert sorted(rows(lake.gold.read().where("paper_id = 'a'"))) == before
+        assert ("new",) in rows(lake.gold.read(), "chunk_text")
+
+        gold.compact(lake)
+        assert rows(lake.gold.rejects(), "paper_id", "reason") == [("a", "embedding_failed")]
+
+    def test_a_retry_sends_only_the_papers_that_still_fail(self, lake, tmp_path):
+        def retry(model, day):
+            gold.retry_rejected(lake, gold.by_model(embedder(model)), at(day))
+            return set(model.texts())
+
+        assert retry(LoggedModel(tmp_path), 1) == set()
+        add_papers(lake, {"fine": "fine", "once": "poison", "twice": "poison venom"})
+        gold.embed_all(lake, embedder(LoggedModel(tmp_path)), run_at=at(2))
+        assert retry(LoggedModel(tmp_path, "venom"), 3) == {"poison", "poison venom"}
+        assert retry(LoggedModel(tmp_path, refusals=0), 4) == {"poison venom"}
+        assert retry(LoggedModel(tmp_path), 5) == set()
+        assert sorted(rows(lake.gold.read(), "paper_id")) == [("fine",), ("once",), ("twice",)]
+
+    def test_a_labelled_run_in_installments_pays_only_for_the_unfinished_ones(self, lake, tmp_path):
+        papers = [(f"p{number}", "Title", "", f"text {number}", None) for number in range(12)]
+        lake.silver.append_run(lake.spark.createDataFrame(papers, schemas.SILVER), label="night")
+        dying = DyingModel(Path(lake.gold.path.removeprefix("file:")).exists)
+        with pytest.raises(Exception, match="stopped"):
+            gold.embed_all(lake, embedder(dying), run_id="night", installments=3)
+        stored, model = lake.gold.read().count(), LoggedModel(tmp_path)
+        assert stored and not lake.gold.has_run("night")
+
+        gold.embed_all(lake, embedder(model), run_id="night", installments=3)
+        assert lake.gold.has_run("night") and lake.gold.read().count() == 12 == stored + len(model.texts())
+
     def test_reembedding_fills_a_new_table_and_skips_what_it_has(self, lake, tmp_path):
         chunks = [(f"chk_{index}", "a", None, index, text, "1,2", at(1)) for index, text in enumerate(["x", "poison"])]
         lake.gold.append(lake.spark.createDataFrame(chunks, schemas.GOLD))
@@ -278,6 +336,8 @@ class TestEndToEnd:
         with pytest.raises(Exception, match="stopped"):
             run_all(lake, "nightly", searches, catalog, plain_pages, embedder(DyingModel(lambda: True)))
         requests = len(host.calls())
+        with pytest.raises(Exception, match="Could not embed paper geo-dyn/7"):
+            run_all(lake, "nightly", searches, catalog, plain_pages, embedder(LoggedModel(tmp_path, "short")))
         assert lake.gold.read().isEmpty()
 
         for _ in range(2):

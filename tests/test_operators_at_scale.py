@@ -12,17 +12,20 @@ from foliolake import schemas
 from foliolake.functions.chunks import Chunking
 from foliolake.operators.chunking import pack_requests, restore_texts, sliding_chunks
 from foliolake.operators.components import connected_components
+from foliolake.operators.extraction import extract_texts
 from foliolake.operators.latest import current_vectors
 from foliolake.operators.overlap import shared_counts, similarity_links, with_holders
-from foliolake.operators.skew import fold_copies, lookup_join, sieve, spread, thin_repeats, unfold_copies
+from foliolake.operators.skew import lookup_join, thin_repeats, with_slice
 from foliolake.operators.span_trees import resolve_ancestry
 from foliolake.reports.ingestion import daily_paper_sketches, distinct_paper_estimates
 from foliolake.reports.lineage import text_history
 from foliolake.scratch import materialize
 from foliolake.sources.lake import Snapshot
+from foliolake.sources.pdf import plain_pages
+from foliolake.sources.raw import PackedFiles
 from foliolake.sources.tables import schema_conform
 from tests.support import brute_force as slow
-from tests.support.builders import words
+from tests.support.builders import pdf, words
 from tests.support.compare import assert_same_rows, rows
 
 
@@ -42,18 +45,19 @@ def test_a_hot_key_is_split_and_the_join_stays_the_same(spark, tiny_batches, how
     assert largest_task_share(many.join(one, "key", how)) > 0.8 > 0.5 > largest_task_share(salted)
 
 
-def test_folded_copies_unfold_to_the_same_rows_and_a_hot_row_stays_in_slices(spark):
-    values = [("hot", "x")] * 300 + [("hot", None)] * 2 + [("a", "x")] * 3 + [("b", None)]
-    df = materialize(spark.createDataFrame(values, "key string, text string"))
-    folded = fold_copies(df, "key", rows_per_slice=30)
-    assert_same_rows(rows(unfold_copies(folded)), values)
-    assert ("a", "x", 3) in rows(folded) and max(copies for (copies,) in rows(folded, "copies")) < 40
+def test_any_number_of_hot_keys_is_split(spark):
+    sliced = with_slice(materialize(spark.range(150 * 60).selectExpr("id div 60 AS key")), ["key"], rows_per_slice=20)
+    sizes = Counter(rows(sliced))
+    assert len(sizes) == 150 * 3 and max(sizes.values()) <= 21
 
 
-@pytest.mark.parametrize("word_bits, most", [(1, 600), (20, 50)])
-def test_a_sieve_keeps_every_wanted_row_whatever_its_size(spark, word_bits, most):
-    kept = rows(sieve(spark.range(1000), spark.range(0, 1000, 20), ["id"], word_bits))
-    assert {(number,) for number in range(0, 1000, 20)} <= set(kept) and len(set(kept)) == len(kept) <= most
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_a_file_that_most_events_name_is_written_out_by_several_tasks(spark, broadcast_bytes):
+    work = materialize(spark.range(9_000).selectExpr("'p' AS paper_id", "IF(id < 2, string(id), 'hot') AS storage_path"))
+    files = materialize(spark.createDataFrame([("hot", pdf("hot")), ("0", pdf("cold"))], schemas.RAW_FILES))
+    texts = extract_texts(work, PackedFiles(files, broadcast_bytes), plain_pages)
+    assert Counter(rows(texts, "full_text", "reason")) == {("hot", None): 8_998, ("cold", None): 1, (None, "missing_file"): 1}
+    assert largest_task_share(texts) < 0.7
 
 
 @pytest.mark.parametrize("name, operator", [("paper_embeddings", current_vectors), ("papers", text_history)])
@@ -62,12 +66,6 @@ def test_ties_are_broken_alike_in_one_file_and_in_many(spark, awkward_dir, name,
     assert_same_rows(rows(operator(materialize(table.repartition(8)))), rows(operator(table)))
 
 
-def test_only_inputs_of_few_files_are_spread(spark):
-    one_file, many_files = (materialize(spark.range(100, numPartitions=count)) for count in (1, 8))
-    assert largest_task_share(spread(one_file)) < 0.3
-    assert spread(many_files) is many_files
-
-
 def test_copies_are_thinned_before_any_shuffle(spark):
     copies = spark.createDataFrame([(None, 1), ("a", 1), ("a", 2)] * 50, "key string, n int").coalesce(1)
     assert_same_rows(rows(thin_repeats(copies, ["key", "n"])), [(None, 1), ("a", 1), ("a", 2)])
@@ -149,6 +147,14 @@ def test_an_item_that_everyone_holds_links_no_one(spark):
     assert Counter(map(len, slow.components(sets, links).values())) == {2: 600, 300: 300}
 
 
+def test_a_large_clique_needs_about_one_link_for_each_member(spark):
+    core = {f"core{number}" for number in range(12)}
+    sets = {f"o{number}": core | {f"ring{number}", f"ring{number + 1}"} for number in range(2_000)}
+    links = rows(similarity_links(holdings_of(spark, sets)))
+    assert len(links) <= 2 * len(sets)
+    assert len(rows(connected_components(spark.createDataFrame(links)).where("root = 'o0'"))) == len(sets) - 1
+
+
 def test_packing_ignores_row_order_and_partitioning(spark):
     counts = [(f"p{number}", number % 7 * 9) for number in range(200)]
     first, second = (spark.createDataFrame(order, "paper_id string, chunks int") for order in (counts, counts[::-1]))

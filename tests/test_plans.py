@@ -4,12 +4,10 @@ import re
 
 import pytest
 
-from foliolake.operators.chunking import chunk_lists
-from foliolake.operators.embedding import embed_chunks
+from foliolake.jobs.gold import embed_all
 from foliolake.operators.extraction import extract_texts, in_folder_of, ingested_on_date
 from foliolake.operators.latest import CHUNK_KEY, current_vectors
 from foliolake.operators.neighbours import Ranking, nearest
-from foliolake.operators.skew import fold_copies
 from foliolake.operators.vectors import chunk_vectors, question_vectors
 from foliolake.plans import LAST_DAY, bronze, gold, reports, spans
 from foliolake.plans.gold import TEST_EMBEDDER
@@ -17,6 +15,7 @@ from foliolake.scratch import materialize
 from foliolake.sources.lake import Snapshot
 from foliolake.sources.pdf import plain_pages
 from foliolake.sources.raw import PackedFiles
+from foliolake.sources.tables import Table
 
 
 @pytest.fixture
@@ -44,9 +43,29 @@ def test_texts_are_split_once_and_without_python(spark, awkward_dir, plan, query
     assert not re.search("Python|Arrow", text)
 
 
-def test_embedding_a_compacted_table_of_many_files_needs_no_shuffle(data, plan):
-    papers = fold_copies(materialize(data.read("papers").dropDuplicates(["paper_id"]).repartition(8)), "paper_id")
-    text = plan(embed_chunks(chunk_lists(papers), TEST_EMBEDDER).where("error IS NULL"))
+@pytest.fixture
+def written_plan(plan, monkeypatch):
+    """Runs a job and gives the plan of the rows that it appends."""
+
+    def of(job):
+        monkeypatch.setattr(Table, "append_run", lambda table, rows, **options: plan(rows))
+        return job()
+
+    return of
+
+
+def shuffled_columns(df):
+    """The names of all columns that pass through a shuffle or a broadcast."""
+
+    def below(node):
+        own = re.findall(r"(\w+)#", node.output().toString()) if "Exchange" in node.nodeName() else []
+        return set(own).union(*(below(node.children().apply(n)) for n in range(node.children().size())))
+
+    return below(df._jdf.queryExecution().executedPlan().initialPlan())
+
+
+def test_embedding_a_table_with_repeated_ids_needs_no_shuffle(data, written_plan):
+    text = written_plan(lambda: embed_all(data.branch(), TEST_EMBEDDER))
     assert "Exchange" not in text
     assert text.count("ArrowEvalPython") == text.count("IsWhite_Space") == 1
 
@@ -58,22 +77,22 @@ def test_feeds_are_parsed_once(spark, awkward_dir, plan, query):
 
 def test_the_day_reaches_the_scan_of_packed_files(data, plan):
     work = ingested_on_date(data.read("processing_events"), LAST_DAY)
-    files = PackedFiles(data.read("bronze_files")).read(work, in_folder_of(LAST_DAY))
-    text = plan(extract_texts(work, files, plain_pages))
-    (scan,) = (line for line in text.splitlines() if "bronze_files" in line)
-    assert "StringContains(storage_path,ingestion_date=2026-02-28)" in scan
+    text = plan(extract_texts(work, PackedFiles(data.read("bronze_files")), plain_pages, in_folder_of(LAST_DAY)))
+    scans = [line for line in text.splitlines() if "bronze_files" in line]
+    assert sum("content" in scan for scan in scans) == 1
+    assert all("StringContains(storage_path,ingestion_date=2026-02-28)" in scan for scan in scans)
 
 
-def test_packed_bytes_are_not_shuffled_however_many_keys_there_are(data, plan, tiny_batches):
-    files = PackedFiles(materialize(data.read("bronze_files").repartition(8)))
-    shuffles = re.findall(r" Exchange (\w+\(\w+)", plan(files.read(data.read("processing_events"))))
-    assert shuffles == ["hashpartitioning(_groupingexpression"]
+@pytest.mark.parametrize("packed", [True, False])
+def test_extraction_moves_neither_bytes_nor_texts(data, lake, tiny_batches, packed):
+    raw = PackedFiles(data.read("bronze_files")) if packed else lake.raw
+    moved = shuffled_columns(extract_texts(ingested_on_date(data.read("processing_events"), None), raw, plain_pages))
+    assert "storage_path" in moved and not moved & {"content", "value", "pages", "full_text"}
 
 
-def test_texts_read_by_key_are_spread_over_tasks_and_never_broadcast(data, lake, plan):
+def test_files_read_by_key_are_spread_over_tasks(data, lake, plan):
     work = ingested_on_date(data.read("processing_events"), LAST_DAY)
-    text = plan(extract_texts(work, lake.raw.read(work), plain_pages))
-    assert "Broadcast" not in text and "REPARTITION_BY_NUM" in text
+    assert "REPARTITION_BY_NUM" in plan(extract_texts(work, lake.raw, plain_pages))
 
 
 @pytest.mark.parametrize("query", [reports.paper_lineage, reports.missed_by_silver, spans.subscription_backlog])

@@ -313,3 +313,20 @@ class TestFigures:
 
         expected = [(day, len(days[day]), papers(day, 1), papers(day, 7), papers(day, math.inf)) for day in days]
         assert_same_rows(rows(upkeep.distinct_papers_approx(spark, data_dir)), expected)
+
+
+def test_paper_catalog(spark, data_dir):
+    assert_same_rows(rows(upkeep.paper_catalog(spark, data_dir)), slow.catalogue(data_dir))
+
+
+def test_gold_outage_recovery(spark, data_dir):
+    before = Counter(row["paper_id"] for row in slow.table(data_dir, "paper_embeddings"))
+    work = [row for row in run_sql(sql.statement("sliding_chunks"), data_dir).to_pylist() if row["paper_id"] not in before]
+    after = before + Counter(row["paper_id"] for row in work)
+    refused = {row["paper_id"] for row in work if hashlib.sha256(row["chunk_text"].encode()).digest()[0] < 16}
+
+    result = rows(gold.gold_outage_recovery(spark, data_dir))
+    assert sorted(row[0] for row in result) == sorted(after)
+    for paper, stopped, first, between, last in result:
+        assert (stopped, first, last) == (bool(refused), before[paper], after[paper])
+        assert between in ({first} if paper in refused else {first, last} if refused else {last})

@@ -3,8 +3,7 @@
 import io
 import json
 import sys
-import urllib.error
-import urllib.request
+from http.client import HTTPConnection, IncompleteRead
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -17,7 +16,7 @@ from foliolake.operators.embedding import Embedder
 from foliolake.operators.retry import Retry, attempt_all
 from foliolake.sources import atom, http
 from foliolake.sources.models import DigestModel, HostedModel
-from foliolake.sources.pdf import plain_pages, typeset_pages
+from foliolake.sources.pdf import extractor_named, plain_pages, typeset_pages
 from foliolake.sources.services import Catalog
 from tests.support import brute_force as slow
 from tests.support.builders import embedding_reply, entry, feed, pdf, pdf_of_streams
@@ -32,6 +31,19 @@ def test_pdf_round_trip(pages, compress):
     assert plain_pages(pdf(*pages, compress=compress)) == pages
 
 
+@pytest.mark.parametrize("depth", [40, 5_000])
+def test_pdf_strings_nest_to_any_depth(depth):
+    nested = "(" * depth + "x" + ")" * depth
+    assert plain_pages(pdf_of_streams([f"({nested}) Tj (a(b)) BMC (c) Tj".encode()], True)) == [f"{nested}\nc"]
+
+
+def test_no_extractor_stands_in_for_another(monkeypatch):
+    monkeypatch.setattr("importlib.util.find_spec", lambda name: None)
+    assert extractor_named("plain") is plain_pages
+    with pytest.raises(ValueError, match="pypdf"):
+        extractor_named("typeset")
+
+
 def test_pdf_string_syntax():
     stream = b"% (a comment\n(a (b (c)) d) Tj (not shown) BMC (x\\\ny\\q\\t\\53\\0533) Tj"
     assert plain_pages(pdf_of_streams([stream])) == ["a (b (c)) d\nxyq\t++3"]
@@ -103,13 +115,51 @@ def test_bad_settings_are_refused_at_once(build):
         build()
 
 
-def test_http_refusals_are_replies(monkeypatch):
-    def refuse(request, timeout):
-        assert (request.get_method(), request.get_header("Token"), timeout) == ("POST", "x", 3)
-        raise urllib.error.HTTPError(request.full_url, 429, "busy", {}, io.BytesIO(b"later"))
+class Wire:
+    """In place of a socket: it plays back the bytes of HTTP replies and keeps what is sent."""
+
+    def __init__(self, *replies):
+        self.replies, self.sent, self.hosts = list(replies), b"", []
+
+    def connect(self, scheme, host, timeout):
+        self.hosts.append((host, timeout))
+        connection = HTTPConnection(host)
+        connection.sock, connection.auto_open = self, False
+        return connection
+
+    def sendall(self, data):
+        self.sent += data
+
+    def makefile(self, mode):
+        return io.BytesIO(self.replies.pop(0))
+
+    def close(self):
+        pass
+
+
+def reply(status, body=b"", header=b"Server: none"):
+    return b"HTTP/1.1 %d Reason\r\n%s\r\nContent-Length: %d\r\n\r\n%s" % (status, header, len(body), body)
+
+
+def test_http_refusals_are_replies():
+    wire = Wire(reply(429, b"later"))
+    assert http.Client(wire.connect)("https://models.example/v1?a=b", 3, b"{}", {"Token": "x"}) == (429, b"later")
+    assert wire.sent.startswith(b"POST /v1?a=b ") and b"Token: x" in wire.sent and wire.hosts == [("models.example", 3)]
+
+
+def test_one_connection_serves_many_requests_until_the_host_closes_it():
+    wire = Wire(reply(200, b"one"), reply(404), reply(200, b"two"), b"", reply(200, b"three"))
+    client = http.Client(wire.connect)
+    bodies = [(http.whole(client("https://a.example", 3)[1]), len(wire.hosts)) for _ in range(4)]
+    assert bodies == [(b"one", 1), (b"", 1), (b"two", 1), (b"three", 2)]
+
 
-    monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    assert http.send("https://models.example", 3, b"{}", {"Token": "x"}) == (429, b"later")
+def test_a_redirect_is_followed_without_the_headers_and_a_cut_off_body_fails():
+    wire = Wire(reply(302, header=b"Location: https://b.example/x"), reply(200, b"whole body")[:-2])
+    status, body = http.Client(wire.connect)("https://a.example", 3, headers={"Token": "x"})
+    assert status == 200 and wire.sent.count(b"Token") == 1 and wire.hosts[-1] == ("b.example", 3)
+    with pytest.raises(IncompleteRead):
+        http.whole(body)
 
 
 def test_hosted_model_request():
@@ -157,10 +207,10 @@ def test_a_paper_gets_four_tries_and_spares_its_neighbours(tmp_path, refusals, e
     assert model.poisoned_requests() == 4
 
 
-@pytest.mark.parametrize("reply", [[[1.0, 2.0]], [[1.0], [2.0]], [[1.0, 2.0], [3.0]], [[1.0, 2.0], [3.0, None]]])
-def test_a_reply_of_the_wrong_shape_fails_its_paper(reply):
+@pytest.mark.parametrize("answer", [[[1.0, 2.0]], [[1.0], [2.0]], [[1.0, 2.0], [3.0]], [[1.0, 2.0], [3.0, None]]])
+def test_a_reply_of_the_wrong_shape_fails_its_paper(answer):
     def model(texts):
-        return reply
+        return answer
 
     model.dimension = 2
     (paper,) = embed(model, [["a", "b"]])

@@ -2,20 +2,22 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from foliolake import schemas
+from foliolake.jobs import gold, silver, vectors
 from foliolake.operators.embedding import Embedder
 from foliolake.operators.messages import ROUTES, dead_letter
+from foliolake.operators.retry import Retry
 from foliolake.plans import sql, streams
 from foliolake.plans.gold import TEST_EMBEDDER
 from foliolake.sources.lake import Snapshot
 from foliolake.sources.pdf import plain_pages
 from foliolake.sources.raw import PackedFiles
 from foliolake.streaming import papers, spans
-from foliolake.streaming.sinks import Schedule, UpsertTable
+from foliolake.streaming.sinks import Schedule
 from tests.support.builders import at, words
 from tests.support.compare import assert_same_rows, rows, run_sql
 from tests.support.fakes import LoggedModel
@@ -42,7 +44,7 @@ JOBS = {
     "gold_from_silver_stream": (
         "papers",
         lambda *setting: papers.embed_arrivals(*setting, TEST_EMBEDDER),
-        lambda lake: papers.current_gold(lake).read(),
+        lambda lake: lake.gold.read(),
     ),
 }
 
@@ -101,7 +103,7 @@ def test_gold_follows_the_lakes_silver_table_and_ignores_stale_rows(spark, lake,
     def chunks_after(*versions):
         lake.silver.append(spark.createDataFrame([("a", "T", "", *version) for version in versions], schemas.SILVER))
         papers.embed_arrivals(lake.silver.stream(), lake, schedule, Embedder(model)).awaitTermination()
-        return papers.current_gold(lake).read().count(), len(model.texts())
+        return lake.gold.read().count(), len(model.texts())
 
     assert chunks_after((words(361), at(2))) == (3, 3)
     assert chunks_after((words(361), at(2)), ("late", at(1))) == (3, 3)
@@ -122,6 +124,11 @@ def test_a_late_success_takes_a_message_out_of_the_dead_letters(spark, lake, sch
     assert outputs_after((1, 5, None), (2, 4, None)) == {"main": [], "dead_letter": [(1, 5)], "pending": [(2, 4)]}
     assert outputs_after((1, 3, at(1)), (2, 5, None)) == {"main": [(1, 3)], "dead_letter": [(2, 5)], "pending": []}
 
+    for file in Path(routes.table.path.removeprefix("file:")).glob("*/output=main/*.parquet"):
+        # Deliberately corrupted, to show that the dead letters are read without the main output.
+        file.write_bytes(b"not parquet")
+    assert rows(routes.read("dead_letter"), "message_id") == [(2,)]
+
 
 def test_a_handler_gets_five_deliveries_of_a_message(spark):
     seen = []
@@ -148,14 +155,44 @@ def test_a_horizon_forgets_old_messages_and_still_merges_recent_repeats(spark, l
     assert sorted(rows(spans.landed_messages(lake), "message_id")) == [(1,), (2,), (4,)]
 
 
-def test_an_upsert_table_compacts_itself_without_changing(spark, lake):
-    table = UpsertTable(lake, "t", "key int, value int", ["key"], section=F.lit("all"), compact_after=2)
-    expected = {}
-    for step in range(5):
-        expected |= {step % 3: step}
-        table.upsert(spark.createDataFrame([(step % 3, step)], "key int, value int"), f"batch-{step}")
-        assert sorted(rows(table.read("all"))) == sorted(expected.items())
-        assert len(table.log.live_commits()) <= 2
+def test_an_outage_stops_the_gold_stream_and_the_restart_loses_nothing(spark, lake, schedule, tmp_path):
+    def follow(model):
+        papers.embed_arrivals(lake.silver.stream(), lake, schedule, Embedder(model, retry=Retry(4))).awaitTermination()
+
+    lake.silver.append(spark.createDataFrame([("a", "T", "", words(361), at(1))], schemas.SILVER))
+    gold.embed_all(lake, TEST_EMBEDDER)
+    follow(LoggedModel(tmp_path))
+    lake.silver.append(spark.createDataFrame([("a", "T", "", "poison", at(2))], schemas.SILVER))
+    with pytest.raises(Exception, match="Could not embed paper a"):
+        follow(LoggedModel(tmp_path))
+    assert lake.gold.read().count() == 3
+
+    silver.upsert_pages(lake, spark.createDataFrame([("b", 0, "merged in")], schemas.PAGES))
+    healthy = LoggedModel(tmp_path, refusals=0)
+    follow(healthy)
+    assert sorted(rows(lake.gold.read(), "paper_id", "chunk_text")) == [("a", "poison"), ("b", "merged in")]
+    assert len(healthy.texts()) == vectors.build_index(lake).sizes.sum() == 2
+
+
+def test_the_hundredth_batch_costs_what_an_early_one_does(spark, lake, schedule, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for step in range(100):
+        pq.write_table(pa.table({"key": [step % 5], "value": [1]}), inbox / f"{step}.parquet")
+    table, costs = lake.keyed_table("t", "key bigint, value bigint", ["key"]), []
+
+    def upsert(batch, _):
+        table.upsert(batch)
+        costs.append(sum(1 for _ in Path(lake.root.removeprefix("file:")).rglob("*")))
+
+    stream = spark.readStream.schema("key bigint, value bigint").option("maxFilesPerTrigger", 1).parquet(str(inbox))
+    schedule.each_batch(stream, upsert).awaitTermination()
+    assert len(costs) == 100 and costs[-1] == costs[30]
+    assert sorted(rows(spark.read.parquet(table.table.path), "key")) == [(key,) for key in range(5)]
+
+    before = set(table.read().inputFiles())
+    table.upsert(spark.createDataFrame([(0, 2)], "key bigint, value bigint"))
+    assert len(before - set(table.read().inputFiles())) == 1 < len(before)
 
 
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, awkward_dir):

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from foliolake import schemas, scratch
+from foliolake.sources.folders import Folder
+from foliolake.sources.keyed import KeyedTable
 from foliolake.sources.lake import SILVER_PATH, Lake
 from foliolake.sources.tables import REJECTS, Table, missing_required
 from tests.support.compare import rows
@@ -48,15 +50,99 @@ def test_a_base_counts_until_the_first_replace(spark, tmp_path):
 def test_a_lake_goes_on_from_tables_in_another_format(spark, tmp_path):
     old, new = (spark.createDataFrame([(paper, "T", "", "text", None)], schemas.SILVER) for paper in "ab")
     old.write.orc(str(tmp_path / SILVER_PATH))
-    lake = Lake(spark, str(tmp_path), adopt="orc")
-    lake.silver.append(new)
+    lake = Lake(spark, str(tmp_path), format="orc")
+    lake.silver.append_run(new)
     assert sorted(rows(lake.silver.read(), "paper_id")) == [("a",), ("b",)] and lake.gold.read().isEmpty()
-    assert spark.read.orc(str(tmp_path / SILVER_PATH)).count() == 1
+    assert spark.read.orc(str(tmp_path / SILVER_PATH)).count() == 2
+
+
+def test_a_format_that_manages_its_own_folder_gets_sparks_modes(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "t"), SCHEMA, format="json")
+    for _ in range(2):
+        table.append_run(frame(spark, (1, "a"), (None, "b")).withColumn("reason", missing_required(SCHEMA)), label="once")
+    assert rows(table.read()) == rows(table.read_run("once")) == [(1, "a")] and table.rejects().count() == 1
+    table.replace(table.read().withColumn("name", F.lit("new")))
+    assert rows(spark.read.json(table.path)) == [(1, "new")]
+
+
+def test_plain_spark_reads_exactly_the_current_rows(spark, table):
+    checked = frame(spark, (1, "a"), (None, "b")).withColumn("reason", missing_required(SCHEMA))
+    table.append(frame(spark, (0, "first")))
+    table.append_run(checked)
+    assert sorted(rows(spark.read.parquet(table.path), "id", "name")) == [(0, "first"), (1, "a")]
+    table.replace(checked)
+    assert rows(spark.read.parquet(table.path), "id", "name") == [(1, "a")]
+    table.replace(checked.where("id IS NULL"))
+    assert rows(spark.read.parquet(table.path, recursiveFileLookup=True)) == []
+
+
+@pytest.fixture
+def stop_at_move(monkeypatch):
+    """Makes the job stop just before its n-th rename."""
+    move_to, countdown = Folder.move_to, []
+
+    def move_unless_stopped(folder, target):
+        if countdown and countdown.pop():
+            raise KeyboardInterrupt
+        move_to(folder, target)
+
+    monkeypatch.setattr(Folder, "move_to", move_unless_stopped)
+    return lambda number: countdown.extend([True] + [False] * number)
+
+
+@pytest.mark.parametrize("move", range(4))
+def test_a_run_that_stops_while_it_is_published_reaches_a_stream_once(spark, table, tmp_path, stop_at_move, move):
+    output, seen = spark.range(6, numPartitions=2).withColumn("name", F.lit("x")), []
+
+    def follow():
+        writer = table.stream().writeStream.foreachBatch(lambda batch, _: seen.extend(rows(batch)))
+        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+
+    stop_at_move(move)
+    with pytest.raises(KeyboardInterrupt):
+        table.append_run(output, label="run")
+    assert not table.has_run("run")
+    follow()
+    table.append_run(output, label="run")
+    follow()
+    assert sorted(seen) == sorted(rows(table.read())) == rows(output)
+
+
+@pytest.mark.parametrize("move", range(4))
+def test_a_replace_that_stops_leaves_the_old_or_the_new_rows(spark, table, stop_at_move, move):
+    table.append(frame(spark, (1, "old"), (2, "old")))
+    stop_at_move(move)
+    with pytest.raises(KeyboardInterrupt):
+        table.replace(frame(spark, (3, "new"), (4, "new")))
+    left = sorted(rows(table.read()))
+    assert left in ([(1, "old"), (2, "old")], [(3, "new"), (4, "new")])
+    table.append(frame(spark, (5, "later")))
+    assert sorted(rows(table.read())) == [*left, (5, "later")]
+
+
+def test_a_replace_fails_rather_than_hide_an_append_that_overlaps_it(spark, table):
+    table.append(frame(spark, (1, "old")))
+    with pytest.raises(RuntimeError, match="was written to"):
+        table.replace(table.read(), verify=lambda _: table.append(frame(spark, (2, "meanwhile"))))
+    assert sorted(rows(table.read())) == [(1, "old"), (2, "meanwhile")]
+
+
+@pytest.mark.parametrize("move", range(4))
+def test_an_upsert_that_stops_can_be_repeated_by_the_next_writer(spark, table, stop_at_move, move):
+    table.append(frame(spark, *((key, "old") for key in range(8))))
+    KeyedTable(table, ["id"], buckets=2).upsert(frame(spark, (8, "added")))
+    change = frame(spark, *((key, "new") for key in range(1, 6))), frame(spark, (0, None))
+    stop_at_move(move)
+    with pytest.raises(KeyboardInterrupt):
+        KeyedTable(table, ["id"], buckets=2).upsert(*change)
+    KeyedTable(table, ["id"], buckets=2).upsert(*change)
+    expected = [*((key, "new") for key in range(1, 6)), (6, "old"), (7, "old"), (8, "added")]
+    assert sorted(rows(spark.read.parquet(table.path), "id", "name")) == expected
 
 
 def test_a_null_in_a_required_column_fails_the_write_and_keeps_the_old_rows(spark, table):
     table.append(frame(spark, (1, "old")))
-    for write in (table.append, table.replace):
+    for write in (table.append, table.append_run, table.replace):
         with pytest.raises(Exception, match="Required column id is null"):
             write(frame(spark, (2, "fine"), (None, "bad")))
     assert rows(table.read()) == [(1, "old")]
@@ -74,22 +160,22 @@ def test_a_failed_verification_keeps_the_old_rows(spark, table):
 
 def test_rejects_and_notes_stay_out_of_the_table(spark, table):
     checked = frame(spark, (1, "a"), (None, "b")).withColumns({"reason": missing_required(SCHEMA), "note": F.lit(7)})
-    written = table.append(checked, notes=["note"])
+    written = table.append_run(checked, notes=["note"])
     assert rows(table.read()) == [(1, "a")]
     assert rows(written.read()) == [(1, "a", 7)]
     assert rows(table.rejects()) == rows(written.read(REJECTS)) == [(None, "b", 7, "no_id")]
 
 
 def test_a_label_is_written_once(spark, table):
-    table.append(frame(spark, (1, "first")), label="run-1")
-    again = table.append(frame(spark, (2, "second")), label="run-1")
-    assert rows(table.read()) == rows(again.read()) == rows(table.read_label("run-1")) == [(1, "first")]
+    table.append_run(frame(spark, (1, "first")), label="run-1")
+    again = table.append_run(frame(spark, (2, "second")), label="run-1")
+    assert rows(table.read()) == rows(again.read()) == rows(table.read_run("run-1")) == [(1, "first")]
     with pytest.raises(ValueError):
-        table.append(frame(spark), label="../up")
+        table.append_run(frame(spark), label="../up")
 
 
 def test_no_work_writes_nothing(spark, table):
-    assert table.append(frame(spark), work=frame(spark)).read().isEmpty()
+    assert table.append_run(frame(spark), work=frame(spark)).read().isEmpty()
     assert not Path(table.path.removeprefix("file:")).exists()
 
 
@@ -101,9 +187,8 @@ def test_damaged_or_foreign_data_is_not_an_empty_table(spark, table, tmp_path):
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         table.read().collect()
 
-    frame(spark, (1, "a")).write.parquet(str(tmp_path / "plain"))
-    with pytest.raises(ValueError, match="base"):
-        Table(spark, str(tmp_path / "plain"), SCHEMA).read()
+    spark.createDataFrame([(1, "a")], SCHEMA).write.parquet(str(tmp_path / "plain"))
+    assert rows(Table(spark, str(tmp_path / "plain"), SCHEMA).read()) == [(1, "a")]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

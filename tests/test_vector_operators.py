@@ -3,14 +3,15 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from foliolake.jobs import vectors as jobs
+from foliolake.operators import cells as index
+from foliolake.operators import kmeans
 from foliolake.operators.cells import divide_into_cells, related_items
 from foliolake.operators.classifier import cross_fit
 from foliolake.operators.feeds import recorded_feeds
 from foliolake.operators.kmeans import fit_clusters
-from foliolake.operators.neighbours import Ranking, nearest, nearest_in_cells
+from foliolake.operators.neighbours import Ranking, nearest, nearest_in_blocks
 from foliolake.operators.vectors import chunk_vectors
 from foliolake.scratch import materialize
 from foliolake.sources.lake import Snapshot
@@ -60,10 +61,10 @@ def test_exact_search_with_a_flood_of_ties(spark, tiny_batches, max_broadcast, o
     assert_same_rows(rows(found, "query_id", "hit_rank", "id", "score"), expected)
 
 
-def test_a_crowded_cell_is_cut_into_blocks(spark):
+def test_many_queries_meet_the_items_in_blocks(spark):
     items, queries = clustered(120)[0], clustered(30, seed=1)[0]
     sides = (frame(spark, queries, "query_id"), frame(spark, items))
-    found = nearest_in_cells(*(side.withColumn("cell", F.lit(0)) for side in sides), Ranking(4, ["id"]), [30], [120], 2)
+    found = nearest_in_blocks(*sides, Ranking(4, ["id"]), rows_per_block=2)
     assert_same_rows(rows(found, "query_id", "hit_rank", "id", "score"), true_hits(queries, items, 4))
 
 
@@ -77,6 +78,39 @@ def test_the_index_tunes_its_probes_to_the_data(spark, noise, most_probed):
     assert cells.probes < most_probed * len(cells.centres)
 
 
+def test_cells_stay_as_small_when_the_vectors_grow_tenfold(spark, monkeypatch):
+    monkeypatch.setattr(index, "VALUES_PER_PART", 32 * 700)
+    ranking, queries, medians = Ranking(10, ["id"]), clustered(100, 20, 0.2, seed=1)[0], []
+    for count in (3_000, 30_000):
+        items = clustered(count, 20, 0.2)[0]
+        cells, placed = divide_into_cells(frame(spark, items), ranking, recall=0.95, query_noise=1.0)
+        found = rows(cells.search(frame(spark, queries, "query_id"), placed, ranking), "query_id", "score")
+        assert share_right(found, queries, items, 10) >= 0.9
+        medians.append(np.median(rows(placed.groupBy("region", "part", "cell").count(), "count")))
+    assert max(rows(placed, "part")) > (0,)
+    assert medians == pytest.approx([index.CELL_SIZE] * 2, rel=0.25)
+
+
+def test_regions_are_fitted_on_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(index, "CELL_SIZE", 5_000)
+    items = clustered(5_000)[0]
+    cells, _ = divide_into_cells(frame(spark, items), Ranking(1, ["id"]), recall=0.9)
+    assert cells.centres == pytest.approx(items.mean(axis=0, keepdims=True), abs=1e-12)
+
+
+def test_the_rarest_of_very_many_subjects_can_be_predicted(spark):
+    points = np.vstack([np.repeat(np.eye(32)[:1], 4_500, axis=0), np.repeat(np.eye(32)[1:2], 3, axis=0)])
+    subjects = [f"s{number // 3}" for number in range(4_500)] + ["unusual", "unusual", None]
+    model, predicted = cross_fit(frame(spark, points, subject=subjects), "id")
+    assert len(model.subjects) == 1_501 and rows(predicted.where("subject IS NULL"), "predicted") == [("unusual",)]
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_clusters(frame(spark, clustered(500, noise=5)[0]), ["id"], 8)
+
+
 def test_a_flood_of_copies_does_not_mislead_the_index(spark):
     items, queries = clustered(30_000, 20, 0.2)[0], clustered(100, 20, 0.2, seed=1)[0]
     items[1_000:] = items[0]
