@@ -39,7 +39,8 @@ def build_word_index(lake: Lake) -> None:
 
 def search_words(lake: Lake, questions: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` chunks whose wording matches each question best, from the stored index alone."""
-    chunks, postings, frequencies, totals = (table.read() for table in _tables(lake, current_build(lake, WORD_INDEX_PATH)))
+    build = current_build(lake, WORD_INDEX_PATH)
+    chunks, postings, frequencies, totals = (table.read() for table in _tables(lake, build))
     n_chunks, n_terms = totals.first()
     hits = materialize(text_search.best_matches(questions, postings, frequencies, n_chunks, n_terms or 0, k))
     with_texts = chunks.join(broadcast_if_small(hits), list(CHUNK_KEY))

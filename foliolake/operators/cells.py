@@ -30,7 +30,7 @@ _PLACE = ["region", "part", "cell"]
 
 @dataclass(frozen=True)
 class Cells:
-    """The regions' centres and numbers of items. A query ``probes`` so many regions, and in each ``cell_probes`` cells."""
+    """The regions' centres and numbers of items. A query visits ``probes`` regions, ``cell_probes`` cells each."""
 
     centres: np.ndarray
     sizes: np.ndarray

@@ -8,6 +8,7 @@ from foliolake.operators.latest import CHUNK_KEY
 from foliolake.operators.skew import broadcast_if_small
 from foliolake.scratch import materialize
 
+TERM = r"[\p{L}\p{M}\p{N}]+"
 # How quickly repeats of a term stop counting, and how much a chunk's length weighs against it.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
@@ -17,7 +18,7 @@ TERM_SHARDS = 4_096
 
 def terms(text: Column) -> Column:
     """The runs of letters, marks and numbers in a text, each in lower case."""
-    return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), lambda run: F.lower(run))
+    return F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), lambda run: F.lower(run))
 
 
 def _shard(term: str) -> Column:
@@ -50,7 +51,7 @@ def term_frequencies(posted: DataFrame) -> DataFrame:
 
 def totals(chunks: DataFrame, posted: DataFrame) -> DataFrame:
     """One row with the numbers of ``chunks`` that have terms and of ``terms`` in them."""
-    worded = F.col("chunk_text").rlike(r"[\p{L}\p{M}\p{N}]")
+    worded = F.col("chunk_text").rlike(TERM)
     all_terms = posted.agg(F.sum("occurrences")).scalar().alias("terms")
     return chunks.agg(F.count_if(worded).alias("chunks")).select("chunks", all_terms)
 
@@ -62,10 +63,12 @@ def best_matches(
 
     Every term counts, however common. Scores are compared to nine decimals, and ties go by position.
     """
-    asked = materialize(questions.select("question_id", F.explode(F.array_distinct(terms(F.col("question")))).alias("term")))
+    distinct_terms = F.array_distinct(terms(F.col("question")))
+    asked = materialize(questions.select("question_id", F.explode(distinct_terms).alias("term")))
     wanted = F.col("shard").isin([shard for (shard,) in asked.select(_shard("term")).distinct().collect()])
     rarity = F.log(1 + (n_chunks - F.col("chunks") + 0.5) / (F.col("chunks") + 0.5))
-    weighted = materialize(asked.join(frequencies.where(wanted), "term").select("question_id", "term", rarity.alias("rarity")))
+    known = asked.join(frequencies.where(wanted), "term")
+    weighted = materialize(known.select("question_id", "term", rarity.alias("rarity")))
 
     occurrences, relative_length = F.col("occurrences"), F.col("length") / (max(n_terms, 1) / max(n_chunks, 1))
     damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)

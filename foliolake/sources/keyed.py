@@ -60,14 +60,19 @@ class KeyedTable:
             touched = _data_in(finished) | (set() if cleared is None else self._buckets_of(cleared))
             if occupied := touched & _data_in(home):
                 stored, fresh = self._read_buckets(home, occupied), self._read_buckets(finished, _data_in(finished))
-                gone = fresh.select(self._keys).union((fresh.limit(0) if cleared is None else cleared).select(self._keys))
-                merged = choose(stored.union(fresh)) if choose else fresh.unionByName(stored.join(gone, self._keys, "anti"))
+                merged = choose(stored.union(fresh)) if choose else self._overlaid(stored, fresh, cleared)
                 finished = self._write(merged, draft / "merged")
                 for emptied in occupied - _data_in(finished):
                     (finished / emptied).make()
             finished.move_to(self.table.writes / "upserts" / draft.uri.rpartition("/")[2])
         self._publish(own=True)
 
+    def _overlaid(self, stored: DataFrame, fresh: DataFrame, cleared: DataFrame | None) -> DataFrame:
+        gone = fresh.select(self._keys)
+        if cleared is not None:
+            gone = gone.union(cleared.select(self._keys))
+        return fresh.unionByName(stored.join(gone, self._keys, "left_anti"))
+
     def _prepare(self) -> None:
         """Finish an upsert that was stopped, and bring the table into this layout."""
         self._publish(own=False)

@@ -57,7 +57,8 @@ class PackedFiles:
         files = self.files.where(path.between(first, last) & (F.lit(True) if scope is None else scope))
         found = (F.broadcast(requests) if (size or 0) <= self.broadcast_bytes else requests).join(files, "storage_path")
         if further:
-            found = found.where(~is_further).union(found.where(is_further).repartition(further, F.xxhash64(path, SLICE)))
+            copies = found.where(is_further).repartition(further, F.xxhash64(path, SLICE))
+            found = found.where(~is_further).union(copies)
         missing = requests.join(files.select(path), "storage_path", "left_anti")
         return found.unionByName(missing, allowMissingColumns=True).withColumn("error", F.lit(None).cast("string"))
 

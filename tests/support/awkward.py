@@ -134,10 +134,8 @@ def _feed_replies(draw):
     bad = [None, "", "<html><p>Closed</p></html>", feed(entry(HOT))[:-3], feed() + "x", "<a:feed/>", prefixed]
     replies = [(0, 1, 200, feed(*odd_entries)), (1, 1, 200, prefixed)]
     authors = "<author><name> A\nB </name><name>x</name></author><author/><author><name/></author>"
-    described = [
-        f"<entry><id>2501.3{version}</id><title>{version}.</title>{details}</entry>"
-        for version, details in [("v9", ""), ("v010", f"<summary> a\nb</summary>{authors}"), ("v10", ""), ("v1234567890", "")]
-    ]
+    versions = {"v9": "", "v010": f"<summary> a\nb</summary>{authors}", "v10": "", "v1234567890": ""}
+    described = [f"<entry><id>2501.3{v}</id><title>{v}.</title>{details}</entry>" for v, details in versions.items()]
     replies.append((900, 1, 200, feed(*described, "<entry><id>2501.33</id><title>.</title><summary/></entry>")))
     for search_id in range(2, 48):
         for attempt in draw.sample(range(6), draw.choice([0, 2, 3, 4])):
@@ -295,7 +293,9 @@ def _payloads(draw):
         for status in ("ok", "error")
     ]
     spaced = odd + chain + loops + tangle
-    nested = [(None, 10, 100), ("p0", 0, 20), ("p0", 15, 40), ("p0", 15, 30), ("p0", 20, 25), ("p0", 90, 200), ("p3", 0, 99)]
+    nested = [
+        (None, 10, 100), ("p0", 0, 20), ("p0", 15, 40), ("p0", 15, 30), ("p0", 20, 25), ("p0", 90, 200), ("p3", 0, 99)
+    ]
     spaced += [span("timed", f"p{n}", parent, start, end, name="call") for n, (parent, start, end) in enumerate(nested)]
     return spaced + [payload.replace(" ", "") for payload in filter(None, odd + tangle)]
 

@@ -144,7 +144,11 @@ def test_payloads_cannot_forge_the_marks_and_optional_fields_cannot_spoil_a_span
     forged += [f'{good}],"items":[{{}},{good}', f'{good},{{}}],"x":[{{}}']
     assert apply(spark, parse_span, forged) == [None] * len(forged)
 
-    names = {'{"a":1,"a":2}': None, "1e999": None, "-0.0": None, "[]": None, '"12"': "12", '"{}"': "{}", '"true"': "true"}
+    names = {
+        '{"a":1,"a":2}': None, "1e999": None, "-0.0": None, "[]": None, '"12"': "12", '"{}"': "{}", '"true"': "true"
+    }
     valid = [good.replace('"step"', name) for name in names]
-    valid += [span("t", "s", **{field: value}) for field in ("_whole_document_", "_mark_", "corrupt") for value in ("x", [1])]
+    valid += [
+        span("t", "s", **{field: value}) for field in ("_whole_document_", "_mark_", "corrupt") for value in ("x", [1])
+    ]
     assert [found["name"] for found in apply(spark, parse_span, valid)] == [*names.values(), *["step"] * 6]

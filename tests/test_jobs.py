@@ -103,8 +103,12 @@ class TestBronze:
             yield b"b"
 
         service = HttpService(lambda url, timeout: (200, parts(url)), connections=1)
-        papers = spark.createDataFrame([(name, [DAY, date(2026, 3, 1)]) for name in ("whole", "broken")], ["paper_id", "days"])
-        landed = rows(raw_landing(papers, Catalog(downloads=service, download_retry=Retry(2)), lake.raw).where("error IS NULL"))
+        papers = spark.createDataFrame(
+            [(name, [DAY, date(2026, 3, 1)]) for name in ("whole", "broken")], ["paper_id", "days"]
+        )
+        landed = rows(
+            raw_landing(papers, Catalog(downloads=service, download_retry=Retry(2)), lake.raw).where("error IS NULL")
+        )
         assert files_in(lake) == {row[-1]: b"a" * 2**20 + b"b" for row in landed}
         assert sorted(files_in(lake)) == [raw_key("whole"), raw_key("whole", "2026-03-01")]
 

@@ -53,10 +53,14 @@ def test_any_number_of_hot_keys_is_split(spark):
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 def test_a_file_that_most_events_name_is_written_out_by_several_tasks(spark, broadcast_bytes):
-    work = materialize(spark.range(9_000).selectExpr("'p' AS paper_id", "IF(id < 2, string(id), 'hot') AS storage_path"))
+    work = materialize(
+        spark.range(9_000).selectExpr("'p' AS paper_id", "IF(id < 2, string(id), 'hot') AS storage_path")
+    )
     files = materialize(spark.createDataFrame([("hot", pdf("hot")), ("0", pdf("cold"))], schemas.RAW_FILES))
     texts = extract_texts(work, PackedFiles(files, broadcast_bytes), plain_pages)
-    assert Counter(rows(texts, "full_text", "reason")) == {("hot", None): 8_998, ("cold", None): 1, (None, "missing_file"): 1}
+    assert Counter(rows(texts, "full_text", "reason")) == {
+        ("hot", None): 8_998, ("cold", None): 1, (None, "missing_file"): 1
+    }
     assert largest_task_share(texts) < 0.7
 
 

@@ -321,7 +321,9 @@ def test_paper_catalog(spark, data_dir):
 
 def test_gold_outage_recovery(spark, data_dir):
     before = Counter(row["paper_id"] for row in slow.table(data_dir, "paper_embeddings"))
-    work = [row for row in run_sql(sql.statement("sliding_chunks"), data_dir).to_pylist() if row["paper_id"] not in before]
+    work = [
+        row for row in run_sql(sql.statement("sliding_chunks"), data_dir).to_pylist() if row["paper_id"] not in before
+    ]
     after = before + Counter(row["paper_id"] for row in work)
     refused = {row["paper_id"] for row in work if hashlib.sha256(row["chunk_text"].encode()).digest()[0] < 16}
 

@@ -59,7 +59,9 @@ def test_a_lake_goes_on_from_tables_in_another_format(spark, tmp_path):
 def test_a_format_that_manages_its_own_folder_gets_sparks_modes(spark, tmp_path):
     table = Table(spark, str(tmp_path / "t"), SCHEMA, format="json")
     for _ in range(2):
-        table.append_run(frame(spark, (1, "a"), (None, "b")).withColumn("reason", missing_required(SCHEMA)), label="once")
+        table.append_run(
+            frame(spark, (1, "a"), (None, "b")).withColumn("reason", missing_required(SCHEMA)), label="once"
+        )
     assert rows(table.read()) == rows(table.read_run("once")) == [(1, "a")] and table.rejects().count() == 1
     table.replace(table.read().withColumn("name", F.lit("new")))
     assert rows(spark.read.json(table.path)) == [(1, "new")]
