@@ -153,10 +153,10 @@ class _SuffixMatcher:
         return split_bytes(texts)
 
     def anchors(self, units: Units, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """The least hash among a window's substrings of about half its width."""
+        """The least hash among a window's substrings of about two thirds of its width."""
         data = units.data[first : end + self.width - 1]
         octets = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,)).copy()
-        length = max(self.width // 16, 1) * 8
+        length = max(self.width // 12, 1) * 8
         hashes = np.zeros(len(data) - length + 1, np.uint64)
         for skip in range(0, length, 8):
             hashes += octets[skip : skip + len(hashes)]
