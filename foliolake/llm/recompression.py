@@ -59,10 +59,7 @@ class Symbols(NamedTuple):
 
 
 def recompress(names: np.ndarray, reach: int) -> Iterator[Symbols]:
-    """The symbols that each round makes of a sequence of words, for as long as ``reach`` words can decide one.
-
-    The reported names include the two neighbours that delimited a symbol, which makes chance matches rare.
-    """
+    """The symbols that each round makes of a sequence of words, for as long as ``reach`` words can decide one."""
     # For each boundary between symbols: its position, and the range of words that made it a boundary.
     # A range that sticks out of the sequence depends on words that are not known.
     position = since = until = np.arange(len(names) + 1)
@@ -81,8 +78,7 @@ def recompress(names: np.ndarray, reach: int) -> Iterator[Symbols]:
         merged = np.flatnonzero(np.diff(kept) > 1)
         first, end = kept[merged], kept[merged + 1]
         made = combine(names[first], names[end - 1], (end - first) * 256 + level % 256)
-        framed = combine(names[first - 1], made, names.take(end, mode="clip"))
-        yield Symbols(framed, position[merged + 1] - position[merged], since[merged], until[merged + 1])
+        yield Symbols(made, position[merged + 1] - position[merged], since[merged], until[merged + 1])
         names = names[kept[:-1]]
         names[merged] = made
 
@@ -96,10 +92,13 @@ class _SymbolMatcher:
         return split_words(texts)
 
     def anchors(self, units: Units, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each window's longest interior symbol. One that has none, as within a long run, is its own anchor."""
+        """Each window's longest interior symbol, qualified by the words that decided it to avoid chance matches.
+
+        A window that has no such symbol, as within a long run, is anchored on all of its words.
+        """
         words = units.hashes(first, end + self.width - 1)
-        best, anchors = np.zeros(end - first, np.int64), np.zeros(end - first, np.uint64)
-        places = np.arange(end - first)
+        best, names = np.zeros(end - first, np.int64), np.zeros(end - first, np.uint64)
+        since, until = np.arange(len(best)), np.arange(len(best)) + self.width
         for symbols in recompress(words, self.width):
             lowest = np.maximum(symbols.until - self.width, 0)
             windows = np.maximum(np.minimum(symbols.since + 1, len(best)) - lowest, 0)
@@ -110,10 +109,9 @@ class _SymbolMatcher:
             np.maximum.at(offered, ranges(lowest, windows), np.repeat(merit, windows))
             won = np.flatnonzero(offered >> 32 > best)
             winners = offered[won] & 0xFFFFFFFF
-            best[won], anchors[won], places[won] = offered[won] >> 32, symbols.names[winners], symbols.since[winners]
-        bare = np.flatnonzero(best == 0)
-        anchors[bare] = span_hashes(words, bare, bare + self.width)
-        return anchors, places
+            best[won], names[won] = offered[won] >> 32, symbols.names[winners]
+            since[won], until[won] = symbols.since[winners], symbols.until[winners]
+        return names ^ span_hashes(words, since, until), since
 
     def classes(self, pieces: pa.Array, groups: np.ndarray) -> np.ndarray:
         """Compare the windows around the shared symbols by their words."""

@@ -71,7 +71,7 @@ class Matcher(Protocol):
     def anchors(self, units: Units, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit anchor of each window that starts at a unit from ``first`` to ``end``, and where it occurs.
 
-        The place tells apart two occurrences in a row. It only matters if repeats within a document count.
+        The place counts units from ``first``. It only matters if repeats within a document count.
         """
 
     def classes(self, pieces: pa.Array, groups: np.ndarray) -> np.ndarray:
@@ -111,6 +111,21 @@ class _Slab(NamedTuple):
         return np.searchsorted(self.units.offsets, positions, "right") - 1
 
 
+class _Stretches(NamedTuple):
+    """The runs of windows with one anchor at one place.
+
+    ``order`` sorts them by anchor, and ``runs`` has the offsets of equal anchors in that order. ``keys`` are
+    the distinct anchors, with a bucket in the high half and a short name in the low one.
+    """
+
+    starts: np.ndarray
+    lengths: np.ndarray
+    places: np.ndarray
+    order: np.ndarray
+    runs: np.ndarray
+    keys: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Job:
     matcher: Matcher
@@ -121,9 +136,10 @@ class _Job:
     def report_anchors(self, rows: pa.Table) -> pa.Table:
         """The slab's distinct anchors, as one row for each bucket."""
         slab = self._slab(rows)
-        starts, _, order, runs, keys = self._stretches(slab)
-        first, last = (starts[extreme.reduceat(order, runs[:-1])] for extreme in (np.minimum, np.maximum))
-        repeats_count = self.matcher.within_document | (slab.row_at(first) != slab.row_at(last))
+        starts, _, places, order, runs, keys = self._stretches(slab)
+        first = starts[np.minimum.reduceat(order, runs[:-1])]
+        occurrences = (places if self.matcher.within_document else slab.row_at(starts))[order]
+        recurs = np.minimum.reduceat(occurrences, runs[:-1]) < np.maximum.reduceat(occurrences, runs[:-1])
         cuts = run_offsets(keys >> 32)
         return pa.table(
             {
@@ -132,7 +148,7 @@ class _Job:
                 "first_anchor": cuts[:-1].astype(np.int32),
                 "names": as_lists(keys.astype(np.int32), cuts),
                 "places": as_lists((first // GROUP_WINDOWS).astype(np.int16), cuts),
-                "counts": as_lists(np.where(repeats_count, np.diff(runs), 1).astype(np.int32), cuts),
+                "counts": as_lists(np.where(recurs, np.diff(runs), 1).astype(np.int32), cuts),
             }
         )
 
@@ -225,31 +241,29 @@ class _Job:
         ranks = rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
         return _Slab(rows["slab"][0].as_py(), rows["doc_id"], ranks, self.matcher.split(rows["text"]))
 
-    def _stretches(self, slab: _Slab) -> tuple[np.ndarray, ...]:
-        """The runs of windows with one anchor: their starts and lengths, their order by anchor, the offsets of
-        equal anchors in that order, and the distinct anchors as a bucket in the high and a name in the low half.
-        """
+    def _stretches(self, slab: _Slab) -> _Stretches:
         offsets, width = slab.units.offsets, self.matcher.width
         total = max(offsets[-1] - width + 1, 0)
         tails = np.minimum(np.diff(offsets), width - 1)
         inside = np.ones(offsets[-1], bool)
         inside[ranges(offsets[1:] - tails, tails)] = False
-        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        parts = [np.zeros((4, 0), np.int64)]
         for first in range(0, total, WINDOWS_PER_STEP):
             end = min(first + WINDOWS_PER_STEP, total)
             anchors, places = self.matcher.anchors(slab.units, first, end)
             runs = run_offsets(anchors, places, inside[first:end])
-            real = inside[first + runs[:-1]]
-            parts.append((first + runs[:-1][real], np.diff(runs)[real], anchors[runs[:-1][real]]))
-        starts, lengths, names = map(np.concatenate, zip(*parts))
+            heads = runs[:-1]
+            part = np.stack([first + heads, np.diff(runs), first + places[heads], anchors[heads].view(np.int64)])
+            parts.append(part[:, inside[first + heads]])
+        starts, lengths, places, names = np.hstack(parts)
         keys = (mix(names) % np.uint64(self.buckets << 32)).astype(np.int64)
         order = np.argsort(keys)
         runs = run_offsets(keys[order])
-        return starts, lengths, order, runs, keys[order[runs[:-1]]]
+        return _Stretches(starts, lengths, places, order, runs, keys[order[runs[:-1]]])
 
     def _piece_bounds(self, slab: _Slab, replies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first window, the number of windows and the group of each piece."""
-        starts, lengths, order, runs, keys = self._stretches(slab)
+        starts, lengths, _, order, runs, keys = self._stretches(slab)
         by_anchor, groups = np.full(len(keys), UNIQUE), np.empty(len(starts), np.int64)
         by_anchor[flat_lists(replies["anchors"])[0]] = flat_lists(replies["groups"])[0]
         groups[order] = np.repeat(by_anchor, np.diff(runs))
