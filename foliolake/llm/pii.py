@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from foliolake.llm.arrays import combine, distinct, owners, positions_in, run_offsets, span_hashes
 from foliolake.llm.fitting import ascend, bounded_sample, uniform
 from foliolake.llm.pii_examples import planted_example
-from foliolake.llm.pii_patterns import Span, pattern_spans
+from foliolake.llm.pii_patterns import Span, masked_spans, pattern_spans
 from foliolake.llm.texts import DIGIT, LOWER, UPPER, Tokens, map_texts, split_tokens, whole_text
 
 KINDS = ("email", "ip", "card", "phone", "name")
@@ -197,12 +197,13 @@ class PiiModel:
     def spans(self, texts: list[str]) -> list[list[tuple[str, int, int, bool]]]:
         """What `find` gives, for texts in memory."""
         matches = [pattern_spans(text) for text in texts]
-        graph = build_graph(texts, matches)
+        masked = list(map(masked_spans, texts, matches))
+        graph = build_graph(texts, [plain + more for plain, more in zip(matches, masked)])
         scores = _scores(self.weights, positions_in(self.vocabulary, graph.features), graph)
         labels = propagate(scores, graph.edges, self.pair_weights)[0].argmax(axis=0) * graph.allowed[0]
         runs = run_offsets(labels, np.cumsum(~graph.continues))
         entities = np.flatnonzero(labels[runs[:-1]])
-        found = [[(*span, True) for span in spans] for spans in matches]
+        found = [[(*s, True) for s in plain] + [(*s, False) for s in more] for plain, more in zip(matches, masked)]
         for first, last in zip(runs[entities], runs[entities + 1] - 1):
             row, start, end = graph.row[first], graph.starts[first], graph.ends[last]
             opens_bracket = texts[row].endswith("(", 0, start) and ")" in texts[row][start:end]

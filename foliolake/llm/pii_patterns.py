@@ -35,6 +35,18 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+def masked_spans(text: str, matches: list[Span]) -> list[Span]:
+    """Numbers that `pattern_spans` misses only because they ran together with a neighbour.
+
+    A phone number followed by an IP address reads as one overlong number; without the address it is plain.
+    """
+    parts, done = [], 0
+    for _, start, end in sorted(matches, key=lambda span: span.start):
+        parts.append(text[done:start].ljust(end - done, "\n"))
+        done = max(done, end)
+    return pattern_spans("".join(parts) + text[done:]) if matches else []
+
+
 def is_card(number: str) -> bool:
     """Whether a number has the length of a card number and passes the Luhn check."""
     figures = [int(character) for character in reversed(number) if character in digits]

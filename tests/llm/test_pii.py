@@ -97,6 +97,11 @@ def test_pattern_matches_label_their_loose_forms(model):
     ]
 
 
+def test_a_number_that_runs_together_with_an_address_is_added(model):
+    text = "use +1 (555) 010-9999 192.168.100.200 today"
+    assert model.spans([text]) == [[("ip", 22, 37, True), ("phone", 4, 21, False)]]
+
+
 def test_odd_rows_are_left_alone_and_overlaps_are_redacted_once(spark, model):
     changed = {
         f"😀 {filler(4, 20_000)} a.b@c.example!": f"😀 {filler(4, 20_000)} <EMAIL>!",
@@ -111,10 +116,13 @@ def test_odd_rows_are_left_alone_and_overlaps_are_redacted_once(spark, model):
 def test_a_model_learns_from_annotations_or_from_an_empty_table(spark):
     names = [spelled(n).title() for n in range(100, 130)]
     rows = [(n, f"Saw patient {name} in Ward today", [("name", 12, 12 + len(name))]) for n, name in enumerate(names)]
-    docs = frame(spark, [*rows, (99, None, None)], "doc_id long, text string, marks array<struct<kind:string,start:int,end:int>>")
+    docs = frame(
+        spark, [*rows, (99, None, None)], "doc_id long, text string, marks array<struct<kind:string,start:int,end:int>>"
+    )
     assert mentions(fit_pii_model(docs, spans_col="marks"), "Saw patient Quimby in Ward today") == [("name", "Quimby")]
     assert mentions(fit_pii_model(docs.limit(0)), "Ask Mrs. Quimby now.") == [("name", "Quimby")]
-    assert mentions(fit_pii_model(docs.limit(0), spans_col="marks"), "Ask Mrs. Quimby: a@b.example") == [("email", "a@b.example")]
+    untaught = fit_pii_model(docs.limit(0), spans_col="marks")
+    assert mentions(untaught, "Ask Mrs. Quimby: a@b.example") == [("email", "a@b.example")]
 
 
 def test_query_on_the_corpus(spark, corpus_dir, corpus):
