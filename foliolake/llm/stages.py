@@ -1,4 +1,4 @@
-"""The operators as steps of a pipeline. Each takes documents (doc_id, text and any other columns) and passes some on."""
+"""The operators as steps of a pipeline. Each takes documents (doc_id, text, other columns) and passes some on."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -46,7 +46,9 @@ def test_the_kernel_counts_shared_grams():
 def test_a_rare_language_is_learned_beside_a_dominant_one_and_odd_rows(spark):
     langs = ["aa"] * 600 + ["bb"] * 40 + ["cc"] * 2
     rows = [(n, speech(lang, n), lang) for n, lang in enumerate(langs)]
-    rows += [(700, None, "xx"), (701, "123", "xx"), (702, speech("bb", 0), None), (None, speech("aa", 0), "aa"), *rows[:3]]
+    rows += [
+        (700, None, "xx"), (701, "123", "xx"), (702, speech("bb", 0), None), (None, speech("aa", 0), "aa"), *rows[:3]
+    ]
     model = fit_language_model(frame(spark, rows, LABELLED), landmarks=24, max_training_rows=60)
     assert model.languages == ["aa", "bb", "cc"]
 
@@ -90,9 +92,13 @@ def test_forward_backward_agrees_with_summing_over_all_labellings():
 
 
 def test_lines_are_judged_one_by_one_and_weighted_by_length(spark):
-    docs = [(n, "\n".join([(sound if n % 3 else junk)(n + line) for line in range(4)] + ["Kalo mi."])) for n in range(90)]
+    docs = [
+        (n, "\n".join([(sound if n % 3 else junk)(n + line) for line in range(4)] + ["Kalo mi."])) for n in range(90)
+    ]
     labels = [(n, int(n % 3 > 0)) for n in range(95)] + [(0, 1), (1, None), (None, 0), (1, 1)]
-    model = fit_quality_model(frame(spark, [*docs, docs[0], (90, None), (91, " "), (None, "x")]), frame(spark, labels, LABELS))
+    model = fit_quality_model(
+        frame(spark, [*docs, docs[0], (90, None), (91, " "), (None, "x")]), frame(spark, labels, LABELS)
+    )
 
     mixed = "\n".join([sound(200), sound(201), "", junk(202), junk(203), sound(204)])
     late_junk = "\n".join([sound(n) for n in range(1_000)] + [junk(n) for n in range(5_000)])

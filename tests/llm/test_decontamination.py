@@ -28,13 +28,16 @@ def brute_force(docs, items):
         item = tokens(text)
         width, allowed = min(len(item), 13), 2 * (len(item) >= 13)
         for window in sliding_window_view(item, width) if len(item) >= 7 else ():
-            costs = sum((flat[at : len(flat) - width + 1 + at] != token).view(np.int8) for at, token in enumerate(window))
+            costs = sum(
+                (flat[at : len(flat) - width + 1 + at] != token).view(np.int8) for at, token in enumerate(window)
+            )
             for hit in np.flatnonzero(costs <= allowed):
                 row, at = places[hit]
                 if at + width <= len(split[row]):
                     found.setdefault((docs[row][0], item_id), set()).add((at, int(costs[hit])))
     return [
-        (*pair, len({at for at, _ in hits}), min(hits)[0], min(cost for _, cost in hits)) for pair, hits in found.items()
+        (*pair, len({at for at, _ in hits}), min(hits)[0], min(cost for _, cost in hits))
+        for pair, hits in found.items()
     ]
 
 
@@ -71,7 +74,8 @@ def test_odd_rows_match_brute_force(spark):
 
 def test_empty_tables(spark):
     docs, items = frame(spark, [(1, prose(1, 20))]), frame(spark, [(1, prose(1, 20))], ITEMS)
-    assert find_contamination(docs.limit(0), items).collect() == find_contamination(docs, items.limit(0)).collect() == []
+    assert find_contamination(docs.limit(0), items).collect() == []
+    assert find_contamination(docs, items.limit(0)).collect() == []
 
 
 def test_masks_that_can_miss_an_overlap_are_refused():

@@ -39,8 +39,12 @@ def test_recall_over_several_shards_and_blocks(spark, shape):
     settings = ForestSettings(vectors_per_shard=2_500, queries_per_block=25)
     found = nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), settings=settings).collect()
     assert recall(found, exact) >= 0.95
-    assert [row.score for row in found] == pytest.approx([math.dist(points[r[0]], points[r[2]]) for r in found], rel=1e-12)
-    tables = (spark.createDataFrame(each, "query_id long, rank int, vec_id long, score double") for each in (found, exact))
+    assert [row.score for row in found] == pytest.approx(
+        [math.dist(points[r[0]], points[r[2]]) for r in found], rel=1e-12
+    )
+    tables = (
+        spark.createDataFrame(each, "query_id long, rank int, vec_id long, score double") for each in (found, exact)
+    )
     assert measured_recall(*tables) == recall(found, exact)
 
 
@@ -53,7 +57,9 @@ def test_the_ascent_stops_early_where_neighbours_are_near():
 
 
 def test_odd_rows_ties_and_too_few_candidates(spark):
-    usable = [*((n, [1.0, 2.0]) for n in range(30, 0, -1)), (40, [1.0, 3.0]), (50, [1.0, 2.0, 3.0]), (51, [0.0, 2.0, 3.0])]
+    usable = [
+        *((n, [1.0, 2.0]) for n in range(30, 0, -1)), (40, [1.0, 3.0]), (50, [1.0, 2.0, 3.0]), (51, [0.0, 2.0, 3.0])
+    ]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [*usable, *enumerate(unusable, start=60), (None, [1.0, 2.0]), (3, [1.0, 2.0]), (40, [9.0, 0.0]), (70, [5.0])]
     vectors = frame(spark, rows, VECTORS)

@@ -32,7 +32,9 @@ def test_odd_rows_copies_and_chains(spark):
     # With 14 and 12 words, 8 of 10 shingles are shared: exactly the threshold. With 11 words it is missed.
     borderline = [prose(2, 14), prose(2, 12), prose(3, 14), prose(3, 11)]
     long = prose(4, 150_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *chain, *borderline, long, edited(long, 0, 100), "Two words", "two\n WORDS", "ab " * 9]
+    texts = [
+        *ODD_TEXTS, *ODD_TEXTS, *chain, *borderline, long, edited(long, 0, 100), "Two words", "two\n WORDS", "ab " * 9
+    ]
     docs = [*enumerate(reversed(texts), start=-5), (900, chain[0]), (900, chain[0]), (None, chain[0]), (None, None)]
     assert ordered(jaccard_join(frame(spark, docs)).collect()) == brute_force(docs)
 

@@ -41,7 +41,9 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, tmp_path):
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, expected = docs.dtypes, list(texts)
-    dropped = {"quality": range(40, 62), "near_duplicates": (70, 71, 3), "decontamination": (80,), "personal_data": (90,)}
+    dropped = {
+        "quality": range(40, 62), "near_duplicates": (70, 71, 3), "decontamination": (80,), "personal_data": (90,)
+    }
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, folder))
         for doc_id in dropped[name]:
@@ -56,7 +58,8 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, tmp_path):
 
 
 def test_of_rows_with_one_id_and_text_one_stays(spark):
-    docs = frame(spark, [(1, clean(1), "a"), (1, clean(1), "b"), (2, None, "a"), (2, None, "a")], "doc_id long, text string, source string")
+    rows = [(1, clean(1), "a"), (1, clean(1), "b"), (2, None, "a"), (2, None, "a")]
+    docs = frame(spark, rows, "doc_id long, text string, source string")
     assert sorted(row.doc_id for row in stages.keep_one_of_each_class(docs).collect()) == [1, 2, 2]
 
 

@@ -98,7 +98,9 @@ def test_word_query_on_the_corpus_shuffles_the_texts_once(spark, corpus_dir, cor
 def test_the_transform_is_that_of_the_sorted_suffixes(tmp_path_factory, strings):
     folder = tmp_path_factory.mktemp("rounds")
     ((bwt, lcp),) = build_transforms([Collection(*flat_bytes(pa.array(strings)))], str(folder))
-    suffixes = sorted((s[at:], n, s[at - 1] if at else START) for n, s in enumerate(strings) for at in range(len(s) + 1))
+    suffixes = sorted(
+        (s[at:], n, s[at - 1] if at else START) for n, s in enumerate(strings) for at in range(len(s) + 1)
+    )
     assert list(bwt) == [before for _, _, before in suffixes]
     assert list(lcp[1:]) == [len(os.path.commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:])]
     assert not list(folder.iterdir())

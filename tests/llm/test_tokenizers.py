@@ -39,7 +39,9 @@ def codecs(request, tokenizer_dir, tmp_path_factory):
     with open(f"{tokenizer_dir}/{queries.PIECE_MODEL}", "rb") as file:
         model = file.read()
     rules = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
-    switches = {"character map": b"\x18\x01\x20\x00", "trimmed spaces": b"\x18\x01\x20\x01", "no prefix": b"\x18\x00\x20\x00"}
+    switches = {
+        "character map": b"\x18\x01\x20\x00", "trimmed spaces": b"\x18\x01\x20\x01", "no prefix": b"\x18\x00\x20\x00"
+    }
     if request.param in switches:
         model = with_normalizer(model, rules + switches[request.param] + b"\x28\x01")
     path = tmp_path_factory.mktemp("model") / "variant.model"
@@ -66,7 +68,8 @@ def test_ids_spans_and_decoded_texts_are_the_librarys(codecs, texts):
     assert fields["ids"].to_pylist() == library.encode(texts)
     assert codec.decode_batch(fields["ids"]).to_pylist() == [library.decode(ids) for ids in library.encode(texts)]
     for text, starts, ends in zip(texts, fields["starts"].to_pylist(), fields["ends"].to_pylist()):
-        assert list(zip(starts, ends)) == library.encode(text, return_type="offset_mapping", return_bytes=True)["offsets"]
+        mapping = library.encode(text, return_type="offset_mapping", return_bytes=True)
+        assert list(zip(starts, ends)) == mapping["offsets"]
 
 
 @examples(deadline=None)
