@@ -22,9 +22,9 @@ from foliolake.llm.texts import small_batches, split_tokens, whole_text
 from foliolake.operators.skew import lookup_join
 from foliolake.scratch import materialize
 
-# Before the join, documents' seeds are held against a bitmap of the benchmark's. It has 2 ** FILTER_BITS
-# bits whatever the benchmark's size; a fuller bitmap lets more seeds through to the join.
-FILTER_BITS = 28
+# Before the join, documents' seeds are held against a bitmap with about 16 words for each of the benchmark's.
+# It never has more than 2 ** MOST_WORD_BITS words; a fuller bitmap lets more seeds through to the join.
+MOST_WORD_BITS = 22
 
 SEEDS = "id long, seed long, position int, n_tokens int, context array<long>"
 
@@ -138,16 +138,17 @@ def _seeds(
 
 def _bitmap(seeds: DataFrame) -> np.ndarray:
     """A bitmap in which each seed sets two bits of one word, all three chosen by its leading bits."""
-    word_shift = 64 - (FILTER_BITS - 6)
+    word_bits = min(seeds.count().bit_length() + 4, MOST_WORD_BITS)
+    word_shift = 64 - word_bits
     places = ((F.shiftrightunsigned("seed", word_shift - skip) % 64).cast("int") for skip in (6, 12))
     first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     words = seeds.groupBy(F.shiftrightunsigned("seed", word_shift)).agg(F.bit_or(first.bitwiseOR(second))).toArrow()
-    bitmap = np.zeros(2**FILTER_BITS // 64, np.int64)
+    bitmap = np.zeros(2**word_bits, np.int64)
     bitmap[words[0].to_numpy()] = words[1].to_numpy()
     return bitmap
 
 
 def _is_set(bitmap: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    leading = (seeds >> np.uint64(64 - (FILTER_BITS - 6) - 12)).view(np.int64)
+    leading = (seeds >> np.uint64(64 - (len(bitmap) - 1).bit_length() - 12)).view(np.int64)
     words = bitmap[leading >> 12]
     return (words >> (leading >> 6 & 63)) & (words >> (leading & 63)) & 1

@@ -27,7 +27,7 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 NO_NORMALIZER = b"\x1a\x06" b"\x12\x00" b"\x18\x00" b"\x20\x00"
 
 # Larger batches repeat more of their words.
-BATCH_BYTES = 2**21
+BATCH_BYTES = 2**20
 
 
 class PieceCodec:
