@@ -29,6 +29,8 @@ from foliolake.scratch import materialize
 
 # A text weighs at least this share of a cell, which bounds the number of texts in one.
 TEXTS_PER_CELL = 256
+# The most that a party which shares its cell may fill of it.
+SMALL_PARTY = 1 / 8
 CELLS_PER_TASK = 16
 WORDS_PER_STEP = 2**19
 
@@ -83,7 +85,8 @@ def jaccard_join(
     worded = signed.dropna()
     texts = worded.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
 
-    crowded = materialize(_crowded(texts, worded, settings, shortest).withColumn("key", F.monotonically_increasing_id()))
+    crowded = _crowded(texts, worded, settings, shortest)
+    crowded = materialize(crowded.withColumn("key", F.monotonically_increasing_id()))
     fetched = rows.join(broadcast_if_small(crowded), ["doc_id", "digest"]).drop("digest")
     weight = F.greatest(F.octet_length("text"), F.lit(math.ceil(settings.cell_bytes / TEXTS_PER_CELL)))
     forest = materialize(fetched.select("*", weight.alias("weight"), _labels(settings, settings.digits)))
@@ -166,9 +169,11 @@ def _search_level(forest: DataFrame, settings: JoinSettings, cells: int, depth:
     homes = shared.groupBy("key", "weight").agg(F.min("leader").alias("leader"), F.collect_set("node").alias("nodes"))
     homes = materialize(homes)
 
-    # Texts with one leader are probably alike, so they are seated together as far as a cell holds them.
-    loads = homes.groupBy("leader").agg(F.ceil(F.sum("weight") / settings.cell_bytes).alias("parts"))
-    cell = F.pmod(F.xxhash64("leader", F.pmod(F.xxhash64("key"), "parts")), F.lit(cells)).alias("cell")
+    # Texts with one leader are probably alike, so they are seated together. Small parties share a cell, and
+    # a large one gets as many of its own as it fills.
+    loads = homes.groupBy("leader").agg((F.sum("weight") / settings.cell_bytes).alias("load"))
+    own_cell = F.xxhash64("leader", F.pmod(F.xxhash64("key"), F.ceil("load")))
+    cell = F.when(F.col("load") > SMALL_PARTY, own_cell).otherwise(F.pmod(own_cell, F.lit(cells))).alias("cell")
     seats = lookup_join(homes, loads, ["leader"]).select("key", cell, F.explode("nodes").alias("node"))
     seats = materialize(seats)
     reached = seats.select("node", F.col("cell").alias("other")).distinct()
@@ -236,6 +241,6 @@ def _similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, shingle_
     bits = np.zeros((len(texts), is_common.sum() // 64 + 1), np.uint64)
     np.add.at(bits.ravel(), text * bits.shape[1] + (column >> 6), (1 << (column & 63)).view(np.uint64))
     step = max(WORDS_PER_STEP // bits.shape[1], 1)
-    parts = (bits[left[first : first + step]] & bits[right[first : first + step]] for first in range(0, len(left), step))
+    parts = (bits[left[at : at + step]] & bits[right[at : at + step]] for at in range(0, len(left), step))
     both = np.concatenate([np.bitwise_count(part).sum(axis=1, dtype=np.int64) for part in parts])
     return both / (sizes[left] + sizes[right] - both)
