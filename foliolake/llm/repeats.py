@@ -75,7 +75,10 @@ class Matcher(Protocol):
         """
 
     def classes(self, pieces: pa.Array, groups: np.ndarray) -> np.ndarray:
-        """Number all windows of the pieces, which are sorted by group, so that exactly the equal ones agree."""
+        """Number all windows of distinct pieces, which are sorted by group, so that exactly the equal ones agree.
+
+        Unless repeats within a document count, two that occur in one and the same piece only may differ.
+        """
 
 
 def remove_repeats(

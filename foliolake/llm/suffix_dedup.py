@@ -16,6 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from foliolake import scratch
@@ -169,14 +170,23 @@ class _SuffixMatcher:
         return hashes, np.zeros(len(hashes), bool)
 
     def classes(self, pieces: pa.Array, groups: np.ndarray) -> np.ndarray:
-        """Number the intervals of sorted suffixes whose common prefixes reach the width."""
-        data, offsets = flat_bytes(pieces)
-        firsts = run_offsets(groups)
-        cuts = firsts[run_offsets(offsets[firsts[:-1]] // COLLECTION_BYTES)]
-        collections = [Collection(data, offsets[first : end + 1]) for first, end in pairwise(cuts)]
-        classes, taken = [], 0
+        """Number the intervals of sorted suffixes whose common prefixes reach the width.
+
+        A piece that is alone in its group has nothing to be sorted against, and its windows keep their own numbers.
+        """
+        sizes, windows = np.diff(run_offsets(groups)), pc.binary_length(pieces).to_numpy() - self.width + 1
+        accompanied = np.repeat(sizes > 1, sizes)
+        classes = np.arange(windows.sum())
+        if accompanied.any():
+            data, offsets = flat_bytes(pieces.filter(accompanied))
+            firsts = run_offsets(groups[accompanied])
+            cuts = firsts[run_offsets(offsets[firsts[:-1]] // COLLECTION_BYTES)]
+            collections = [Collection(data, offsets[first : end + 1]) for first, end in pairwise(cuts)]
+            classes[np.repeat(accompanied, windows)] = np.concatenate(list(self._intervals(collections, len(classes))))
+        return classes
+
+    def _intervals(self, collections: list[Collection], taken: int) -> Iterator[np.ndarray]:
         for (bwt, lcp), collection in zip(build_transforms(collections, self.folder), collections):
             intervals = taken + np.cumsum(lcp < self.width)
-            classes.append(intervals[collection.window_rows(bwt, self.width)])
+            yield intervals[collection.window_rows(bwt, self.width)]
             taken = intervals[-1]
-        return np.concatenate(classes)
