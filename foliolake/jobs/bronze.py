@@ -21,6 +21,7 @@ from foliolake.sources.services import Catalog
 from foliolake.sources.tables import Written
 
 IMPORTS_PATH = "metadata/raw_imports"
+IMPORTS = "storage_path string NOT NULL"
 
 
 def ingest(lake: Lake, searches: DataFrame, catalog: Catalog, run_id: str | None = None) -> Written:
@@ -84,7 +85,7 @@ def import_files(lake: Lake, files: DataFrame) -> Written:
     checked = files.withColumn("is_valid", is_landing_key(key) & is_canonical_path(key))
     landed = lake.raw.land(checked.withColumn("content", F.when(F.col("is_valid"), F.col("content"))))
     reason = F.when(F.col("is_valid"), F.col("landing_error")).otherwise("invalid_path")
-    return lake.table(IMPORTS_PATH, "storage_path string NOT NULL").append_run(landed.withColumn("reason", reason))
+    return lake.table(IMPORTS_PATH, IMPORTS).append_run(landed.withColumn("reason", reason))
 
 
 def scan_files(lake: Lake, inventory: DataFrame | None = None) -> DataFrame:
@@ -92,5 +93,6 @@ def scan_files(lake: Lake, inventory: DataFrame | None = None) -> DataFrame:
 
     The folders are listed unless an ``inventory`` gives the storage_path values, as object stores can.
     """
-    keys = lake.raw.keys(lake.spark) if inventory is None else inventory.select("storage_path").distinct()
+    known = lake.table(IMPORTS_PATH, IMPORTS).read().union(lake.audit.read().select("storage_path"))
+    keys = lake.raw.keys(known) if inventory is None else inventory.select("storage_path").distinct()
     return file_checksums(lake.raw.read(keys).where("content IS NOT NULL OR error IS NOT NULL"))

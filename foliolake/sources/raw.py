@@ -1,6 +1,5 @@
 """Raw files by key: one object each in a folder, or packed into a table."""
 
-import os
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
@@ -12,15 +11,17 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliolake.functions.identifiers import RAW_FOLDER
 from foliolake.operators.retry import STORAGE_RETRY, Retry, retry_isolate
 from foliolake.operators.skew import BROADCAST_BYTES, SLICE, row_bytes, task_count
+from foliolake.sources import listing
 from foliolake.sources.folders import Folder, task_file_system
 from foliolake.sources.http import PART_BYTES
 
+KEYS_PER_RANGE = 100_000
 _LISTED_PER_BATCH = 10_000
 
 # Errors that lie in the key itself, so that another try cannot help.
@@ -93,18 +94,29 @@ class RawFolder:
         fetched = retry_isolate(dealt, self._get, ["storage_path"], "binary", self.retry)
         return fetched.drop("attempts").withColumnRenamed("value", "content")
 
-    def keys(self, spark: SparkSession) -> DataFrame:
-        """The storage_path of every raw file. Each day's folder is listed by a task, names only."""
-        days = Folder(spark, f"{self.root}/{RAW_FOLDER}").names()
+    def keys(self, known: DataFrame, keys_per_range: int = KEYS_PER_RANGE) -> DataFrame:
+        """The storage_path of every raw file, listed by tasks that each take a range of one day's keys.
 
-        def list_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            folders = (self._path(f"{RAW_FOLDER}/{days[day]}") for batch in batches for day in batch["id"].to_pylist())
-            keys = (path.removeprefix(self._path("")) for folder in folders for path in self._walk(folder))
-            for listed in batched(keys, _LISTED_PER_BATCH):
-                yield pa.record_batch({"storage_path": listed})
-
-        tasks = max(1, min(len(days), task_count(spark)))
-        return spark.range(len(days), numPartitions=tasks).mapInArrow(list_days, "storage_path string")
+        The ranges are cut at some of the ``known`` storage_path values, such as those of the audit log, so
+        a busy day gets many. Any file is in exactly one range, whether it is known or not.
+        """
+        spark, path = known.sparkSession, F.col("storage_path")
+        days = [f"{RAW_FOLDER}/{name}" for name in Folder(spark, f"{self.root}/{RAW_FOLDER}").names()]
+        starts = spark.createDataFrame(pa.table({"day": pa.array(days, pa.string())})).withColumn("after", F.lit(""))
+        if self.connect()[0].type_name in listing.RANGED_STORES:
+            cuts = known.where(F.pmod(F.xxhash64(path), F.lit(keys_per_range)) == 0)
+            day = F.substring_index(path, "/", RAW_FOLDER.count("/") + 2)
+            starts = starts.union(cuts.where(day.isin(days)).select(day, path).distinct())
+        ranges = starts.withColumn("until", F.lead("after").over(Window.partitionBy("day").orderBy("after")))
+
+        def list_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = self._store[0], self._path("")
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                folder, after, until = (None if key is None else root + key for key in row.values())
+                for listed in batched(listing.paths_in(files, folder, after, until), _LISTED_PER_BATCH):
+                    yield pa.record_batch({"storage_path": [path.removeprefix(root) for path in listed]})
+
+        return ranges.repartition(task_count(spark), "day", "after").mapInArrow(list_ranges, "storage_path string")
 
     def put(self, key: str, parts: Iterable[bytes]) -> None:
         """In a task: write one file from its parts as they come. It shows under its key only once it is whole."""
@@ -137,18 +149,6 @@ class RawFolder:
             raise ValueError(f"the key {key!r} would leave the lake folder")
         return f"{self._store[1]}/{key}"
 
-    def _walk(self, path: str) -> Iterator[str]:
-        files = self._store[0]
-        if files.get_file_info(path).is_file:
-            yield path
-        elif files.type_name == "local":
-            # Unlike Arrow's listing, this one never holds a whole folder in memory.
-            for entry in os.scandir(path):
-                yield from self._walk(entry.path) if entry.is_dir() else [entry.path]
-        else:
-            listed = files.get_file_info(fs.FileSelector(path, recursive=True))
-            yield from (info.path for info in listed if info.is_file)
-
     def _get(self, key: str | None) -> bytes | None:
         if key is None:
             return None

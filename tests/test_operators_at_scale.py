@@ -25,7 +25,7 @@ from foliolake.sources.pdf import plain_pages
 from foliolake.sources.raw import PackedFiles
 from foliolake.sources.tables import schema_conform
 from tests.support import brute_force as slow
-from tests.support.builders import pdf, words
+from tests.support.builders import pdf, raw_key, words
 from tests.support.compare import assert_same_rows, rows
 
 
@@ -70,6 +70,16 @@ def test_ties_are_broken_alike_in_one_file_and_in_many(spark, awkward_dir, name,
     assert_same_rows(rows(operator(materialize(table.repartition(8)))), rows(operator(table)))
 
 
+def test_a_busy_day_is_listed_by_several_tasks_and_unknown_files_are_found(spark, lake):
+    keys = [raw_key(f"2501.{number}") for number in range(300)] + [raw_key("old/1"), raw_key("a", "2026-01-01")]
+    for key in keys:
+        lake.raw.put(key, [b""])
+    known = spark.createDataFrame([(key,) for key in [*keys[:250], *keys[:9], None, raw_key("gone")]], ["storage_path"])
+    listed = lake.raw.keys(known, keys_per_range=10)
+    assert sorted(rows(listed)) == sorted((key,) for key in keys)
+    assert largest_task_share(listed) < 0.6
+
+
 def test_copies_are_thinned_before_any_shuffle(spark):
     copies = spark.createDataFrame([(None, 1), ("a", 1), ("a", 2)] * 50, "key string, n int").coalesce(1)
     assert_same_rows(rows(thin_repeats(copies, ["key", "n"])), [(None, 1), ("a", 1), ("a", 2)])

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from foliolake.operators import retry
 from foliolake.operators.embedding import Embedder
 from foliolake.operators.retry import Retry, attempt_all
-from foliolake.sources import atom, http
+from foliolake.sources import atom, http, listing
 from foliolake.sources.models import DigestModel, HostedModel
 from foliolake.sources.pdf import extractor_named, plain_pages, typeset_pages
 from foliolake.sources.services import Catalog
@@ -162,6 +162,21 @@ def test_a_redirect_is_followed_without_the_headers_and_a_cut_off_body_fails():
         http.whole(body)
 
 
+def test_a_range_of_a_bucket_is_listed_from_its_start_and_no_further_than_its_end(monkeypatch):
+    served = []
+
+    def paginate(Bucket, Prefix, StartAfter):
+        for key in (f"{Prefix}{name}" for name in "abcdef" if f"{Prefix}{name}" > StartAfter):
+            served.append(key)
+            yield {"Contents": [{"Key": key}]}
+
+    client = SimpleNamespace(get_paginator=lambda name: SimpleNamespace(paginate=paginate))
+    monkeypatch.setitem(sys.modules, "boto3", SimpleNamespace(client=lambda name: client))
+    store = SimpleNamespace(type_name="s3", get_file_info=lambda path: SimpleNamespace(is_file=False))
+    assert list(listing.paths_in(store, "lake/day", "lake/day/b", "lake/day/d")) == ["lake/day/c", "lake/day/d"]
+    assert served == ["day/c", "day/d", "day/e"]
+
+
 def test_hosted_model_request():
     sent = []
 
