@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.llm.arrays import combine, distinct, owners, positions_in, run_offsets, span_hashes
+from foliolake.llm.arrays import combine, distinct, offsets_of, owners, positions_in, run_offsets, span_hashes
 from foliolake.llm.fitting import ascend, bounded_sample, uniform
 from foliolake.llm.pii_examples import planted_example
 from foliolake.llm.pii_patterns import Span, masked_spans, pattern_spans
 from foliolake.llm.texts import DIGIT, LOWER, UPPER, Tokens, map_texts, split_tokens, whole_text
+from foliolake.operators.components import smallest_roots
 
 KINDS = ("email", "ip", "card", "phone", "name")
 LABELS = (None, *KINDS)
@@ -159,7 +160,18 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def _scores(weights: np.ndarray, features: np.ndarray, graph: Graph) -> np.ndarray:
-    return np.where(graph.allowed, (weights.take(features, axis=1) * graph.shares).sum(axis=1), IMPOSSIBLE)
+    total = sum(weights.take(feature, axis=1) * share for feature, share in zip(features, graph.shares))
+    return np.where(graph.allowed, total, IMPOSSIBLE)
+
+
+def _best_labels(scores: np.ndarray, edges: tuple[np.ndarray, ...], pair_weights: np.ndarray) -> np.ndarray:
+    """Each node's most probable label. A part of the graph in which no node speaks for an entity needs no messages."""
+    parts = smallest_roots(*np.hstack(edges), scores.shape[1])
+    in_doubt = np.isin(parts, parts[scores[1:].max(axis=0) > scores[0]])
+    numbers, labels = offsets_of(in_doubt), np.zeros(len(parts), np.int64)
+    their_edges = tuple(numbers[ends[:, in_doubt[ends[0]]]] for ends in edges)
+    labels[in_doubt] = propagate(scores[:, in_doubt], their_edges, pair_weights)[0].argmax(axis=0)
+    return labels
 
 
 @dataclass(frozen=True)
@@ -200,7 +212,7 @@ class PiiModel:
         masked = list(map(masked_spans, texts, matches))
         graph = build_graph(texts, [plain + more for plain, more in zip(matches, masked)])
         scores = _scores(self.weights, positions_in(self.vocabulary, graph.features), graph)
-        labels = propagate(scores, graph.edges, self.pair_weights)[0].argmax(axis=0) * graph.allowed[0]
+        labels = _best_labels(scores, graph.edges, self.pair_weights) * graph.allowed[0]
         runs = run_offsets(labels, np.cumsum(~graph.continues))
         entities = np.flatnonzero(labels[runs[:-1]])
         found = [[(*s, True) for s in plain] + [(*s, False) for s in more] for plain, more in zip(matches, masked)]

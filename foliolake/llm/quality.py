@@ -5,6 +5,7 @@ lines above and below it, and transition weights tie neighbouring labels togethe
 algorithm gives each line's probability of being good; a document's score is their mean, weighted by length.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -22,6 +23,7 @@ from foliolake.llm.texts import map_texts, split_words, whole_text
 # The classes of bytes whose shares of a line are features. All other ASCII bytes form one more class.
 BYTE_CLASSES = (ascii_lowercase, ascii_uppercase, digits, " ", ".,;:?'\"()-", "".join(map(chr, range(0x80, 0x100))))
 LINE_FEATURES = len(BYTE_CLASSES) + 10
+LINES_PER_BLOCK = 2**14
 
 # A document's label is taken to hold for its longest lines, up to this share of its text. The labels
 # of the other lines are left open, since a page of junk can have a sound footer and the other way round.
@@ -84,27 +86,30 @@ class Chains:
         self._forward, self._backward = self._by_place(place), self._by_place(np.repeat(lengths, lengths) - 1 - place)
 
     @staticmethod
-    def _by_place(place: np.ndarray) -> list[np.ndarray]:
+    def _by_place(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(place, kind="stable")
-        return [order[first:end] for first, end in pairwise(run_offsets(place[order])[1:])]
+        return order, run_offsets(place[order])[1:]
 
     def forward_backward(self, evidence: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probability of label 1 at each node, and the expected number of each of the four transitions.
 
         ``evidence`` is a node's own log-odds, and ``transitions[a, b]`` the weight of label b after label a.
         """
-        ahead = self._pass(self._forward, -1, evidence, transitions)
-        behind = self._pass(self._backward, 1, evidence, transitions.T)
+        ahead = self._pass(*self._forward, -1, evidence, transitions)
+        behind = self._pass(*self._backward, 1, evidence, transitions.T)
         upper, lower = _distribution(ahead[self.followers - 1]), _distribution(behind[self.followers])
         joint = upper[:, None] * np.exp(transitions)[:, :, None] * lower[None]
         return _distribution(ahead + behind - evidence)[1], (joint / joint.sum(axis=(0, 1))).sum(axis=2)
 
     @staticmethod
-    def _pass(steps: list[np.ndarray], side: int, evidence: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    def _pass(
+        order: np.ndarray, steps: np.ndarray, side: int, evidence: np.ndarray, transitions: np.ndarray
+    ) -> np.ndarray:
         """Each node's log-odds given itself and the nodes on one side of it."""
         (stay_bad, turn_good), (turn_bad, stay_good) = transitions
         odds = evidence.copy()
-        for nodes in steps:
+        for first, end in pairwise(steps):
+            nodes = order[first:end]
             sent = odds[nodes + side]
             odds[nodes] += np.logaddexp(sent + stay_good, turn_good) - np.logaddexp(sent + turn_bad, stay_bad)
         return odds
@@ -115,13 +120,13 @@ def _distribution(odds: np.ndarray) -> np.ndarray:
     return np.stack([1 - lean, 1 + lean]) / 2
 
 
-def _with_neighbours(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A constant, a line's features, and how those of the lines above and below it differ from them."""
-    line, text = np.arange(len(features)), owners(offsets)
-    above, below = np.maximum(line - 1, offsets[text]), np.minimum(line + 1, offsets[text + 1] - 1)
-    # Scaled down, so that the penalty on weights prefers a line's own features.
-    differences = [(features[other] - features) / 4 for other in (above, below)]
-    return np.column_stack([np.ones(len(features)), features, *differences])
+def _with_neighbours(features: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """In blocks of lines: a constant, a line's features, and how those of the lines above and below it differ."""
+    for line in np.array_split(np.arange(len(features)), len(features) // LINES_PER_BLOCK + 1):
+        text, own = np.searchsorted(offsets, line, "right"), features[line]
+        above, below = np.maximum(line - 1, offsets[text - 1]), np.minimum(line + 1, offsets[text] - 1)
+        # Scaled down, so that the penalty on weights prefers a line's own features.
+        yield np.column_stack([np.ones(len(line)), own, *((features[other] - own) / 4 for other in (above, below))])
 
 
 @dataclass(frozen=True)
@@ -141,7 +146,8 @@ class QualityModel:
 
         def assess_batch(texts: pa.Array) -> pa.Array:
             features, numbers, offsets = line_features(texts)
-            evidence = _with_neighbours((features - self.centre) / self.scale, offsets) @ self.weights
+            blocks = _with_neighbours((features - self.centre) / self.scale, offsets)
+            evidence = np.concatenate([block @ self.weights for block in blocks])
             good, _ = Chains(offsets).forward_backward(evidence, self.transitions)
             lengths, row = np.exp(features[:, 0]).round(), owners(offsets)
             score = np.bincount(row, good * lengths, len(texts)) / np.maximum(np.bincount(row, lengths, len(texts)), 1)
@@ -186,7 +192,7 @@ def _fit(features: np.ndarray, offsets: np.ndarray, good: np.ndarray, penalty: f
     """Maximise the likelihood of the known line labels, summed over the open ones."""
     centre = features.sum(axis=0) / max(len(features), 1)
     scale = np.sqrt(np.square(features - centre).sum(axis=0) / max(len(features), 1) + 0.01)
-    inputs = _with_neighbours((features - centre) / scale, offsets)
+    inputs = np.vstack(list(_with_neighbours((features - centre) / scale, offsets)))
 
     text, lengths = owners(offsets), np.exp(features[:, 0]).round()
     longest_first = np.lexsort((-lengths, text))

@@ -207,15 +207,20 @@ class _Job:
             rows[name].to_numpy() for name in ("slab", "position", "windows", "group", "doc_id", "start")
         )
         encoded = rows["piece"].combine_chunks().dictionary_encode()
-        kind = encoded.indices.to_numpy()
-        example = np.unique(kind, return_index=True)[1]
+        kind, order = encoded.indices.to_numpy(), self._order(doc_id, start)
+        copied = _follows_another(kind, order)
+        originals, example = np.flatnonzero(~copied), np.empty(len(encoded.dictionary), np.int64)
+        example[kind[originals]] = originals
+
+        # Windows are judged once for each distinct piece, and the verdict holds for all its earliest occurrences.
         classes = self.matcher.classes(encoded.dictionary, group[example])
-        piece, step = owners(offsets_of(windows)), ranges(0, windows)
-        order = self._order(doc_id, start)[piece] + step * self.matcher.within_document
-        late = _follows_another(classes[offsets_of(windows[example])[kind][piece] + step], order)
-        piece, step = piece[late], step[late]
-        first, count, piece = _joined(position[piece] + step, np.ones_like(step), piece)
-        return pa.concat_tables([copies, pa.table(_repeated(slab[piece], first, count))])
+        holder, step = owners(offsets_of(windows[example])), ranges(0, windows[example])
+        late = _follows_another(classes, order[example][holder] + step * self.matcher.within_document)
+        skipped, count, holder = _joined(step[late], np.ones_like(step[late]), holder[late])
+        first_run, end_run = (np.searchsorted(holder, kind[originals], side) for side in ("left", "right"))
+        piece, run = np.repeat(originals, end_run - first_run), ranges(first_run, end_run - first_run)
+        partly = pa.table(_repeated(slab[piece], position[piece] + skipped[run], count[run]))
+        return pa.concat_tables([copies, rows.select(copies.column_names).filter(copied), partly])
 
     def remove(self, rows: pa.Table, repeated: pa.Table) -> pa.Table:
         """The slab's documents without the units that the repeated windows cover."""

@@ -43,6 +43,9 @@ def map_texts(
         for texts in columns:
             for part in small_batches(texts, batch_bytes):
                 yield function(texts[part])
+        # The worker lives on beside later stages, which should not pay for this one's peak.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return over_texts(whole_text(text))
 
