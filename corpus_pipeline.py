@@ -1,4 +1,9 @@
-"""From raw documents to token ids: drop junk, near copies and benchmark leaks, redact personal data, and encode."""
+"""From raw documents to token ids: drop junk, near copies and benchmark leaks, redact personal data, and encode.
+
+Run it with ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
+"""
+
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,3 +25,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = storage.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the encoded documents, as Parquet")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,179 +1,35 @@
 """Personal data in texts, by patterns and a skip-chain conditional random field (Sutton and McCallum, 2004).
 
-The patterns find what has a fixed form. The field adds names, and phone and card numbers in loose forms.
-Its nodes are the tokens that start with a capital or a digit; the other tokens are their context. Chain
-edges join adjacent nodes, and skip edges join the *mentions* in a document: the nodes that are the same word
-in any case or end in the same four digits, however far apart. Mentions share the potential of their word, so
-that repeating a word is no evidence either way. Tokens inside a pattern match take part with their label
-fixed. Loopy belief propagation thus carries a name or a number from its one clear mention to all the others.
+The patterns find what has a fixed form. The field adds names, and phone and card numbers in loose forms:
+loopy belief propagation carries each from its one clear mention to all the others in the document.
+`foliolake.llm.pii_graph` describes the field's nodes and edges.
 """
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliolake.llm.arrays import combine, distinct, offsets_of, owners, positions_in, run_offsets, span_hashes
+from foliolake.llm.arrays import distinct, positions_in, run_offsets
 from foliolake.llm.fitting import ascend, bounded_sample, uniform
 from foliolake.llm.pii_examples import planted_example
+from foliolake.llm.pii_graph import CONTEXT_FEATURES, KINDS, LABELS, Graph, best_labels, propagate
 from foliolake.llm.pii_patterns import Span, masked_spans, pattern_spans
-from foliolake.llm.texts import DIGIT, LOWER, UPPER, Tokens, map_texts, split_tokens, whole_text
-from foliolake.operators.components import smallest_roots
+from foliolake.llm.texts import map_texts, whole_text
 
-KINDS = ("email", "ip", "card", "phone", "name")
-LABELS = (None, *KINDS)
-# The labels that a token outside the pattern matches can take, by its first character.
-OPEN_LABELS = {UPPER: (None, "name"), DIGIT: (None, "card", "phone")}
 # An edge charges its weight where the labels of its nodes disagree. A name agrees with its own e-mail address.
 DISAGREE = np.array([[a != b and {a, b} != {"email", "name"} for a in LABELS] for b in LABELS])
 
-SWEEPS = 10
 # A feature gets a weight if so many training documents have it. One of a node's context must also
 # come with personal data in this share of the cases, so that faint hints do not add up over many mentions.
 LEAST_DOCUMENTS = 5
 LEAST_PRECISION = 0.95
-CONTEXT_FEATURES = 3
-IMPOSSIBLE = -1e30
 
 SPANS = "array<struct<kind:string,start:long,end:long,by_pattern:boolean>>"
 
 
-class Graph(NamedTuple):
-    """The nodes and edges of a batch of texts. ``edges`` holds the chain and the skip edges, as two rows of nodes."""
-
-    row: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    continues: np.ndarray
-    features: np.ndarray
-    shares: np.ndarray
-    allowed: np.ndarray
-    marked: np.ndarray
-    edges: tuple[np.ndarray, np.ndarray]
-
-
-def build_graph(texts: list[str], matches: list[list[Span]], marks: list[list[Span]] = ()) -> Graph:
-    """The graph of texts with these pattern matches. A node is ``marked`` with its match's or its mark's label."""
-    tokens = split_tokens(texts)
-    fixed, initials, rows = _token_labels(tokens, matches), tokens.kinds[tokens.starts], owners(tokens.offsets)
-    nodes = np.flatnonzero((initials != LOWER) | (fixed > 0))
-    row, starts, ends, initial = rows[nodes], tokens.starts[nodes], tokens.ends[nodes], initials[nodes]
-
-    allowed = np.arange(len(LABELS))[:, None] == fixed[nodes]
-    for kind, labels in OPEN_LABELS.items():
-        allowed[[LABELS.index(label) for label in labels]] |= (initial == kind) & (fixed[nodes] == 0)
-    marked = _token_labels(tokens, marks)[nodes]
-    marked = np.where(allowed[marked, np.arange(len(nodes))], marked, fixed[nodes])
-
-    def neighbour(edges: np.ndarray, step: int) -> np.ndarray:
-        """Where a nearby token starts or ends; the text's own edge if there is no such token."""
-        exists = (nodes + step >= tokens.offsets[row]) & (nodes + step < tokens.offsets[row + 1])
-        return np.where(exists, edges.take(nodes + step, mode="clip"), tokens.text_starts[row + (step > 0)])
-
-    stretches = [
-        (np.maximum(starts, ends - 4), ends),
-        (neighbour(tokens.starts, -1), starts),
-        (neighbour(tokens.starts, -2), starts),
-        (ends, neighbour(tokens.ends, 1)),
-    ]
-    ending, *context = span_hashes(tokens.folded, *np.stack(stretches, axis=1))
-    words = tokens.hashes + rows.astype(np.uint64)
-    ordinary = distinct(words[(initials == LOWER) & (fixed == 0)])
-    also_lower = positions_in(ordinary, words[nodes]) < len(ordinary)
-    shape = combine(initial, tokens.kinds[ends - 1], np.where(initial == DIGIT, np.minimum(ends - starts, 20), 0))
-    values = np.stack([*context, tokens.hashes[nodes], shape, also_lower.astype(np.uint64)])
-    features = combine(values, np.arange(len(values))[:, None])
-
-    gap_starts = neighbour(tokens.ends, -1)
-    gap, opener, closer = starts - gap_starts, tokens.folded[gap_starts], tokens.folded[starts - 1]
-    continues = ((gap == 1) & (opener != ord("\n"))) | ((gap == 2) & ((opener == ord(")")) | (closer == ord("("))))
-    continues[:1] = False
-    continues[1:] &= (np.diff(nodes) == 1) & (np.diff(row) == 0) & (allowed[:, 1:] == allowed[:, :-1]).all(axis=0)
-
-    # An ordinary word inside an address says nothing about its other mentions.
-    telling = (ends - starts >= 3) & (allowed[0] | ~also_lower)
-    hubs = _first_mentions(combine(np.where(initial == DIGIT, ending, tokens.hashes[nodes]), row), telling)
-    later = np.flatnonzero(hubs != np.arange(len(nodes)))
-    shares = np.ones(features.shape)
-    shares[CONTEXT_FEATURES:] /= np.bincount(hubs)[hubs]
-    # An ordinary word is not chained to a proper one, and neighbours that recur share the edge of their first pair.
-    chained = np.flatnonzero(continues & (also_lower == np.roll(also_lower, 1)))
-    chained = chained[np.unique(hubs[chained - 1] << 32 | hubs[chained], return_index=True)[1]]
-    edges, origin = (np.stack([chained - 1, chained]), np.stack([hubs[later], later])), tokens.text_starts[row]
-    return Graph(row, starts - origin, ends - origin, continues, features, shares, allowed, marked, edges)
-
-
-def _token_labels(tokens: Tokens, spans: list[list[Span]]) -> np.ndarray:
-    labels = np.zeros(len(tokens.starts), np.int64)
-    for origin, found in zip(tokens.text_starts, spans):
-        for kind, start, end in found:
-            first = np.searchsorted(tokens.ends, origin + start, "right")
-            labels[first : np.searchsorted(tokens.starts, origin + end)] = LABELS.index(kind)
-    return labels
-
-
-def _first_mentions(keys: np.ndarray, eligible: np.ndarray) -> np.ndarray:
-    """The first node with each node's key. Skip edges start there, so they are no more than the nodes."""
-    nodes, hubs = np.flatnonzero(eligible), np.arange(len(keys))
-    nodes = nodes[np.argsort(keys[nodes], kind="stable")]
-    runs = run_offsets(keys[nodes])
-    hubs[nodes] = np.repeat(nodes[runs[:-1]], np.diff(runs))
-    return hubs
-
-
-def propagate(
-    scores: np.ndarray, edges: tuple[np.ndarray, ...], pair_weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Loopy sum-product message passing, over ``scores[label, node]`` and one weight matrix for each kind of edge.
-
-    Returns each node's distribution over the labels, and the expected counts of label pairs on each kind of edge.
-    """
-    factors, beliefs = np.exp(pair_weights), scores
-    # For each kind of edge, the logarithms of the messages to its first and to its second node.
-    messages = [np.zeros((2, len(scores), ends.shape[1])) for ends in edges]
-
-    def without_edge(ends: np.ndarray, received: np.ndarray) -> list[np.ndarray]:
-        return [_softmax(beliefs.take(nodes, axis=1) - message) for nodes, message in zip(ends, received)]
-
-    for _ in range(SWEEPS):
-        updated = scores.copy()
-        for ends, received, factor in zip(edges, messages, factors):
-            first, second = without_edge(ends, received)
-            received[0], received[1] = np.log(factor @ second), np.log(factor.T @ first)
-            for label, total in enumerate(updated):
-                np.add.at(total, ends.ravel(), received[:, label].ravel())
-        beliefs = updated
-
-    pairs = []
-    for ends, received, factor in zip(edges, messages, factors):
-        first, second = without_edge(ends, received)
-        pairs.append(factor * ((first / (first * (factor @ second)).sum(axis=0)) @ second.T))
-    return _softmax(beliefs), np.stack(pairs)
-
-
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(np.maximum(scores - scores.max(axis=0), -200))
-    return odds / odds.sum(axis=0)
-
-
-def _scores(weights: np.ndarray, features: np.ndarray, graph: Graph) -> np.ndarray:
-    total = sum(weights.take(feature, axis=1) * share for feature, share in zip(features, graph.shares))
-    return np.where(graph.allowed, total, IMPOSSIBLE)
-
-
-def _best_labels(scores: np.ndarray, edges: tuple[np.ndarray, ...], pair_weights: np.ndarray) -> np.ndarray:
-    """Each node's most probable label. A part of the graph in which no node speaks for an entity needs no messages."""
-    parts = smallest_roots(*np.hstack(edges), scores.shape[1])
-    in_doubt = np.isin(parts, parts[scores[1:].max(axis=0) > scores[0]])
-    numbers, labels = offsets_of(in_doubt), np.zeros(len(parts), np.int64)
-    their_edges = tuple(numbers[ends[:, in_doubt[ends[0]]]] for ends in edges)
-    labels[in_doubt] = propagate(scores[:, in_doubt], their_edges, pair_weights)[0].argmax(axis=0)
-    return labels
-
-
 @dataclass(frozen=True)
 class PiiModel:
     """A fitted field. ``weights`` has a column for each feature in ``vocabulary``, and a zero one for the unknown."""
@@ -210,9 +66,9 @@ class PiiModel:
         """What `find` gives, for texts in memory."""
         matches = [pattern_spans(text) for text in texts]
         masked = list(map(masked_spans, texts, matches))
-        graph = build_graph(texts, [plain + more for plain, more in zip(matches, masked)])
-        scores = _scores(self.weights, positions_in(self.vocabulary, graph.features), graph)
-        labels = _best_labels(scores, graph.edges, self.pair_weights) * graph.allowed[0]
+        graph = Graph(texts, [plain + more for plain, more in zip(matches, masked)])
+        scores = graph.scores(self.weights, positions_in(self.vocabulary, graph.features))
+        labels = best_labels(scores, graph.edges, self.pair_weights) * graph.allowed[0]
         runs = run_offsets(labels, np.cumsum(~graph.continues))
         entities = np.flatnonzero(labels[runs[:-1]])
         found = [[(*s, True) for s in plain] + [(*s, False) for s in more] for plain, more in zip(matches, masked)]
@@ -261,14 +117,11 @@ def fit_pii_model(
 
 def fit_examples(texts: list[str], marks: list[list[Span]], penalty: float, steps: int) -> PiiModel:
     """Maximise the likelihood of the marks, with the expectations that message passing gives."""
-    graph = build_graph(texts, [pattern_spans(text) for text in texts], marks)
-    seen, numbers = np.unique(graph.features, return_inverse=True)
-    documents = np.bincount(distinct((numbers << 32 | graph.row).ravel()) >> 32)
-    precision = np.bincount(numbers.ravel(), np.tile(graph.marked > 0, len(numbers))) / np.bincount(numbers.ravel())
-    precision[numbers[CONTEXT_FEATURES:]] = 1
-    vocabulary = seen[(documents >= LEAST_DOCUMENTS) & (precision >= LEAST_PRECISION)]
+    graph = Graph(texts, [pattern_spans(text) for text in texts])
+    marked = graph.labels_for(marks)
+    vocabulary = _vocabulary(graph, marked)
     features, size = positions_in(vocabulary, graph.features), len(LABELS)
-    truth = np.eye(size)[:, graph.marked]
+    truth = np.eye(size)[:, marked]
     true_pairs = np.stack([truth[:, first] @ truth[:, second].T for first, second in graph.edges])
 
     def model(flat: np.ndarray) -> PiiModel:
@@ -276,7 +129,7 @@ def fit_examples(texts: list[str], marks: list[list[Span]], penalty: float, step
 
     def gradient(flat: np.ndarray) -> np.ndarray:
         current = model(flat)
-        beliefs, pairs = propagate(_scores(current.weights, features, graph), graph.edges, current.pair_weights)
+        beliefs, pairs = propagate(graph.scores(current.weights, features), graph.edges, current.pair_weights)
         slopes = np.zeros_like(current.weights)
         for slope, error in zip(slopes, truth - beliefs):
             np.add.at(slope, features.ravel(), (error * graph.shares).ravel())
@@ -284,3 +137,11 @@ def fit_examples(texts: list[str], marks: list[list[Span]], penalty: float, step
         return np.append(((true_pairs - pairs) * DISAGREE).sum(axis=(1, 2)), slopes) - penalty * flat
 
     return model(ascend(gradient, 2 + size * (len(vocabulary) + 1), steps))
+
+
+def _vocabulary(graph: Graph, marked: np.ndarray) -> np.ndarray:
+    seen, numbers = np.unique(graph.features, return_inverse=True)
+    documents = np.bincount(distinct((numbers << 32 | graph.row).ravel()) >> 32)
+    precision = np.bincount(numbers.ravel(), np.tile(marked > 0, len(numbers))) / np.bincount(numbers.ravel())
+    precision[numbers[CONTEXT_FEATURES:]] = 1
+    return seen[(documents >= LEAST_DOCUMENTS) & (precision >= LEAST_PRECISION)]

@@ -12,7 +12,9 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 
 from foliolake.llm import queries
-from foliolake.llm.pii import fit_pii_model, propagate
+from foliolake.llm.pii import fit_pii_model
+from foliolake.llm.pii_examples import planted_example
+from foliolake.llm.pii_graph import propagate
 from foliolake.llm.pii_patterns import pattern_spans
 from tests.llm.builders import ODD_TEXTS, frame, prose, spelled
 
@@ -87,6 +89,13 @@ def test_skip_edges_carry_a_name_to_its_distant_mentions(model):
     assert model.spans(["Dr. Orla Quimby spoke.", "Quimby left early. We met Quimby there."])[1] == []
 
 
+def test_held_out_examples(model):
+    texts, marks = zip(*(planted_example(filler(seed), seed) for seed in range(10_000, 10_200)))
+    found = {(row, *span[:3]) for row, spans in enumerate(model.spans(texts)) for span in spans if not span[3]}
+    wanted = {(row, *span) for row, spans in enumerate(marks) for span in spans}
+    assert len(found & wanted) >= 0.95 * len(found) and len(found & wanted) >= 0.9 * len(wanted)
+
+
 def test_pattern_matches_label_their_loose_forms(model):
     text = f"Use +44 555-010-9999 or 4242424242424242 today. {filler(3)} It is 555-010-9999 and 4242 for all, not 8080."
     assert mentions(model, text) == [
