@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foliolake.operators.skew import broadcast_if_small
 from foliolake.sources.folders import Folder, TemporaryFolder
 from foliolake.sources.tables import FILE_FORMATS, Table, schema_conform
 
@@ -41,10 +42,11 @@ class KeyedTable:
         split = table.spark.read.load(table.path, table.format, f"{table.schema}, {_OUTPUT} string")
         return split.where(F.col(_OUTPUT).isin(*outputs)).select(rows.columns)
 
-    def read_around(self, keys: DataFrame) -> DataFrame:
-        """The rows of the partitions that these keys fall into."""
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the keys in a cheap table. Only their partitions are read."""
         self._prepare()
-        return self._read_buckets(self.table.folder, self._buckets_of(keys) & _data_in(self.table.folder))
+        around = self._read_buckets(self.table.folder, self._buckets_of(keys) & _data_in(self.table.folder))
+        return around.join(broadcast_if_small(keys.select(self._keys).distinct()), self._keys, "left_semi")
 
     def upsert(
         self, rows: DataFrame, cleared: DataFrame | None = None, choose: Callable[[DataFrame], DataFrame] | None = None
@@ -71,7 +73,7 @@ class KeyedTable:
         gone = fresh.select(self._keys)
         if cleared is not None:
             gone = gone.union(cleared.select(self._keys))
-        return fresh.unionByName(stored.join(gone, self._keys, "left_anti"))
+        return fresh.unionByName(stored.join(broadcast_if_small(gone.distinct()), self._keys, "left_anti"))
 
     def _prepare(self) -> None:
         """Finish an upsert that was stopped, and bring the table into this layout."""

@@ -55,7 +55,7 @@ def embed_arrivals(
     recency = F.struct(*SILVER_RECENCY)
 
     def embed(batch: DataFrame, _: str) -> None:
-        stored = sources.read_around(batch).select("paper_id", recency.alias("stored"))
+        stored = sources.rows_of(batch).select("paper_id", recency.alias("stored"))
         matched = current_papers(batch).join(stored, "paper_id", "left")
         newer = matched.where(F.col("stored").isNull() | (recency > F.col("stored"))).drop("stored")
         with materialized(newer) as changed:
