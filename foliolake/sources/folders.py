@@ -54,7 +54,8 @@ class Folder:
     def move_to(self, target: "Folder") -> None:
         """Give it another path, at which nothing may be yet. It is no error if another process did just that."""
         self._files.mkdirs(target._location.getParent())
-        if self.exists() and (target.exists() or not self._files.rename(self._location, target._location)):
+        moved = not target.exists() and self.exists() and self._files.rename(self._location, target._location)
+        if not moved and self.exists():
             raise OSError(f"Could not move {self.uri} to {target.uri}")
 
     def remove(self) -> None:

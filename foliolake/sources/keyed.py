@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from foliolake.operators.skew import broadcast_if_small
 from foliolake.sources.folders import Folder, TemporaryFolder
-from foliolake.sources.tables import FILE_FORMATS, Table, schema_conform
+from foliolake.sources.tables import BUCKET_PREFIX, FILE_FORMATS, Table, schema_conform
 
 BUCKETS = 8
 
@@ -31,7 +31,7 @@ class KeyedTable:
         self.table, self._keys, self._split_by = table, list(keys), split_by
         declared = StructType.fromDDL(table.schema)
         self._bucket = F.pmod(F.xxhash64(*(F.col(key).cast(declared[key].dataType) for key in keys)), F.lit(buckets))
-        self._bucket_column = f"bucket_of_{buckets}"
+        self._bucket_column = f"{BUCKET_PREFIX}{buckets}"
         self._written_here: set[str] = set()
 
     def read(self, *outputs: str) -> DataFrame:

@@ -28,6 +28,8 @@ REASON = "reason"
 
 # The formats in which a table is just the files in its folder.
 FILE_FORMATS = ("parquet", "orc")
+# How the partition column of a `KeyedTable` begins.
+BUCKET_PREFIX = "bucket_of_"
 
 _SECTION = "section"
 _REPLACED = "_REPLACED"
@@ -100,13 +102,20 @@ class Table:
         self._file_format = format if format in FILE_FORMATS else FILE_FORMATS[0]
 
     def read(self) -> DataFrame:
-        """The current rows under the declared schema. A missing table is empty; a damaged one fails."""
+        """The current rows under the declared schema. A missing table is empty; a damaged one fails.
+
+        A finished run whose files are not all in place yet is published first, so that no restart repeats it.
+        """
+        self._publish_runs()
         folder = self._current_folder()
         if folder is None:
             return no_rows(self.spark, self.schema) if self._base is None else self._base
         if self.format not in FILE_FORMATS:
             return schema_conform(self.spark.read.load(self.path, self.format), self.schema)
-        rows = self.spark.read.load(folder.uri, self.format, self.schema, recursiveFileLookup=True)
+        # Files that were appended to a table of key buckets lie beside its partitions.
+        has_buckets = any(name.startswith(BUCKET_PREFIX) for name in folder.names())
+        rows = self.spark.read.load(folder.uri, self.format, self.schema, recursiveFileLookup=has_buckets)
+        rows = rows.select(StructType.fromDDL(self.schema).names)
         return rows if self._base is None or (folder / _REPLACED).exists() else self._base.unionByName(rows)
 
     def stream(self, **options: str | int) -> DataFrame:
@@ -176,7 +185,7 @@ class Table:
             verify: gets the new rows as read back from storage. If it raises, the old content stays.
         """
         self._recover()
-        stored, before = self._layout(rows, notes, section), self.folder.names()
+        stored, before = self._layout(rows, notes, section), self._files()
         finished, schema = self.writes / "done" / uuid.uuid4().hex, stored.drop(_SECTION).schema
         targets = {ROWS: self} | ({REJECTS: self._rejects()} if REASON in rows.columns else {})
         with TemporaryFolder(self.spark, self.writes.uri) as draft:
@@ -185,7 +194,7 @@ class Table:
                 no_rows(self.spark, schema).write.save(f"{draft.uri}/{_SECTION}={name}", self._file_format)
             if verify is not None:
                 verify(self.spark.read.load(_sections(draft)[ROWS].uri, self._file_format, schema))
-            if self.folder.names() != before:
+            if self._files() != before:
                 raise RuntimeError(f"{self.path} was written to while its replacement was computed")
             draft.move_to(finished)
         parts = [
@@ -218,12 +227,16 @@ class Table:
         """The table's folder or, between the two renames of a swap, its successor."""
         return next((folder for folder in (self.folder, self.writes / "next", self.folder) if folder.exists()), None)
 
+    def _files(self) -> dict[str, list[str]]:
+        """The names in the table's folder and in each of its partitions. Every write changes them."""
+        return {name: (self.folder / name).names() if "=" in name else [] for name in self.folder.names()}
+
     def _recover(self) -> None:
         if (folder := self._current_folder()) not in (None, self.folder):
             folder.move_to(self.folder)
 
     def _publish_runs(self) -> None:
-        """Move the files of finished runs into place. After a stop, the next writer moves the remaining ones."""
+        """Move the files of finished runs into place. After a stop, whoever comes next moves the rest."""
         for label in (self.writes / "ready").names():
             run = self.writes / "ready" / label
             for name, folder in _sections(run).items():

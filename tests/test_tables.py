@@ -110,6 +110,13 @@ def test_a_run_that_stops_while_it_is_published_reaches_a_stream_once(spark, tab
     assert sorted(seen) == sorted(rows(table.read())) == rows(output)
 
 
+def test_a_restart_sees_all_of_a_run_that_stopped_halfway_through_its_files(spark, table, stop_at_move):
+    stop_at_move(2)
+    with pytest.raises(KeyboardInterrupt):
+        table.append_run(spark.range(6, numPartitions=2).withColumn("name", F.lit("x")))
+    assert table.read().count() == 6
+
+
 @pytest.mark.parametrize("move", range(4))
 def test_a_replace_that_stops_leaves_the_old_or_the_new_rows(spark, table, stop_at_move, move):
     table.append(frame(spark, (1, "old"), (2, "old")))
@@ -122,12 +129,18 @@ def test_a_replace_that_stops_leaves_the_old_or_the_new_rows(spark, table, stop_
     assert sorted(rows(table.read())) == [*left, (5, "later")]
 
 
-def test_a_replace_fails_rather_than_hide_an_append_that_overlaps_it(spark, table):
+def test_a_replace_fails_rather_than_hide_a_write_that_overlaps_it(spark, table):
     table.append(frame(spark, (1, "old")))
     with pytest.raises(RuntimeError, match="was written to"):
         table.replace(table.read(), verify=lambda _: table.append(frame(spark, (2, "meanwhile"))))
     assert sorted(rows(table.read())) == [(1, "old"), (2, "meanwhile")]
 
+    keyed = KeyedTable(table, ["id"], buckets=1)
+    keyed.upsert(frame(spark, (1, "first")))
+    with pytest.raises(RuntimeError, match="was written to"):
+        table.replace(table.read(), verify=lambda _: keyed.upsert(frame(spark, (1, "second"))))
+    assert sorted(rows(table.read())) == [(1, "second"), (2, "meanwhile")]
+
 
 @pytest.mark.parametrize("move", range(4))
 def test_an_upsert_that_stops_can_be_repeated_by_the_next_writer(spark, table, stop_at_move, move):
@@ -189,7 +202,7 @@ def test_damaged_or_foreign_data_is_not_an_empty_table(spark, table, tmp_path):
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         table.read().collect()
 
-    spark.createDataFrame([(1, "a")], SCHEMA).write.parquet(str(tmp_path / "plain"))
+    spark.createDataFrame([(1, "a")], SCHEMA).write.parquet(str(tmp_path / "plain"), partitionBy="name")
     assert rows(Table(spark, str(tmp_path / "plain"), SCHEMA).read()) == [(1, "a")]
 
 
