@@ -5,12 +5,14 @@ keeps the strings in a sorted array, where those with a common prefix are a rang
 to its longest matching prefix. All trees then ascend together, one bit at a time, until a vector as near as
 the worst answer so far would have been met with the wanted probability.
 
-Spark deals the vectors into shards of a bounded size, each with its own forest, sends the queries to the
-shards in blocks, and merges the answers. Copies of one vector are thus spread over all shards.
+Spark deals the vectors into shards of a bounded size, each with its own forest, and sends the queries to the
+shards in blocks. Copies of one vector are thus spread over all shards. A first pass takes only the longest
+matches of every shard. Its merged answers tell the second pass how near a vector must be to matter, so a shard
+that holds none of a query's neighbours does not ascend in search of its own best.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from foliolake.llm.arrays import distinct, flat_lists, ranges
+from foliolake.scratch import materialize
 
 # A key is a tree's number followed by a hash string of so many bits, so one sorted array holds all trees.
 HASH_BITS = 48
@@ -28,7 +31,7 @@ ANSWERS = "query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``recall`` is the least probability with which each true neighbour is found; at 1 the search is exact."""
+    """``recall`` is the least probability with which each true neighbour is found; 1 is as good as exact."""
 
     trees: int = 64
     recall: float = 0.95
@@ -60,8 +63,13 @@ class Forest:
             octets[first : first + len(sides), :, : HASH_BITS // 8] = strings
         return octets.view("<i8")[:, :, 0] | np.arange(self._settings.trees) << HASH_BITS
 
-    def search(self, query: np.ndarray, keys: np.ndarray, k: int, skip: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and distances of all vectors that the search for ``k`` neighbours examines, but for id ``skip``."""
+    def search(
+        self, query: np.ndarray, keys: np.ndarray, k: int, skip: int | None, reach: float = math.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and distances of all vectors that are examined to find ``k`` neighbours within ``reach``.
+
+        The vector with the id ``skip`` is left out.
+        """
         # Descent: the longest matching prefix of a tree is shared with one of the query's two neighbours in it.
         place = np.searchsorted(self._keys, keys)
         differing = np.minimum(*(self._keys.take(place - side, mode="clip") ^ keys for side in (0, 1)))
@@ -77,9 +85,10 @@ class Forest:
             rows = np.append(rows, fresh)
             distances = np.append(distances, np.sqrt(np.square(self._vectors[fresh] - query).sum(axis=1)))
             if len(rows) >= k:
-                agreement = self._least_agreement(radius, np.partition(distances, k - 1)[k - 1])
-                if (1 - agreement ** (HASH_BITS - free_bits)) ** len(keys) < 1 - self._settings.recall:
-                    break
+                reach = min(reach, np.partition(distances, k - 1)[k - 1])
+            missed = (1 - self._least_agreement(radius, reach) ** (HASH_BITS - free_bits)) ** len(keys)
+            if reach < math.inf and 1 - missed >= self._settings.recall:
+                break
         return self._ids[rows], distances
 
     def _least_agreement(self, radius: float, distance: float) -> float:
@@ -120,20 +129,15 @@ def nearest_neighbours(
         tile = [F.col(name) for name in ("length", "shard", "block")]
         return copied.repartition(max(shards * blocks, cores), *tile).groupBy(*tile)
 
-    def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-        answers = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if len(shard) and len(block):
-            forest, (query_ids, points) = Forest(*_matrix(shard), settings), _matrix(block)
-            for query_id, point, keys in zip(query_ids, points, forest.keys(points)):
-                ids, distances = forest.search(point, keys, k, query_id if skip_own_id else None)
-                best = _smallest(distances, ids, k)
-                answers.append((np.full(len(best), query_id), ids[best], distances[best]))
-        return pa.table([np.concatenate(column) for column in zip(*answers)], ["query_id", "vec_id", "score"])
-
-    tiles = tiled(indexed, "shard", shards, "block", blocks).cogroup(tiled(asked, "block", blocks, "shard", shards))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    ranked = tiles.applyInArrow(search_tile, ANSWERS).select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    def search(visitors: DataFrame, effort: ForestSettings) -> DataFrame:
+        hosts = tiled(indexed, "shard", shards, "block", blocks)
+        guests = tiled(visitors, "block", blocks, "shard", shards)
+        return hosts.cogroup(guests).applyInArrow(lambda a, b: _search_tile(a, b, k, skip_own_id, effort), ANSWERS)
+
+    first = materialize(_best(search(asked.withColumn("reach", F.lit(math.inf)), replace(settings, recall=0)), k))
+    reaches = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("reach"))
+    second = search(asked.join(reaches, "id", "left").fillna({"reach": math.inf}), settings)
+    return _best(second.union(first.drop("rank")).distinct(), k)
 
 
 def measured_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -142,6 +146,25 @@ def measured_recall(found: DataFrame, exact: DataFrame) -> float:
     return marked.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
 
 
+def _search_tile(shard: pa.Table, block: pa.Table, k: int, skip_own_id: bool, settings: ForestSettings) -> pa.Table:
+    """The best answers that one shard has within the reach of each query of a block."""
+    answers = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if len(shard) and len(block):
+        forest, (query_ids, points) = Forest(*_matrix(shard), settings), _matrix(block)
+        reaches = dict(zip(block["id"].to_pylist(), block["reach"].to_pylist()))
+        for query_id, point, keys in zip(query_ids, points, forest.keys(points)):
+            ids, distances = forest.search(point, keys, k, query_id if skip_own_id else None, reaches[query_id])
+            best = _smallest(distances, ids, k)
+            best = best[distances[best] <= reaches[query_id]]
+            answers.append((np.full(len(best), query_id), ids[best], distances[best]))
+    return pa.table([np.concatenate(column) for column in zip(*answers)], ["query_id", "vec_id", "score"])
+
+
+def _best(answers: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return answers.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
     rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))

@@ -212,7 +212,7 @@ class _Job:
         originals, example = np.flatnonzero(~copied), np.empty(len(encoded.dictionary), np.int64)
         example[kind[originals]] = originals
 
-        # Windows are judged once for each distinct piece, and the verdict holds for all its earliest occurrences.
+        # Windows are compared once for each distinct piece, and the result holds for all its earliest occurrences.
         classes = self.matcher.classes(encoded.dictionary, group[example])
         holder, step = owners(offsets_of(windows[example])), ranges(0, windows[example])
         late = _follows_another(classes, order[example][holder] + step * self.matcher.within_document)

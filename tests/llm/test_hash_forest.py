@@ -52,9 +52,14 @@ def test_the_ascent_stops_early_where_neighbours_are_near():
     draw = np.random.default_rng(0)
     points = draw.normal(size=(5_000, 32)) + np.repeat(10 * draw.normal(size=(100, 32)), 50, axis=0)
     forest = Forest(np.arange(len(points)), points, ForestSettings())
-    examined, _ = forest.search(points[0], forest.keys(points[:1])[0], 10, 0)
+    examined, distances = forest.search(points[0], forest.keys(points[:1])[0], 10, 0)
     assert 10 <= len(examined) < 100
 
+    far_shard = Forest(np.arange(50, len(points)), points[50:], ForestSettings())
+    keys, reach = far_shard.keys(points[:1])[0], np.sort(distances)[9]
+    informed, uninformed = (len(far_shard.search(points[0], keys, 10, 0, within)[0]) for within in (reach, math.inf))
+    assert 20 * informed < uninformed
+
 
 def test_odd_rows_ties_and_too_few_candidates(spark):
     usable = [
