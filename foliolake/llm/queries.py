@@ -5,6 +5,8 @@ looked up in the folder that the environment variable TOKENIZER_DIR names, unles
 """
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from foliolake.llm.decontamination import find_contamination
 from foliolake.llm.hash_forest import nearest_neighbours
 from foliolake.llm.jaccard_join import jaccard_join
 from foliolake.llm.language_id import fit_language_model
+from foliolake.llm.layout import in_few_files
 from foliolake.llm.pieces import PieceCodec
 from foliolake.llm.pii import fit_pii_model
 from foliolake.llm.quality import QualityModel, fit_quality_model
@@ -28,6 +31,17 @@ CONTEXT_TOKENS = 2048
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
 
+def _narrow(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a query with a few short values for each document: its result comes `in_few_files`."""
+
+    @wraps(query)
+    def regrouped(spark: SparkSession, data_dir: str, *options: str, **named: str) -> DataFrame:
+        return in_few_files(query(spark, data_dir, *options, **named), _table(spark, data_dir, "documents"))
+
+    return regrouped
+
+
+@_narrow
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is covered by 50-byte strings of earlier documents, and a digest of the rest."""
     return remove_repeated_bytes(_table(spark, data_dir, "documents")).select(
@@ -39,6 +53,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@_narrow
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of the documents is held out from training."""
     docs, held_out = _table(spark, data_dir, "documents"), _in_fold(2, of=4)
@@ -62,12 +77,14 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.fillna(0, ["n_items", "n_windows"])
 
 
+@_narrow
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document are covered by 20-word sequences seen earlier, and a digest of the rest."""
     removed = remove_repeated_words(_table(spark, data_dir, "documents"))
     return removed.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+@_narrow
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality. The labels of a third of the documents are held out from training."""
     docs = _table(spark, data_dir, "documents")
@@ -81,6 +98,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(_table(spark, data_dir, "documents"))
 
 
+@_narrow
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pattern matches, counted and digested, and all its spans as 'kind:start:end'."""
     docs = _table(spark, data_dir, "documents")
@@ -97,12 +115,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(counted, PATTERN_KINDS), digest.alias("base_sha256"), spans.alias("spans"))
 
 
+@_narrow
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
     encoded = encoding_stage(spark, _table(spark, data_dir, "documents"), data_dir, tokenizer_dir)
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+@_narrow
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows a context of `CONTEXT_TOKENS`."""
     counted = _table(spark, data_dir, "documents").select(
