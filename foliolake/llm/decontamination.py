@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.llm.arrays import GOLDEN, as_lists, owners
+from foliolake.llm.layout import in_few_files
 from foliolake.llm.texts import small_batches, split_tokens, whole_text
 from foliolake.operators.skew import lookup_join
 from foliolake.scratch import materialize
@@ -75,7 +76,7 @@ def find_contamination(
     """
     wanted = materialize(_seeds(benchmark, item_col, item_text_col, overlap).drop("position").distinct())
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(wanted))
-    found = materialize(_seeds(docs, id_col, text_col, overlap, bitmap).drop("n_tokens"))
+    found = materialize(in_few_files(_seeds(docs, id_col, text_col, overlap, bitmap).drop("n_tokens"), docs))
     wanted = wanted.withColumnsRenamed({"id": "item_id", "context": "item_context"})
     hits = lookup_join(found, wanted, ["seed"], "inner", deal_by=["id", "position"])
 
