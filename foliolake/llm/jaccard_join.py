@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliolake.llm.arrays import as_strings, distinct, mix, number_spans, offsets_of, owners, ranges, span_hashes
+from foliolake.llm.layout import in_few_files
 from foliolake.llm.texts import Units, map_texts, split_words, whole_text
 from foliolake.operators.components import connected_components, smallest_roots
 from foliolake.operators.skew import broadcast_if_small, lookup_join
@@ -81,7 +82,7 @@ def jaccard_join(
         raise ValueError("This recall needs more trees at this threshold")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text"))
     rows = rows.withColumn("digest", F.when(F.col("doc_id").isNotNull(), F.unhex(F.sha2("text", 256))))
-    signed = materialize(rows.select("doc_id", "digest", _labels(settings, shortest)))
+    signed = materialize(in_few_files(rows.select("doc_id", "digest", _labels(settings, shortest)), docs))
     worded = signed.dropna()
     texts = worded.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
 
@@ -89,8 +90,8 @@ def jaccard_join(
     crowded = materialize(crowded.withColumn("key", F.monotonically_increasing_id()))
     fetched = rows.join(broadcast_if_small(crowded), ["doc_id", "digest"]).drop("digest")
     weight = F.greatest(F.octet_length("text"), F.lit(math.ceil(settings.cell_bytes / TEXTS_PER_CELL)))
-    forest = materialize(fetched.select("*", weight.alias("weight"), _labels(settings, settings.digits)))
-    links = _search(forest, settings)
+    forest = fetched.select("*", weight.alias("weight"), _labels(settings, settings.digits))
+    links = _search(materialize(in_few_files(forest, docs)), settings)
 
     degrees = links.groupBy("key").agg(F.sum("links").alias("links")).join(crowded, "key").select("digest", "links")
     roots = connected_components(links.where("doc_id != root").select("doc_id", "root")).toDF("doc_id", "root")
