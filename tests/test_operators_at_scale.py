@@ -12,9 +12,11 @@ from foliolake import schemas
 from foliolake.functions.chunks import Chunking
 from foliolake.operators.chunking import pack_requests, restore_texts, sliding_chunks
 from foliolake.operators.components import connected_components
+from foliolake.operators.embedding import Embedder, embed_chunks
 from foliolake.operators.extraction import extract_texts
 from foliolake.operators.latest import current_vectors
 from foliolake.operators.overlap import shared_counts, similarity_links, with_holders
+from foliolake.operators.retry import Retry
 from foliolake.operators.skew import lookup_join, thin_repeats, with_slice
 from foliolake.operators.span_trees import resolve_ancestry
 from foliolake.reports.ingestion import daily_paper_sketches, distinct_paper_estimates
@@ -27,6 +29,7 @@ from foliolake.sources.tables import schema_conform
 from tests.support import brute_force as slow
 from tests.support.builders import pdf, raw_key, words
 from tests.support.compare import assert_same_rows, rows
+from tests.support.fakes import LoggedModel, WeighingModel
 
 
 def largest_task_share(df):
@@ -183,6 +186,29 @@ def test_texts_of_many_pieces_are_restored(spark, chunking):
     assert dict(rows(restored, "paper_id", "restored_text")) == {"whole": words(5001), "torn": None}
 
 
+def test_an_embedding_task_holds_a_small_part_of_its_texts(spark):
+    # 150 MB of made-up text in one task: 3,000 papers of 50 different chunks.
+    chunks = "transform(sequence(1, 50), n -> rpad(concat(id, '.', n), 1000, ' word')) AS chunks"
+    papers = spark.range(0, 3_000, numPartitions=1).selectExpr("id AS paper_id", chunks)
+    embedded = embed_chunks(papers, Embedder(WeighingModel(last="2999.50")))
+    vectors, peak = embedded.selectExpr("sum(size(vectors))", "max(array_max(flatten(vectors)))").first()
+    assert vectors == 150_000
+    assert 0 < peak < 50e6
+
+
+def test_papers_that_cross_batches_are_embedded_whole_or_not_at_all(spark, tmp_path, tiny_batches):
+    sizes = [0, 1, 5, 7, 0, 30, 6, 0, 0, 8]
+    good = {f"p{paper}": words(size, f"p{paper}.").split() for paper, size in enumerate(sizes)} | {None: None}
+    papers = [*good.items(), ("bad", [*words(20).split(), "poison"]), *good.items()]
+    table, model = spark.createDataFrame(papers, "paper_id string, chunks array<string>"), LoggedModel(tmp_path)
+    embedded = embed_chunks(table, Embedder(model, retry=Retry(4), connections=1)).collect()
+
+    whole = [(*paper, [slow.digest_vector(text) for text in paper[1] or []], None) for paper in good.items()]
+    assert list(map(tuple, embedded)) == [*whole, (*papers[len(good)], None, "TimeoutError: no answer"), *whole]
+    assert model.poisoned_requests() == 4
+    assert sum("." in text for text in model.texts()) == sum(sizes)
+
+
 def test_sketches_of_many_papers_are_close_and_ignore_repeats(spark):
     day = F.col("id") % 3
     events = spark.range(150_000).select(

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from foliolake.operators import retry
-from foliolake.operators.embedding import Embedder
+from foliolake.operators.embedding import Embedder, RecentVectors
 from foliolake.operators.retry import Retry, attempt_all
 from foliolake.sources import atom, http, listing
 from foliolake.sources.models import DigestModel, HostedModel
@@ -213,6 +213,19 @@ def test_requests_are_packed_across_papers(tmp_path):
     assert sorted(model.calls()) == [["a", "b"], ["c", "d"], ["e"]]
 
 
+def test_the_vectors_unused_for_longest_are_forgotten(tmp_path):
+    recent = RecentVectors(3, DigestModel.dimension)
+
+    def sent(letters):
+        model = LoggedModel(tmp_path)
+        (paper,) = Embedder(model).embed_lists(pa.array([list(letters)]), recent).to_pylist()
+        assert paper["vectors"] == [slow.digest_vector(letter) for letter in letters]
+        return "".join(model.texts())
+
+    assert [sent(letters) for letters in ("a", "b", "cc", "a", "d", "acd", "b")] == ["a", "b", "c", "", "d", "", "b"]
+    assert sent("vwxyz") == "vwxyz" and len(sent("vwxyz")) == 2
+
+
 @pytest.mark.parametrize("refusals, error", [(3, None), (4, "TimeoutError: no answer")])
 def test_a_paper_gets_four_tries_and_spares_its_neighbours(tmp_path, refusals, error):
     model = LoggedModel(tmp_path, refusals=refusals)
